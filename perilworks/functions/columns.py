@@ -26,6 +26,14 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*named(**fields))
 
 
+def computed_once(**fields: ColumnOrName) -> Column:
+    """Costly columns for ``select`` that a later filter reads instead of computing them again.
+
+    The optimizer copies an expression into each filter on it, except for a generator's output.
+    """
+    return F.inline(F.array(record(**fields)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -122,6 +122,8 @@ def belongs_to(program: Program) -> Column:
 
 def program_rows(exposures: DataFrame, programs: Sequence[Program]) -> DataFrame:
     """Each exposure once per program that imports it, from one scan."""
+    if len(programs) == 1 or programs == programs_in(Family.OTHER_FLOOD, among=programs):
+        return for_each_program(exposures.where(belongs_to(programs[0])), programs)
     return tag_rows(exposures, "program", {p.name: belongs_to(p) for p in programs})
 
 
@@ -135,7 +137,7 @@ def per_program(programs: Sequence[Program], trait: str, value: Callable[..., Co
     names_by_trait: dict[object, list[str]] = {}
     for program in programs:
         names_by_trait.setdefault(getattr(program, trait), []).append(program.name)
-    *others, last = names_by_trait
+    *others, last = sorted(names_by_trait, key=lambda key: len(names_by_trait[key]))
     cases = [(F.col("program").isin(names_by_trait[key]), value(key)) for key in others]
     return first_match(cases, value(last))
 

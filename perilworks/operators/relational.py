@@ -21,13 +21,19 @@ def shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
     return union_all([table.limit(0), rows]).select(table.columns)
 
 
+def without(rows: DataFrame, removed: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``removed``, with their columns in place."""
+    return rows.join(removed, key, "left_anti").select(rows.columns)
+
+
 def tag_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Each row once per condition it meets, with that condition's key in column ``name``.
 
     This serves any number of overlapping selections from a single scan.
     """
-    tags = F.array(*[F.when(holds, tag) for tag, holds in conditions.items()])
-    return rows.withColumn(name, F.explode(tags)).where(F.col(name).isNotNull())
+    # The conditions get a projection of their own, where their common parts are evaluated once.
+    tags = rows.withColumn(name, F.array(*[F.when(holds, tag) for tag, holds in conditions.items()]))
+    return tags.withColumn(name, F.explode_outer(name)).where(F.col(name).isNotNull())
 
 
 def join_summary(

@@ -11,11 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import first_match, named, or_else, record
+from perilworks.functions.columns import named, or_else, record
 from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.relational import join_summary, lowest_per, mark_found
-from perilworks.operators.results.pairs import DIFFERENT, EXTRA, MISSING, PAIR
-from perilworks.operators.results.records import differences, records_agree
+from perilworks.operators.results.pairs import PAIR
+from perilworks.operators.results.records import (
+    DIFFERENT,
+    EXTRA,
+    MISSING,
+    keyed_findings,
+    side_by_side,
+)
 from perilworks.sources.scratch import materialize
 
 
@@ -45,12 +51,12 @@ DRIFT_ACCURACY = 2_000
 
 def align(pairs: DataFrame, losses: DataFrame, table: LossTable) -> DataFrame:
     """Per pair and record key, the last fetched record of each side as ``prod`` and ``test``."""
-    return _side_by_side(_records(losses, table).join(_sides(pairs), "analysis_id"), table)
+    return _align_records(_records(losses, table).join(_sides(pairs), "analysis_id"), table)
 
 
 def event_findings(pairs: DataFrame, losses: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Events that only one analysis has, or on which the two disagree."""
-    return _findings(align(pairs, losses, EVENT_LOSSES), EVENT_LOSSES, tolerance)
+    return _findings(align(pairs, losses, EVENT_LOSSES), tolerance)
 
 
 def period_findings(pairs: DataFrame, losses: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -61,7 +67,7 @@ def period_findings(pairs: DataFrame, losses: DataFrame, tolerance: Tolerance) -
     aligned = align(pairs.where(F.col("has_periods")), losses, PERIOD_LOSSES)
     simulated = _records(losses, PERIOD_LOSSES).withColumnRenamed("analysis_id", "prod_analysis")
     found = mark_found(
-        _findings(aligned, PERIOD_LOSSES, tolerance),
+        _findings(aligned, tolerance),
         simulated,
         ["prod_analysis", "perspective"],
         "in_production",
@@ -105,7 +111,7 @@ def sampled_event_check(
     in_sample = events.join(_sides(plans, "perspective", "last_event"), series).where(
         F.col("event_id") <= F.col("last_event")
     )
-    found = _findings(_side_by_side(in_sample, EVENT_LOSSES), EVENT_LOSSES, tolerance)
+    found = _findings(_align_records(in_sample, EVENT_LOSSES), tolerance)
     faults = found.groupBy(*PAIR, "perspective").agg(
         F.count_if(F.col("finding") == MISSING).alias("missing"),
         F.count_if(F.col("finding") == DIFFERENT).alias("different"),
@@ -163,23 +169,10 @@ def _sides(pairs: DataFrame, *keep: str) -> DataFrame:
     return pairs.select(*PAIR, *keep, F.inline(both))
 
 
-def _side_by_side(records: DataFrame, table: LossTable) -> DataFrame:
-    content, is_prod = F.struct(*table.fields), F.col("is_prod")
-    return records.groupBy(*PAIR, "perspective", *table.keys).agg(
-        F.max_by(content, F.when(is_prod, F.col("row_id"))).alias("prod"),
-        F.max_by(content, F.when(~is_prod, F.col("row_id"))).alias("test"),
-    )
+def _align_records(records: DataFrame, table: LossTable) -> DataFrame:
+    return side_by_side(records, [*PAIR, "perspective", *table.keys], table.fields, "row_id")
 
 
-def _findings(aligned: DataFrame, table: LossTable, tolerance: Tolerance) -> DataFrame:
-    fields = aligned.schema["prod"].dataType.fields
-    prod, test = F.col("prod"), F.col("test")
-    on_one_side = prod.isNull() | test.isNull()
-    report = named(
-        finding=first_match([(test.isNull(), MISSING), (prod.isNull(), EXTRA)], DIFFERENT),
-        differences=F.when(on_one_side, F.array()).otherwise(differences(fields, tolerance)),
-        prod_loss=prod["position_value"],
-        test_loss=test["position_value"],
-    )
-    faulty = aligned.where(on_one_side | ~records_agree(fields, tolerance))
-    return faulty.select(*PAIR, "perspective", *table.keys, *report)
+def _findings(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:
+    both_losses = named(prod_loss="prod.position_value", test_loss="test.position_value")
+    return keyed_findings(aligned, tolerance).select("*", *both_losses).drop("prod", "test")

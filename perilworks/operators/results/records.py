@@ -1,13 +1,63 @@
-"""Field-by-field comparison of two records, held in the struct columns ``prod`` and ``test``."""
+"""Comparing production and test records by key and field by field, within a tolerance."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from perilworks.functions.columns import all_of, record
+from perilworks.functions.columns import computed_once, first_match, record
 from perilworks.functions.tolerance import Tolerance
+from perilworks.operators.relational import union_all
+
+MISSING = "MISSING_IN_TEST"
+EXTRA = "EXTRA_IN_TEST"
+DIFFERENT = "DIFFERENT"
+
+
+def compare_tables(
+    prod: DataFrame,
+    test: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    ignored: Sequence[str] = (),
+    tolerance: Tolerance = Tolerance(),
+) -> DataFrame:
+    """The ``keyed_findings`` of two tables on all columns but the keys, ``order`` and ``ignored``."""
+    fields = prod.drop(*keys, order, *ignored).columns
+    sides = [
+        table.select(*keys, order, *fields, F.lit(is_prod).alias("is_prod"))
+        for table, is_prod in ((prod, True), (test, False))
+    ]
+    return keyed_findings(side_by_side(union_all(sides), keys, fields, order), tolerance)
+
+
+def side_by_side(
+    records: DataFrame, keys: Sequence[str], fields: Sequence[str], order: str
+) -> DataFrame:
+    """Per key, the last record by ``order`` of each side of ``is_prod``, as ``prod`` and ``test``.
+
+    One aggregation does the work of two de-duplications and a full outer join, and treats a null
+    key like any other.
+    """
+    content, is_prod = F.struct(*fields), F.col("is_prod")
+    return records.groupBy(*keys).agg(
+        F.max_by(content, F.when(is_prod, F.col(order))).alias("prod"),
+        F.max_by(content, F.when(~is_prod, F.col(order))).alias("test"),
+    )
+
+
+def keyed_findings(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The rows of ``side_by_side`` that have a ``finding``, with their ``differences``."""
+    fields = aligned.schema["prod"].dataType.fields
+    prod, test = F.col("prod"), F.col("test")
+    on_one_side = prod.isNull() | test.isNull()
+    verdict = computed_once(
+        finding=first_match([(test.isNull(), MISSING), (prod.isNull(), EXTRA)], DIFFERENT),
+        differences=F.when(on_one_side, F.array()).otherwise(differences(fields, tolerance)),
+    )
+    judged = aligned.where(~prod.eqNullSafe(test)).select("*", verdict)
+    return judged.where((F.col("finding") != DIFFERENT) | (F.size("differences") > 0))
 
 
 def difference(field: Column, prod_value: Column, test_value: Column) -> Column:
@@ -17,12 +67,8 @@ def difference(field: Column, prod_value: Column, test_value: Column) -> Column:
     )
 
 
-def records_agree(fields: Sequence[T.StructField], tolerance: Tolerance) -> Column:
-    return all_of(_agrees(field, tolerance) for field in fields)
-
-
 def differences(fields: Sequence[T.StructField], tolerance: Tolerance) -> Column:
-    """The fields that disagree, by name."""
+    """The fields on which the structs ``prod`` and ``test`` disagree, in order of name."""
 
     def entry(field: T.StructField) -> Column:
         is_number = isinstance(field.dataType, T.NumericType)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from perilworks.functions.columns import first_match, length_of, named, record
+from perilworks.functions.columns import computed_once, first_match, length_of, named, record
 from perilworks.functions.tolerance import Tolerance
-from perilworks.operators.results.pairs import EXTRA, MISSING, PAIR
-from perilworks.operators.results.records import difference, differences
+from perilworks.operators.results.pairs import PAIR
+from perilworks.operators.results.records import EXTRA, MISSING, difference, differences
 
 
 def setting_differences(pairs: DataFrame, analyses: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def setting_differences(pairs: DataFrame, analyses: DataFrame) -> DataFrame:
         )
 
     entries = F.array(*map(entry, analyses.schema["settings"].dataType.fields))
-    compared = _side_by_side(pairs, analyses, F.col("settings"))
+    compared = _with_both_sides(pairs, analyses, F.col("settings"))
     return compared.select(*PAIR, F.inline(F.array_compact(entries)))
 
 
@@ -81,16 +81,15 @@ def curve_findings(
             (~F.col("prod.return_periods").eqNullSafe(F.col("test.return_periods")), "RETURN_PERIODS"),
         ]
     )
-    verdict = record(
+    verdict = computed_once(
         finding=F.coalesce(mismatch, F.lit("POINTS")),
         points=F.coalesce(F.when(mismatch.isNull(), apart), F.array()),
     )
-    # Unfolding a one-entry array keeps the filter from repeating the comparison of all points.
-    judged = curves.select(*PAIR, "perspective", "ep_type", F.inline(F.array(verdict)))
+    judged = curves.select(*PAIR, "perspective", "ep_type", verdict)
     return judged.where((F.col("finding") != "POINTS") | (F.size("points") > 0))
 
 
-def _side_by_side(pairs: DataFrame, analyses: DataFrame, content: Column) -> DataFrame:
+def _with_both_sides(pairs: DataFrame, analyses: DataFrame, content: Column) -> DataFrame:
     production = analyses.select(*named(prod_analysis="analysis_id", prod=content))
     test = analyses.select(*named(test_analysis="analysis_id", test=content))
     return pairs.select(*PAIR).join(production, "prod_analysis").join(test, "test_analysis")
@@ -100,7 +99,7 @@ def _per_perspective(
     pairs: DataFrame, analyses: DataFrame, entries: str, perspectives: Sequence[str]
 ) -> DataFrame:
     """Per pair and perspective, each side's ``entries`` of that perspective in list order."""
-    both = _side_by_side(pairs, analyses, F.coalesce(entries, F.array()))
+    both = _with_both_sides(pairs, analyses, F.coalesce(entries, F.array()))
     rows = both.withColumn("perspective", F.explode(F.lit(list(perspectives))))
     return rows.withColumns(
         {

@@ -6,20 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import percent
-from perilworks.functions.columns import any_of, first_match, is_true, named, or_else, record
+from perilworks.functions.columns import any_of, first_match, named, or_else, record
 from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.relational import join_summary, lowest_per, union_all
 from perilworks.operators.results import summaries
 from perilworks.operators.results.losses import event_findings, period_findings
-from perilworks.operators.results.pairs import (
-    DIFFERENT,
-    EXTRA,
-    LISTING,
-    MISSING,
-    PAIR,
-    per_listing,
-)
-from perilworks.operators.results.records import difference
+from perilworks.operators.results.pairs import LISTING, PAIR, per_listing
+from perilworks.operators.results.records import DIFFERENT, EXTRA, MISSING, difference
 from perilworks.operators.workbooks.sheets import WORKBOOK
 
 # The parts of a result that are compared in each perspective; settings are compared once.
@@ -60,13 +53,12 @@ def all_findings(
 
     def on_curves() -> DataFrame:
         found = summaries.curve_findings(pairs, analyses, perspectives, tolerance)
-        finding = F.when(F.col("finding").isin(MISSING, EXTRA), F.col("finding"))
+        is_one_sided = F.col("finding").isin(MISSING, EXTRA)
+        finding = F.when(is_one_sided, F.col("finding")).otherwise(DIFFERENT)
         entries = F.transform(
             "points", lambda p: difference(F.lit("position_values"), p["prod_value"], p["test_value"])
         )
-        return found.select(
-            *PAIR, "perspective", *named(finding=finding.otherwise(DIFFERENT), differences=entries)
-        )
+        return found.select(*PAIR, "perspective", *named(finding=finding, differences=entries))
 
     loss_columns = [*PAIR, "perspective", "finding", "event_id", "differences"]
     comparisons = {
@@ -151,7 +143,7 @@ def failure_documents(resolved: DataFrame, findings: DataFrame, sample_size: int
     samples = lowest_per(events, [*scope, "finding"], "event_id", sample_size)
 
     def of(finding: str, value: str) -> Column:
-        return F.when(is_true(F.col("finding") == finding), F.col(value))
+        return F.when(F.col("finding") == finding, F.col(value))
 
     figures = {f"{name}_count": or_else(F.sum(of(f, "count")), 0) for name, f in _OUTCOMES.items()}
     for name, finding in _OUTCOMES.items():

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import ColumnOrName, named, or_else
-from perilworks.functions.text import fold, is_one_of
+from perilworks.functions.text import fold
 
 COMMERCIAL_FLOOD = "USFL_COMMERCIAL"
 EXCESS_FLOOD = "USFL_EXCESS"
@@ -14,6 +14,12 @@ DETAILED_PRODUCT_GROUP = "Vol. HO (HIP)"
 DETAILED_PROGRAMS = ("USFF", "USOW", "USWF", "USHU_Leak")
 
 
+def product_lookup(product_groups: DataFrame) -> DataFrame:
+    """The folded ``product_group`` of each folded ``product``, repeats and nulls included."""
+    folded = named(product=fold("product_group_roe"), product_group=fold("product_group"))
+    return product_groups.select(*folded)
+
+
 def label_sources(by_client: Column, client: str, product: str) -> list[Column]:
     """The grouping columns ``by_client`` and ``label_key`` that ``with_exposure_group`` needs."""
     key = fold(F.when(by_client, F.col(client)).otherwise(F.col(product)))
@@ -26,13 +32,12 @@ def with_exposure_group(rows: DataFrame, product_groups: DataFrame) -> DataFrame
     Client business is labelled by its client. Other rows appear once per row of the product
     lookup, so an unknown product drops out and a repeated one counts twice.
     """
-    lookup = product_groups.select(*named(product=fold("product_group_roe")), "product_group")
     by_client, key = F.col("by_client"), F.col("label_key")
-    matched = rows.join(lookup, ~by_client & (key == F.col("product")), "left")
-    in_detail = F.col("program").isin(*DETAILED_PROGRAMS) & is_one_of(
-        "product_group", DETAILED_PRODUCT_GROUP
-    )
-    label = F.when(by_client | in_detail, key).otherwise(fold("product_group"))
+    is_match = ~by_client & (key == F.col("product"))
+    matched = rows.join(product_lookup(product_groups), is_match, "left")
+    is_detailed = F.col("product_group") == DETAILED_PRODUCT_GROUP.upper()
+    in_detail = F.col("program").isin(*DETAILED_PROGRAMS) & is_detailed
+    label = F.when(by_client | in_detail, key).otherwise(F.col("product_group"))
     # USHU_Leak becomes USHU_<label>_LEAK.
     name_parts = F.split(F.upper("program"), "_")
     group = F.concat_ws("_", name_parts[0], or_else(label, ""), F.get(name_parts, 1))

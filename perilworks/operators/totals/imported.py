@@ -108,22 +108,26 @@ def _sums(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> list[Column]:
 
 def _link(accounts: DataFrame, locations: DataFrame, labels: Sequence[Column]) -> DataFrame:
     """Per account number and ``labels``, the count and the sums of its account-location pairs."""
-    number = ["date_value", "program", fold("accntnum").alias("account_key")]
+    number = [fold("accntnum").alias("account_key"), "date_value", "program"]
     on_accounts = accounts.groupBy(*number, *labels).agg(
         F.count("*").alias("account_rows"), *_sums(accounts, _ACCOUNT_TERMS)
     )
     on_locations = locations.groupBy(*number).agg(
         F.count("*").alias("location_rows"), *_sums(locations, _LOCATION_TERMS)
     )
-    linked = on_accounts.join(on_locations, ["date_value", "program", "account_key"], "left")
+    linked = on_accounts.join(on_locations, ["account_key", "date_value", "program"], "left")
     account_rows, location_rows = F.col("account_rows"), or_else("location_rows", 1)
     return linked.withColumns(
         {"pairs": account_rows * location_rows}
-        | {name: (F.col(name) * location_rows).cast(TOTAL) for name in _ACCOUNT_TERMS}
-        | {name: (F.col(name) * account_rows).cast(TOTAL) for name in _LOCATION_TERMS}
+        | {name: _repeated(name, location_rows) for name in _ACCOUNT_TERMS}
+        | {name: _repeated(name, account_rows) for name in _LOCATION_TERMS}
     )
 
 
+def _repeated(amount: str, times: Column) -> Column:
+    return F.when(times == 1, F.col(amount)).otherwise((F.col(amount) * times).cast(TOTAL))
+
+
 def _sum_linked(linked: DataFrame, *more: Column) -> DataFrame:
     # A group lies within one program. Naming it lets the distinct count reuse the join's shuffle.
     return linked.groupBy("date_value", "program", "exposure_group").agg(

@@ -132,9 +132,9 @@ def excess_and_other_flood_totals(exposures: DataFrame) -> DataFrame:
 
 def product_totals(exposures: DataFrame, product_groups: DataFrame) -> DataFrame:
     """Totals per period, modelled peril and product group; ``exposures`` may be a stream."""
-    lookup = product_groups.select(*named(product=fold("product_group_roe")), "product_group")
+    lookup = exposure_groups.product_lookup(product_groups)
     matched = exposures.join(lookup, fold("product_group_roe") == F.col("product"), "left")
-    group = F.when(F.col("product").isNull(), "UNMATCHED").otherwise(fold("product_group"))
+    group = F.when(F.col("product").isNull(), "UNMATCHED").otherwise(F.col("product_group"))
     rows = tag_rows(matched, "peril", {p: is_yes(f"{p}_modeled") for p in MODELED_PERILS})
     return rows.groupBy("date_value", "peril", group.alias("product_group")).agg(
         *named(

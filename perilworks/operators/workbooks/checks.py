@@ -16,6 +16,7 @@ from perilworks.functions.columns import (
     constant,
     is_true,
     named,
+    names_where,
     or_else,
     record,
     translate,
@@ -135,15 +136,15 @@ def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
     }
     headers = F.coalesce(translate("sheet", expected, "array<string>"), F.array())
     # One bit per expected header keeps this a plain numeric aggregation.
-    seen = F.aggregate(
-        F.json_object_keys("cells"),
+    absent = F.aggregate(
+        F.array_except(headers, F.coalesce(F.json_object_keys("cells"), F.array())),
         F.lit(0).cast("bigint"),
-        lambda bits, key: bits.bitwiseOR(F.pow(2, F.array_position(headers, key)).cast("bigint")),
+        lambda bits, header: bits + F.pow(2, F.array_position(headers, header)).cast("bigint"),
     )
     sheets = sheet_rows.groupBy(WORKBOOK, "sheet").agg(
-        *named(row_count=F.count("*"), seen=or_else(F.bit_or(seen), 0))
+        *named(row_count=F.count("*"), always_absent=F.bit_and(absent))
     )
-    missing = F.filter(headers, lambda _, index: F.getbit("seen", index + 1) == 0)
+    missing = F.filter(headers, lambda _, index: F.getbit("always_absent", index + 1) == 1)
     return sheets.select(WORKBOOK, "sheet", "row_count", missing.alias("missing_headers"))
 
 
@@ -238,31 +239,44 @@ def _names(sheet_rows: DataFrame, places: Sequence[Place]) -> DataFrame:
 
 
 def _value_findings(sheet_rows: DataFrame) -> DataFrame:
+    """The faults that a cell has on its own. Only faulty cells are unfolded into rows."""
     filled = {name: sheet.filled for name, sheet in SHEETS.items()}
     required = F.coalesce(translate("sheet", filled, "array<string>"), F.array())
-    cell, header, value = F.col("cell"), F.col("header"), F.col("value")
-    cells = (
+    cell = F.col("cell")
+
+    def is_numeric(header: Column) -> Column:
+        return fits(cell[header], _NUMERAL_PATTERN) | (json_kind("cells", header) == "number")
+
+    def is_malformed(header: Column) -> Column:
+        is_database = (F.col("sheet") == DATABASES) & (header == "Database")
+        return (
+            F.when(header.endswith("?"), ~fits(cell[header], schema.YES_OR_NO))
+            .when(header == "Type", ~cell[header].isin(*TREATY_TYPES))
+            .when(is_database, ~fits(cell[header], DATABASE_NAME_PATTERN))
+        )
+
+    def is_out_of_range(header: Column) -> Column:
+        return ~cell[header].try_cast("double").between(0, 100) & is_numeric(header)
+
+    percentages = F.filter(F.map_keys(cell), lambda header: header.contains("%"))
+    ends_too_early = cell["Expiration Date"] <= cell["Inception Date"]
+    faulty_headers = {
+        "NULL-001": F.filter(required, lambda header: cell[header].isNull()),
+        "FMT-001": F.filter(F.map_keys(cell), is_malformed),
+        "NOT-NUMERIC": F.filter(percentages, lambda header: ~is_numeric(header)),
+        "RANGE-001": F.filter(percentages, is_out_of_range),
+        "BUS-002": names_where({"Expiration Date": ends_too_early}),
+    }
+
+    def findings(code: str) -> Column:
+        headers = F.coalesce(faulty_headers[code], F.array())
+        return F.transform(headers, lambda h: record(header=h, code=F.lit(code), value=cell[h]))
+
+    return (
         sheet_rows.where(~F.col("sheet").isin(METADATA, GROUPINGS, schema.PAIRS))
         .withColumn("cell", json_map("cells"))
-        .withColumn("header", F.explode(F.array_union(required, F.map_keys(cell))))
-        .withColumn("value", cell[header])
+        .select(WORKBOOK, "sheet", "row_num", F.inline(F.concat(*map(findings, faulty_headers))))
     )
-    is_percentage = header.contains("%")
-    is_numeric = fits(value, _NUMERAL_PATTERN) | (json_kind("cells", header) == "number")
-    malformed = [
-        header.endswith("?") & ~fits(value, schema.YES_OR_NO),
-        (header == "Type") & ~value.isin(*TREATY_TYPES),
-        _is_at(DATABASES, ["Database"]) & ~fits(value, DATABASE_NAME_PATTERN),
-    ]
-    faults = {
-        "NULL-001": value.isNull() & F.array_contains(required, header),
-        "FMT-001": any_of(malformed),
-        "NOT-NUMERIC": is_percentage & ~is_numeric,
-        "RANGE-001": is_percentage & is_numeric & ~value.try_cast("double").between(0, 100),
-        "BUS-002": (header == "Expiration Date") & (value <= cell["Inception Date"]),
-    }
-    found = tag_rows(cells, "code", faults)
-    return found.select(WORKBOOK, "sheet", "row_num", "header", "code", "value")
 
 
 def _group_row_findings(sheet_rows: DataFrame) -> DataFrame:

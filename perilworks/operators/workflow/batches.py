@@ -90,6 +90,25 @@ def report_batches(batches: DataFrame, jobs: DataFrame, as_of: datetime) -> Data
     return counted.select("step_id", "batch_id", *counts, *report)
 
 
+def overview(cycle_steps: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each batch in its cycle, stage and step, with its skipped and its outstanding work."""
+    is_skipped = F.col("report_status") == "SKIPPED"
+    counts = {
+        "active_configs": F.count_if(~is_skipped),
+        "skipped_configs": F.count_if(is_skipped),
+        "all_jobs": F.sum("all_jobs"),
+        "skipped_jobs": F.sum("all_jobs") - F.sum("total_jobs"),
+        "unsubmitted_jobs": F.sum("unsubmitted_jobs"),
+        "cancelled_jobs": F.sum("cancelled_jobs"),
+        "unfinished_jobs": F.sum("total_jobs") - F.sum("finished_jobs"),
+    }
+    configurations = report_configurations(jobs, F.count("*").alias("all_jobs"))
+    rolled_up = configurations.groupBy("batch_id").agg(*named(**counts))
+    placed = cycle_steps.where(F.col("batch_id").isNotNull()).join(rolled_up, "batch_id", "left")
+    names = ["cycle_name", "stage_name", "step_name"]
+    return placed.fillna(0, list(counts)).select(*BATCH_COLUMNS, *names, *counts)
+
+
 def decide(batches: DataFrame, jobs: DataFrame) -> DataFrame:
     """The status that each batch's jobs call for, as ``result``, with the evidence for it.
 

@@ -1,14 +1,16 @@
 """Cycles: how far their steps have come, and what goes when one is removed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import is_true, length_of, named, or_else, sorted_list
 from perilworks.functions.json_values import json_list
 from perilworks.functions.times import SECOND, elapsed
-from perilworks.operators.relational import join_summary, number_rows, union_all
+from perilworks.operators.relational import join_summary, number_rows, union_all, without
 from perilworks.operators.workflow import batch_types, statuses
-from perilworks.operators.workflow.batches import batches_of
+from perilworks.operators.workflow.batches import batches_of, jobs_of
 from perilworks.operators.workflow.jobs import NOT_AVAILABLE
 from perilworks.operators.workflow.statuses import has_status, is_live
 
@@ -102,6 +104,21 @@ def dashboard(cycle_steps: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def count_statuses(cycle_steps: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per cycle, how many steps, batches and jobs have each status, null included."""
+    batches = batches_of(cycle_steps)
+    job_status = F.when(is_live(), F.col("status")).otherwise("SKIPPED")
+    per_batch = jobs.groupBy("batch_id", job_status.alias("status")).count()
+    levels = {
+        "STEP": cycle_steps.withColumn("status", or_else(latest_run()["status"], NOT_STARTED)),
+        "BATCH": batches.withColumnRenamed("batch_status", "status"),
+        "JOB": per_batch.join(batches, "batch_id"),
+    }
+    items = union_all(rows.withColumn("level", F.lit(level)) for level, rows in levels.items())
+    item_count = F.sum(or_else("count", 1)).alias("item_count")
+    return items.groupBy("cycle_id", "level", "status").agg(item_count)
+
+
 def grouping_outcomes(batches: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per cycle with a grouping batch, how its live jobs ended and which groups failed."""
     grouping = batches.where(F.col("batch_type").isin(batch_types.GROUPING, batch_types.ROLLUP))
@@ -118,21 +135,25 @@ def grouping_outcomes(batches: DataFrame, jobs: DataFrame) -> DataFrame:
     return union_all([members, grouping.select("cycle_id")]).groupBy("cycle_id").agg(*outcomes)
 
 
-def without_archived(
-    cycle_steps: DataFrame, sheet_rows: DataFrame, jobs: DataFrame, job_tracking: DataFrame
-) -> dict[str, DataFrame]:
-    """The four tables without archived cycles and what only they refer to."""
-    is_archived = F.col("cycle_status").eqNullSafe("ARCHIVED")
-    workbooks = cycle_steps.groupBy("configuration_id").agg(F.bool_and(is_archived).alias("unused"))
-    batches = batches_of(cycle_steps.where(is_archived))
-    removed_jobs = jobs.join(batches, "batch_id", "left_semi")
-    return {
-        "cycle_steps": cycle_steps.where(~is_archived),
-        "sheet_rows": join_summary(
-            sheet_rows, workbooks.where(F.col("unused")), ["configuration_id"], "left_anti"
-        ),
-        "jobs": jobs.join(batches, "batch_id", "left_anti").select(jobs.columns),
-        "job_tracking": job_tracking.join(removed_jobs, "job_id", "left_anti").select(
-            job_tracking.columns
-        ),
+def is_archived() -> Column:
+    return F.col("cycle_status").eqNullSafe("ARCHIVED")
+
+
+def without_archived(tables: Mapping[str, DataFrame], batches: DataFrame) -> dict[str, DataFrame]:
+    """The tables without archived cycles and what only those refer to.
+
+    Besides 'cycle_steps', 'sheet_rows', 'jobs' and 'job_tracking', there may be any tables whose
+    rows belong to a ``batch_id``.
+    """
+    steps, workbook = tables["cycle_steps"], ["configuration_id"]
+    workbooks = steps.groupBy(*workbook).agg(F.bool_and(is_archived()).alias("unused"))
+    unused = workbooks.where(F.col("unused"))
+    removed_batches = batches.where(is_archived())
+    removed_jobs = jobs_of(tables["jobs"], removed_batches)
+    remaining = {
+        "cycle_steps": steps.where(~is_archived()),
+        "sheet_rows": join_summary(tables["sheet_rows"], unused, workbook, "left_anti"),
+        "job_tracking": without(tables["job_tracking"], removed_jobs, "job_id"),
     }
+    by_batch = [name for name in tables if name not in remaining]
+    return remaining | {name: without(tables[name], removed_batches, "batch_id") for name in by_batch}

@@ -91,6 +91,33 @@ def report_configurations(jobs: DataFrame, *more: Column) -> DataFrame:
     return jobs.groupBy("job_configuration_id", "batch_id").agg(*figures, *more)
 
 
+def list_configurations(jobs: DataFrame) -> DataFrame:
+    """Each configuration with its request, its open work, and the original that it overrides.
+
+    ``overrides`` counts the steps back to that original. As with retries, only an existing,
+    older configuration counts as a parent.
+    """
+    key = "job_configuration_id"
+    configurations = jobs.groupBy(key).agg(
+        *named(
+            batch_id=F.min("batch_id"),
+            config_data=F.min("config_data"),
+            skipped=is_true(F.bool_or("config_skipped")),
+            open_jobs=count_live() - count_live(*statuses.ENDED),
+            parent=F.max("parent_configuration_id"),
+            replaced_by=F.max("override_configuration_id"),
+        )
+    )
+    links = (
+        configurations.where(F.col("parent") < F.col(key))
+        .join(jobs.select(F.col(key).alias("parent")).distinct(), "parent", "left_semi")
+        .select(*named(node=key, ancestor="parent", overrides=F.lit(1)))
+    )
+    roots = climb_to_roots(links, ["overrides"]).withColumnRenamed("node", key)
+    traced = configurations.join(roots, key, "left").fillna({"overrides": 0})
+    return traced.withColumn("original_id", F.coalesce("ancestor", key)).drop("parent", "ancestor")
+
+
 def trace_retries(jobs: DataFrame) -> DataFrame:
     """Each job's first attempt, its distance from it, and the size and newest job of its family.
 

@@ -1,8 +1,9 @@
-"""Removing archived cycles and unwanted results from the stored tables.
+"""Removing archived cycles and unwanted results or databases from the stored tables.
 
 The input tables are never touched: a table that the store lacks starts as a copy of its input.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
 from perilworks.functions.columns import named
-from perilworks.operators.relational import union_all
+from perilworks.operators.relational import union_all, without
 from perilworks.operators.results.catalogue import select_for_deletion
-from perilworks.operators.workbooks.sheets import WORKBOOK, newest_workbook
+from perilworks.operators.workbooks.schema import DATABASES
+from perilworks.operators.workbooks.sheets import WORKBOOK, newest_workbook, read_sheet
+from perilworks.operators.workflow.batches import batches_of
 from perilworks.operators.workflow.cycles import without_archived
 from perilworks.sources.store import Store
 from perilworks.sources.tables import read_table
@@ -24,18 +27,26 @@ _OWNER_COLUMNS = {
     "jobs": "batch_id",
     "job_tracking": "job_id",
 }
+# Tables that the batch jobs may have added to the store.
+_BATCH_TABLES = (
+    "batches",
+    "batch_plan",
+    "batch_reconcile_log",
+    "job_configurations",
+    "job_status_changes",
+)
 
 
 def cycle_purge(spark: SparkSession, data_dir: str, *, store: Store | None = None) -> DataFrame:
     """Delete archived cycles with their workbooks, jobs and polls, and count what is left.
 
-    The four tables change in one commit, so a stopped purge leaves no orphans and can be rerun.
+    All tables change in one commit, so a stopped purge leaves no orphans and can be rerun.
     """
     store = store or Store(spark)
     before = {name: _current(store, data_dir, name) for name in _OWNER_COLUMNS}
-    remaining = without_archived(**before)
-    with store.commit():
-        run_together(spark, *[partial(store.replace, *table) for table in remaining.items()])
+    before |= {name: store.read(name) for name in _BATCH_TABLES if name in store}
+    batches = store.read_or("batches", batches_of(before["cycle_steps"]))
+    _replace_together(store, without_archived(before, batches))
 
     def tally(name: str) -> DataFrame:
         left = named(rows_after=F.count("*"), keys_after=F.count_distinct(_OWNER_COLUMNS[name]))
@@ -64,28 +75,62 @@ def bulk_delete_results(
     """Delete a workbook's analyses and groups, and groups named like ``pattern``, with their losses.
 
     The newest workbook is used unless one is named. The list of what goes is stored as
-    'deletion_list' before anything is deleted; a ``dry_run`` ends there.
+    'deleted_results' before anything is deleted; a ``dry_run`` ends there.
     """
     store = store or Store(spark)
-    analyses, losses = (_current(store, data_dir, name) for name in ("analyses", "losses"))
-    rows = read_table(spark, data_dir, "sheet_rows")
-    workbook = (
-        newest_workbook(rows)
-        if configuration_id is None
-        else rows.where(F.col(WORKBOOK) == configuration_id)
-    )
-    loss_rows = losses.groupBy("analysis_id").agg(F.count("*").alias("loss_rows"))
-    chosen = select_for_deletion(analyses, workbook, pattern).join(loss_rows, "analysis_id", "left")
-    chosen = store.replace("deletion_list", chosen.fillna({"loss_rows": 0}))
+    tables = {name: _current(store, data_dir, name) for name in ("analyses", "losses")}
+    workbook = _workbook(store, data_dir, configuration_id)
+    loss_rows = tables["losses"].groupBy("analysis_id").agg(F.count("*").alias("loss_rows"))
+    chosen = select_for_deletion(tables["analyses"], workbook, pattern)
+    chosen = store.replace("deleted_results", chosen.join(loss_rows, "analysis_id", "left").fillna(0))
+    if not dry_run:
+        _replace_together(store, {n: without(t, chosen, "analysis_id") for n, t in tables.items()})
+    return chosen
+
 
-    def delete(name: str, table: DataFrame) -> None:
-        store.replace(name, table.join(chosen, "analysis_id", "left_anti").select(table.columns))
+def bulk_delete_databases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: Store | None = None,
+    configuration_id: int | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Delete the exposure databases that a workbook names, so that its cycle can start afresh.
 
+    Their portfolios, treaties, accounts and locations go with them. The list of what goes is
+    stored as 'deleted_databases' before anything is deleted; a ``dry_run`` ends there.
+    """
+    store = store or Store(spark)
+    counted_as = {"platform_objects": "objects", "edm_accounts": "accounts", "edm_locations": "locations"}
+    owner = {name: F.col("db_name") for name in counted_as}
+    owner["platform_objects"] = F.coalesce(F.when(F.col("kind") == "edm", F.col("name")), "db_name")
+    tables = {n: _current(store, data_dir, n).withColumn("database", owner[n]) for n in counted_as}
+    listed = read_sheet(_workbook(store, data_dir, configuration_id), DATABASES, database="Database")
+
+    sizes = union_all(
+        tables[name].groupBy("database").agg(F.count("*").alias(label))
+        for name, label in counted_as.items()
+    )
+    sizes = sizes.groupBy("database").agg(*[F.sum(n).alias(n) for n in counted_as.values()])
+    chosen = store.replace("deleted_databases", sizes.join(listed, "database", "left_semi").fillna(0))
     if not dry_run:
-        with store.commit():
-            run_together(spark, partial(delete, "analyses", analyses), partial(delete, "losses", losses))
+        remaining = {n: without(t, chosen, "database").drop("database") for n, t in tables.items()}
+        _replace_together(store, remaining)
     return chosen
 
 
+def _replace_together(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    with store.commit():
+        run_together(store.spark, *[partial(store.replace, *table) for table in tables.items()])
+
+
+def _workbook(store: Store, data_dir: str, configuration_id: int | None) -> DataFrame:
+    rows = _current(store, data_dir, "sheet_rows")
+    if configuration_id is None:
+        return newest_workbook(rows)
+    return rows.where(F.col(WORKBOOK) == configuration_id)
+
+
 def _current(store: Store, data_dir: str, name: str) -> DataFrame:
     return store.read_or(name, read_table(store.spark, data_dir, name))

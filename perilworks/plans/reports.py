@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.operators import expectations
-from perilworks.operators.workflow import batch_types, batches, cycles, jobs
+from perilworks.operators.workflow import batch_types, batches, cycles, jobs, polls
+from perilworks.operators.workflow.statuses import is_live
 from perilworks.plans.defaults import AS_OF
 from perilworks.sources.tables import read_table, read_tables
 
@@ -21,6 +22,45 @@ def job_config_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_configurations(read_table(spark, data_dir, "jobs"))
 
 
+def job_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_id: int | None = None,
+    status: str | None = None,
+    skipped: bool | None = None,
+) -> DataFrame:
+    """Jobs with their request and their batch's type and cycle, optionally of one kind only."""
+    rows = read_table(spark, data_dir, "jobs").withColumn("skipped", ~is_live())
+    chosen = _only(rows, batch_id=batch_id, status=status, skipped=skipped)
+    placed = chosen.join(_batches(spark, data_dir), "batch_id", "left")
+    return placed.select(*rows.columns, "batch_type", "cycle_id")
+
+
+def job_config_list(
+    spark: SparkSession, data_dir: str, *, batch_id: int | None = None, skipped: bool | None = None
+) -> DataFrame:
+    """Job configurations with their open jobs and the original that a chain of overrides began at."""
+    configurations = jobs.list_configurations(read_table(spark, data_dir, "jobs"))
+    return _only(configurations, batch_id=batch_id, skipped=skipped)
+
+
+def jobs_to_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs whose status the platform should be asked for next: open ones of active batches."""
+    watched = batches.watched_jobs(read_table(spark, data_dir, "jobs"), _batches(spark, data_dir))
+    return watched.select("job_id", "batch_id", "workflow_id", "status", "submitted_ts")
+
+
+def job_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each polled job's newest status and progress, from the whole log at once."""
+    return polls.latest_statuses(read_table(spark, data_dir, "job_tracking"))
+
+
+def job_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status change with the time spent in the status before, from the whole log at once."""
+    return polls.status_changes(read_table(spark, data_dir, "job_tracking"))
+
+
 def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every job back to its first attempt, however long the chain of retries."""
     return jobs.trace_retries(read_table(spark, data_dir, "jobs"))
@@ -36,6 +76,19 @@ def batch_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF)
     return batches.report_batches(_batches(spark, data_dir), read_table(spark, data_dir, "jobs"), as_of)
 
 
+def batch_overview(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cycle_name: str | None = None,
+    configuration_id: int | None = None,
+) -> DataFrame:
+    """Batches by cycle, stage and step with their outstanding work, optionally of one cycle only."""
+    steps, all_jobs = read_tables(spark, data_dir, "cycle_steps", "jobs")
+    chosen = _only(steps, cycle_name=cycle_name, configuration_id=configuration_id)
+    return batches.overview(chosen, all_jobs)
+
+
 def analysis_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analysis job's request together with the platform's last answer."""
     all_jobs, tracking = read_tables(spark, data_dir, "jobs", "job_tracking")
@@ -58,6 +111,11 @@ def cycle_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.dashboard(*read_tables(spark, data_dir, "cycle_steps", "jobs"))
 
 
+def cycle_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many steps, batches and jobs of each cycle have each status."""
+    return cycles.count_statuses(*read_tables(spark, data_dir, "cycle_steps", "jobs"))
+
+
 def step_history(
     spark: SparkSession, data_dir: str, *, stage_num: int | None = None, step_num: int | None = None
 ) -> DataFrame:

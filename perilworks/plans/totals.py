@@ -33,6 +33,11 @@ def working_totals_flood_excess_other(spark: SparkSession, data_dir: str) -> Dat
     return working.excess_and_other_flood_totals(read_table(spark, data_dir, "exposures"))
 
 
+def working_totals_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working-table totals per period, peril and product group, with unknown products shown."""
+    return working.product_totals(*read_tables(spark, data_dir, "exposures", "product_groups"))
+
+
 def import_totals_perils(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the non-flood import rows, with accounts linked to their locations."""
     exposures, product_groups = read_tables(spark, data_dir, "exposures", "product_groups")

@@ -10,7 +10,7 @@ from perilworks.functions.columns import named
 from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.results import losses, pairs, summaries, verdicts
 from perilworks.operators.results.pairs import LISTING, PERSPECTIVES
-from perilworks.sources.delimited import COMMA, write_delimited
+from perilworks.sources.delimited import COMMA, read_delivered, write_delimited
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
 from perilworks.sources.tables import read_table
@@ -130,13 +130,15 @@ def result_validation(
     tolerance: Tolerance = STANDARD,
     perspectives: Sequence[str] = PERSPECTIVES,
     sample_size: int = 10,
+    pair_file: str | None = None,
 ) -> DataFrame:
     """Validate every listed pair on settings, statistics, curves and both loss tables.
 
-    A pair with an unknown analysis is marked ERROR and the others go on. Stores the summary,
-    also as comma-separated text, the failures as nested JSON, and the list rows that were skipped.
+    The pairs are those of all workbooks, or those of a comma-separated ``pair_file``. A pair with
+    an unknown analysis is marked ERROR and the others go on. Stores the summary, also as
+    comma-separated text, the failures as nested JSON, and the list rows that were skipped.
     """
-    store, run = store or Store(spark), _LossComparison(spark, data_dir)
+    store, run = store or Store(spark), _LossComparison(spark, data_dir, pair_file)
     findings = run.findings(verdicts.ALL_ENDPOINTS, perspectives, tolerance).drop("differences")
     findings = materialize(findings)
 
@@ -160,9 +162,14 @@ def result_validation(
 class _Comparison:
     """The listed pairs with their analyses looked up."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, pair_file: str | None = None):
+        if pair_file:
+            headers = ", ".join(f"{header} string" for header in pairs.PAIR_HEADERS.values())
+            rows = pairs.as_sheet_rows(read_delivered(spark, pair_file, headers, COMMA))
+        else:
+            rows = read_table(spark, data_dir, "sheet_rows")
         self.analyses = read_table(spark, data_dir, "analyses")
-        self.listed = analysis_pairs_load(spark, data_dir)
+        self.listed = pairs.listed_pairs(rows)
         self.resolved = pairs.resolve(self.listed, self.analyses)
 
     @property
@@ -174,12 +181,14 @@ class _Comparison:
 
 
 class _LossComparison(_Comparison):
-    """Adds the loss tables. The pairs are written out first: once Spark knows that they are few,
-    it filters the losses in place instead of shuffling them by analysis.
+    """The same with the loss tables.
+
+    The pairs are written out first. Once Spark knows that they are few, it filters the losses in
+    place instead of shuffling them by analysis.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, pair_file: str | None = None):
+        super().__init__(spark, data_dir, pair_file)
         self.resolved = materialize(self.resolved)
         self.losses = read_table(spark, data_dir, "losses")
 

@@ -96,11 +96,14 @@ def read_database_dump(spark: SparkSession, path: str, schema: str) -> DataFrame
     """
     declared = T.StructType.fromDDL(schema)
     texts = read_delivered(spark, path, ", ".join(f"{n} string" for n in declared.names), COMMA)
-    known = {n: F.when(~F.lower(n).isin("", "null"), F.col(n)) for n in declared.names}
-    typed = {field.name: known[field.name].try_cast(field.dataType) for field in declared}
-    unreadable = any_of(known[name].isNotNull() & typed[name].isNull() for name in typed)
-    raw = F.coalesce(MALFORMED, F.when(unreadable, F.to_csv(F.struct(*declared.names))))
-    return texts.withColumns({**typed, MALFORMED: raw})
+    known = texts.withColumns(
+        {name: F.when(~F.lower(name).isin("", "null"), F.col(name)) for name in declared.names}
+    )
+    converted = [field for field in declared if field.dataType != T.StringType()]
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in converted}
+    unreadable = any_of(F.col(name).isNotNull() & value.isNull() for name, value in typed.items())
+    raw = F.coalesce(MALFORMED, F.when(unreadable, F.to_json(F.struct(*typed))))
+    return known.withColumns({**typed, MALFORMED: raw})
 
 
 def _first_line(spark: SparkSession, path: str) -> str:
@@ -114,4 +117,4 @@ def _first_line(spark: SparkSession, path: str) -> str:
 
 
 def _split_header(line: str, separator: str) -> list[str]:
-    return [header.strip('"') for header in line.strip("﻿\r").split(separator)]
+    return [header.strip('"') for header in line.strip("\ufeff\r").split(separator)]

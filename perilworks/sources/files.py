@@ -1,6 +1,7 @@
 """Small control files on whatever file system a path names: local, HDFS or an object store."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The subfolders of output that was partitioned by one column, by that column's value."""
+    return {unquote(n.partition("=")[2]): f"{folder}/{n}" for n in list_names(spark, folder)}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):

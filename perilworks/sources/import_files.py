@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import translate
 from perilworks.functions.times import PERIOD_PATTERN
 from perilworks.operators.imports.layouts import file_name, name_parts
 from perilworks.operators.imports.programs import Program
@@ -70,12 +69,10 @@ class ImportFiles:
         in_periods = rows.where(F.col("date_value").isin(list(self.periods)))
         filed = in_periods.withColumn(FILE, self._name_of_row(kind)).where(F.col(FILE).isin(names))
         filed.write.parquet(folder, partitionBy=FILE)
-        written = files.list_names(self.store.spark, folder)
+        written = files.partition_folders(self.store.spark, folder)
         with self.store.commit():
             for name in names:
-                part = f"{FILE}={name}"
-                location = f"{folder}/{part}" if part in written else None
-                self.store.publish(self.prefix + name, location, rows.schema)
+                self.store.publish(self.prefix + name, written.get(name), rows.schema)
         return self.store.spark.read.schema(filed.schema).parquet(folder).drop(FILE)
 
     def export(
@@ -88,13 +85,13 @@ class ImportFiles:
         spark, folder = self.store.spark, self.store.new_folder(f"{kind.lower()}_files")
         records = rows.select(*columns, self._name_of_row(kind).alias(FILE))
         write_delimited(records, folder, partition_by=[FILE])
-        written = files.list_names(spark, folder)
+        written = files.partition_folders(spark, folder)
         with self.store.commit():
             for name in self.names(programs, kind).values():
-                part = f"{FILE}={name}"
-                if part not in written:
-                    write_header(spark, f"{folder}/{part}", records.columns[:-1])
-                self.store.publish(f"{self.prefix}{name}.tsv", f"{folder}/{part}")
+                if name not in written:
+                    written[name] = f"{folder}/{FILE}={name}"
+                    write_header(spark, written[name], records.columns[:-1])
+                self.store.publish(f"{self.prefix}{name}.tsv", written[name])
         return read_delimited(spark, [folder], records.schema)
 
     def _name_of_row(self, kind: str) -> Column:

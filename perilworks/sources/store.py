@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from perilworks.sources import files
 from perilworks.sources.scratch import scratch_folder
+from perilworks.sources.tables import no_rows
 
 
 class Store:
@@ -44,9 +45,11 @@ class Store:
 
     def read(self, *names: str) -> DataFrame:
         """A table as it is now, unaffected by later commits; or several alike in one scan."""
-        entry = self._entry(names[0])
-        reader = self.spark.read.format(entry["format"]).schema(StructType.fromJson(entry["schema"]))
-        return reader.load(self.folders(*names))
+        entry, folders = self._entry(names[0]), self.folders(*names)
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(folders, entry["format"], schema)
 
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, or ``initial`` while none is stored."""

@@ -1,6 +1,8 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perilworks.sources.schemas import SCHEMAS
 
@@ -12,3 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

@@ -75,10 +75,10 @@ class KeyedTable:
     keys: Sequence[str]
     several_rows: bool = False
 
-    def create(self, empty: DataFrame) -> None:
+    def create(self, like: DataFrame) -> None:
         """Declare the columns, so that the table can be read before anything has arrived."""
         if self.name not in self.store:
-            self.store.publish(self.name, None, _numbered(empty, 0).schema)
+            self.store.publish(self.name, None, _numbered(like, 0).schema)
 
     def upsert(self, rows: DataFrame, portion: int) -> DataFrame:
         """Insert or replace the rows' keys, and return the rows as stored."""
@@ -119,10 +119,5 @@ def extend_history(
     return touched
 
 
-def no_rows(spark: SparkSession, table: str) -> DataFrame:
-    """An input table without rows, from which to derive a result's columns."""
-    return spark.read.schema(SCHEMAS[table]).parquet()
-
-
 def _numbered(rows: DataFrame, portion: int) -> DataFrame:
     return rows.withColumn("portion", F.lit(portion).cast("bigint"))

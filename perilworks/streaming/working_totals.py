@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilworks.operators.totals.working import product_totals
 from perilworks.sources.store import Store
-from perilworks.streaming.portions import Inbox, KeyedTable, follow, no_rows
+from perilworks.streaming.portions import Inbox, KeyedTable, follow
 
 
 def follow_working_totals(
@@ -15,7 +15,7 @@ def follow_working_totals(
     Each file counts once, also across restarts. The state is no larger than the result.
     """
     table = KeyedTable(store, "running_totals", ["date_value", "peril", "product_group"])
-    table.create(product_totals(no_rows(spark, "exposures"), product_groups))
     totals = product_totals(inbox.read(spark, "exposures"), product_groups)
+    table.create(totals)
     follow(totals, inbox, store, table.name, "update", table.upsert)
     return table.read()
