@@ -1,8 +1,9 @@
 """Building small tables, and comparing results with plain SQL."""
 
+import json
 import math
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,32 @@ from pyspark.sql import DataFrame
 from perilworks.sources.schemas import SCHEMAS
 
 
+def sheet(name: str, *rows: dict, workbook: int = 1) -> list[dict]:
+    """Rows of ``sheet_rows``, numbered from 2 like those below a spreadsheet's header."""
+    return [
+        {"configuration_id": workbook, "sheet": name, "row_num": number, "cells": json.dumps(cells)}
+        for number, cells in enumerate(rows, start=2)
+    ]
+
+
+def at(minutes: float) -> datetime:
+    return datetime(2025, 9, 1, tzinfo=UTC) + timedelta(minutes=minutes)
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    return [
+        tuple(row) for row in chosen.coalesce(1).sortWithinPartitions(*chosen.columns).collect()
+    ]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after the rows have been computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with the folder's tables as views."""
     with duckdb.connect() as connection:
