@@ -36,7 +36,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
             inputs = inspect.getfullargspec(job).args
-            if not name.startswith("_") and inputs in (["spark", "data_dir"], ["spark", "path"]):
+            is_own = job.__module__ == module.name and not name.startswith("_")
+            if is_own and inputs in (["spark", "data_dir"], ["spark", "path"]):
                 jobs[name] = job
     return dict(sorted(jobs.items()))
 
@@ -46,10 +47,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("input", help="the folder of the input tables, or the file to load")
-        command.add_argument("--output", help="a new folder for the result; else a preview is shown")
+        command.add_argument(
+            "--output", help="a new folder for the result; else a preview is shown"
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -46,7 +46,9 @@ def array_total(
 ) -> Column:
     """The sum of an amount over an array's entries, skipping nulls; 0 if there is none."""
     summed = F.aggregate(
-        entries, zero_total(), lambda so_far, entry: (so_far + or_else(amount(entry), 0)).cast(TOTAL)
+        entries, zero_total(), lambda so_far, entry: (
+            so_far + or_else(amount(entry), 0)
+        ).cast(TOTAL)
     )
     return or_else(summed, 0)
 

@@ -25,7 +25,7 @@ def json_list(document: ColumnOrName, key: str) -> Column:
 
 
 def json_kind(document: ColumnOrName, key: Column | str) -> Column:
-    """'string', 'number', 'boolean' or 'other' for a top-level value; null for a null or absent one."""
+    """A top-level value's type: 'string', 'number', 'boolean' or 'other'; null without a value."""
     value = F.try_element_at(json_map(document, "variant"), F.lit(key))
     type_name = F.schema_of_variant(value)
     return (

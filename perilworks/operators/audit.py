@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import add_known, total
-from perilworks.functions.columns import computed_once, constant, first_match, named, or_else, translate
+from perilworks.functions.columns import (
+    computed_once,
+    constant,
+    first_match,
+    named,
+    or_else,
+    translate,
+)
 from perilworks.functions.text import fold
 from perilworks.operators.imports.programs import is_commercial_flood, is_excess_flood
 from perilworks.operators.quality import Rule

@@ -21,7 +21,11 @@ def job_durations(jobs: DataFrame, batches: DataFrame) -> DataFrame:
     actual = F.when(has_status("FINISHED") & (minutes > 0), minutes)
     is_held_out = F.col("job_id") % HOLD_OUT_EVERY == 0
     request = json_fields(
-        "config_data", database="Database", portfolio="Portfolio", profile="Analysis Profile", items="items"
+        "config_data",
+        database="Database",
+        portfolio="Portfolio",
+        profile="Analysis Profile",
+        items="items",
     )
     requests = jobs.join(batches.select("batch_id", "batch_type"), "batch_id").select("*", request)
     described = materialize(

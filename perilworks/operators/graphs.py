@@ -14,26 +14,30 @@ from perilworks.sources.scratch import materialize
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every ``source`` and ``target`` joined by a path within its ``scope``, with the least ``depth``.
+    """Every ``source`` and ``target`` that a path joins in one ``scope``, with its ``depth``.
 
     A pass knows all shortest paths up to some length, and extends only those of exactly that
     length by all the others. That doubles the length, and loops end because they give no new
     shortest path.
     """
-    paths = materialize(edges.select(*scope, "source", "target", F.lit(1).alias("depth")).distinct())
+    paths = materialize(
+        edges.select(*scope, "source", "target", F.lit(1).alias("depth")).distinct()
+    )
     reach = 1
     while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
         heads = longest.select(*scope, "source", F.col("target").alias("via"))
         tails = paths.select(*scope, "target", *named(via="source", depth=F.col("depth") + reach))
         longer = heads.join(tails, [*scope, "via"]).drop("via")
         shortest = F.min("depth").alias("depth")
-        paths = materialize(paths.unionByName(longer).groupBy(*scope, "source", "target").agg(shortest))
+        paths = materialize(
+            paths.unionByName(longer).groupBy(*scope, "source", "target").agg(shortest)
+        )
         reach *= 2
     return paths
 
 
 def climb_to_roots(links: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Move each ``node``'s ``ancestor`` up to the root of its tree, adding up ``weights`` on the way.
+    """Move each ``node``'s ``ancestor`` up to its root, adding up ``weights`` on the way.
 
     ``links`` has one row per node that has a parent, and no loops. In every pass each node takes
     over its ancestor's ancestor; nodes that have arrived are not written again.

@@ -39,7 +39,9 @@ def locations_by_portfolio(
     """
     members = accounts.select(*ACCOUNT_KEY, portnames.alias("portnames"))
     placed = locations.join(members, ACCOUNT_KEY)
-    return placed.select(*locations.columns, F.posexplode("portnames").alias("membership", "portname"))
+    return placed.select(
+        *locations.columns, F.posexplode("portnames").alias("membership", "portname")
+    )
 
 
 def location_counts(locations: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def database_names(platform_objects: DataFrame) -> DataFrame:
 
 def portfolios(platform_objects: DataFrame) -> DataFrame:
     rows = objects_of(platform_objects, "portfolio", id="portinfoid")
-    return rows.select("db_name", *named(portname="name", portinfoid=F.col("id").try_cast("bigint")))
+    return rows.select(
+        "db_name", *named(portname="name", portinfoid=F.col("id").try_cast("bigint"))
+    )
 
 
 def entity(kind: str, name: ColumnOrName, db_name: ColumnOrName | None = None) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import all_of, any_of
+from perilworks.functions.columns import all_of, any_of, record
 from perilworks.functions.text import fits, fold, is_one_of
 from perilworks.operators.relational import mark_found
 
@@ -72,18 +72,19 @@ def check_table(
     by_name: dict[str, list[Rule]] = {}
     for rule in rules:
         by_name.setdefault(rule.name, []).append(rule)
-    marked, counts = rows, []
+    marked, counts = rows, {}
     for name, parts in by_name.items():
         if all(rule.check == "unique" and set(rule.columns) == set(keys) for rule in parts):
             copies = F.count_if(_all_set(keys))
-            counts.append(F.when(copies > 1, copies).alias(name))
+            counts[name] = F.when(copies > 1, copies)
             continue
         breaches = []
         for rule in parts:
             marked, breach = _breach(rule, rows, marked, lookups or {})
             breaches.append(breach)
-        counts.append(F.count_if(any_of(breaches)).alias(name))
-    findings = marked.groupBy(*keys).agg(*counts).unpivot(list(keys), None, "rule_name", "bad_rows")
+        counts[name] = F.count_if(any_of(breaches))
+    per_rule = F.array(*[record(rule_name=F.lit(name), bad_rows=n) for name, n in counts.items()])
+    findings = marked.groupBy(*keys).agg(per_rule.alias("_rules")).select(*keys, F.inline("_rules"))
     return findings.where(F.col("bad_rows") > 0)
 
 

@@ -41,7 +41,9 @@ class FactorModel:
         logarithm = F.aggregate(
             "traits",
             _log_size() * self.size_power + self.log_base,
-            lambda so_far, trait: so_far + or_else(translate(trait, self.log_factors, "double"), 0.0),
+            lambda so_far, trait: so_far + or_else(
+                translate(trait, self.log_factors, "double"), 0.0
+            ),
         )
         return F.exp(_bounded(logarithm))
 
@@ -63,10 +65,14 @@ def fit(training: DataFrame, amount: str) -> FactorModel:
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators")
     rows = training.select("traits", _log_size().alias("log_size"), F.log(amount).alias("label"))
     assembler = VectorAssembler(inputCols=["log_size", "indicators"], outputCol="features")
-    regression = LinearRegression(solver="normal", standardization=False, regParam=SHRINKAGE / row_count)
+    regression = LinearRegression(
+        solver="normal", standardization=False, regParam=SHRINKAGE / row_count
+    )
     fitted = regression.fit(assembler.transform(indicators.transform(rows)))
     base, power, *factors = [
-        round(float(value), DECIMALS) for value in (fitted.intercept, *fitted.coefficients.toArray())
+        round(float(value), DECIMALS) for value in (
+            fitted.intercept, *fitted.coefficients.toArray()
+        )
     ]
     return FactorModel(base, power, dict(zip(vocabulary, factors)))
 

@@ -32,7 +32,9 @@ def tag_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> Da
     This serves any number of overlapping selections from a single scan.
     """
     # The conditions get a projection of their own, where their common parts are evaluated once.
-    tags = rows.withColumn(name, F.array(*[F.when(holds, tag) for tag, holds in conditions.items()]))
+    tags = rows.withColumn(
+        name, F.array(*[F.when(holds, tag) for tag, holds in conditions.items()])
+    )
     return tags.withColumn(name, F.explode_outer(name)).where(F.col(name).isNotNull())
 
 
@@ -50,7 +52,7 @@ def join_summary(
 
 
 def mark_found(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add a boolean column saying whether ``others`` has a row's keys; null keys are never found."""
+    """Add a column saying whether ``others`` has a row's keys; null keys are never found."""
     found = others.select(*keys).dropna().distinct().withColumn(name, F.lit(True))
     return join_summary(rows, found, keys).fillna({name: False})
 
@@ -75,7 +77,7 @@ def lowest_per(rows: DataFrame, keys: Sequence[str], order: str, count: int) ->
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows 1, 2, 3, ... by ``order``, which must leave no ties, in each ``within`` group.
+    """Number the rows of each ``within`` group from 1 by ``order``, which must leave no ties.
 
     A window would sort a whole group in one task. Here the rows are range-partitioned into
     sorted slices, so a large group spreads over many tasks, and each slice is then shifted by

@@ -53,7 +53,7 @@ def export_verdicts(verified: DataFrame) -> DataFrame:
 
 
 def select_for_deletion(analyses: DataFrame, workbook: DataFrame, pattern: str) -> DataFrame:
-    """The workbook's analyses and groups, and groups whose name has ``pattern``, with the reason."""
+    """The workbook's analyses and groups, and groups named like ``pattern``, with the reason."""
     if not pattern:
         raise ValueError("an empty pattern would select every group")
     runs = read_sheet(workbook, schema.ANALYSES, analysis_name="Analysis Name", edm_name="Database")
@@ -68,4 +68,6 @@ def select_for_deletion(analyses: DataFrame, workbook: DataFrame, pattern: str)
             (is_group & F.col("analysis_name").contains(pattern), "NAME_PATTERN"),
         ]
     )
-    return marked.select("analysis_id", "analysis_name", reason.alias("reason")).dropna(subset="reason")
+    return marked.select(
+        "analysis_id", "analysis_name", reason.alias("reason")
+    ).dropna(subset="reason")

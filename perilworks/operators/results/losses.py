@@ -131,7 +131,9 @@ def drifts(pairs: DataFrame, losses: DataFrame) -> DataFrame:
     table = LossTable(EVENT_LOSSES.name, EVENT_LOSSES.keys, ("position_value", "peril"))
     prod_loss, test_loss = F.col("prod.position_value"), F.col("test.position_value")
     unequal = align(pairs, losses, table).where(prod_loss != test_loss)
-    return unequal.select(*PAIR, "perspective", "prod.peril", F.abs(test_loss - prod_loss).alias("drift"))
+    return unequal.select(
+        *PAIR, "perspective", "prod.peril", F.abs(test_loss - prod_loss).alias("drift")
+    )
 
 
 def drift_quantiles(drift_rows: DataFrame) -> DataFrame:
@@ -152,7 +154,9 @@ def sum_event_losses(members: DataFrame, losses: DataFrame, group: Sequence[str]
         .agg(*named(loss=F.max_by("position_value", "row_id"), rate=F.max_by("rate", "row_id")))
     )
     sums = named(
-        member_count=F.count("*"), loss=F.sum("loss"), annual_loss=F.sum(F.col("loss") * F.col("rate"))
+        member_count=F.count("*"), loss=F.sum("loss"), annual_loss=F.sum(
+            F.col("loss") * F.col("rate")
+        )
     )
     return latest.join(members, "analysis_id").groupBy(*group, "perspective", "event_id").agg(*sums)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import is_true, named
 from perilworks.functions.text import non_empty, parse_integer, strip_space
+from perilworks.operators.relational import number_rows
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import WORKBOOK, read_sheet
 
@@ -64,7 +65,9 @@ def resolve(listed: DataFrame, analyses: DataFrame) -> DataFrame:
     return (
         listed.where(F.col("accepted"))
         .join(analyses.select(*production), "prod_id", "left")
-        .join(analyses.select(*named(test_id=number, test_analysis="analysis_id")), "test_id", "left")
+        .join(
+            analyses.select(*named(test_id=number, test_analysis="analysis_id")), "test_id", "left"
+        )
         .withColumn("has_periods", is_true("has_periods"))
         .drop("accepted")
     )
@@ -78,4 +81,6 @@ def distinct_pairs(resolved: DataFrame) -> DataFrame:
 def per_listing(results: DataFrame, resolved: DataFrame, *keep: str) -> DataFrame:
     """Results per ``PAIR``, repeated for each list row of that pair and keyed by ``LISTING``."""
     rest = [name for name in results.columns if name not in PAIR]
-    return results.join(resolved.select(*PAIR, *LISTING, *keep), PAIR).select(*LISTING, *keep, *rest)
+    return results.join(
+        resolved.select(*PAIR, *LISTING, *keep), PAIR
+    ).select(*LISTING, *keep, *rest)

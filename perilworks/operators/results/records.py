@@ -23,7 +23,7 @@ def compare_tables(
     ignored: Sequence[str] = (),
     tolerance: Tolerance = Tolerance(),
 ) -> DataFrame:
-    """The ``keyed_findings`` of two tables on all columns but the keys, ``order`` and ``ignored``."""
+    """The ``keyed_findings`` of two tables, on all columns but ``order`` and the ``ignored``."""
     fields = prod.drop(*keys, order, *ignored).columns
     sides = [
         table.select(*keys, order, *fields, F.lit(is_prod).alias("is_prod"))
@@ -72,7 +72,9 @@ def differences(fields: Sequence[T.StructField], tolerance: Tolerance) -> Column
 
     def entry(field: T.StructField) -> Column:
         is_number = isinstance(field.dataType, T.NumericType)
-        values = [F.col(side)[field.name] if is_number else F.lit(None) for side in ("prod", "test")]
+        values = [
+            F.col(side)[field.name] if is_number else F.lit(None) for side in ("prod", "test")
+        ]
         return F.when(~_agrees(field, tolerance), difference(F.lit(field.name), *values))
 
     return F.array_compact(F.array(*map(entry, sorted(fields, key=lambda field: field.name))))

@@ -21,7 +21,9 @@ def scheme_id() -> Column:
 
     def first_property(key: str) -> Column:
         entries = F.from_json("additional_properties", _PROPERTIES)
-        return F.get(F.get(F.filter(entries, lambda entry: entry["key"] == key), 0)["properties"], 0)
+        return F.get(
+            F.get(F.filter(entries, lambda entry: entry["key"] == key), 0)["properties"], 0
+        )
 
     of_group = F.get_json_object(first_property("eventRateSchemes")["value"], "$.eventRateSchemeId")
     of_run = first_property("eventRateSchemeId")["id"]
@@ -67,12 +69,18 @@ def resolve_regions(analyses: DataFrame, platform_objects: DataFrame) -> DataFra
     ).select("*", F.posexplode("regions").alias("index", "region"))
     defaults = dict.fromkeys(("framework", "engine_version", "sub_region"), "")
     defaults |= dict.fromkeys(("rate_scheme_id", "pet_id", "periods"), 0)
-    regions = regions.withColumns({n: or_else(f"region.{n}", empty) for n, empty in defaults.items()})
+    regions = regions.withColumns(
+        {n: or_else(f"region.{n}", empty) for n, empty in defaults.items()}
+    )
     for lookup in (_with_period_table_codes, _with_simulation_set, _with_model_version):
         regions = lookup(regions, platform_objects)
-    return regions.withColumns(
-        {"position": F.col("index") + 1, "model_region_code": F.concat("sub_region", "peril_code")}
-    ).select("analysis_id", "position", "framework", "engine_version", *_CODES, "model_version", "set.*")
+    derived = {
+        "position": F.col("index") + 1,
+        "model_region_code": F.concat("sub_region", "peril_code"),
+    }
+    return regions.withColumns(derived).select(
+        "analysis_id", "position", "framework", "engine_version", *_CODES, "model_version", "set.*"
+    )
 
 
 def build(needs: DataFrame, regions: DataFrame) -> DataFrame:
@@ -116,7 +124,9 @@ def _with_period_table_codes(regions: DataFrame, platform_objects: DataFrame) ->
     parts = {"region_code": 1, "peril_code": 2}
     coded = join_summary(regions, codes, ["pet_id"]).withColumns(
         {
-            name: F.when(overrides, F.regexp_extract(code, r"(?s)\A(.*)(..)\z", part)).otherwise(F.col(name))
+            name: F.when(
+                overrides, F.regexp_extract(code, r"(?s)\A(.*)(..)\z", part)
+            ).otherwise(F.col(name))
             for name, part in parts.items()
         }
     )
@@ -155,7 +165,7 @@ def _with_simulation_set(regions: DataFrame, platform_objects: DataFrame) -> Dat
 
 
 def _with_model_version(regions: DataFrame, platform_objects: DataFrame) -> DataFrame:
-    """Add ``model_version``: for the engine and model, else the engine, else the engine's number."""
+    """Add ``model_version``: by engine and model, else by engine, else the engine's number."""
     versions = objects_of(
         platform_objects, "model_version", code="modelRegionCode", version="modelVersion"
     )

@@ -34,7 +34,7 @@ def setting_differences(pairs: DataFrame, analyses: DataFrame) -> DataFrame:
 def statistic_differences(
     pairs: DataFrame, analyses: DataFrame, perspectives: Sequence[str], tolerance: Tolerance
 ) -> DataFrame:
-    """One row per position and field that disagrees, or one 'record_count' row if lengths differ."""
+    """One row per position and field that disagrees, or 'record_count' if the lengths differ."""
     entry_type = analyses.schema["stats"].dataType.elementType
     fields = [field for field in entry_type.fields if field.name != "perspective"]
     lists = _per_perspective(pairs, analyses, "stats", perspectives)
@@ -43,13 +43,17 @@ def statistic_differences(
         *PAIR,
         "perspective",
         *named(prod_count=F.size("prod").cast("bigint"), test_count=F.size("test").cast("bigint")),
-        F.posexplode_outer(F.when(same_length, F.arrays_zip("prod", "test"))).alias("position", "both"),
+        F.posexplode_outer(
+            F.when(same_length, F.arrays_zip("prod", "test"))
+        ).alias("position", "both"),
     ).select("*", "both.*")
     wrong_count = F.array(difference(F.lit("record_count"), F.lit(None), F.lit(None)))
     found = F.when(F.col("prod_count") != F.col("test_count"), wrong_count).otherwise(
         differences(fields, tolerance)
     )
-    return entries.select(*PAIR, "perspective", "position", F.inline(found), "prod_count", "test_count")
+    return entries.select(
+        *PAIR, "perspective", "position", F.inline(found), "prod_count", "test_count"
+    )
 
 
 def curve_findings(
@@ -78,7 +82,10 @@ def curve_findings(
         [
             (F.col("test").isNull(), MISSING),
             (F.col("prod").isNull(), EXTRA),
-            (~F.col("prod.return_periods").eqNullSafe(F.col("test.return_periods")), "RETURN_PERIODS"),
+            (
+                ~F.col("prod.return_periods").eqNullSafe(F.col("test.return_periods")),
+                "RETURN_PERIODS",
+            ),
         ]
     )
     verdict = computed_once(

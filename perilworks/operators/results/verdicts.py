@@ -56,7 +56,9 @@ def all_findings(
         is_one_sided = F.col("finding").isin(MISSING, EXTRA)
         finding = F.when(is_one_sided, F.col("finding")).otherwise(DIFFERENT)
         entries = F.transform(
-            "points", lambda p: difference(F.lit("position_values"), p["prod_value"], p["test_value"])
+            "points", lambda p: difference(
+                F.lit("position_values"), p["prod_value"], p["test_value"]
+            )
         )
         return found.select(*PAIR, "perspective", *named(finding=finding, differences=entries))
 
@@ -79,7 +81,9 @@ def summarize(resolved: DataFrame, findings: DataFrame, perspectives: Sequence[s
     is_unknown = any_of(F.col(side).isNull() for side in PAIR)
 
     def verdict(name: str, *exceptions: tuple[Column, str]) -> Column:
-        return first_match([*exceptions, (F.array_contains("failed", name), "FAIL")], "PASS").alias(name)
+        return first_match(
+            [*exceptions, (F.array_contains("failed", name), "FAIL")], "PASS"
+        ).alias(name)
 
     cells = [verdict("settings", (is_unknown, "N/A"))]
     for perspective in perspectives:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import array_total, percent, totals
 from perilworks.functions.columns import length_of, named, or_else, translate
-from perilworks.functions.text import fold, is_one_of
+from perilworks.functions.text import fold
 from perilworks.operators.imports.programs import PROGRAM_NAMES
 from perilworks.operators.platform.databases import ACCOUNT_KEY, locations_by_portfolio
 
@@ -40,7 +40,7 @@ def summarize(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     placed = locations_by_portfolio(accounts, risks, F.col("portfolios.portname"))
     description = or_else(translate("georesolutioncode", RESOLUTIONS), UNRESOLVED)
     return (
-        placed.where(is_one_of("portname", *GEOCODED_PORTFOLIOS))
+        placed.where(F.upper("portname").isin([name.upper() for name in GEOCODED_PORTFOLIOS]))
         .groupBy("db_name", "portname", "georesolutioncode")
         .agg(
             *named(description=description, risk_count=F.count_distinct("locnum")),

@@ -60,7 +60,9 @@ def peril_totals(tables: ImportTables, product_groups: DataFrame) -> DataFrame:
     # Wildfire reports no deductible for a client that has no value at risk.
     has_no_value = or_else("replacement_value", 0) == 0
     is_void = (F.col("program") == "USWF") & F.col("by_client") & has_no_value
-    summed = summed.withColumn("location_deductible", F.when(~is_void, F.col("location_deductible")))
+    summed = summed.withColumn(
+        "location_deductible", F.when(~is_void, F.col("location_deductible"))
+    )
     return summed.select("date_value", "exposure_group", *PERIL_ATTRIBUTES)
 
 

@@ -46,7 +46,9 @@ def portfolio_totals(
     their client portfolios, count accounts rather than policies, and report sublimits.
     """
     names = _reported_names(F.col("portfolios.portname") if portnames is None else portnames)
-    sides = union_all([_policy_totals(accounts, names), _location_totals(accounts, locations, names)])
+    sides = union_all(
+        [_policy_totals(accounts, names), _location_totals(accounts, locations, names)]
+    )
     return sides.groupBy("db_name", "portname").agg(
         or_else(F.sum("policy_count"), 0).alias("policy_count"),
         *[total_or_zero(name).alias(name) for name in _POLICY_AMOUNTS],
@@ -98,7 +100,9 @@ def _is_commercial() -> Column:
 
 def _policy_totals(accounts: DataFrame, portnames: Column) -> DataFrame:
     policies = (
-        accounts.select("db_name", "policies", *named(names=portnames, is_flood=is_flood_database()))
+        accounts.select(
+            "db_name", "policies", *named(names=portnames, is_flood=is_flood_database())
+        )
         .select("*", F.posexplode("policies").alias("policy_index", "policy"))
         .select("*", "policy.*", F.posexplode_outer("names").alias("membership", "portname"))
         .where(F.col("membership").isNotNull())

@@ -17,7 +17,6 @@ from perilworks.functions.columns import (
     is_true,
     named,
     names_where,
-    or_else,
     record,
     translate,
 )
@@ -208,7 +207,9 @@ def name_findings(sheet_rows: DataFrame, rules: Sequence[Unique | Link]) -> Data
         breaches.setdefault(rule.code, []).append(breach)
     indexed = join_summary(uses, index, [WORKBOOK, "name"])
     found = tag_rows(indexed, "code", {code: any_of(parts) for code, parts in breaches.items()})
-    return found.select(WORKBOOK, "sheet", "row_num", _shown_header().alias("header"), "code", "value")
+    return found.select(
+        WORKBOOK, "sheet", "row_num", _shown_header().alias("header"), "code", "value"
+    )
 
 
 def _is_at(sheet: str, headers: Sequence[str]) -> Column:
@@ -282,7 +283,9 @@ def _value_findings(sheet_rows: DataFrame) -> DataFrame:
 def _group_row_findings(sheet_rows: DataFrame) -> DataFrame:
     faults = {"NULL-001": F.col("group_name").isNull(), "EMPTY-GROUP": F.size("items") == 0}
     where = named(sheet=F.lit(GROUPINGS), header=F.lit("Group_Name"), value="group_name")
-    return tag_rows(groupings(sheet_rows), "code", faults).select(WORKBOOK, "row_num", "code", *where)
+    return tag_rows(groupings(sheet_rows), "code", faults).select(
+        WORKBOOK, "row_num", "code", *where
+    )
 
 
 def _outline_findings(outlines: DataFrame) -> DataFrame:
@@ -296,7 +299,9 @@ def _outline_findings(outlines: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.when(is_known, lacking))).alias("lacking"),
     )
     absent = F.transform(
-        F.array_except(F.lit(list(SHEETS)), "sheets"), lambda name: finding("STRUCT-001", name, name)
+        F.array_except(F.lit(list(SHEETS)), "sheets"), lambda name: finding(
+            "STRUCT-001", name, name
+        )
     )
     return workbooks.select(WORKBOOK, F.inline(F.concat(absent, "lacking")))
 

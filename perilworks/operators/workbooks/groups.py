@@ -24,7 +24,7 @@ def result_names(sheet_rows: DataFrame) -> DataFrame:
 
 
 def classify(sheet_rows: DataFrame) -> DataFrame:
-    """Groupings rows that have items, with the number that are groups and the ``kind`` it implies."""
+    """Groupings rows that have items, how many of those are groups, and the resulting ``kind``."""
     items = groupings(sheet_rows).withColumn("name", F.explode("items"))
     group_names = read_sheet(sheet_rows, schema.GROUPINGS, name="Group_Name")
     group_items = F.count_if("is_group")
@@ -68,7 +68,9 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
     groups = groupings(sheet_rows).where(F.col("group_name").isNotNull() & (F.size("items") > 0))
     # The group's own name goes first, so that the same lookup tells whether it exists already.
     names = F.array_prepend(F.array_distinct("items"), F.col("group_name"))
-    items = groups.select(WORKBOOK, "row_num", "group_name", F.posexplode(names).alias("pos", "name"))
+    items = groups.select(
+        WORKBOOK, "row_num", "group_name", F.posexplode(names).alias("pos", "name")
+    )
     is_item = F.col("pos") > 0
     scoped = join_summary(items, _definitions(sheet_rows), [WORKBOOK, "name"]).withColumn(
         "scope", F.when(is_item & ~F.col("is_group"), F.col("db_name"))

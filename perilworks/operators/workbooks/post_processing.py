@@ -60,9 +60,8 @@ def variables(sheet_rows: DataFrame, platform_objects: DataFrame) -> DataFrame:
 
 def published(platform_objects: DataFrame) -> DataFrame:
     """The variable table as the platform holds it."""
-    stored = objects_of(
-        platform_objects, "post_variable", inforce_date="inforceDate", value="value", status="status"
-    )
+    details = {DATE: "inforceDate", "value": "value", "status": "status"}
+    stored = objects_of(platform_objects, "post_variable", **details)
     return stored.select(DATE, *named(variable_name="name", variable_value="value"), "status")
 
 

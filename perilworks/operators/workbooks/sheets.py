@@ -37,9 +37,7 @@ def settings(sheet_rows: DataFrame, **keys: str) -> DataFrame:
 
 def base_portfolios(sheet_rows: DataFrame) -> DataFrame:
     """The portfolios that are imported into, as opposed to those that the split makes."""
-    rows = read_sheet(
-        sheet_rows, schema.PORTFOLIOS, portname="Portfolio", db_name="Database", base="Base Portfolio?"
-    )
+    rows = read_sheet(sheet_rows, schema.PORTFOLIOS, portname="Portfolio", base="Base Portfolio?")
     return rows.where(F.col("base") == "Y").drop("base")
 
 
@@ -63,7 +61,9 @@ def geocode_thresholds(workbook: DataFrame) -> DataFrame:
     texts = {"import_file": "Import File", "geocode_level": "Geocode Level"}
     rows = read_sheet(workbook, schema.THRESHOLDS, **texts, **numbers)
     usable = rows.where(all_of(json_kind("cells", h) == "number" for h in numbers.values()))
-    return usable.select("row_num", *texts, *[F.col(n).try_cast("double").alias(n) for n in numbers])
+    return usable.select(
+        "row_num", *texts, *[F.col(n).try_cast("double").alias(n) for n in numbers]
+    )
 
 
 def group_portnames(workbook: DataFrame) -> DataFrame:

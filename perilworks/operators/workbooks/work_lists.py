@@ -41,7 +41,9 @@ def treaty_pairs(sheet_rows: DataFrame) -> DataFrame:
         "*", json_fields("cells", treaty_type="Type", occurrence_limit="Occurrence Limit")
     )
     is_number = json_kind("cells", "Occurrence Limit") == "number"
-    return pairs.withColumn("occurrence_limit", F.when(is_number, parse_integer("occurrence_limit")))
+    return pairs.withColumn(
+        "occurrence_limit", F.when(is_number, parse_integer("occurrence_limit"))
+    )
 
 
 def export_entries(sheet_rows: DataFrame) -> DataFrame:
@@ -52,17 +54,23 @@ def export_entries(sheet_rows: DataFrame) -> DataFrame:
     meanings = entries.groupBy(WORKBOOK, "name").agg(
         *named(is_group=is_group, edm_name=F.when(~is_group, database))
     )
-    placed = entries.select(WORKBOOK, "name", "row_num", F.col("is_group").cast("int").alias("section"))
+    placed = entries.select(
+        WORKBOOK, "name", "row_num", F.col("is_group").cast("int").alias("section")
+    )
     described = join_summary(placed, meanings, [WORKBOOK, "name"])
     return join_summary(described, settings(sheet_rows, rdm_name=schema.EXPORT_SETTING), [WORKBOOK])
 
 
 def export_list(sheet_rows: DataFrame) -> DataFrame:
     """The export entries in order. The first is the seed, whose job creates the database."""
-    entries = number_rows(export_entries(sheet_rows), "position", ["section", "row_num"], [WORKBOOK])
+    entries = number_rows(
+        export_entries(sheet_rows), "position", ["section", "row_num"], [WORKBOOK]
+    )
     position = F.col("position").cast("int")
     return entries.select(
-        WORKBOOK, position, "name", (position == 1).alias("is_seed"), "is_group", "edm_name", "rdm_name"
+        WORKBOOK, position, "name", (
+            position == 1
+        ).alias("is_seed"), "is_group", "edm_name", "rdm_name"
     )
 
 
@@ -82,13 +90,17 @@ def planned_jobs(sheet_rows: DataFrame) -> DataFrame:
     )
     treaties = treaty_pairs(sheet_rows).select(
         WORKBOOK,
-        *named(batch_type=F.lit(batch_types.TREATIES), config_data=_cells_with("Database", "db_name")),
+        *named(
+            batch_type=F.lit(batch_types.TREATIES), config_data=_cells_with("Database", "db_name")
+        ),
     )
     group_batches = {groups.PLAIN: batch_types.GROUPING, groups.ROLLUP: batch_types.ROLLUP}
     grouped = groups.classify(sheet_rows).select(
         WORKBOOK,
         "row_num",
-        *named(batch_type=translate("kind", group_batches), config_data=_cells_with("items", "items")),
+        *named(
+            batch_type=translate("kind", group_batches), config_data=_cells_with("items", "items")
+        ),
     )
     export = F.struct("rdm_name", F.array("name").alias("analysis_names"), "is_group", "edm_name")
     exports = export_entries(sheet_rows).select(

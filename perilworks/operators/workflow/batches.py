@@ -41,14 +41,16 @@ def batches_of(cycle_steps: DataFrame) -> DataFrame:
 
 
 def jobs_of(jobs: DataFrame, batches: DataFrame, *batch_types: str) -> DataFrame:
-    """The jobs of the given batches, or of those among them that have one of the ``batch_types``."""
+    """The jobs of the given batches, or only of those that have one of the ``batch_types``."""
     chosen = batches.where(F.col("batch_type").isin(*batch_types)) if batch_types else batches
     return jobs.join(chosen, "batch_id", "left_semi")
 
 
 def watched_jobs(jobs: DataFrame, batches: DataFrame) -> DataFrame:
     """The live jobs of active batches in active cycles whose status may still change."""
-    active = batches.where((F.col("batch_status") == "ACTIVE") & (F.col("cycle_status") == "ACTIVE"))
+    active = batches.where(
+        (F.col("batch_status") == "ACTIVE") & (F.col("cycle_status") == "ACTIVE")
+    )
     return jobs_of(jobs.where(is_live() & has_status(*statuses.WATCHED)), active)
 
 

@@ -45,7 +45,9 @@ def progress(cycle_steps: DataFrame) -> DataFrame:
         "batch_status",
     )
     in_chain = (F.col("stage_num") == IMPORT_STAGE) & F.col("step_num").isin(*IMPORT_STEPS)
-    absent = F.array_except(F.lit(list(IMPORT_STEPS)), F.collect_set(F.when(in_chain, F.col("step_num"))))
+    absent = F.array_except(
+        F.lit(list(IMPORT_STEPS)), F.collect_set(F.when(in_chain, F.col("step_num")))
+    )
     unopened = (
         cycle_steps.groupBy("cycle_id")
         .agg(absent.alias("absent"))
@@ -77,7 +79,10 @@ def dashboard(cycle_steps: DataFrame, jobs: DataFrame) -> DataFrame:
     active = batches_of(cycle_steps).where(F.col("batch_status") == "ACTIVE")
     workload = active.join(open_jobs, "batch_id").select("cycle_id", "count")
     steps = cycle_steps.withColumns(
-        {"status": latest_run()["status"], "was_completed": F.array_contains("runs.status", "COMPLETED")}
+        {
+            "status": latest_run()["status"],
+            "was_completed": F.array_contains("runs.status", "COMPLETED"),
+        }
     )
     counts = {
         "total_steps": F.count("step_id"),
@@ -156,4 +161,6 @@ def without_archived(tables: Mapping[str, DataFrame], batches: DataFrame) -> dic
         "job_tracking": without(tables["job_tracking"], removed_jobs, "job_id"),
     }
     by_batch = [name for name in tables if name not in remaining]
-    return remaining | {name: without(tables[name], removed_batches, "batch_id") for name in by_batch}
+    return remaining | {
+        name: without(tables[name], removed_batches, "batch_id") for name in by_batch
+    }

@@ -45,7 +45,7 @@ def report_status() -> Column:
 
 
 def report_jobs(jobs: DataFrame, as_of: datetime) -> DataFrame:
-    """Each job's reporting status, its age in that state, its next action and its parent's status."""
+    """Each job's reporting status, age in that state, next action and parent's status."""
     parents = jobs.select(*named(parent_job_id="job_id", parent_status="status"))
     # A job without a parent joins to itself; as nulls, most jobs would land in one partition.
     with_parent = jobs.withColumns(
@@ -123,7 +123,9 @@ def trace_retries(jobs: DataFrame) -> DataFrame:
 
     Only an existing, older job counts as a parent, so the links cannot loop.
     """
-    parents = jobs.select(*named(parent_job_id="job_id", parent_configuration="job_configuration_id"))
+    parents = jobs.select(
+        *named(parent_job_id="job_id", parent_configuration="job_configuration_id")
+    )
     changed = F.col("job_configuration_id") != F.col("parent_configuration")
     links = (
         jobs.where(F.col("parent_job_id") < F.col("job_id"))
@@ -168,7 +170,9 @@ def summarize_analyses(analysis_jobs: DataFrame, tracking: DataFrame) -> DataFra
     )
     treaties = non_empty(F.concat_ws(", ", *map(non_empty, TREATY_HEADERS)))
     summary = named(
-        **{name: or_else(name, NOT_AVAILABLE) for name in ("analysis_name", "portfolio", "db_name")},
+        **{
+            name: or_else(name, NOT_AVAILABLE) for name in ("analysis_name", "portfolio", "db_name")
+        },
         profile=shorten(or_else("profile", NOT_AVAILABLE), CELL_WIDTH),
         treaties=shorten(or_else(treaties, "None"), CELL_WIDTH),
         polled_status=or_else("job_status", NOT_AVAILABLE),
@@ -180,9 +184,13 @@ def summarize_analyses(analysis_jobs: DataFrame, tracking: DataFrame) -> DataFra
 
 def polled_changes(watched: DataFrame, tracking: DataFrame) -> DataFrame:
     """The status changes that the newest polls mean for the ``watched`` jobs."""
-    polled = watched.select("job_id", "batch_id", "status").join(polls.newest_polls(tracking), "job_id")
+    polled = watched.select("job_id", "batch_id", "status").join(
+        polls.newest_polls(tracking), "job_id"
+    )
     return polled.where(F.col("job_status") != F.col("status")).select(
-        "job_id", "batch_id", *named(old_status="status", new_status="job_status", changed_ts="tracked_ts")
+        "job_id", "batch_id", *named(
+            old_status="status", new_status="job_status", changed_ts="tracked_ts"
+        )
     )
 
 

@@ -73,7 +73,10 @@ def status_changes(tracking: DataFrame) -> DataFrame:
         .withColumn("is_change", (run > 1) | _differs_from_previous(in_job))
         .where(F.col("is_change"))
     )
-    settled = [_as_changes(runs, in_hour).where(run > 2), _as_changes(edges, in_job).where(run <= 2)]
+    settled = [
+        _as_changes(runs, in_hour).where(run > 2),
+        _as_changes(edges, in_job).where(run <= 2),
+    ]
     return union_all(settled).drop("run")
 
 
@@ -94,7 +97,9 @@ def batch_progress(live_jobs: DataFrame, batch_polls: DataFrame) -> DataFrame:
     observations = union_all(
         [
             live_jobs.select("batch_id", "job_id", "status"),
-            batch_polls.select("batch_id", "job_id", *POLL_ORDER, F.col("job_status").alias("status")),
+            batch_polls.select(
+                "batch_id", "job_id", *POLL_ORDER, F.col("job_status").alias("status")
+            ),
         ]
     )
     current = last_per(observations, ["batch_id", "job_id"], POLL_ORDER, ["status", "tracked_ts"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import first_match, named, or_else
 from perilworks.functions.json_values import json_map
 from perilworks.operators.platform.inventory import count_matches, entity, is_identified
-from perilworks.operators.relational import join_summary, number_rows, union_all
+from perilworks.operators.relational import number_rows, union_all
 from perilworks.operators.workbooks.sheets import WORKBOOK
 from perilworks.operators.workflow import batch_types
 from perilworks.operators.workflow.statuses import has_status, is_live
@@ -24,7 +24,9 @@ def highest(rows: DataFrame, name: str) -> Column:
 def number_jobs(planned: DataFrame, jobs: DataFrame) -> DataFrame:
     """Give planned jobs and their configurations the next ids, batch by batch."""
     order = [WORKBOOK, _batch_order(), "section", "row_num", "config_data"]
-    ids = {name: highest(jobs, name) + F.col("number") for name in ("job_id", "job_configuration_id")}
+    ids = {
+        name: highest(jobs, name) + F.col("number") for name in ("job_id", "job_configuration_id")
+    }
     return number_rows(planned, "number", order).withColumns(ids).drop("number")
 
 
@@ -39,7 +41,9 @@ def number_batches(numbered_jobs: DataFrame, workbooks: DataFrame, batches: Data
         "first_job_id": F.min("job_id"),
         "last_job_id": F.max("job_id"),
     }
-    sized = union_all([numbered_jobs, treaty_batches]).groupBy(WORKBOOK, "batch_type").agg(*named(**extent))
+    sized = union_all(
+        [numbered_jobs, treaty_batches]
+    ).groupBy(WORKBOOK, "batch_type").agg(*named(**extent))
     batch_id = (highest(batches, "batch_id") + F.col("number")).alias("batch_id")
     numbered = number_rows(sized, "number", [WORKBOOK, _batch_order()])
     return numbered.select(WORKBOOK, "batch_type", batch_id, *extent)
@@ -47,9 +51,13 @@ def number_batches(numbered_jobs: DataFrame, workbooks: DataFrame, batches: Data
 
 def new_batches(plan: DataFrame, cycle_steps: DataFrame, as_of: datetime) -> DataFrame:
     """Batch rows for a plan, each in the newest cycle that uses its workbook."""
-    cycles = cycle_steps.groupBy(WORKBOOK).agg(F.max(F.struct("cycle_id", "cycle_status")).alias("cycle"))
+    cycles = cycle_steps.groupBy(WORKBOOK).agg(
+        F.max(F.struct("cycle_id", "cycle_status")).alias("cycle")
+    )
     state = named(batch_status=F.lit("INITIATED"), batch_created_ts=F.lit(as_of))
-    return plan.join(cycles, WORKBOOK, "left").select("cycle.*", WORKBOOK, "batch_id", "batch_type", *state)
+    return plan.join(cycles, WORKBOOK, "left").select(
+        "cycle.*", WORKBOOK, "batch_id", "batch_type", *state
+    )
 
 
 def new_jobs(numbered_jobs: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
@@ -79,7 +87,9 @@ def restart_actions(
     )
     job = ["job_id", "batch_id", "batch_type"]
     requests = live.where(is_over).withColumn("request", json_map("config_data"))
-    products = requests.select(*job, F.inline(F.array(_product(F.col("request"))))).where(is_identified())
+    products = requests.select(
+        *job, F.inline(F.array(_product(F.col("request"))))
+    ).where(is_identified())
     lost = count_matches(products, platform_objects, analyses).where(F.col("matches") == 0)
     actions = union_all(
         [
@@ -118,7 +128,12 @@ def _batch_order() -> Column:
 
 def _initial_state(as_of: datetime) -> dict[str, Column]:
     now = F.lit(as_of)
-    return {"status": F.lit("INITIATED"), "skipped": F.lit(False), "created_ts": now, "updated_ts": now}
+    return {
+        "status": F.lit("INITIATED"),
+        "skipped": F.lit(False),
+        "created_ts": now,
+        "updated_ts": now,
+    }
 
 
 def _product(request: Column) -> Column:

@@ -20,7 +20,6 @@ from perilworks.operators.workflow.jobs import polled_changes, with_changes
 from perilworks.plans.defaults import AS_OF
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table, read_tables
 
 
 def batch_plan_create(
@@ -32,7 +31,7 @@ def batch_plan_create(
     planned before is not planned again. The result is the whole stored plan.
     """
     store = store or Store(spark)
-    rows, steps, initial_jobs = read_tables(spark, data_dir, "sheet_rows", "cycle_steps", "jobs")
+    rows, steps, initial_jobs = store.current(data_dir, "sheet_rows", "cycle_steps", "jobs")
 
     def unplanned_workbooks() -> DataFrame:
         outlines = checks.sheet_outlines(rows)
@@ -73,8 +72,8 @@ def monitor_active_jobs(
     result is every job after the merge.
     """
     store = store or Store(spark)
-    batches, jobs = _current_tables(spark, data_dir, store)
-    tracking = read_table(spark, data_dir, "job_tracking")
+    batches, jobs = _batches_and_jobs(store, data_dir)
+    (tracking,) = store.current(data_dir, "job_tracking")
     with store.commit():
         changes = polled_changes(watched_jobs(jobs, batches), tracking)
         changes = store.append("job_status_changes", changes)
@@ -95,7 +94,7 @@ def batch_reconcile(
 ) -> DataFrame:
     """Decide every batch's status from its jobs, update the batch, and log the decision."""
     store = store or Store(spark)
-    batches, jobs = _current_tables(spark, data_dir, store)
+    batches, jobs = _batches_and_jobs(store, data_dir)
     decisions = materialize(decide(batches, jobs))
     summary = F.to_json(F.struct(*decisions.drop("step_id", "batch_id", "result").columns))
     log = decisions.select("batch_id", "result", *named(logged_ts=F.lit(as_of), summary=summary))
@@ -111,18 +110,18 @@ def batch_reconcile(
 def batch_resubmit(
     spark: SparkSession, data_dir: str, *, store: Store | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Restart the batches of active cycles: find the jobs to submit or redo, and replace the latter.
+    """Restart the batches of active cycles: find jobs to submit, and replace those to redo.
 
     Successors are added and their parents marked as skipped in a single change of the job table.
     """
     store = store or Store(spark)
-    batches, jobs = _current_tables(spark, data_dir, store)
-    inventory = read_tables(spark, data_dir, "platform_objects", "analyses")
+    batches, jobs = _batches_and_jobs(store, data_dir)
+    inventory = store.current(data_dir, "platform_objects", "analyses")
     actions = submissions.restart_actions(batches, jobs, *inventory)
     store.replace("jobs", submissions.with_successors(jobs, actions, as_of))
     return actions
 
 
-def _current_tables(spark: SparkSession, data_dir: str, store: Store) -> list[DataFrame]:
-    steps, jobs = read_tables(spark, data_dir, "cycle_steps", "jobs")
+def _batches_and_jobs(store: Store, data_dir: str) -> list[DataFrame]:
+    steps, jobs = store.current(data_dir, "cycle_steps", "jobs")
     return [store.read_or("batches", batches_of(steps)), store.read_or("jobs", jobs)]

@@ -73,7 +73,11 @@ def run_steps(steps: Steps, store: Store) -> DataFrame:
         try:
             with store.commit():
                 row_count = store.replace(f"step_{number}_{name}", step()).count()
-                completed = run | {"status": "COMPLETED", "row_count": row_count, "ended_ts": _now()}
+                completed = run | {
+                    "status": "COMPLETED",
+                    "row_count": row_count,
+                    "ended_ts": _now(),
+                }
                 _write_runs(store, [*runs, completed])
         except Exception as error:
             failed = run | {"status": "FAILED", "error_message": str(error), "ended_ts": _now()}

@@ -32,7 +32,9 @@ def export_verify(spark: SparkSession, data_dir: str, *, store: Store | None = N
 
     def verify() -> None:
         export_jobs = jobs_of(jobs, batches_of(steps), batch_types.EXPORT)
-        verified = store.replace("export_comparison", catalogue.verify_exports(export_jobs, analyses))
+        verified = store.replace(
+            "export_comparison", catalogue.verify_exports(export_jobs, analyses)
+        )
         store.replace("export_verdicts", catalogue.export_verdicts(verified))
 
     def list_contents() -> None:
@@ -45,7 +47,9 @@ def export_verify(spark: SparkSession, data_dir: str, *, store: Store | None = N
 
 def post_processing_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and value rows with which each workbook starts downstream post-processing."""
-    return post_processing.variables(*read_tables(spark, data_dir, "sheet_rows", "platform_objects"))
+    return post_processing.variables(
+        *read_tables(spark, data_dir, "sheet_rows", "platform_objects")
+    )
 
 
 def post_processing_publish(
@@ -59,7 +63,13 @@ def post_processing_publish(
     store = store or Store(spark)
     initial = post_processing.published(read_table(spark, data_dir, "platform_objects"))
     stored = store.read_or("post_variables", initial).drop("outcome")
-    offered = materialize(post_processing.newest_per_date(post_processing_variables(spark, data_dir)))
+    offered = materialize(
+        post_processing.newest_per_date(post_processing_variables(spark, data_dir))
+    )
     with store.commit():
-        blocking = store.replace("blocking_variables", post_processing.blocking_rows(stored, offered))
-        return store.replace("post_variables", post_processing.replace_dates(stored, offered, blocking))
+        blocking = store.replace(
+            "blocking_variables", post_processing.blocking_rows(stored, offered)
+        )
+        return store.replace(
+            "post_variables", post_processing.replace_dates(stored, offered, blocking)
+        )

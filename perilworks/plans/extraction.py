@@ -148,7 +148,9 @@ def import_files_full_layout(
         rows = target.write_tables(complete_rows(exposures, lookups, group, kind), group, kind)
         by_headers: dict[tuple[str, ...], list[Program]] = {}
         for program in group:
-            by_headers.setdefault(tuple(layouts.platform_headers(program, kind)), []).append(program)
+            by_headers.setdefault(
+                tuple(layouts.platform_headers(program, kind)), []
+            ).append(program)
         exports = [partial(export, rows, alike, kind) for alike in by_headers.values()]
         return union_all(run_together(spark, *exports))
 
@@ -185,7 +187,9 @@ def _deliver_all(
     if not program_names:
         raise ValueError("at least one program is needed")
     spark, programs = target.store.spark, programs_named(program_names)
-    tables = [partial(deliver, group, kind) for group in sharing_columns(programs) for kind in KINDS]
+    tables = [
+        partial(deliver, group, kind) for group in sharing_columns(programs) for kind in KINDS
+    ]
     with target.store.commit():
         file_totals = run_together(spark, *tables)
     expected = [

@@ -18,7 +18,6 @@ from perilworks.operators.workbooks.sheets import WORKBOOK, newest_workbook, rea
 from perilworks.operators.workflow.batches import batches_of
 from perilworks.operators.workflow.cycles import without_archived
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table
 
 # The tables of a cycle, each with the column that ties it to its owner.
 _OWNER_COLUMNS = {
@@ -43,7 +42,7 @@ def cycle_purge(spark: SparkSession, data_dir: str, *, store: Store | None = Non
     All tables change in one commit, so a stopped purge leaves no orphans and can be rerun.
     """
     store = store or Store(spark)
-    before = {name: _current(store, data_dir, name) for name in _OWNER_COLUMNS}
+    before = _current(store, data_dir, *_OWNER_COLUMNS)
     before |= {name: store.read(name) for name in _BATCH_TABLES if name in store}
     batches = store.read_or("batches", batches_of(before["cycle_steps"]))
     _replace_together(store, without_archived(before, batches))
@@ -72,17 +71,19 @@ def bulk_delete_results(
     pattern: str = "Draft",
     dry_run: bool = False,
 ) -> DataFrame:
-    """Delete a workbook's analyses and groups, and groups named like ``pattern``, with their losses.
+    """Delete a workbook's results, and the groups named like ``pattern``, with their losses.
 
     The newest workbook is used unless one is named. The list of what goes is stored as
     'deleted_results' before anything is deleted; a ``dry_run`` ends there.
     """
     store = store or Store(spark)
-    tables = {name: _current(store, data_dir, name) for name in ("analyses", "losses")}
+    tables = _current(store, data_dir, "analyses", "losses")
     workbook = _workbook(store, data_dir, configuration_id)
     loss_rows = tables["losses"].groupBy("analysis_id").agg(F.count("*").alias("loss_rows"))
     chosen = select_for_deletion(tables["analyses"], workbook, pattern)
-    chosen = store.replace("deleted_results", chosen.join(loss_rows, "analysis_id", "left").fillna(0))
+    chosen = store.replace(
+        "deleted_results", chosen.join(loss_rows, "analysis_id", "left").fillna(0)
+    )
     if not dry_run:
         _replace_together(store, {n: without(t, chosen, "analysis_id") for n, t in tables.items()})
     return chosen
@@ -102,18 +103,27 @@ def bulk_delete_databases(
     stored as 'deleted_databases' before anything is deleted; a ``dry_run`` ends there.
     """
     store = store or Store(spark)
-    counted_as = {"platform_objects": "objects", "edm_accounts": "accounts", "edm_locations": "locations"}
+    counted_as = {
+        "platform_objects": "objects",
+        "edm_accounts": "accounts",
+        "edm_locations": "locations",
+    }
     owner = {name: F.col("db_name") for name in counted_as}
     owner["platform_objects"] = F.coalesce(F.when(F.col("kind") == "edm", F.col("name")), "db_name")
-    tables = {n: _current(store, data_dir, n).withColumn("database", owner[n]) for n in counted_as}
-    listed = read_sheet(_workbook(store, data_dir, configuration_id), DATABASES, database="Database")
+    tables = _current(store, data_dir, *counted_as)
+    tables = {name: table.withColumn("database", owner[name]) for name, table in tables.items()}
+    listed = read_sheet(
+        _workbook(store, data_dir, configuration_id), DATABASES, database="Database"
+    )
 
     sizes = union_all(
         tables[name].groupBy("database").agg(F.count("*").alias(label))
         for name, label in counted_as.items()
     )
     sizes = sizes.groupBy("database").agg(*[F.sum(n).alias(n) for n in counted_as.values()])
-    chosen = store.replace("deleted_databases", sizes.join(listed, "database", "left_semi").fillna(0))
+    chosen = store.replace(
+        "deleted_databases", sizes.join(listed, "database", "left_semi").fillna(0)
+    )
     if not dry_run:
         remaining = {n: without(t, chosen, "database").drop("database") for n, t in tables.items()}
         _replace_together(store, remaining)
@@ -126,11 +136,11 @@ def _replace_together(store: Store, tables: Mapping[str, DataFrame]) -> None:
 
 
 def _workbook(store: Store, data_dir: str, configuration_id: int | None) -> DataFrame:
-    rows = _current(store, data_dir, "sheet_rows")
+    (rows,) = store.current(data_dir, "sheet_rows")
     if configuration_id is None:
         return newest_workbook(rows)
     return rows.where(F.col(WORKBOOK) == configuration_id)
 
 
-def _current(store: Store, data_dir: str, name: str) -> DataFrame:
-    return store.read_or(name, read_table(store.spark, data_dir, name))
+def _current(store: Store, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return dict(zip(names, store.current(data_dir, *names)))

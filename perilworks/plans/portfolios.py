@@ -61,7 +61,9 @@ def portfolio_split_apply(
         portfolios, memberships = run_together(
             spark,
             lambda: store.start_from("portfolios", on_platform),
-            lambda: store.start_from("memberships", split.stored_memberships(accounts, on_platform)),
+            lambda: store.start_from(
+                "memberships", split.stored_memberships(accounts, on_platform)
+            ),
         )
         seeds = materialize(highest_ids())
         planned = split.sub_portfolios(portfolios.where(chosen)).dropna(subset="rule")

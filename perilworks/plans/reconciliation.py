@@ -235,10 +235,12 @@ class _Book:
 
 
 class _Platform:
-    """The platform's side: a cycle's exposure databases, and the newest workbook to read them by."""
+    """The platform's side: a cycle's databases, and the newest workbook to read them by."""
 
     def __init__(self, spark: SparkSession, data_dir: str, period: str, cycle_type: str):
-        self.accounts, self.locations = read_databases(spark, data_dir, in_cycle(period, cycle_type))
+        self.accounts, self.locations = read_databases(
+            spark, data_dir, in_cycle(period, cycle_type)
+        )
         self.workbook = sheets.newest_workbook(read_table(spark, data_dir, "sheet_rows"))
         self.is_split = split.is_split(period, cycle_type)
 

@@ -40,7 +40,7 @@ def job_list(
 def job_config_list(
     spark: SparkSession, data_dir: str, *, batch_id: int | None = None, skipped: bool | None = None
 ) -> DataFrame:
-    """Job configurations with their open jobs and the original that a chain of overrides began at."""
+    """Job configurations with their open jobs and the original that they override."""
     configurations = jobs.list_configurations(read_table(spark, data_dir, "jobs"))
     return _only(configurations, batch_id=batch_id, skipped=skipped)
 
@@ -68,12 +68,16 @@ def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how long jobs usually take, so that an overdue job can be told from a long one."""
-    return expectations.job_durations(read_table(spark, data_dir, "jobs"), _batches(spark, data_dir))
+    return expectations.job_durations(
+        read_table(spark, data_dir, "jobs"), _batches(spark, data_dir)
+    )
 
 
 def batch_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Each batch with its counts, reporting status, completion and recommended action."""
-    return batches.report_batches(_batches(spark, data_dir), read_table(spark, data_dir, "jobs"), as_of)
+    return batches.report_batches(
+        _batches(spark, data_dir), read_table(spark, data_dir, "jobs"), as_of
+    )
 
 
 def batch_overview(
@@ -83,7 +87,7 @@ def batch_overview(
     cycle_name: str | None = None,
     configuration_id: int | None = None,
 ) -> DataFrame:
-    """Batches by cycle, stage and step with their outstanding work, optionally of one cycle only."""
+    """Batches by cycle, stage and step with their outstanding work, optionally filtered."""
     steps, all_jobs = read_tables(spark, data_dir, "cycle_steps", "jobs")
     chosen = _only(steps, cycle_name=cycle_name, configuration_id=configuration_id)
     return batches.overview(chosen, all_jobs)

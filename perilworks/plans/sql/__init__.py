@@ -21,7 +21,9 @@ def plain_sql(*more_folders: Path) -> dict[str, str]:
                 yield used
 
     def complete(name: str) -> str:
-        parts = [f"{n} AS MATERIALIZED (\n{texts[n]})" for n in dict.fromkeys([*used_by(name), name])]
+        parts = [
+            f"{n} AS MATERIALIZED (\n{texts[n]})" for n in dict.fromkeys([*used_by(name), name])
+        ]
         return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
     return {name: complete(name) for name in sorted(texts)}

@@ -101,7 +101,9 @@ def validation_pass_rates(
     """The share of each list's pairs that pass, per perspective and overall."""
     run = _LossComparison(spark, data_dir)
     findings = run.findings(verdicts.ALL_ENDPOINTS, PERSPECTIVES, tolerance)
-    return verdicts.pass_rates(verdicts.summarize(run.resolved, findings, PERSPECTIVES), PERSPECTIVES)
+    return verdicts.pass_rates(
+        verdicts.summarize(run.resolved, findings, PERSPECTIVES), PERSPECTIVES
+    )
 
 
 def validation_failure_report(
@@ -112,7 +114,7 @@ def validation_failure_report(
     tolerance: Tolerance = STANDARD,
     sample_size: int = 10,
 ) -> DataFrame:
-    """Export failed loss-table comparisons as one JSON document per pair, and read them back flat."""
+    """Export failed loss comparisons as one JSON document per pair, and read them back flat."""
     run = _LossComparison(spark, data_dir)
     findings = run.findings(verdicts.LOSS_ENDPOINTS, PERSPECTIVES, tolerance).drop("differences")
     documents = verdicts.failure_documents(run.resolved, materialize(findings), sample_size)

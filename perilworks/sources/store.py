@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from perilworks.sources import files
 from perilworks.sources.scratch import scratch_folder
-from perilworks.sources.tables import no_rows
+from perilworks.sources.tables import no_rows, read_table
 
 
 class Store:
@@ -55,6 +55,10 @@ class Store:
         """The stored table, or ``initial`` while none is stored."""
         return self.read(name) if name in self else initial
 
+    def current(self, data_dir: str, *names: str) -> list[DataFrame]:
+        """Input tables with the changes that earlier jobs have stored, if there are any."""
+        return [self.read_or(name, read_table(self.spark, data_dir, name)) for name in names]
+
     def start_from(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, which is first made a copy of ``initial`` if there is none."""
         return self.read(name) if name in self else self.replace(name, initial)
