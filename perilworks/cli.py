@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -17,10 +18,12 @@ from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.quality import Rule
 from perilworks.session import build_session
 from perilworks.sources.store import Store
+from perilworks.sources.tables import WithChanges
+
+_COMMON_OPTIONS = ("job", "input", "output", "master", "store")
 
 # How the text of an option becomes a job's parameter, by the parameter's type.
 _READERS: dict[Any, dict[str, Any]] = {
-    Store: {"metavar": "FOLDER"},
     bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     Sequence[str]: {"nargs": "*"},
@@ -46,33 +49,24 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("perilworks", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
-        command.set_defaults(job=job)
-        command.add_argument("input", help="the folder of the input tables, or the file to load")
-        command.add_argument(
-            "--output", help="a new folder for the result; else a preview is shown"
-        )
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=argparse.SUPPRESS,
-                    required=parameter.default is parameter.empty,
-                    **_reader(parameter.annotation),
-                )
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_options(command, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, source, output, master = map(options.pop, ("job", "input", "output", "master"))
-    spark = build_session(master)
-    if "store" in options:
-        options["store"] = Store(spark, options["store"])
+    job, source, output, master, root = map(options.pop, _COMMON_OPTIONS)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark, parameters = build_session(master), inspect.signature(job).parameters
+    if root:
+        store = Store(spark, root)
+        if "data_dir" in parameters:
+            source = WithChanges(source, store)
+        if "store" in parameters:
+            options["store"] = store
     result = job(spark, source, **options)
     if output:
         result.write.parquet(output)
@@ -80,6 +74,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """The options that all jobs have, and one for each of this job's keyword parameters."""
+    parameters = dict(inspect.signature(job).parameters)
+    store = parameters.pop("store", None)
+    command.set_defaults(job=job)
+    command.add_argument("input", help="the folder of the input tables, or the file to load")
+    command.add_argument("--output", help="a new folder for the result; else a preview is shown")
+    command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    command.add_argument(
+        "--store",
+        required=store is not None and store.default is store.empty,
+        help="the folder of the store; tables that it holds are read instead of the input's",
+    )
+    for parameter in parameters.values():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                default=argparse.SUPPRESS,
+                required=parameter.default is parameter.empty,
+                **_reader(parameter.annotation),
+            )
+
+
 def _reader(annotation: Any) -> dict[str, Any]:
     if isinstance(annotation, UnionType):
         (annotation,) = set(get_args(annotation)) - {NoneType}

@@ -45,12 +45,11 @@ def array_total(
     entries: ColumnOrName, amount: Callable[[Column], Column] = lambda entry: entry
 ) -> Column:
     """The sum of an amount over an array's entries, skipping nulls; 0 if there is none."""
-    summed = F.aggregate(
-        entries, zero_total(), lambda so_far, entry: (
-            so_far + or_else(amount(entry), 0)
-        ).cast(TOTAL)
-    )
-    return or_else(summed, 0)
+
+    def plus(so_far: Column, entry: Column) -> Column:
+        return (so_far + or_else(amount(entry), 0)).cast(TOTAL)
+
+    return or_else(F.aggregate(entries, zero_total(), plus), 0)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -26,14 +26,6 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*named(**fields))
 
 
-def computed_once(**fields: ColumnOrName) -> Column:
-    """Costly columns for ``select`` that a later filter reads instead of computing them again.
-
-    The optimizer copies an expression into each filter on it, except for a generator's output.
-    """
-    return F.inline(F.array(record(**fields)))
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
@@ -71,6 +63,11 @@ def translate(key: ColumnOrName, table: Mapping[Any, Any], value_type: str = "st
     return F.try_element_at(entries, column(key).cast("string"))
 
 
+def or_empty(values: ColumnOrName) -> Column:
+    """The array, or an empty one where it is null."""
+    return F.coalesce(values, F.array())
+
+
 def length_of(values: ColumnOrName) -> Column:
     """The length of an array, 0 for null."""
     return or_else(F.array_size(values), 0)

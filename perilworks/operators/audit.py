@@ -4,18 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import add_known, total
-from perilworks.functions.columns import (
-    computed_once,
-    constant,
-    first_match,
-    named,
-    or_else,
-    translate,
-)
+from perilworks.functions.columns import constant, first_match, named, or_else, translate
 from perilworks.functions.text import fold
 from perilworks.operators.imports.programs import is_commercial_flood, is_excess_flood
 from perilworks.operators.quality import Rule
-from perilworks.operators.relational import join_summary, tag_rows, union_all
+from perilworks.operators.relational import compute_once, join_summary, tag_rows, union_all
 from perilworks.sources.schemas import MODELED_PERILS, VALUES
 
 EXPOSURE_KEY = ("date_value", "location_id")
@@ -83,9 +76,11 @@ def period_changes(exposures: DataFrame) -> DataFrame:
     names = F.zip_with(constant(compared, "array<string>"), differs, lambda n, d: F.when(d, n))
     is_edited = (finding == "CHANGED") & (F.col("now") != F.col("before"))
     fields = F.when(is_edited, F.array_compact(names)).otherwise(F.array())
-    verdict = computed_once(finding=finding, fields=fields)
-    judged = paired.select(*EXPOSURE_KEY, verdict, "value_change")
-    return judged.where((F.col("finding") != "CHANGED") | (F.size("fields") > 0))
+    return (
+        compute_once(paired, finding=finding, fields=fields)
+        .where((F.col("finding") != "CHANGED") | (F.size("fields") > 0))
+        .select(*EXPOSURE_KEY, "finding", "fields", "value_change")
+    )
 
 
 def lookup_gaps(

@@ -121,10 +121,12 @@ def belongs_to(program: Program) -> Column:
 
 
 def program_rows(exposures: DataFrame, programs: Sequence[Program]) -> DataFrame:
-    """Each exposure once per program that imports it, from one scan."""
-    if len(programs) == 1 or programs == programs_in(Family.OTHER_FLOOD, among=programs):
-        return for_each_program(exposures.where(belongs_to(programs[0])), programs)
-    return tag_rows(exposures, "program", {p.name: belongs_to(p) for p in programs})
+    """Each exposure once per ``program`` that imports it, with its ``peril``, from one scan."""
+    if len(programs) == 1 or all(program.family is Family.OTHER_FLOOD for program in programs):
+        rows = for_each_program(exposures.where(belongs_to(programs[0])), programs)
+    else:
+        rows = tag_rows(exposures, "program", {p.name: belongs_to(p) for p in programs})
+    return with_peril(rows, programs)
 
 
 def for_each_program(rows: DataFrame, programs: Sequence[Program]) -> DataFrame:
@@ -142,6 +144,17 @@ def per_program(programs: Sequence[Program], trait: str, value: Callable[..., Co
     return first_match(cases, value(last))
 
 
+def with_peril(rows: DataFrame, programs: Sequence[Program]) -> DataFrame:
+    """Add the ``peril`` of each row's ``program``, which ``per_peril`` chooses by."""
+    return rows.withColumn("peril", per_program(programs, "peril", F.lit))
+
+
+def per_peril(programs: Sequence[Program], value: Callable[[str], Column]) -> Column:
+    """``value(peril)`` for a row's ``peril``, which is that of one of the ``programs``."""
+    *others, last = dict.fromkeys(program.peril for program in programs)
+    return first_match([(F.col("peril") == peril, value(peril)) for peril in others], value(last))
+
+
 def peril_column(programs: Sequence[Program], suffix: str) -> Column:
-    """The working-table column ``<peril>_<suffix>`` for the peril of a row's program."""
-    return per_program(programs, "peril", lambda peril: F.col(f"{peril}_{suffix}"))
+    """The working-table column ``<peril>_<suffix>`` for a row's ``peril``."""
+    return per_peril(programs, lambda peril: F.col(f"{peril}_{suffix}"))

@@ -1,6 +1,6 @@
 """Import rows of the programs in which every insured location is an account of its own.
 
-Both operators are a single scan without a shuffle, however many programs they serve.
+Each operator is a single scan without a shuffle, however many programs it serves.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ from perilworks.operators.imports.programs import (
     Family,
     Program,
     on_islands,
+    per_peril,
     per_program,
     peril_column,
     program_rows,
@@ -59,33 +60,13 @@ SUPPRESSION_CLIENT_START = date(2025, 2, 1)
 
 def site_accounts(exposures: DataFrame, programs: Sequence[Program]) -> DataFrame:
     """One account with one policy per exposure and program."""
-    is_flood = _is_family(programs, Family.OTHER_FLOOD)
-    bucket = peril_column(programs, "bucket")
-    by_client = is_one_of("business_unit", CLIENT_UNIT)
-    fields = named(
-        accntnum="location_id",
-        accntname="product_group_roe",
-        branchname="policy_number",
-        lobname=per_program(programs, "family", lambda family: _line_of_business(family, bucket)),
-        policytype=per_program(programs, "policy_type", F.lit),
-        inceptdate="effective_date",
-        expiredate="expiration_date",
-        undcovamt=F.when(is_flood, F.col("fl_attachment_a")).otherwise(0),
-        blandedamt=F.when(is_flood, F.coalesce("fl_deductible", "fl_ded_a")).otherwise(0),
-        blanlimamt=F.when(is_flood, F.col("fl_modeled_tiv")).otherwise(F.col("policy_limit")),
-        blanpreamt="policy_premium",
-        userdef1=bucket,
-        userdef2="fund_indicator",
-        userdef3="qs_indicator",
-        userdef4="product_type",
-        usertxt1="qem_product_group",
-        usertxt2="business_unit",
-        policyusertxt1=F.when(by_client, F.col("client_name")).otherwise(F.col("account_number")),
-        policyusertxt2="grouped_lob",
-        policyusertxt3="net_legal_entity",
-        policyusertxt4="legal_entity",
-        currency=F.lit(CURRENCY),
-    )
+    fields = _account_fields(programs)
+    return program_rows(exposures, programs).select("date_value", "program", *fields)
+
+
+def site_accounts_with_terms(exposures: DataFrame, programs: Sequence[Program]) -> DataFrame:
+    """The ``site_accounts``, each with the values, limits and deductibles of its own location."""
+    fields = [*_account_fields(programs), *named(**_coverage_terms(programs))]
     return program_rows(exposures, programs).select("date_value", "program", *fields)
 
 
@@ -107,7 +88,7 @@ def site_locations(
         cntrycode=or_else(translate(fold("state"), ISLAND_COUNTRIES), "USA"),
         latitude=F.when(is_precise, F.col("latitude")).otherwise(0.0),
         longitude=F.when(is_precise, F.col("longitude")).otherwise(0.0),
-        bldgclass=per_program(programs, "peril", _construction_code),
+        bldgclass=per_peril(programs, _construction_code),
         numstories="stories",
         cladding="clad_code_eq",
         urmchimney="chimney",
@@ -121,6 +102,36 @@ def site_locations(
     return program_rows(exposures, programs).select("date_value", "program", *fields)
 
 
+def _account_fields(programs: Sequence[Program]) -> list[Column]:
+    is_flood = _is_family(programs, Family.OTHER_FLOOD)
+    bucket = peril_column(programs, "bucket")
+    by_client = is_one_of("business_unit", CLIENT_UNIT)
+    return named(
+        accntnum="location_id",
+        accntname="product_group_roe",
+        branchname="policy_number",
+        lobname=per_program(programs, "family", lambda family: _line_of_business(family, bucket)),
+        policytype=per_program(programs, "policy_type", F.lit),
+        inceptdate="effective_date",
+        expiredate="expiration_date",
+        undcovamt=F.when(is_flood, F.col("fl_attachment_a")).otherwise(0),
+        blandedamt=F.when(is_flood, F.coalesce("fl_deductible", "fl_ded_a")).otherwise(0),
+        blanlimamt=F.when(is_flood, F.col("fl_modeled_tiv")).otherwise(F.col("policy_limit")),
+        blanpreamt="policy_premium",
+        userdef1=bucket,
+        userdef2="fund_indicator",
+        userdef3="qs_indicator",
+        userdef4="product_type",
+        usertxt1="qem_product_group",
+        usertxt2="business_unit",
+        policyusertxt1=F.when(by_client, F.col("client_name")).otherwise(F.col("account_number")),
+        policyusertxt2="grouped_lob",
+        policyusertxt3="net_legal_entity",
+        policyusertxt4="legal_entity",
+        currency=F.lit(CURRENCY),
+    )
+
+
 def _coverage_terms(programs: Sequence[Program]) -> dict[str, Column]:
     """Values, limits and deductibles. The site deductible applies if no coverage has its own.
 

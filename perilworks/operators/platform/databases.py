@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import all_of
+from perilworks.functions.columns import all_of, length_of
 from perilworks.functions.text import has_text
 
 ACCOUNT_KEY = ["db_name", "accgrpid"]
@@ -38,10 +38,24 @@ def locations_by_portfolio(
     the partition of an account with very many locations.
     """
     members = accounts.select(*ACCOUNT_KEY, portnames.alias("portnames"))
-    placed = locations.join(members, ACCOUNT_KEY)
-    return placed.select(
-        *locations.columns, F.posexplode("portnames").alias("membership", "portname")
-    )
+    # A plain explode would add a filter that computes ``portnames`` two more times.
+    membership = F.posexplode_outer("portnames").alias("membership", "portname")
+    placed = locations.join(members, ACCOUNT_KEY).select(*locations.columns, membership)
+    return placed.where(F.col("membership").isNotNull())
+
+
+def rows_per_account() -> dict[str, Column]:
+    """How many rows an account stands for in each of the platform's own tables."""
+    return {
+        "accgrp": F.lit(1),
+        "portacct": length_of("portfolios.portacctid"),
+        "policy": length_of("policies.policyid"),
+    }
+
+
+def rows_per_location() -> dict[str, Column]:
+    """How many rows a location stands for in each of the platform's own tables."""
+    return {"property": F.lit(1), "loccvg": length_of("coverages.coverage")}
 
 
 def location_counts(locations: DataFrame) -> DataFrame:

@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import ColumnOrName, length_of, named, or_else, record
+from perilworks.functions.columns import ColumnOrName, length_of, named, or_else, or_empty, record
 from perilworks.functions.json_values import json_fields
 from perilworks.functions.text import fold
-from perilworks.operators.platform.databases import ACCOUNT_KEY, location_counts, named_like
+from perilworks.operators.platform.databases import (
+    ACCOUNT_KEY,
+    location_counts,
+    named_like,
+    rows_per_account,
+    rows_per_location,
+)
 from perilworks.operators.relational import join_summary, union_all
 
 ENTITY_KEY = ["kind", "db_name", "name"]
@@ -30,9 +36,8 @@ def database_names(platform_objects: DataFrame) -> DataFrame:
 
 def portfolios(platform_objects: DataFrame) -> DataFrame:
     rows = objects_of(platform_objects, "portfolio", id="portinfoid")
-    return rows.select(
-        "db_name", *named(portname="name", portinfoid=F.col("id").try_cast("bigint"))
-    )
+    portinfoid = F.col("id").try_cast("bigint")
+    return rows.select("db_name", *named(portname="name", portinfoid=portinfoid))
 
 
 def entity(kind: str, name: ColumnOrName, db_name: ColumnOrName | None = None) -> Column:
@@ -95,7 +100,7 @@ def cedants(platform_objects: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     found = length_of("found")
     report = named(
-        cedants=F.coalesce("found", F.array()),
+        cedants=or_empty("found"),
         code=F.when(found == 0, "ENT-CEDANT-001").when(found > 1, "ENT-CEDANT-002"),
         accounts_without_cedant=or_else("without", 0),
     )
@@ -111,25 +116,10 @@ def table_row_counts(
     unwanted: Sequence[str],
 ) -> DataFrame:
     """The rows of each table in the databases whose name has all wanted and no unwanted text."""
-    one = F.lit(1)
     contributions = [
-        (objects_of(platform_objects, "portfolio"), {"portinfo": one}),
-        (
-            accounts,
-            {
-                "accgrp": one,
-                "portacct": length_of("portfolios.portacctid"),
-                "policy": length_of("policies.policyid"),
-            },
-        ),
-        (
-            locations,
-            {
-                "property": one,
-                "loccvg": length_of("coverages.coverage"),
-                "address": F.col("address").isNotNull().cast("int"),
-            },
-        ),
+        (objects_of(platform_objects, "portfolio"), {"portinfo": F.lit(1)}),
+        (accounts, rows_per_account()),
+        (locations, rows_per_location() | {"address": F.col("address").isNotNull().cast("int")}),
     ]
     tables = [table for _, counts in contributions for table in counts]
     chosen = named_like(wanted, unwanted)

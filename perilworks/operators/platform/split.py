@@ -1,54 +1,23 @@
-"""Splitting base portfolios into sub-portfolios by product, client and policy date.
-
-An account carries its policies and memberships, so all rules for all bases are decided on the
-account's own row, without a join.
-"""
-
-from collections.abc import Sequence
-from datetime import date
+"""Splitting base portfolios into sub-portfolios, and giving those and their members new ids."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import (
-    length_of,
-    named,
-    names_where,
-    or_else,
-    record,
-    translate,
-)
-from perilworks.functions.text import fold, has_text, is_one_of
+from perilworks.functions.columns import length_of, named, or_else
+from perilworks.functions.text import has_text
 from perilworks.operators.imports.programs import PROGRAM_NAMES
 from perilworks.operators.platform.databases import ACCOUNT_KEY, location_counts, named_like
+from perilworks.operators.platform.split_rules import (
+    CLIENT_RULES,
+    placements,
+    rules_of,
+    sub_portfolio_name,
+    with_verdicts,
+)
 from perilworks.operators.relational import join_summary, number_rows
 
-_HOME_BASES = ("USFF", "USOW", "USWF", "USHU_Leak")
-_FULL_BASES = ("USHU_Full", "USIF_Full")
-_FLOOD_BASES = ("USFL_Other", "USIF_Other")
-BASES = ("USEQ", *_HOME_BASES, *_FULL_BASES, *_FLOOD_BASES)
-
-# The bases that each rule applies to, in the order in which sub-portfolios are created.
-RULE_BASES = {
-    "Lender_P": (*_HOME_BASES, *_FULL_BASES, *_FLOOD_BASES),
-    "CB": _FLOOD_BASES,
-    "HIP1": _HOME_BASES,
-    "HIP2_50": _HOME_BASES,
-    "HIP2_75": _HOME_BASES,
-    "Manufactured": BASES,
-    "Renters": BASES,
-    "Condo": ("USEQ", *_HOME_BASES),
-    "CHFS": ("USEQ", *_HOME_BASES),
-    "Other": BASES,
-    "Clay_Mortgage": BASES,
-    "Clay_Homes": BASES,
-}
-RULES_OF_BASE = {base: [r for r, bases in RULE_BASES.items() if base in bases] for base in BASES}
-
-# Client rules and the text that one of the account's policies must contain.
-CLIENT_RULES = {"Clay_Mortgage": "mortgage", "Clay_Homes": "homes"}
-CARIBBEAN_FLOOD_BUCKET = "Puerto Rico - FLD -"
-HIP2_SHARE_CHANGE = date(2024, 1, 1)
+PORTFOLIO_KEY = ["db_name", "portname"]
+_MEMBERSHIP_COLUMNS = [*PORTFOLIO_KEY, "accgrpid", "portinfoid", "portacctid"]
 
 
 def is_split(period: str, cycle_type: str) -> Column:
@@ -58,63 +27,71 @@ def is_split(period: str, cycle_type: str) -> Column:
 
 def assignments(accounts: DataFrame, *keep: Column) -> DataFrame:
     """One row per account and sub-portfolio it joins, with the extra account columns ``keep``."""
-    rows = accounts.select(*ACCOUNT_KEY, *keep, F.inline(_placements()))
-    rows = rows.withColumn("rule", F.explode("rules"))
-    return rows.withColumn("portname", _portname("base", "rule")).drop("rules", "rule")
+    return (
+        with_verdicts(accounts)
+        .select(*ACCOUNT_KEY, *keep, F.inline(placements()))
+        .withColumn("rule", F.explode("rules"))
+        .withColumn("portname", sub_portfolio_name("base", "rule"))
+        .drop("rules", "rule")
+    )
 
 
-def portnames_after_split(applies: Column) -> Column:
-    """An account's portfolio names once the split has been made where ``applies`` holds."""
-    added = F.transform(
-        _placements(), lambda p: F.transform(p["rules"], lambda rule: _portname(p["base"], rule))
-    )
-    stored = F.col("portfolios.portname")
-    return F.when(applies, F.concat(stored, F.flatten(added))).otherwise(stored)
+def after_split(accounts: DataFrame, applies: Column) -> DataFrame:
+    """The accounts with their sub-portfolios among their ``portfolios`` where ``applies`` holds."""
+
+    def names(placement: Column) -> Column:
+        return F.transform(placement["rules"], lambda r: sub_portfolio_name(placement["base"], r))
+
+    stored, added = F.col("portfolios.portname"), F.flatten(F.transform(placements(), names))
+    portnames = F.when(applies, F.concat(stored, added)).otherwise(stored)
+    memberships = F.arrays_zip(portnames.alias("portname"))
+    return with_verdicts(accounts).withColumn("portfolios", memberships).select(accounts.columns)
 
 
 def sub_portfolios(portfolios: DataFrame) -> DataFrame:
     """Every sub-portfolio that the base portfolios among ``portfolios`` get, empty or not.
 
-    A base without rules gives one row with its own name and a null ``rule_order``.
+    A base without rules gives one row with its own name and a null ``rule``.
     """
-    bases = portfolios.where(F.col("portname").isin(*PROGRAM_NAMES))
-    bases = bases.select("db_name", F.col("portname").alias("base")).distinct()
-    rules = bases.select("*", F.posexplode_outer(_rules_of("base")).alias("rule_order", "rule"))
-    return rules.withColumn("portname", _portname("base", "rule"))
+    return (
+        portfolios.where(F.col("portname").isin(*PROGRAM_NAMES))
+        .select("db_name", F.col("portname").alias("base"))
+        .distinct()
+        .select("*", F.posexplode_outer(rules_of("base")["name"]).alias("rule_order", "rule"))
+        .withColumn("portname", sub_portfolio_name("base", "rule"))
+    )
 
 
 def summarize(accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The size of every sub-portfolio, and the accounts of its base that no rule takes."""
-    sizes = (
-        accounts.select("db_name", F.inline(_placements(PROGRAM_NAMES)))
-        .groupBy("db_name", "base")
-        .agg(
-            F.count("*").alias("base_accounts"),
-            F.count_if(F.size("rules") == 0).alias("unassigned_accounts"),
-            F.map_from_arrays(
-                F.lit(list(RULE_BASES)),
-                F.array(*[F.count_if(F.array_contains("rules", rule)) for rule in RULE_BASES]),
-            ).alias("by_rule"),
-        )
+    # Accounts are counted by the combination of rules that they meet, of which there are few.
+    combinations = (
+        with_verdicts(accounts)
+        .select("db_name", F.inline(placements(PROGRAM_NAMES)))
+        .groupBy("db_name", "base", "rules")
+        .count()
     )
+
+    def accounts_where(condition: Column) -> Column:
+        return or_else(F.sum(F.when(condition, F.col("count"))), 0)
+
     report = named(
         status=F.when(F.col("rule").isNull(), "SKIPPED").otherwise("CREATED"),
-        account_count=or_else(F.try_element_at("by_rule", "rule"), 0),
-        base_accounts=or_else("base_accounts", 0),
-        unassigned_accounts=or_else("unassigned_accounts", 0),
+        account_count=accounts_where(F.array_contains("rules", F.col("rule"))),
+        base_accounts=or_else(F.sum("count"), 0),
+        unassigned_accounts=accounts_where(F.array_size("rules") == 0),
     )
-    planned = sub_portfolios(portfolios).join(sizes, ["db_name", "base"], "left")
-    return planned.select("db_name", "portname", "base", *report)
+    planned = sub_portfolios(portfolios).join(combinations, ["db_name", "base"], "left")
+    return planned.groupBy(*PORTFOLIO_KEY, "base", "rule").agg(*report).drop("rule")
 
 
 def new_portfolios(planned: DataFrame, portfolios: DataFrame, seeds: DataFrame) -> DataFrame:
     """The ``planned`` sub-portfolios that do not exist yet, with each database's next ids."""
-    absent = planned.join(portfolios, ["db_name", "portname"], "left_anti")
+    absent = planned.join(portfolios, PORTFOLIO_KEY, "left_anti")
     # A database has at most one row per base and rule here.
     position = F.row_number().over(Window.partitionBy("db_name").orderBy("base", "rule_order"))
-    return absent.join(seeds, "db_name").select(
-        "db_name", "portname", (F.col("max_portinfoid") + position).alias("portinfoid")
-    )
+    new_id = (F.col("max_portinfoid") + position).alias("portinfoid")
+    return absent.join(seeds, "db_name").select(*PORTFOLIO_KEY, new_id)
 
 
 def new_memberships(
@@ -122,27 +99,26 @@ def new_memberships(
 ) -> DataFrame:
     """The memberships that the sub-portfolios ``targets`` still lack, with consecutive ids."""
     first_membership = F.array_min("portfolios.portacctid").alias("first_membership")
-    present = memberships.join(targets, ["db_name", "portname"], "left_semi")
+    present = memberships.join(targets, PORTFOLIO_KEY, "left_semi")
     wanted = (
         assignments(accounts, first_membership)
-        .join(targets, ["db_name", "portname"])
-        .join(present, ["db_name", "portname", "accgrpid"], "left_anti")
+        .join(targets, PORTFOLIO_KEY)
+        .join(present, [*PORTFOLIO_KEY, "accgrpid"], "left_anti")
     )
     order = ["portinfoid", "first_membership", "accgrpid"]
     numbered = number_rows(wanted, "position", order, within=["db_name"])
-    new_id = (F.col("max_portacctid") + F.col("position")).alias("portacctid")
-    return join_summary(numbered, seeds, ["db_name"], "inner").select(
-        "db_name", "portname", "accgrpid", "portinfoid", new_id
+    return (
+        join_summary(numbered, seeds, ["db_name"], "inner")
+        .withColumn("portacctid", F.col("max_portacctid") + F.col("position"))
+        .select(_MEMBERSHIP_COLUMNS)
     )
 
 
 def stored_memberships(accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The accounts' memberships as a flat table."""
-    ids = portfolios.groupBy("db_name", "portname").agg(F.min("portinfoid").alias("portinfoid"))
+    ids = portfolios.groupBy(*PORTFOLIO_KEY).agg(F.min("portinfoid").alias("portinfoid"))
     flat = accounts.select(*ACCOUNT_KEY, F.inline("portfolios"))
-    return join_summary(flat, ids, ["db_name", "portname"]).select(
-        "db_name", "portname", "accgrpid", "portinfoid", "portacctid"
-    )
+    return join_summary(flat, ids, PORTFOLIO_KEY).select(_MEMBERSHIP_COLUMNS)
 
 
 def highest_ids(rows: DataFrame) -> DataFrame:
@@ -159,14 +135,15 @@ def legacy_fanout(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     rule sees the rows of the rules before it. So every rule multiplies the account's memberships
     by a known factor, and the rows can be counted without being made.
     """
-    matching_policies = F.create_map(
-        *[part for r, text in CLIENT_RULES.items() for part in (F.lit(r), _policies_naming(text))]
+    matching_policies = F.map_from_arrays(
+        F.lit(list(CLIENT_RULES)), F.array(*map(_policies_naming, CLIENT_RULES.values()))
+    )
+    factors = named(memberships=F.size("portfolios").cast("bigint"), by_rule=matching_policies)
+    placed = (
+        with_verdicts(accounts)
+        .select(*ACCOUNT_KEY, *factors, F.inline(placements()))
+        .join(location_counts(locations), ACCOUNT_KEY, "left")
     )
-    placed = accounts.select(
-        *ACCOUNT_KEY,
-        *named(memberships=F.size("portfolios").cast("bigint"), by_rule=matching_policies),
-        F.inline(_placements()),
-    ).join(location_counts(locations), ACCOUNT_KEY, "left")
 
     def rows_per_membership(rule: Column) -> Column:
         return or_else("location_count", 0) * or_else(F.try_element_at("by_rule", rule), 1)
@@ -178,10 +155,10 @@ def legacy_fanout(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     )
     inserts = placed.select("*", F.posexplode("rules").alias("position", "rule")).select(
         "db_name",
-        _portname("base", "rule").alias("portname"),
+        sub_portfolio_name("base", "rule").alias("portname"),
         (memberships_before * rows_per_membership(F.col("rule"))).alias("inserted"),
     )
-    return inserts.groupBy("db_name", "portname").agg(
+    return inserts.groupBy(*PORTFOLIO_KEY).agg(
         *named(
             account_count=F.count("*"),
             inserted_rows=F.sum("inserted"),
@@ -191,46 +168,5 @@ def legacy_fanout(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _portname(base: Column | str, rule: Column | str) -> Column:
-    return F.concat_ws("_", base, rule)
-
-
-def _rules_of(base: Column | str) -> Column:
-    return translate(base, dict.fromkeys(PROGRAM_NAMES, []) | RULES_OF_BASE, "array<string>")
-
-
-def _placements(bases: Sequence[str] = BASES) -> Column:
-    """For each of the ``bases`` that an account is in: the base, and the rules met in order."""
-    spelling = {base.upper(): base for base in bases}
-    own_bases = F.transform("portfolios.portname", lambda name: translate(fold(name), spelling))
-    return F.transform(
-        F.array_intersect(own_bases, F.lit(list(bases))),
-        lambda base: record(base=base, rules=F.array_intersect(_rules_of(base), _rules_met(base))),
-    )
-
-
-def _rules_met(base: Column) -> Column:
-    product, unit, bucket = "usertxt1", "usertxt2", "userid1"
-    is_lender = has_text(product, "lender")
-    is_caribbean = base.isin(*_FLOOD_BASES) & is_one_of(bucket, CARIBBEAN_FLOOD_BUCKET)
-    is_lending, is_client = is_one_of(unit, "LEND"), has_text(unit, "clay")
-    is_hip2 = is_lending & has_text(bucket, "HIP 2.0")
-    return names_where(
-        {
-            "Lender_P": is_lender & ~is_caribbean,
-            "CB": is_lender & is_caribbean,
-            "HIP1": is_lending & has_text(bucket, "HIP 1.0"),
-            "HIP2_50": is_hip2 & (F.array_min("policies.inceptdate") < HIP2_SHARE_CHANGE),
-            "HIP2_75": is_hip2 & (F.array_max("policies.inceptdate") >= HIP2_SHARE_CHANGE),
-            "Manufactured": has_text(product, "mobile"),
-            "Renters": has_text(product, "renter"),
-            "Condo": has_text(product, "condo"),
-            "CHFS": has_text(product, "choice"),
-            "Other": has_text(product, "other") & ~is_client,
-            **{r: is_client & (_policies_naming(text) > 0) for r, text in CLIENT_RULES.items()},
-        }
-    )
-
-
 def _policies_naming(text: str) -> Column:
     return length_of(F.filter("policies.useridtxt1", lambda client: has_text(client, text)))

@@ -38,14 +38,12 @@ class FactorModel:
 
     def predict(self) -> Column:
         """The expected amount: positive and finite, also for traits never seen."""
-        logarithm = F.aggregate(
-            "traits",
-            _log_size() * self.size_power + self.log_base,
-            lambda so_far, trait: so_far + or_else(
-                translate(trait, self.log_factors, "double"), 0.0
-            ),
-        )
-        return F.exp(_bounded(logarithm))
+
+        def with_factor(logarithm: Column, trait: Column) -> Column:
+            return logarithm + or_else(translate(trait, self.log_factors, "double"), 0.0)
+
+        by_size = _log_size() * self.size_power + self.log_base
+        return F.exp(_bounded(F.aggregate("traits", by_size, with_factor)))
 
 
 def fit(training: DataFrame, amount: str) -> FactorModel:
@@ -69,11 +67,8 @@ def fit(training: DataFrame, amount: str) -> FactorModel:
         solver="normal", standardization=False, regParam=SHRINKAGE / row_count
     )
     fitted = regression.fit(assembler.transform(indicators.transform(rows)))
-    base, power, *factors = [
-        round(float(value), DECIMALS) for value in (
-            fitted.intercept, *fitted.coefficients.toArray()
-        )
-    ]
+    coefficients = [fitted.intercept, *fitted.coefficients.toArray()]
+    base, power, *factors = [round(float(value), DECIMALS) for value in coefficients]
     return FactorModel(base, power, dict(zip(vocabulary, factors)))
 
 

@@ -6,8 +6,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from perilworks.functions.columns import ColumnOrName, all_of, constant, named
+from perilworks.functions.columns import ColumnOrName, all_of, constant, named, record
 from perilworks.sources.scratch import materialize
 
 
@@ -21,11 +22,25 @@ def shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
     return union_all([table.limit(0), rows]).select(table.columns)
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with exactly the columns and types that ``schema`` declares."""
+    return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
+
+
 def without(rows: DataFrame, removed: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` does not occur in ``removed``, with their columns in place."""
     return rows.join(removed, key, "left_anti").select(rows.columns)
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later steps read them instead of computing them again.
+
+    The optimizer copies an expression into each filter on it, but not through a generator.
+    """
+    computed = rows.withColumn("_computed", record(**columns))
+    return computed.select(*rows.columns, F.inline(F.array("_computed")))
+
+
 def tag_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Each row once per condition it meets, with that condition's key in column ``name``.
 

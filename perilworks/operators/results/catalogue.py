@@ -68,6 +68,5 @@ def select_for_deletion(analyses: DataFrame, workbook: DataFrame, pattern: str)
             (is_group & F.col("analysis_name").contains(pattern), "NAME_PATTERN"),
         ]
     )
-    return marked.select(
-        "analysis_id", "analysis_name", reason.alias("reason")
-    ).dropna(subset="reason")
+    judged = marked.select("analysis_id", "analysis_name", reason.alias("reason"))
+    return judged.dropna(subset="reason")

@@ -44,6 +44,8 @@ PERIOD_LOSSES = LossTable(
     "PLT", ("event_id", "period_id", "event_date", "loss_date"), (*_SHARED_FIELDS, "weight")
 )
 
+_SERIES = ["analysis_id", "perspective"]
+
 DRIFT_SHARES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimated percentile is off by at most one in this many.
 DRIFT_ACCURACY = 2_000
@@ -75,9 +77,10 @@ def period_findings(pairs: DataFrame, losses: DataFrame, tolerance: Tolerance) -
     return found.where((F.col("finding") != EXTRA) | ~F.col("in_production")).drop("in_production")
 
 
-def sampled_event_check(
+def sampled_check(
     pairs: DataFrame,
     losses: DataFrame,
+    table: LossTable,
     perspectives: Sequence[str],
     sample_size: int,
     tolerance: Tolerance,
@@ -86,32 +89,12 @@ def sampled_event_check(
 
     The sample's end is found from the key columns alone; only records up to it are shuffled whole.
     """
-    events = _records(losses, EVENT_LOSSES).where(F.col("event_id").isNotNull())
-    series = ["analysis_id", "perspective"]
-    sides = _sides(pairs).withColumn("perspective", F.explode(F.lit(list(perspectives))))
-    listed = events.join(_sides(pairs), "analysis_id", "left_semi").select(*series, "event_id")
-    samples = (
-        lowest_per(listed.distinct(), series, "event_id", sample_size)
-        .groupBy(*series)
-        .agg(*named(size=F.count("*"), last_event=F.max("event_id")))
-    )
-    is_prod = F.col("is_prod")
-    plans = (
-        join_summary(sides, samples, series)
-        .groupBy(*PAIR, "perspective")
-        .agg(
-            *named(
-                sampled=or_else(F.max(F.when(is_prod, F.col("size"))), 0),
-                test_events=or_else(F.max(F.when(~is_prod, F.col("size"))), 0),
-                last_event=F.max(F.when(is_prod, F.col("last_event"))),
-            )
-        )
-    )
-    plans = materialize(plans)
-    in_sample = events.join(_sides(plans, "perspective", "last_event"), series).where(
+    events = _records(losses, table).where(F.col("event_id").isNotNull())
+    samples = materialize(_choose_samples(pairs, events, perspectives, sample_size))
+    in_sample = events.join(_sides(samples, "perspective", "last_event"), _SERIES).where(
         F.col("event_id") <= F.col("last_event")
     )
-    found = _findings(_align_records(in_sample, EVENT_LOSSES), tolerance)
+    found = _findings(_align_records(in_sample, table), tolerance)
     faults = found.groupBy(*PAIR, "perspective").agg(
         F.count_if(F.col("finding") == MISSING).alias("missing"),
         F.count_if(F.col("finding") == DIFFERENT).alias("different"),
@@ -121,7 +104,7 @@ def sampled_event_check(
         "different_count": or_else("different", 0),
         "extra_count": F.when(F.col("sampled") == 0, F.col("test_events")).otherwise(0),
     }
-    return plans.join(faults, [*PAIR, "perspective"], "left").select(
+    return samples.join(faults, [*PAIR, "perspective"], "left").select(
         *PAIR, "perspective", "sampled", *named(**counts, passed=F.greatest(*counts.values()) == 0)
     )
 
@@ -150,17 +133,35 @@ def sum_event_losses(members: DataFrame, losses: DataFrame, group: Sequence[str]
     latest = (
         _records(losses, EVENT_LOSSES)
         .where(F.col("event_id").isNotNull())
-        .groupBy("analysis_id", "perspective", "event_id")
+        .join(members, "analysis_id", "left_semi")
+        .groupBy(*_SERIES, "event_id")
         .agg(*named(loss=F.max_by("position_value", "row_id"), rate=F.max_by("rate", "row_id")))
     )
-    sums = named(
-        member_count=F.count("*"), loss=F.sum("loss"), annual_loss=F.sum(
-            F.col("loss") * F.col("rate")
-        )
-    )
+    annual_loss = F.sum(F.col("loss") * F.col("rate"))
+    sums = named(member_count=F.count("*"), loss=F.sum("loss"), annual_loss=annual_loss)
     return latest.join(members, "analysis_id").groupBy(*group, "perspective", "event_id").agg(*sums)
 
 
+def _choose_samples(
+    pairs: DataFrame, events: DataFrame, perspectives: Sequence[str], sample_size: int
+) -> DataFrame:
+    """Per pair and perspective: the events ``sampled``, the ``last_event``, and ``test_events``."""
+    listed = events.join(_sides(pairs), "analysis_id", "left_semi").select(*_SERIES, "event_id")
+    per_analysis = (
+        lowest_per(listed.distinct(), _SERIES, "event_id", sample_size)
+        .groupBy(*_SERIES)
+        .agg(*named(size=F.count("*"), last_event=F.max("event_id")))
+    )
+    sides = _sides(pairs).withColumn("perspective", F.explode(F.lit(list(perspectives))))
+    is_prod = F.col("is_prod")
+    extent = named(
+        sampled=or_else(F.max(F.when(is_prod, F.col("size"))), 0),
+        test_events=or_else(F.max(F.when(~is_prod, F.col("size"))), 0),
+        last_event=F.max(F.when(is_prod, F.col("last_event"))),
+    )
+    return join_summary(sides, per_analysis, _SERIES).groupBy(*PAIR, "perspective").agg(*extent)
+
+
 def _records(losses: DataFrame, table: LossTable) -> DataFrame:
     return losses.where(F.col("loss_table") == table.name)
 

@@ -62,12 +62,11 @@ def resolve(listed: DataFrame, analyses: DataFrame) -> DataFrame:
     number = F.col("app_analysis_id").try_cast("bigint")
     has_periods = F.col("settings.engine_type") == "HD"
     production = named(prod_id=number, prod_analysis="analysis_id", has_periods=has_periods)
+    test = named(test_id=number, test_analysis="analysis_id")
     return (
         listed.where(F.col("accepted"))
         .join(analyses.select(*production), "prod_id", "left")
-        .join(
-            analyses.select(*named(test_id=number, test_analysis="analysis_id")), "test_id", "left"
-        )
+        .join(analyses.select(*test), "test_id", "left")
         .withColumn("has_periods", is_true("has_periods"))
         .drop("accepted")
     )
@@ -81,6 +80,5 @@ def distinct_pairs(resolved: DataFrame) -> DataFrame:
 def per_listing(results: DataFrame, resolved: DataFrame, *keep: str) -> DataFrame:
     """Results per ``PAIR``, repeated for each list row of that pair and keyed by ``LISTING``."""
     rest = [name for name in results.columns if name not in PAIR]
-    return results.join(
-        resolved.select(*PAIR, *LISTING, *keep), PAIR
-    ).select(*LISTING, *keep, *rest)
+    listings = resolved.select(*PAIR, *LISTING, *keep)
+    return results.join(listings, PAIR).select(*LISTING, *keep, *rest)

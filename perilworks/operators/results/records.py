@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from perilworks.functions.columns import computed_once, first_match, record
+from perilworks.functions.columns import first_match, record
 from perilworks.functions.tolerance import Tolerance
-from perilworks.operators.relational import union_all
+from perilworks.operators.relational import compute_once, union_all
 
 MISSING = "MISSING_IN_TEST"
 EXTRA = "EXTRA_IN_TEST"
@@ -52,11 +52,11 @@ def keyed_findings(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:
     fields = aligned.schema["prod"].dataType.fields
     prod, test = F.col("prod"), F.col("test")
     on_one_side = prod.isNull() | test.isNull()
-    verdict = computed_once(
+    judged = compute_once(
+        aligned.where(~prod.eqNullSafe(test)),
         finding=first_match([(test.isNull(), MISSING), (prod.isNull(), EXTRA)], DIFFERENT),
         differences=F.when(on_one_side, F.array()).otherwise(differences(fields, tolerance)),
     )
-    judged = aligned.where(~prod.eqNullSafe(test)).select("*", verdict)
     return judged.where((F.col("finding") != DIFFERENT) | (F.size("differences") > 0))
 
 
@@ -71,14 +71,9 @@ def differences(fields: Sequence[T.StructField], tolerance: Tolerance) -> Column
     """The fields on which the structs ``prod`` and ``test`` disagree, in order of name."""
 
     def entry(field: T.StructField) -> Column:
-        is_number = isinstance(field.dataType, T.NumericType)
-        values = [
-            F.col(side)[field.name] if is_number else F.lit(None) for side in ("prod", "test")
-        ]
-        return F.when(~_agrees(field, tolerance), difference(F.lit(field.name), *values))
+        values = [F.col("prod")[field.name], F.col("test")[field.name]]
+        shown = values if isinstance(field.dataType, T.NumericType) else [F.lit(None)] * 2
+        disagree = ~tolerance.agree(*values, field.dataType)
+        return F.when(disagree, difference(F.lit(field.name), *shown))
 
     return F.array_compact(F.array(*map(entry, sorted(fields, key=lambda field: field.name))))
-
-
-def _agrees(field: T.StructField, tolerance: Tolerance) -> Column:
-    return tolerance.agree(F.col("prod")[field.name], F.col("test")[field.name], field.dataType)

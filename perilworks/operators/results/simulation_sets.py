@@ -21,9 +21,8 @@ def scheme_id() -> Column:
 
     def first_property(key: str) -> Column:
         entries = F.from_json("additional_properties", _PROPERTIES)
-        return F.get(
-            F.get(F.filter(entries, lambda entry: entry["key"] == key), 0)["properties"], 0
-        )
+        first_entry = F.get(F.filter(entries, lambda entry: entry["key"] == key), 0)
+        return F.get(first_entry["properties"], 0)
 
     of_group = F.get_json_object(first_property("eventRateSchemes")["value"], "$.eventRateSchemeId")
     of_run = first_property("eventRateSchemeId")["id"]
@@ -64,13 +63,12 @@ def assess_need(groups: DataFrame, analyses: DataFrame) -> DataFrame:
 
 def resolve_regions(analyses: DataFrame, platform_objects: DataFrame) -> DataFrame:
     """Every region of every analysis with its codes, simulation set and model version."""
-    regions = analyses.select(
-        "analysis_id", *_own_codes(), scheme_id().alias("own_scheme"), "regions"
-    ).select("*", F.posexplode("regions").alias("index", "region"))
     defaults = dict.fromkeys(("framework", "engine_version", "sub_region"), "")
     defaults |= dict.fromkeys(("rate_scheme_id", "pet_id", "periods"), 0)
-    regions = regions.withColumns(
-        {n: or_else(f"region.{n}", empty) for n, empty in defaults.items()}
+    regions = (
+        analyses.select("analysis_id", *_own_codes(), scheme_id().alias("own_scheme"), "regions")
+        .select("*", F.posexplode("regions").alias("index", "region"))
+        .withColumns({name: or_else(f"region.{name}", empty) for name, empty in defaults.items()})
     )
     for lookup in (_with_period_table_codes, _with_simulation_set, _with_model_version):
         regions = lookup(regions, platform_objects)
@@ -121,16 +119,17 @@ def _with_period_table_codes(regions: DataFrame, platform_objects: DataFrame) ->
     codes = _oldest(tables, {"pet_id": _number("id")}, pet_code=or_else("code", ""))
     code = F.col("pet_code")
     overrides = (F.col("framework") == PERIOD_BASED) & code.isNotNull()
-    parts = {"region_code": 1, "peril_code": 2}
-    coded = join_summary(regions, codes, ["pet_id"]).withColumns(
-        {
-            name: F.when(
-                overrides, F.regexp_extract(code, r"(?s)\A(.*)(..)\z", part)
-            ).otherwise(F.col(name))
-            for name, part in parts.items()
-        }
+
+    def code_part(group: int, own: str) -> Column:
+        part = F.regexp_extract(code, r"(?s)\A(.*)(..)\z", group)
+        return F.when(overrides, part).otherwise(F.col(own))
+
+    return (
+        join_summary(regions, codes, ["pet_id"])
+        .withColumn("region_code", code_part(1, "region_code"))
+        .withColumn("peril_code", code_part(2, "peril_code"))
+        .withColumn("model_code", F.concat("region_code", "peril_code"))
     )
-    return coded.withColumn("model_code", F.concat("region_code", "peril_code"))
 
 
 def _with_simulation_set(regions: DataFrame, platform_objects: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from perilworks.functions.columns import computed_once, first_match, length_of, named, record
+from perilworks.functions.columns import first_match, length_of, named, or_empty, record
 from perilworks.functions.tolerance import Tolerance
+from perilworks.operators.relational import compute_once
 from perilworks.operators.results.pairs import PAIR
 from perilworks.operators.results.records import EXTRA, MISSING, difference, differences
 
@@ -38,14 +39,12 @@ def statistic_differences(
     entry_type = analyses.schema["stats"].dataType.elementType
     fields = [field for field in entry_type.fields if field.name != "perspective"]
     lists = _per_perspective(pairs, analyses, "stats", perspectives)
-    same_length = F.size("prod") == F.size("test")
+    paired = F.when(F.size("prod") == F.size("test"), F.arrays_zip("prod", "test"))
     entries = lists.select(
         *PAIR,
         "perspective",
         *named(prod_count=F.size("prod").cast("bigint"), test_count=F.size("test").cast("bigint")),
-        F.posexplode_outer(
-            F.when(same_length, F.arrays_zip("prod", "test"))
-        ).alias("position", "both"),
+        F.posexplode_outer(paired).alias("position", "both"),
     ).select("*", "both.*")
     wrong_count = F.array(difference(F.lit("record_count"), F.lit(None), F.lit(None)))
     found = F.when(F.col("prod_count") != F.col("test_count"), wrong_count).otherwise(
@@ -82,17 +81,14 @@ def curve_findings(
         [
             (F.col("test").isNull(), MISSING),
             (F.col("prod").isNull(), EXTRA),
-            (
-                ~F.col("prod.return_periods").eqNullSafe(F.col("test.return_periods")),
-                "RETURN_PERIODS",
-            ),
+            (or_empty("prod.return_periods") != or_empty("test.return_periods"), "RETURN_PERIODS"),
         ]
     )
-    verdict = computed_once(
+    judged = compute_once(
+        curves,
         finding=F.coalesce(mismatch, F.lit("POINTS")),
-        points=F.coalesce(F.when(mismatch.isNull(), apart), F.array()),
-    )
-    judged = curves.select(*PAIR, "perspective", "ep_type", verdict)
+        points=or_empty(F.when(mismatch.isNull(), apart)),
+    ).select(*PAIR, "perspective", "ep_type", "finding", "points")
     return judged.where((F.col("finding") != "POINTS") | (F.size("points") > 0))
 
 
@@ -106,11 +102,12 @@ def _per_perspective(
     pairs: DataFrame, analyses: DataFrame, entries: str, perspectives: Sequence[str]
 ) -> DataFrame:
     """Per pair and perspective, each side's ``entries`` of that perspective in list order."""
-    both = _with_both_sides(pairs, analyses, F.coalesce(entries, F.array()))
-    rows = both.withColumn("perspective", F.explode(F.lit(list(perspectives))))
-    return rows.withColumns(
-        {
-            side: F.filter(side, lambda entry: entry["perspective"] == F.col("perspective"))
-            for side in ("prod", "test")
-        }
+
+    def of_perspective(side: str) -> Column:
+        return F.filter(side, lambda entry: entry["perspective"] == F.col("perspective"))
+
+    return (
+        _with_both_sides(pairs, analyses, or_empty(entries))
+        .withColumn("perspective", F.explode(F.lit(list(perspectives))))
+        .withColumns({side: of_perspective(side) for side in ("prod", "test")})
     )

@@ -55,10 +55,9 @@ def all_findings(
         found = summaries.curve_findings(pairs, analyses, perspectives, tolerance)
         is_one_sided = F.col("finding").isin(MISSING, EXTRA)
         finding = F.when(is_one_sided, F.col("finding")).otherwise(DIFFERENT)
+        field = F.lit("position_values")
         entries = F.transform(
-            "points", lambda p: difference(
-                F.lit("position_values"), p["prod_value"], p["test_value"]
-            )
+            "points", lambda point: difference(field, point["prod_value"], point["test_value"])
         )
         return found.select(*PAIR, "perspective", *named(finding=finding, differences=entries))
 
@@ -81,9 +80,8 @@ def summarize(resolved: DataFrame, findings: DataFrame, perspectives: Sequence[s
     is_unknown = any_of(F.col(side).isNull() for side in PAIR)
 
     def verdict(name: str, *exceptions: tuple[Column, str]) -> Column:
-        return first_match(
-            [*exceptions, (F.array_contains("failed", name), "FAIL")], "PASS"
-        ).alias(name)
+        cases = [*exceptions, (F.array_contains("failed", name), "FAIL")]
+        return first_match(cases, "PASS").alias(name)
 
     cells = [verdict("settings", (is_unknown, "N/A"))]
     for perspective in perspectives:

@@ -1,6 +1,7 @@
 """The figures that every hand-over is checked on, in report order."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from perilworks.functions.columns import ColumnOrName, column
 
@@ -24,3 +25,8 @@ LOCATION_AMOUNTS = ("replacement_value", "location_limit", "location_deductible"
 def is_flood(name: ColumnOrName) -> Column:
     """Whether an exposure group or portfolio is flood business."""
     return column(name).startswith("USFL_")
+
+
+def peril_of(name: ColumnOrName) -> Column:
+    """The territory and peril that an exposure group or portfolio starts with, such as USEQ."""
+    return F.substring_index(name, "_", 1)

@@ -13,6 +13,9 @@ EXCESS_FLOOD = "USFL_EXCESS"
 DETAILED_PRODUCT_GROUP = "Vol. HO (HIP)"
 DETAILED_PROGRAMS = ("USFF", "USOW", "USWF", "USHU_Leak")
 
+# What a row's group depends on: whether it is client business, and its client or else its product.
+LABEL_SOURCES = ("by_client", "label_key")
+
 
 def product_lookup(product_groups: DataFrame) -> DataFrame:
     """The folded ``product_group`` of each folded ``product``, repeats and nulls included."""
@@ -20,10 +23,10 @@ def product_lookup(product_groups: DataFrame) -> DataFrame:
     return product_groups.select(*folded)
 
 
-def label_sources(by_client: Column, client: str, product: str) -> list[Column]:
-    """The grouping columns ``by_client`` and ``label_key`` that ``with_exposure_group`` needs."""
+def label_sources(by_client: Column, client: str, product: str) -> dict[str, Column]:
+    """The ``LABEL_SOURCES`` of a row, by which it can be summed before it meets the lookup."""
     key = fold(F.when(by_client, F.col(client)).otherwise(F.col(product)))
-    return named(by_client=by_client, label_key=key)
+    return dict(zip(LABEL_SOURCES, (by_client, key)))
 
 
 def with_exposure_group(rows: DataFrame, product_groups: DataFrame) -> DataFrame:

@@ -1,19 +1,12 @@
-"""Control totals of the import tables: what the platform will see.
+"""Control totals of the import tables: what the platform will see once it has linked them."""
 
-The platform links every account row to every location row of the same account number, so a
-number that occurs k times on both sides counts k² times. The totals show that effect without
-forming the pairs: each side is summed per number and weighted by the other side's row count.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.amounts import TOTAL, add, total, totals, zero_total
-from perilworks.functions.columns import named, or_else
+from perilworks.functions.columns import or_else
 from perilworks.functions.text import fold, is_one_of
-from perilworks.operators.imports.fields import DEDUCTIBLE_FIELDS, LIMIT_FIELDS, VALUE_FIELDS
 from perilworks.operators.imports.layouts import KINDS
 from perilworks.operators.imports.programs import (
     CLIENT_UNIT,
@@ -24,116 +17,79 @@ from perilworks.operators.imports.programs import (
     programs_in,
 )
 from perilworks.operators.relational import union_all
-from perilworks.operators.totals import exposure_groups
+from perilworks.operators.totals import exposure_groups, linking
 from perilworks.operators.totals.attributes import ALL_ATTRIBUTES, PERIL_ATTRIBUTES
 
 # Gives the account or location rows of some programs, be they stored or derived on the spot.
 ImportTables = Callable[[Sequence[Program], str], DataFrame]
 
-# The import fields that add up to each attribute. A field that a table lacks counts as 0.
-_ACCOUNT_TERMS = {
-    "policy_premium": ("blanpreamt",),
-    "attachment_point": ("undcovamt",),
-    "policy_deductible": ("blandedamt",),
-    "policy_limit": ("blanlimamt", "cov1limit", "cov2limit"),
-    "policy_sublimit": ("cond1limit",),
-}
-_LOCATION_TERMS = {
-    "replacement_value": VALUE_FIELDS,
-    "location_limit": (*LIMIT_FIELDS, "combinedlim"),
-    "location_deductible": (*DEDUCTIBLE_FIELDS, "siteded"),
+_ASSOCIATION_GROUPS = {
+    Family.COMMERCIAL_FLOOD: exposure_groups.COMMERCIAL_FLOOD,
+    Family.EXCESS_FLOOD: exposure_groups.EXCESS_FLOOD,
 }
 
 
 def peril_totals(tables: ImportTables, product_groups: DataFrame) -> DataFrame:
     """Totals per period and exposure group of the non-flood programs."""
-    accounts, locations = _both_tables(tables, *PERIL_FAMILIES)
-    by_client = is_one_of("usertxt2", CLIENT_UNIT)
-    is_caribbean = F.col("program").isin([p.name for p in programs_in(Family.CARIBBEAN)])
-    reported = accounts.where(by_client.isNotNull() & ~(by_client & is_caribbean))
-    sources = exposure_groups.label_sources(by_client, "policyusertxt1", "accntname")
-    linked = _link(reported, locations, sources)
-    summed = _sum_linked(
-        exposure_groups.with_exposure_group(linked, product_groups),
-        F.bool_and("by_client").alias("by_client"),
-    )
-    # Wildfire reports no deductible for a client that has no value at risk.
-    has_no_value = or_else("replacement_value", 0) == 0
-    is_void = (F.col("program") == "USWF") & F.col("by_client") & has_no_value
-    summed = summed.withColumn(
-        "location_deductible", F.when(~is_void, F.col("location_deductible"))
-    )
-    return summed.select("date_value", "exposure_group", *PERIL_ATTRIBUTES)
+    linked = linking.link_tables(*_both_tables(tables, *PERIL_FAMILIES), _peril_labels())
+    return _sum_peril_groups(linked, product_groups)
+
+
+def derived_peril_totals(exposures: DataFrame, product_groups: DataFrame) -> DataFrame:
+    """The ``peril_totals`` of the tables that extraction would write, without building them."""
+    programs = programs_in(*PERIL_FAMILIES, among=TOTALLED_PROGRAMS)
+    linked = linking.link_exposures(exposures, programs, _peril_labels())
+    return _sum_peril_groups(linked, product_groups)
 
 
 def flood_totals(tables: ImportTables) -> DataFrame:
     """Totals per period and exposure group of the three flood programs."""
-    groups = {
-        Family.COMMERCIAL_FLOOD: exposure_groups.COMMERCIAL_FLOOD,
-        Family.EXCESS_FLOOD: exposure_groups.EXCESS_FLOOD,
-    }
-    parts = [_association_totals(*_both_tables(tables, f), group) for f, group in groups.items()]
-    return union_all([*parts, _other_flood_totals(*_both_tables(tables, Family.OTHER_FLOOD))])
+    associations = [
+        _association_totals(*_both_tables(tables, family), group)
+        for family, group in _ASSOCIATION_GROUPS.items()
+    ]
+    single_locations = _other_flood_totals(*_both_tables(tables, Family.OTHER_FLOOD))
+    return union_all([*associations, single_locations])
 
 
 def _both_tables(tables: ImportTables, *families: Family) -> list[DataFrame]:
     return [tables(programs_in(*families, among=TOTALLED_PROGRAMS), kind) for kind in KINDS]
 
 
+def _peril_labels() -> dict[str, Column]:
+    by_client = is_one_of("usertxt2", CLIENT_UNIT)
+    return exposure_groups.label_sources(by_client, "policyusertxt1", "accntname")
+
+
+def _sum_peril_groups(linked: DataFrame, product_groups: DataFrame) -> DataFrame:
+    by_client = F.col("by_client")
+    is_caribbean = F.col("program").isin([p.name for p in programs_in(Family.CARIBBEAN)])
+    reported = linked.where(by_client.isNotNull() & ~(by_client & is_caribbean))
+    grouped = exposure_groups.with_exposure_group(reported, product_groups)
+    summed = linking.sum_linked(grouped, exposure_groups.LABEL_SOURCES, flags=["by_client"])
+    # Wildfire reports no deductible for a client that has no value at risk.
+    is_void = (F.col("program") == "USWF") & by_client & (or_else("replacement_value", 0) == 0)
+    shown = summed.withColumn("location_deductible", F.when(~is_void, F.col("location_deductible")))
+    return shown.select("date_value", "exposure_group", *PERIL_ATTRIBUTES)
+
+
 def _other_flood_totals(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     """Totals per period and product of single-location flood."""
     group = exposure_groups.other_flood_group(F.col("lobname") == "FLD Other CB", "usertxt1")
-    summed = _sum_linked(_link(accounts, locations, named(exposure_group=group)))
+    linked = linking.link_tables(accounts, locations, {"exposure_group": group})
+    summed = linking.sum_linked(linked, ["exposure_group"])
     return summed.select("date_value", "exposure_group", *ALL_ATTRIBUTES)
 
 
 def _association_totals(accounts: DataFrame, locations: DataFrame, group: str) -> DataFrame:
     """Totals per period of commercial or excess flood, with each table summed on its own."""
     on_accounts = accounts.groupBy("date_value").agg(
-        F.count_distinct(fold("accntnum")).alias("policy_count"), *_sums(accounts, _ACCOUNT_TERMS)
+        F.count_distinct(fold("accntnum")).alias("policy_count"),
+        *linking.attribute_sums(accounts, linking.ACCOUNT_TERMS),
     )
     on_locations = locations.groupBy("date_value").agg(
-        F.count_distinct(fold("locnum")).alias("location_count"), *_sums(locations, _LOCATION_TERMS)
+        F.count_distinct(fold("locnum")).alias("location_count"),
+        *linking.attribute_sums(locations, linking.LOCATION_TERMS),
     )
     both = on_accounts.join(on_locations, "date_value", "left").fillna({"location_count": 0})
     return both.select("date_value", F.lit(group).alias("exposure_group"), *ALL_ATTRIBUTES)
-
-
-def _sums(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> list[Column]:
-    available = set(rows.columns)
-    sums = {}
-    for attribute, fields in terms.items():
-        present = [field for field in fields if field in available]
-        sums[attribute] = total(add(*present)) if present else zero_total()
-    return named(**sums)
-
-
-def _link(accounts: DataFrame, locations: DataFrame, labels: Sequence[Column]) -> DataFrame:
-    """Per account number and ``labels``, the count and the sums of its account-location pairs."""
-    number = [fold("accntnum").alias("account_key"), "date_value", "program"]
-    on_accounts = accounts.groupBy(*number, *labels).agg(
-        F.count("*").alias("account_rows"), *_sums(accounts, _ACCOUNT_TERMS)
-    )
-    on_locations = locations.groupBy(*number).agg(
-        F.count("*").alias("location_rows"), *_sums(locations, _LOCATION_TERMS)
-    )
-    linked = on_accounts.join(on_locations, ["account_key", "date_value", "program"], "left")
-    account_rows, location_rows = F.col("account_rows"), or_else("location_rows", 1)
-    return linked.withColumns(
-        {"pairs": account_rows * location_rows}
-        | {name: _repeated(name, location_rows) for name in _ACCOUNT_TERMS}
-        | {name: _repeated(name, account_rows) for name in _LOCATION_TERMS}
-    )
-
-
-def _repeated(amount: str, times: Column) -> Column:
-    return F.when(times == 1, F.col(amount)).otherwise((F.col(amount) * times).cast(TOTAL))
-
-
-def _sum_linked(linked: DataFrame, *more: Column) -> DataFrame:
-    # A group lies within one program. Naming it lets the distinct count reuse the join's shuffle.
-    return linked.groupBy("date_value", "program", "exposure_group").agg(
-        *named(policy_count=F.sum("pairs"), location_count=F.count_distinct("account_key")),
-        *totals(*_ACCOUNT_TERMS, *_LOCATION_TERMS),
-        *more,
-    )

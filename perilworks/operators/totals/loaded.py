@@ -36,16 +36,14 @@ def is_flood_database() -> Column:
     return named_like(["USFL"])
 
 
-def portfolio_totals(
-    accounts: DataFrame, locations: DataFrame, portnames: Column | None = None
-) -> DataFrame:
+def portfolio_totals(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     """Policy and location totals per database and portfolio, once per membership.
 
-    ``portnames`` replaces the accounts' stored memberships. Policies and locations are summed
-    apart and then put side by side, so they never multiply each other. Flood databases merge
-    their client portfolios, count accounts rather than policies, and report sublimits.
+    Policies and locations are summed apart and then put side by side, so they never multiply
+    each other. Flood databases merge their client portfolios, count accounts rather than
+    policies, and report sublimits.
     """
-    names = _reported_names(F.col("portfolios.portname") if portnames is None else portnames)
+    names = _reported_names(F.col("portfolios.portname"))
     sides = union_all(
         [_policy_totals(accounts, names), _location_totals(accounts, locations, names)]
     )
@@ -87,11 +85,10 @@ def approximate_location_counts(accounts: DataFrame, locations: DataFrame) -> Da
 
 
 def _reported_names(portnames: Column) -> Column:
-    def reported(name: Column) -> Column:
-        is_merged = has_text(name, "clay") & is_flood_database()
-        return F.when(is_merged, CLIENT_FLOOD_PORTFOLIO).otherwise(name)
+    def merged(name: Column) -> Column:
+        return F.when(has_text(name, "clay"), CLIENT_FLOOD_PORTFOLIO).otherwise(name)
 
-    return F.transform(portnames, reported)
+    return F.when(is_flood_database(), F.transform(portnames, merged)).otherwise(portnames)
 
 
 def _is_commercial() -> Column:

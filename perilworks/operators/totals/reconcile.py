@@ -9,7 +9,12 @@ from perilworks.functions.amounts import TOTAL, total
 from perilworks.functions.columns import constant, named, or_else
 from perilworks.functions.text import fold
 from perilworks.operators.relational import union_all
-from perilworks.operators.totals.attributes import ALL_ATTRIBUTES, FLOOD_ONLY_ATTRIBUTES, is_flood
+from perilworks.operators.totals.attributes import (
+    ALL_ATTRIBUTES,
+    FLOOD_ONLY_ATTRIBUTES,
+    is_flood,
+    peril_of,
+)
 
 MATCH = "MATCH"
 MISMATCH = "MISMATCH"
@@ -71,7 +76,7 @@ def widen(details: DataFrame) -> DataFrame:
     }
     return details.groupBy("check_name", "name").agg(
         *named(
-            peril=F.substring_index("name", "_", 1),
+            peril=peril_of("name"),
             is_flood=is_flood("name"),
             **differences,
             status=F.when(F.bool_or(difference != 0), MISMATCH).otherwise(MATCH),

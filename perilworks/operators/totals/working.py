@@ -23,8 +23,9 @@ from perilworks.operators.imports.programs import (
     is_other_flood,
     on_islands,
     on_mainland,
-    per_program,
+    per_peril,
     programs_in,
+    with_peril,
 )
 from perilworks.operators.relational import tag_rows
 from perilworks.operators.totals import exposure_groups
@@ -40,16 +41,17 @@ def peril_totals(exposures: DataFrame, product_groups: DataFrame) -> DataFrame:
     Rows are summed by product first, so the product lookup only meets the sums.
     """
     programs = programs_in(*PERIL_FAMILIES, among=TOTALLED_PROGRAMS)
-    rows = tag_rows(exposures, "program", {p.name: _is_modeled(p) for p in programs})
+    modeled = {program.name: _is_modeled(program) for program in programs}
+    rows = with_peril(tag_rows(exposures, "program", modeled), programs)
     by_client = on_mainland() & is_one_of("main_bu", CLIENT_UNIT)
     sources = exposure_groups.label_sources(by_client, "client_name", "product_group_roe")
-    by_source = rows.groupBy("date_value", "program", *sources).agg(
+    by_source = rows.groupBy("date_value", "program", *named(**sources)).agg(
         *totals(*_POLICY_AMOUNTS),
         *named(
             location_count=F.count("*"),
             replacement_value=total(add(*VALUES)),
-            location_limit=total(per_program(programs, "peril", _effective_limit)),
-            location_deductible=total(per_program(programs, "peril", _effective_deductible)),
+            location_limit=total(per_peril(programs, _effective_limit)),
+            location_deductible=total(per_peril(programs, _effective_deductible)),
         ),
     )
     grouped = exposure_groups.with_exposure_group(by_source, product_groups)

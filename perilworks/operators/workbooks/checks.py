@@ -4,41 +4,21 @@ Findings share the columns ``configuration_id``, ``sheet``, ``row_num``, ``heade
 ``value``, as far as they apply.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import (
-    all_of,
-    any_of,
-    constant,
-    is_true,
-    named,
-    names_where,
-    record,
-    translate,
-)
+from perilworks.functions.columns import constant, named, names_where, or_empty, record, translate
 from perilworks.functions.json_values import json_kind, json_map
 from perilworks.functions.text import fits
 from perilworks.operators.relational import join_summary, last_per, tag_rows, union_all
 from perilworks.operators.workbooks import schema
-from perilworks.operators.workbooks.schema import (
-    ANALYSES,
-    DATABASES,
-    GROUPINGS,
-    ITEM_HEADERS,
-    METADATA,
-    PLATFORM_LISTS,
-    PORTFOLIOS,
-    PORTNAMES,
-    PRODUCTS,
-    SHEETS,
-    THRESHOLDS,
-    TREATIES,
-    TREATY_HEADERS,
+from perilworks.operators.workbooks.name_rules import (
+    CROSS_SHEET_RULES,
+    GROUPING_RULES,
+    REPEAT_RULES,
+    name_findings,
 )
+from perilworks.operators.workbooks.schema import DATABASES, GROUPINGS, METADATA, SHEETS
 from perilworks.operators.workbooks.sheets import WORKBOOK, groupings, read_sheet
 
 WARNING_CODES = ("EMPTY-GROUP",)
@@ -47,96 +27,18 @@ TREATY_TYPES = ("Working Excess", "Quota Share")
 DATABASE_NAME_PATTERN = "(RM|RMS|TEST)_EDM_[0-9]{6}_.*"
 _NUMERAL_PATTERN = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*"
 
-# Names that are made from two cells of a row, and the header that findings on them show.
-_BASE_DATABASE = "(database of a base portfolio)"
-_PERIL_AND_PRODUCT = "(peril and product group)"
-_SHOWN_UNDER = {_PERIL_AND_PRODUCT: "Peril"}
-
-Place = tuple[str, str]
-
-
-@dataclass(frozen=True)
-class Unique:
-    """No earlier row has the same name under this header."""
-
-    sheet: str
-    header: str
-    code: str = "DUPLICATE"
-
-    @property
-    def headers(self) -> Sequence[str]:
-        return [self.header]
-
-    @property
-    def sources(self) -> Sequence[Place]:
-        return [(self.sheet, self.header)]
-
-    def is_broken(self, first_row: dict[Place, Column]) -> Column:
-        return first_row[self.sheet, self.header] < F.col("row_num")
-
-
-@dataclass(frozen=True)
-class Link:
-    """Names under ``headers`` are ``defined_in`` one of some places, or ``earlier_in`` one."""
-
-    code: str
-    sheet: str
-    headers: Sequence[str]
-    defined_in: Sequence[Place]
-    earlier_in: Sequence[Place] = ()
-
-    @property
-    def sources(self) -> Sequence[Place]:
-        return [*self.defined_in, *self.earlier_in]
-
-    def is_broken(self, first_row: dict[Place, Column]) -> Column:
-        undefined = [first_row[place].isNull() for place in self.defined_in]
-        not_yet = [~is_true(first_row[place] < F.col("row_num")) for place in self.earlier_in]
-        return all_of(undefined + not_yet)
-
-
-_ANALYSIS_NAMES = (ANALYSES, "Analysis Name")
-_GROUP_NAMES = (GROUPINGS, "Group_Name")
-_PORTFOLIO_NAMES = (PORTFOLIOS, "Portfolio")
-
-REPEAT_RULES = (
-    Unique(DATABASES, "Database"),
-    Unique(*_PORTFOLIO_NAMES),
-    Unique(*_ANALYSIS_NAMES),
-    Unique(TREATIES, "Treaty Name"),
-    Unique(TREATIES, "Treaty Number"),
-    *[Unique(sheet, h) for sheet in (PORTNAMES, PLATFORM_LISTS) for h in SHEETS[sheet].headers],
-)
-CROSS_SHEET_RULES = (
-    Link("REF-001", PORTFOLIOS, ["Database"], [(DATABASES, "Database")]),
-    Link("REF-001", ANALYSES, ["Database"], [(DATABASES, "Database")]),
-    Link("REF-001", ANALYSES, ["Portfolio"], [_PORTFOLIO_NAMES]),
-    Link("REF-001", THRESHOLDS, ["Import File"], [(PORTFOLIOS, "Import File")]),
-    Link("REF-004", ANALYSES, ["Analysis Profile"], [(PLATFORM_LISTS, "Model Profiles")]),
-    Link("REF-005", ANALYSES, ["Output Profile"], [(PLATFORM_LISTS, "Output Profiles")]),
-    Link("REF-006", ANALYSES, ["Event Rate"], [(PLATFORM_LISTS, "Event Rate Schemes")]),
-    Link("REF-007", ANALYSES, TREATY_HEADERS, [(TREATIES, "Treaty Name")]),
-    Link("REF-PRODUCT", PRODUCTS, ["Analysis Name"], [_ANALYSIS_NAMES, _GROUP_NAMES]),
-    Link("BUS-001", DATABASES, ["Database"], [(PORTFOLIOS, _BASE_DATABASE)]),
-    Unique(PRODUCTS, _PERIL_AND_PRODUCT, "BUS-005"),
-)
-GROUPING_RULES = (
-    Unique(*_GROUP_NAMES),
-    Link("REF-003", GROUPINGS, ITEM_HEADERS, [_PORTFOLIO_NAMES, _ANALYSIS_NAMES], [_GROUP_NAMES]),
-)
-
 
 def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
     """Per workbook and sheet, its ``row_count`` and the ``missing_headers`` that no row has."""
     expected = {
-        name: [header for header in sheet.headers if header not in ITEM_HEADERS]
+        name: [header for header in sheet.headers if header not in schema.ITEM_HEADERS]
         for name, sheet in SHEETS.items()
         if name != METADATA
     }
-    headers = F.coalesce(translate("sheet", expected, "array<string>"), F.array())
+    headers = or_empty(translate("sheet", expected, "array<string>"))
     # One bit per expected header keeps this a plain numeric aggregation.
     absent = F.aggregate(
-        F.array_except(headers, F.coalesce(F.json_object_keys("cells"), F.array())),
+        F.array_except(headers, or_empty(F.json_object_keys("cells"))),
         F.lit(0).cast("bigint"),
         lambda bits, header: bits + F.pow(2, F.array_position(headers, header)).cast("bigint"),
     )
@@ -186,63 +88,10 @@ def severity() -> Column:
     return F.when(F.col("code").isin(*WARNING_CODES), "WARNING").otherwise("ERROR")
 
 
-def name_findings(sheet_rows: DataFrame, rules: Sequence[Unique | Link]) -> DataFrame:
-    """The cells that break rules which relate a name to other rows.
-
-    One aggregation notes, per workbook and name, the first row in each defining place. After
-    one join to that index, each rule is a test on the cell's own row.
-    """
-    places = list(dict.fromkeys(place for rule in rules for place in rule.sources))
-    first_rows = {
-        f"first_row_{index}": F.min(F.when(_is_at(sheet, [header]), F.col("row_num")))
-        for index, (sheet, header) in enumerate(places)
-    }
-    index = _names(sheet_rows, places).groupBy(WORKBOOK, "name").agg(*named(**first_rows))
-    uses = _names(sheet_rows, [(rule.sheet, header) for rule in rules for header in rule.headers])
-
-    first_row = {place: F.col(name) for place, name in zip(places, first_rows)}
-    breaches: dict[str, list[Column]] = {}
-    for rule in rules:
-        breach = _is_at(rule.sheet, rule.headers) & rule.is_broken(first_row)
-        breaches.setdefault(rule.code, []).append(breach)
-    indexed = join_summary(uses, index, [WORKBOOK, "name"])
-    found = tag_rows(indexed, "code", {code: any_of(parts) for code, parts in breaches.items()})
-    return found.select(
-        WORKBOOK, "sheet", "row_num", _shown_header().alias("header"), "code", "value"
-    )
-
-
-def _is_at(sheet: str, headers: Sequence[str]) -> Column:
-    return (F.col("sheet") == sheet) & F.col("header").isin(*headers)
-
-
-def _shown_header() -> Column:
-    return F.coalesce(translate("header", _SHOWN_UNDER), "header")
-
-
-def _names(sheet_rows: DataFrame, places: Sequence[Place]) -> DataFrame:
-    """The filled cells in the given places: the ``name`` to compare and the ``value`` to show."""
-    headers: dict[str, list[str]] = {}
-    for sheet, header in dict.fromkeys(places):
-        headers.setdefault(sheet, []).append(header)
-    rows = sheet_rows.where(F.col("sheet").isin(*headers)).withColumn("cell", json_map("cells"))
-    cells = rows.withColumn("header", F.explode(translate("sheet", headers, "array<string>")))
-    cell, header = F.col("cell"), F.col("header")
-    peril, product = cell["Peril"], cell["Product Group"]
-    pair = F.when(peril.isNotNull() & product.isNotNull(), F.to_json(F.array(peril, product)))
-    name = (
-        F.when(header == _BASE_DATABASE, F.when(cell["Base Portfolio?"] == "Y", cell["Database"]))
-        .when(header == _PERIL_AND_PRODUCT, pair)
-        .otherwise(cell[header])
-    )
-    texts = named(name=name, value=cell[_shown_header()])
-    return cells.select(WORKBOOK, "sheet", "row_num", "header", *texts).dropna(subset="name")
-
-
 def _value_findings(sheet_rows: DataFrame) -> DataFrame:
     """The faults that a cell has on its own. Only faulty cells are unfolded into rows."""
     filled = {name: sheet.filled for name, sheet in SHEETS.items()}
-    required = F.coalesce(translate("sheet", filled, "array<string>"), F.array())
+    required = or_empty(translate("sheet", filled, "array<string>"))
     cell = F.col("cell")
 
     def is_numeric(header: Column) -> Column:
@@ -270,7 +119,7 @@ def _value_findings(sheet_rows: DataFrame) -> DataFrame:
     }
 
     def findings(code: str) -> Column:
-        headers = F.coalesce(faulty_headers[code], F.array())
+        headers = or_empty(faulty_headers[code])
         return F.transform(headers, lambda h: record(header=h, code=F.lit(code), value=cell[h]))
 
     return (
@@ -282,10 +131,9 @@ def _value_findings(sheet_rows: DataFrame) -> DataFrame:
 
 def _group_row_findings(sheet_rows: DataFrame) -> DataFrame:
     faults = {"NULL-001": F.col("group_name").isNull(), "EMPTY-GROUP": F.size("items") == 0}
-    where = named(sheet=F.lit(GROUPINGS), header=F.lit("Group_Name"), value="group_name")
-    return tag_rows(groupings(sheet_rows), "code", faults).select(
-        WORKBOOK, "row_num", "code", *where
-    )
+    cell = named(sheet=F.lit(GROUPINGS), header=F.lit("Group_Name"), value="group_name")
+    found = tag_rows(groupings(sheet_rows), "code", faults)
+    return found.select(WORKBOOK, "row_num", "code", *cell)
 
 
 def _outline_findings(outlines: DataFrame) -> DataFrame:
@@ -298,11 +146,8 @@ def _outline_findings(outlines: DataFrame) -> DataFrame:
         F.collect_list(F.when(is_known, F.col("sheet"))).alias("sheets"),
         F.flatten(F.collect_list(F.when(is_known, lacking))).alias("lacking"),
     )
-    absent = F.transform(
-        F.array_except(F.lit(list(SHEETS)), "sheets"), lambda name: finding(
-            "STRUCT-001", name, name
-        )
-    )
+    absent_sheets = F.array_except(F.lit(list(SHEETS)), "sheets")
+    absent = F.transform(absent_sheets, lambda name: finding("STRUCT-001", name, name))
     return workbooks.select(WORKBOOK, F.inline(F.concat(absent, "lacking")))
 
 

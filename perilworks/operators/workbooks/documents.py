@@ -11,6 +11,9 @@ from perilworks.operators.workbooks.sheets import WORKBOOK, settings
 
 VALID = "VALID"
 
+# Far more rows than a sheet that is edited by hand has.
+ROWS_PER_PART = 5_000
+
 
 def verdicts(sheet_rows: DataFrame, outlines: DataFrame, findings: DataFrame) -> DataFrame:
     """Per workbook its period, size and finding counts. Warnings alone leave it valid."""
@@ -32,18 +35,19 @@ def verdicts(sheet_rows: DataFrame, outlines: DataFrame, findings: DataFrame) ->
 
 
 def documents(sheet_rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each workbook's verdict with one array of typed rows per sheet.
+    """Each workbook as one document: its verdict, and an array of typed rows per sheet.
 
-    A cell that does not fit its declared type reads as null. This is the one place where a
-    workbook is held whole; it is the size of the spreadsheet file that it came from.
+    A cell that does not fit its declared type reads as null. Should a sheet run beyond
+    ``ROWS_PER_PART`` rows, the document continues in further parts, so that no task ever holds
+    more than that of it.
     """
-    workbooks = (
-        sheet_rows.where(F.col("sheet").isin(*schema.SHEETS))
-        .groupBy(WORKBOOK)
-        .agg(sorted_list(F.struct("sheet", "cells"), "row_num").alias("rows"))
+    is_known = F.col("sheet").isin(*schema.SHEETS)
+    part = F.when(is_known, F.floor(F.col("row_num") / ROWS_PER_PART)).otherwise(0) + 1
+    parts = sheet_rows.groupBy(WORKBOOK, part.alias("part")).agg(
+        sorted_list(F.struct("sheet", "cells"), "row_num", is_known).alias("rows")
     )
     sheets = F.struct(*[_typed_rows(name).alias(name) for name in schema.SHEETS])
-    return judged.join(workbooks, WORKBOOK, "left").withColumn("sheets", sheets).drop("rows")
+    return judged.join(parts, WORKBOOK).withColumn("sheets", sheets).drop("rows")
 
 
 def _typed_rows(name: str) -> Column:

@@ -19,7 +19,7 @@ def read_sheet(sheet_rows: DataFrame, sheet: str, **headers: str) -> DataFrame:
 
 
 def from_last_row(value: Column | str, where: Column) -> Column:
-    """Aggregate to the value in the lowest sheet row for which ``where`` holds."""
+    """Aggregate to the value in the last sheet row for which ``where`` holds."""
     return F.max_by(value, F.when(where, F.col("row_num")))
 
 
@@ -61,9 +61,8 @@ def geocode_thresholds(workbook: DataFrame) -> DataFrame:
     texts = {"import_file": "Import File", "geocode_level": "Geocode Level"}
     rows = read_sheet(workbook, schema.THRESHOLDS, **texts, **numbers)
     usable = rows.where(all_of(json_kind("cells", h) == "number" for h in numbers.values()))
-    return usable.select(
-        "row_num", *texts, *[F.col(n).try_cast("double").alias(n) for n in numbers]
-    )
+    percentages = [F.col(name).try_cast("double").alias(name) for name in numbers]
+    return usable.select("row_num", *texts, *percentages)
 
 
 def group_portnames(workbook: DataFrame) -> DataFrame:

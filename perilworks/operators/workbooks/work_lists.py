@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import named, or_else, translate
+from perilworks.functions.columns import named, translate
 from perilworks.functions.json_values import json_fields, json_kind, json_map
 from perilworks.functions.text import non_empty, parse_integer
 from perilworks.operators.relational import join_summary, last_per, number_rows, union_all
@@ -41,9 +41,8 @@ def treaty_pairs(sheet_rows: DataFrame) -> DataFrame:
         "*", json_fields("cells", treaty_type="Type", occurrence_limit="Occurrence Limit")
     )
     is_number = json_kind("cells", "Occurrence Limit") == "number"
-    return pairs.withColumn(
-        "occurrence_limit", F.when(is_number, parse_integer("occurrence_limit"))
-    )
+    limit = F.when(is_number, parse_integer("occurrence_limit"))
+    return pairs.withColumn("occurrence_limit", limit)
 
 
 def export_entries(sheet_rows: DataFrame) -> DataFrame:
@@ -63,15 +62,11 @@ def export_entries(sheet_rows: DataFrame) -> DataFrame:
 
 def export_list(sheet_rows: DataFrame) -> DataFrame:
     """The export entries in order. The first is the seed, whose job creates the database."""
-    entries = number_rows(
-        export_entries(sheet_rows), "position", ["section", "row_num"], [WORKBOOK]
-    )
+    entries = export_entries(sheet_rows)
+    numbered = number_rows(entries, "position", ["section", "row_num"], within=[WORKBOOK])
     position = F.col("position").cast("int")
-    return entries.select(
-        WORKBOOK, position, "name", (
-            position == 1
-        ).alias("is_seed"), "is_group", "edm_name", "rdm_name"
-    )
+    is_seed = (position == 1).alias("is_seed")
+    return numbered.select(WORKBOOK, position, "name", is_seed, "is_group", "edm_name", "rdm_name")
 
 
 def planned_jobs(sheet_rows: DataFrame) -> DataFrame:
@@ -79,38 +74,37 @@ def planned_jobs(sheet_rows: DataFrame) -> DataFrame:
 
     A batch's jobs are in order by ``section``, ``row_num`` and ``config_data``.
     """
-    rows = sheet_rows.where(F.col("sheet").isin(*_BATCHES_OF_SHEET)).select(
-        "*", json_fields("cells", base="Base Portfolio?")
-    )
-    per_row = rows.where((F.col("sheet") != schema.PORTFOLIOS) | (F.col("base") == "Y")).select(
-        WORKBOOK,
-        "row_num",
-        F.explode(translate("sheet", _BATCHES_OF_SHEET, "array<string>")).alias("batch_type"),
-        F.col("cells").alias("config_data"),
-    )
-    treaties = treaty_pairs(sheet_rows).select(
-        WORKBOOK,
-        *named(
-            batch_type=F.lit(batch_types.TREATIES), config_data=_cells_with("Database", "db_name")
-        ),
-    )
-    group_batches = {groups.PLAIN: batch_types.GROUPING, groups.ROLLUP: batch_types.ROLLUP}
-    grouped = groups.classify(sheet_rows).select(
-        WORKBOOK,
-        "row_num",
-        *named(
-            batch_type=translate("kind", group_batches), config_data=_cells_with("items", "items")
-        ),
-    )
-    export = F.struct("rdm_name", F.array("name").alias("analysis_names"), "is_group", "edm_name")
-    exports = export_entries(sheet_rows).select(
-        WORKBOOK,
-        "section",
-        "row_num",
-        *named(batch_type=F.lit(batch_types.EXPORT), config_data=F.to_json(export)),
+    kinds = (_sheet_row_jobs, _treaty_jobs, _grouping_jobs, _export_jobs)
+    jobs = union_all(jobs_of_kind(sheet_rows) for jobs_of_kind in kinds)
+    return jobs.fillna({"section": 0, "row_num": 0})
+
+
+def _sheet_row_jobs(sheet_rows: DataFrame) -> DataFrame:
+    batch_type = F.explode(translate("sheet", _BATCHES_OF_SHEET, "array<string>"))
+    return (
+        sheet_rows.where(F.col("sheet").isin(*_BATCHES_OF_SHEET))
+        .select("*", json_fields("cells", base="Base Portfolio?"))
+        .where((F.col("sheet") != schema.PORTFOLIOS) | (F.col("base") == "Y"))
+        .select(WORKBOOK, "row_num", *named(batch_type=batch_type, config_data="cells"))
     )
-    jobs = union_all([per_row, treaties, grouped, exports])
-    return jobs.withColumns({name: or_else(name, 0) for name in ("section", "row_num")})
+
+
+def _treaty_jobs(sheet_rows: DataFrame) -> DataFrame:
+    request = _cells_with("Database", "db_name")
+    job = named(batch_type=F.lit(batch_types.TREATIES), config_data=request)
+    return treaty_pairs(sheet_rows).select(WORKBOOK, *job)
+
+
+def _grouping_jobs(sheet_rows: DataFrame) -> DataFrame:
+    by_kind = {groups.PLAIN: batch_types.GROUPING, groups.ROLLUP: batch_types.ROLLUP}
+    job = named(batch_type=translate("kind", by_kind), config_data=_cells_with("items", "items"))
+    return groups.classify(sheet_rows).select(WORKBOOK, "row_num", *job)
+
+
+def _export_jobs(sheet_rows: DataFrame) -> DataFrame:
+    request = F.struct("rdm_name", F.array("name").alias("analysis_names"), "is_group", "edm_name")
+    job = named(batch_type=F.lit(batch_types.EXPORT), config_data=F.to_json(request))
+    return export_entries(sheet_rows).select(WORKBOOK, "section", "row_num", *job)
 
 
 def _cells_with(key: str, value: str) -> Column:

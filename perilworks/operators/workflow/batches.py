@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import percent
-from perilworks.functions.columns import first_match, is_true, named, or_else, translate
+from perilworks.functions.columns import first_match, is_true, named, or_else, or_empty, translate
 from perilworks.functions.times import HOUR, elapsed
 from perilworks.operators.workflow import statuses
 from perilworks.operators.workflow.jobs import report_configurations, report_status
 from perilworks.operators.workflow.statuses import has_status, is_live
 
+_STATE_COLUMNS = ("batch_status", "batch_created_ts", "batch_submitted_ts", "batch_completed_ts")
 BATCH_COLUMNS = (
     "step_id",
     "cycle_id",
@@ -19,10 +20,7 @@ BATCH_COLUMNS = (
     "configuration_id",
     "batch_id",
     "batch_type",
-    "batch_status",
-    "batch_created_ts",
-    "batch_submitted_ts",
-    "batch_completed_ts",
+    *_STATE_COLUMNS,
 )
 
 # How a batch without live jobs is reported, and what to do next, by stored status.
@@ -40,6 +38,13 @@ def batches_of(cycle_steps: DataFrame) -> DataFrame:
     return cycle_steps.where(F.col("batch_id").isNotNull()).select(*BATCH_COLUMNS)
 
 
+def with_batch_states(cycle_steps: DataFrame, batches: DataFrame) -> DataFrame:
+    """The steps with the status and times of their batches taken from a newer batch table."""
+    states = batches.dropna(subset="step_id").select("step_id", *_STATE_COLUMNS)
+    updated = cycle_steps.drop(*_STATE_COLUMNS).join(states, "step_id", "left")
+    return updated.select(cycle_steps.columns)
+
+
 def jobs_of(jobs: DataFrame, batches: DataFrame, *batch_types: str) -> DataFrame:
     """The jobs of the given batches, or only of those that have one of the ``batch_types``."""
     chosen = batches.where(F.col("batch_type").isin(*batch_types)) if batch_types else batches
@@ -48,10 +53,8 @@ def jobs_of(jobs: DataFrame, batches: DataFrame, *batch_types: str) -> DataFrame
 
 def watched_jobs(jobs: DataFrame, batches: DataFrame) -> DataFrame:
     """The live jobs of active batches in active cycles whose status may still change."""
-    active = batches.where(
-        (F.col("batch_status") == "ACTIVE") & (F.col("cycle_status") == "ACTIVE")
-    )
-    return jobs_of(jobs.where(is_live() & has_status(*statuses.WATCHED)), active)
+    is_active = (F.col("batch_status") == "ACTIVE") & (F.col("cycle_status") == "ACTIVE")
+    return jobs_of(jobs.where(is_live() & has_status(*statuses.WATCHED)), batches.where(is_active))
 
 
 def report_batches(batches: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
@@ -122,7 +125,7 @@ def decide(batches: DataFrame, jobs: DataFrame) -> DataFrame:
         batches.join(_configuration_evidence(jobs), "batch_id", "left")
         .join(_job_evidence(jobs), "batch_id", "left")
         .fillna(0, [*counts, "live_configs"])
-        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        .withColumns({name: or_empty(name) for name in lists})
     )
     live_configs, seen = F.col("live_configs"), F.col("live_statuses")
     still_running = F.size(F.array_except(seen, F.lit(list(statuses.TERMINAL)))) > 0

@@ -36,7 +36,7 @@ def progress(cycle_steps: DataFrame) -> DataFrame:
         "step_num",
         "step_name",
         *named(
-            last_status=run["status"],
+            last_status=F.when(run.isNull(), NOT_STARTED).otherwise(run["status"]),
             last_run=run["run_num"],
             last_completed_ts=run["completed_ts"],
             run_count=F.size("runs").cast("bigint"),
@@ -45,15 +45,15 @@ def progress(cycle_steps: DataFrame) -> DataFrame:
         "batch_status",
     )
     in_chain = (F.col("stage_num") == IMPORT_STAGE) & F.col("step_num").isin(*IMPORT_STEPS)
-    absent = F.array_except(
-        F.lit(list(IMPORT_STEPS)), F.collect_set(F.when(in_chain, F.col("step_num")))
+    present = F.collect_set(F.when(in_chain, F.col("step_num")))
+    absent_step = named(
+        stage_num=F.lit(IMPORT_STAGE),
+        step_num=F.explode(F.array_except(F.lit(list(IMPORT_STEPS)), "present")),
+        last_status=F.lit(NOT_STARTED),
+        run_count=F.lit(0),
     )
-    unopened = (
-        cycle_steps.groupBy("cycle_id")
-        .agg(absent.alias("absent"))
-        .select("cycle_id", *named(stage_num=F.lit(IMPORT_STAGE), step_num=F.explode("absent")))
-    )
-    return union_all([opened, unopened]).fillna({"last_status": NOT_STARTED, "run_count": 0})
+    chains = cycle_steps.groupBy("cycle_id").agg(present.alias("present"))
+    return union_all([opened, chains.select("cycle_id", *absent_step)])
 
 
 def history(cycle_steps: DataFrame) -> DataFrame:
@@ -140,27 +140,23 @@ def grouping_outcomes(batches: DataFrame, jobs: DataFrame) -> DataFrame:
     return union_all([members, grouping.select("cycle_id")]).groupBy("cycle_id").agg(*outcomes)
 
 
-def is_archived() -> Column:
-    return F.col("cycle_status").eqNullSafe("ARCHIVED")
-
+def without_cycles(
+    tables: Mapping[str, DataFrame], batches: DataFrame, chosen: Column
+) -> dict[str, DataFrame]:
+    """The tables without the ``chosen`` cycles and what only those refer to.
 
-def without_archived(tables: Mapping[str, DataFrame], batches: DataFrame) -> dict[str, DataFrame]:
-    """The tables without archived cycles and what only those refer to.
-
-    Besides 'cycle_steps', 'sheet_rows', 'jobs' and 'job_tracking', there may be any tables whose
-    rows belong to a ``batch_id``.
+    ``chosen`` is a test on ``cycle_id`` or ``cycle_status``. Besides 'cycle_steps', 'sheet_rows',
+    'jobs' and 'job_tracking', there may be any tables whose rows belong to a ``batch_id``.
     """
-    steps, workbook = tables["cycle_steps"], ["configuration_id"]
-    workbooks = steps.groupBy(*workbook).agg(F.bool_and(is_archived()).alias("unused"))
-    unused = workbooks.where(F.col("unused"))
-    removed_batches = batches.where(is_archived())
+    steps, workbook, goes = tables["cycle_steps"], ["configuration_id"], is_true(chosen)
+    unused = steps.groupBy(*workbook).agg(F.bool_and(goes).alias("unused")).where(F.col("unused"))
+    removed_batches = batches.where(goes)
     removed_jobs = jobs_of(tables["jobs"], removed_batches)
     remaining = {
-        "cycle_steps": steps.where(~is_archived()),
+        "cycle_steps": steps.where(~goes),
         "sheet_rows": join_summary(tables["sheet_rows"], unused, workbook, "left_anti"),
         "job_tracking": without(tables["job_tracking"], removed_jobs, "job_id"),
     }
-    by_batch = [name for name in tables if name not in remaining]
-    return remaining | {
-        name: without(tables[name], removed_batches, "batch_id") for name in by_batch
-    }
+    for name in tables.keys() - remaining.keys():
+        remaining[name] = without(tables[name], removed_batches, "batch_id")
+    return remaining

@@ -165,14 +165,14 @@ def summarize_analyses(analysis_jobs: DataFrame, tracking: DataFrame) -> DataFra
     answered = (
         analysis_jobs.where(is_live())
         .select("job_id", "batch_id", request)
-        .join(polls.newest_polls(tracking), "job_id", "left")
+        .join(polls.newest_polls(tracking, "tracking_data"), "job_id", "left")
         .select("*", json_fields("tracking_data", started="startedAt", ended="endedAt"))
     )
     treaties = non_empty(F.concat_ws(", ", *map(non_empty, TREATY_HEADERS)))
     summary = named(
-        **{
-            name: or_else(name, NOT_AVAILABLE) for name in ("analysis_name", "portfolio", "db_name")
-        },
+        analysis_name=or_else("analysis_name", NOT_AVAILABLE),
+        portfolio=or_else("portfolio", NOT_AVAILABLE),
+        db_name=or_else("db_name", NOT_AVAILABLE),
         profile=shorten(or_else("profile", NOT_AVAILABLE), CELL_WIDTH),
         treaties=shorten(or_else(treaties, "None"), CELL_WIDTH),
         polled_status=or_else("job_status", NOT_AVAILABLE),
@@ -184,13 +184,11 @@ def summarize_analyses(analysis_jobs: DataFrame, tracking: DataFrame) -> DataFra
 
 def polled_changes(watched: DataFrame, tracking: DataFrame) -> DataFrame:
     """The status changes that the newest polls mean for the ``watched`` jobs."""
-    polled = watched.select("job_id", "batch_id", "status").join(
-        polls.newest_polls(tracking), "job_id"
-    )
-    return polled.where(F.col("job_status") != F.col("status")).select(
-        "job_id", "batch_id", *named(
-            old_status="status", new_status="job_status", changed_ts="tracked_ts"
-        )
+    change = named(old_status="status", new_status="job_status", changed_ts="tracked_ts")
+    return (
+        watched.join(polls.newest_polls(tracking), "job_id")
+        .where(F.col("job_status") != F.col("status"))
+        .select("job_id", "batch_id", *change)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import named
+from perilworks.functions.columns import ColumnOrName, named
 from perilworks.functions.times import HOUR, SECOND, elapsed
 from perilworks.operators.relational import last_per, union_all
 from perilworks.operators.workflow import statuses
@@ -28,12 +28,12 @@ def hour_start() -> Column:
     return F.timestamp_micros(instant - F.pmod(instant, F.lit(HOUR)))
 
 
-def newest_polls(tracking: DataFrame, detail: Column | None = None) -> DataFrame:
-    """Each job's newest poll and the time of its first; ``tracking`` may be a stream.
+def newest_polls(tracking: DataFrame, *details: ColumnOrName) -> DataFrame:
+    """Each job's newest poll with its ``details``, and the time of its first.
 
-    The poll's ``tracking_data`` is kept unless a smaller ``detail`` column is given instead.
+    ``tracking`` may be a stream.
     """
-    poll = F.struct(*POLL_ORDER, "job_status", F.col("tracking_data") if detail is None else detail)
+    poll = F.struct(*POLL_ORDER, "job_status", *details)
     return (
         timed(tracking)
         .groupBy("job_id")
@@ -94,15 +94,10 @@ def hourly_counts(job_hours: DataFrame) -> DataFrame:
 
 def batch_progress(live_jobs: DataFrame, batch_polls: DataFrame) -> DataFrame:
     """Per batch, its jobs by newest polled status, or by stored status if never polled."""
-    observations = union_all(
-        [
-            live_jobs.select("batch_id", "job_id", "status"),
-            batch_polls.select(
-                "batch_id", "job_id", *POLL_ORDER, F.col("job_status").alias("status")
-            ),
-        ]
-    )
-    current = last_per(observations, ["batch_id", "job_id"], POLL_ORDER, ["status", "tracked_ts"])
+    job = ["batch_id", "job_id"]
+    polled = batch_polls.select(*job, *POLL_ORDER, F.col("job_status").alias("status"))
+    observations = union_all([live_jobs.select(*job, "status"), polled])
+    current = last_per(observations, job, POLL_ORDER, ["status", "tracked_ts"])
     open_jobs = F.count_if(~has_status(*statuses.TERMINAL))
     return current.groupBy("batch_id").agg(
         *named(

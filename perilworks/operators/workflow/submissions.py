@@ -41,9 +41,8 @@ def number_batches(numbered_jobs: DataFrame, workbooks: DataFrame, batches: Data
         "first_job_id": F.min("job_id"),
         "last_job_id": F.max("job_id"),
     }
-    sized = union_all(
-        [numbered_jobs, treaty_batches]
-    ).groupBy(WORKBOOK, "batch_type").agg(*named(**extent))
+    members = union_all([numbered_jobs, treaty_batches])
+    sized = members.groupBy(WORKBOOK, "batch_type").agg(*named(**extent))
     batch_id = (highest(batches, "batch_id") + F.col("number")).alias("batch_id")
     numbered = number_rows(sized, "number", [WORKBOOK, _batch_order()])
     return numbered.select(WORKBOOK, "batch_type", batch_id, *extent)
@@ -86,10 +85,12 @@ def restart_actions(
         ]
     )
     job = ["job_id", "batch_id", "batch_type"]
-    requests = live.where(is_over).withColumn("request", json_map("config_data"))
-    products = requests.select(
-        *job, F.inline(F.array(_product(F.col("request"))))
-    ).where(is_identified())
+    products = (
+        live.where(is_over)
+        .withColumn("request", json_map("config_data"))
+        .select(*job, F.inline(F.array(_product(F.col("request")))))
+        .where(is_identified())
+    )
     lost = count_matches(products, platform_objects, analyses).where(F.col("matches") == 0)
     actions = union_all(
         [

@@ -1,5 +1,6 @@
 """Runnable jobs: each takes a session and the folder of the input tables and returns its result.
 
-Jobs that write also take a ``store``. Without one they write to a new folder below the
-session's checkpoint folder.
+Jobs that write also take a ``store``. Without one they write to a new folder below the session's
+checkpoint folder. To let a job see what earlier jobs have changed, give it
+``WithChanges(folder, store)`` instead of the folder.
 """

@@ -1,4 +1,4 @@
-"""Audits of the working table."""
+"""Audits of the working table, to be run before anything is extracted from it."""
 
 from collections.abc import Sequence
 
@@ -7,35 +7,53 @@ from pyspark.sql import DataFrame, SparkSession
 from perilworks.operators import audit, expectations
 from perilworks.operators.quality import Rule, check_table
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.sources.tables import Input, read_table, read_tables
 
 
-def exposure_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each period with the one before it, location by location, over all columns."""
+def exposure_period_diff(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Compare each period with the one before it, location by location, over all columns.
+
+    This explains a move in the totals between two cycles. A location is ADDED, DROPPED, REPEATED
+    (several rows in either period) or CHANGED, with the changed ``fields`` and the change in its
+    replacement value. Unchanged locations and rows without an id are left out.
+    """
     return audit.period_changes(read_table(spark, data_dir, "exposures"))
 
 
 def exposure_quality_checks(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     rules: Sequence[Rule] = audit.EXPOSURE_RULES,
 ) -> DataFrame:
-    """Run quality rules over the working table and store what they find, per location."""
+    """Run quality rules over the working table and store what they find as 'exposure_findings'.
+
+    There is one row per period, location and broken rule, with the number of rows that break it.
+    ``rules`` replaces the standard set.
+    """
     exposures, product_groups = read_tables(spark, data_dir, "exposures", "product_groups")
     findings = check_table(exposures, rules, audit.EXPOSURE_KEY, {"product_groups": product_groups})
     return (store or Store(spark)).replace("exposure_findings", findings)
 
 
-def exposure_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much insured value the product and flood lookups silently drop or multiply."""
+def exposure_lookup_gaps(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Show how much insured value the product and flood lookups silently drop or multiply.
+
+    Extraction and totals join these lookups, so a missing key loses its rows and a repeated key
+    doubles them. There is one row per period, lookup and key that does not match exactly once.
+    """
     tables = read_tables(spark, data_dir, "exposures", "product_groups", "flood_lookups")
     return audit.lookup_gaps(*tables)
 
 
 def replacement_value_model(
-    spark: SparkSession, data_dir: str, *, suspect_ratio: float = 10.0
+    spark: SparkSession, data_dir: Input, *, suspect_ratio: float = 10.0
 ) -> DataFrame:
-    """Flag building values of the newest period that are far from what earlier periods suggest."""
+    """Flag building values of the newest period that are far from what earlier periods suggest.
+
+    A value entered in cents passes every format check. Each building with a value and a floor
+    area gets an expected value from its size, place and construction, and is suspect if it is
+    more than ``suspect_ratio`` times above or below that.
+    """
     return expectations.building_values(read_table(spark, data_dir, "exposures"), suspect_ratio)

@@ -1,10 +1,12 @@
 """The life of a batch: planned, monitored, reconciled and, if need be, restarted.
 
 These jobs share the stored tables 'batches' and 'jobs', which start from the input tables. Run
-with one store, each sees what the others have changed.
+with one store, each sees what the others have changed. Changed rows are stamped with ``as_of``,
+which is the present unless given.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +16,34 @@ from perilworks.functions.columns import named
 from perilworks.operators.relational import shaped_like
 from perilworks.operators.workbooks import checks, documents, work_lists
 from perilworks.operators.workbooks.sheets import WORKBOOK
-from perilworks.operators.workflow import submissions
-from perilworks.operators.workflow.batches import batches_of, decide, watched_jobs, with_decisions
+from perilworks.operators.workflow import overrides, submissions
+from perilworks.operators.workflow.batches import decide, watched_jobs, with_decisions
 from perilworks.operators.workflow.jobs import polled_changes, with_changes
-from perilworks.plans.defaults import AS_OF
+from perilworks.plans.inputs import read_batches
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
+from perilworks.sources.tables import Input, WithChanges, read_table, read_tables
+
+_CONFIGURATION_COLUMNS = ["job_configuration_id", "batch_id", "config_data"]
 
 
 def batch_plan_create(
-    spark: SparkSession, data_dir: str, *, store: Store | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    store: Store | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Turn each valid workbook into batches and jobs, appended with the next consecutive ids.
 
-    Batches, jobs and job configurations are committed together. A workbook that this store has
-    planned before is not planned again. The result is the whole stored plan.
+    A workbook gets one batch per kind of work and one job per database, portfolio, treaty,
+    analysis, group or export. Batches, jobs and 'job_configurations' are committed together. A
+    workbook that this store has planned before is not planned again. The result is the whole
+    stored 'batch_plan'.
     """
-    store = store or Store(spark)
-    rows, steps, initial_jobs = store.current(data_dir, "sheet_rows", "cycle_steps", "jobs")
+    store, as_of = store or Store(spark), as_of or datetime.now(UTC)
+    current = WithChanges(data_dir, store)
+    rows, steps, initial_jobs = read_tables(spark, current, "sheet_rows", "cycle_steps", "jobs")
 
     def unplanned_workbooks() -> DataFrame:
         outlines = checks.sheet_outlines(rows)
@@ -46,38 +58,40 @@ def batch_plan_create(
             spark,
             unplanned_workbooks,
             lambda: materialize(work_lists.planned_jobs(rows)),
-            lambda: store.start_from("batches", batches_of(steps)),
-            lambda: store.start_from("jobs", initial_jobs),
+            partial(store.start_from, "batches", read_batches(spark, current)),
+            partial(store.start_from, "jobs", initial_jobs),
         )
         planned = submissions.number_jobs(wanted.join(workbooks, WORKBOOK, "left_semi"), jobs)
         plan = store.append("batch_plan", submissions.number_batches(planned, workbooks, batches))
         new_batches = submissions.new_batches(plan, steps, as_of)
         new_jobs = submissions.new_jobs(planned, plan, as_of)
-        configurations = new_jobs.select("job_configuration_id", "batch_id", "config_data")
         run_together(
             spark,
-            lambda: store.append("batches", shaped_like(new_batches, batches)),
-            lambda: store.append("jobs", shaped_like(new_jobs, jobs)),
-            lambda: store.append("job_configurations", configurations),
+            partial(store.append, "batches", shaped_like(new_batches, batches)),
+            partial(store.append, "jobs", shaped_like(new_jobs, jobs)),
+            partial(store.append, "job_configurations", new_jobs.select(_CONFIGURATION_COLUMNS)),
         )
     return store.read("batch_plan")
 
 
 def monitor_active_jobs(
-    spark: SparkSession, data_dir: str, *, store: Store | None = None
+    spark: SparkSession, data_dir: Input, *, store: Store | None = None
 ) -> DataFrame:
     """Merge the newest polled status into the open jobs of active batches.
 
-    The changes are added to 'job_status_changes'. Merging the same log again finds none. The
-    result is every job after the merge.
+    The changes are added to 'job_status_changes'. Merging the same log again finds none and
+    leaves the job table as it is. The result is every job after the merge.
     """
     store = store or Store(spark)
-    batches, jobs = _batches_and_jobs(store, data_dir)
-    (tracking,) = store.current(data_dir, "job_tracking")
+    current = WithChanges(data_dir, store)
+    jobs, tracking = read_tables(spark, current, "jobs", "job_tracking")
     with store.commit():
-        changes = polled_changes(watched_jobs(jobs, batches), tracking)
+        changes = polled_changes(watched_jobs(jobs, read_batches(spark, current)), tracking)
         changes = store.append("job_status_changes", changes)
-        merged = store.replace("jobs", with_changes(jobs, changes))
+        if changes.isEmpty():
+            merged = store.start_from("jobs", jobs)
+        else:
+            merged = store.replace("jobs", with_changes(jobs, changes))
     return merged.join(changes.select("job_id", "old_status"), "job_id", "left").select(
         "job_id",
         "batch_id",
@@ -90,38 +104,76 @@ def monitor_active_jobs(
 
 
 def batch_reconcile(
-    spark: SparkSession, data_dir: str, *, store: Store | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    store: Store | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Decide every batch's status from its jobs, update the batch, and log the decision."""
-    store = store or Store(spark)
-    batches, jobs = _batches_and_jobs(store, data_dir)
-    decisions = materialize(decide(batches, jobs))
+    """Decide every batch's status from its jobs, update the batch, and log the decision.
+
+    A batch stays ACTIVE while a live job is open, and is COMPLETED once every live configuration
+    has a finished job and nothing has failed. The evidence goes to 'batch_reconcile_log' as JSON.
+    """
+    store, as_of = store or Store(spark), as_of or datetime.now(UTC)
+    current = WithChanges(data_dir, store)
+    batches = read_batches(spark, current)
+    decisions = materialize(decide(batches, read_table(spark, current, "jobs")))
     summary = F.to_json(F.struct(*decisions.drop("step_id", "batch_id", "result").columns))
     log = decisions.select("batch_id", "result", *named(logged_ts=F.lit(as_of), summary=summary))
     with store.commit():
         run_together(
             spark,
-            lambda: store.append("batch_reconcile_log", log),
-            lambda: store.replace("batches", with_decisions(batches, decisions, as_of)),
+            partial(store.append, "batch_reconcile_log", log),
+            partial(store.replace, "batches", with_decisions(batches, decisions, as_of)),
         )
     return decisions
 
 
 def batch_resubmit(
-    spark: SparkSession, data_dir: str, *, store: Store | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    store: Store | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Restart the batches of active cycles: find jobs to submit, and replace those to redo.
 
-    Successors are added and their parents marked as skipped in a single change of the job table.
+    A job that never reached the platform is to SUBMIT. A failed job (RESUBMIT), an extraction
+    (RERUN) and a job whose product has vanished (ENTITY_MISSING) get a successor. Successors are
+    added and their parents marked as skipped in a single change of the job table.
     """
-    store = store or Store(spark)
-    batches, jobs = _batches_and_jobs(store, data_dir)
-    inventory = store.current(data_dir, "platform_objects", "analyses")
-    actions = submissions.restart_actions(batches, jobs, *inventory)
+    store, as_of = store or Store(spark), as_of or datetime.now(UTC)
+    current = WithChanges(data_dir, store)
+    jobs, objects, analyses = read_tables(spark, current, "jobs", "platform_objects", "analyses")
+    actions = submissions.restart_actions(read_batches(spark, current), jobs, objects, analyses)
     store.replace("jobs", submissions.with_successors(jobs, actions, as_of))
     return actions
 
 
-def _batches_and_jobs(store: Store, data_dir: str) -> list[DataFrame]:
-    steps, jobs = store.current(data_dir, "cycle_steps", "jobs")
-    return [store.read_or("batches", batches_of(steps)), store.read_or("jobs", jobs)]
+def job_override(
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    request_file: str,
+    store: Store | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Resubmit chosen jobs, as they are or with a corrected configuration.
+
+    ``request_file`` has one JSON object per line with a ``job_id`` and, to correct the job, its
+    new ``config_data`` and a ``reason``. The result, which is added to 'job_overrides', gives
+    each request's outcome and new ids. A refused request does not stop the others, and a job
+    that has been replaced is refused, so the same file can be run again.
+    """
+    store, as_of = store or Store(spark), as_of or datetime.now(UTC)
+    jobs = read_table(spark, WithChanges(data_dir, store), "jobs")
+    requests = spark.read.json(request_file, overrides.REQUEST_SCHEMA, mode="FAILFAST")
+    with store.commit():
+        decisions = store.append("job_overrides", overrides.decide(requests, jobs))
+        run_together(
+            spark,
+            partial(store.replace, "jobs", overrides.with_overrides(jobs, decisions, as_of)),
+            partial(store.append, "job_configurations", overrides.new_configurations(decisions)),
+        )
+    return decisions

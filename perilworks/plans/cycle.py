@@ -1,7 +1,8 @@
 """A cycle's data steps from one entry point, resumable after a stop."""
 
 import json
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,6 +13,9 @@ from perilworks.plans import delivery, extraction, portfolios, reconciliation, w
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
 from perilworks.sources import files
 from perilworks.sources.store import Store
+from perilworks.sources.tables import Input
+
+logger = logging.getLogger(__name__)
 
 RUN_LOG = "step_runs"
 RUN_LOG_SCHEMA = """step_num int, run_num int, step_name string, status string, launch int,
@@ -22,27 +26,38 @@ Steps = Mapping[str, Callable[[], DataFrame]]
 
 def run_cycle(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     period: str = PERIOD,
     cycle_type: str = CYCLE_TYPE,
+    extracted_periods: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run a cycle's data steps in order and return the log of their runs.
 
+    The steps load the workbooks, extract and reconcile the import files, split and reconcile the
+    databases of ``period``, and list the exports and post-processing variables. Extraction covers
+    the whole working table unless ``extracted_periods`` narrows it.
+
     A store belongs to one cycle. Launch again with the same store to resume after a stop.
     """
     store = store or Store(spark)
-    return run_steps(cycle_steps(data_dir, store, period, cycle_type), store)
+    return run_steps(cycle_steps(data_dir, store, period, cycle_type, extracted_periods), store)
 
 
-def cycle_steps(data_dir: str, store: Store, period: str, cycle_type: str) -> Steps:
+def cycle_steps(
+    data_dir: Input,
+    store: Store,
+    period: str,
+    cycle_type: str,
+    extracted_periods: Sequence[str] | None = None,
+) -> Steps:
     """The jobs that make up a cycle, by name and in order."""
     cycle = {"store": store, "cycle_type": cycle_type}
     jobs = [
         (workbooks.workbook_load, {"store": store}),
-        (extraction.data_extraction, cycle),
-        (reconciliation.extraction_reconcile, cycle),
+        (extraction.data_extraction, cycle | {"periods": extracted_periods}),
+        (reconciliation.extraction_reconcile, cycle | {"periods": extracted_periods}),
         (portfolios.portfolio_split_apply, cycle | {"period": period}),
         (reconciliation.import_edm_reconcile, cycle | {"period": period}),
         (delivery.export_list, {}),
@@ -66,27 +81,30 @@ def run_steps(steps: Steps, store: Store) -> DataFrame:
     for number, (name, step) in enumerate(steps.items(), start=1):
         earlier = [run["status"] for run in runs if run["step_num"] == number]
         if "COMPLETED" in earlier:
+            logger.info("step %d, %s, was completed before", number, name)
             continue
         run = {"step_num": number, "run_num": len(earlier) + 1, "step_name": name, "launch": launch}
-        run["started_ts"] = _now()
-        _write_runs(store, [*runs, run | {"status": "ACTIVE"}])
-        try:
-            with store.commit():
-                row_count = store.replace(f"step_{number}_{name}", step()).count()
-                completed = run | {
-                    "status": "COMPLETED",
-                    "row_count": row_count,
-                    "ended_ts": _now(),
-                }
-                _write_runs(store, [*runs, completed])
-        except Exception as error:
-            failed = run | {"status": "FAILED", "error_message": str(error), "ended_ts": _now()}
-            _write_runs(store, [*runs, failed])
-            raise
-        runs.append(completed)
+        runs.append(_run_step(step, run | {"started_ts": _now()}, runs, store))
     return store.read(RUN_LOG)
 
 
+def _run_step(step: Callable[[], DataFrame], run: dict, log: list[dict], store: Store) -> dict:
+    """Log the start of a run, do its work, and return the entry that completes it."""
+    number, name = run["step_num"], run["step_name"]
+    logger.info("starting step %d, %s", number, name)
+    _write_runs(store, [*log, run | {"status": "ACTIVE"}])
+    try:
+        with store.commit():
+            row_count = store.replace(f"step_{number}_{name}", step()).count()
+            completed = run | {"status": "COMPLETED", "row_count": row_count, "ended_ts": _now()}
+            _write_runs(store, [*log, completed])
+    except Exception as error:
+        failed = run | {"status": "FAILED", "error_message": str(error), "ended_ts": _now()}
+        _write_runs(store, [*log, failed])
+        raise
+    return completed
+
+
 def _read_runs(store: Store) -> list[dict]:
     if RUN_LOG not in store:
         return []

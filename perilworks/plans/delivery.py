@@ -6,36 +6,40 @@ from perilworks.concurrency import run_together
 from perilworks.operators.results import catalogue
 from perilworks.operators.workbooks import post_processing, work_lists
 from perilworks.operators.workflow import batch_types
-from perilworks.operators.workflow.batches import batches_of, jobs_of
+from perilworks.operators.workflow.batches import jobs_of
+from perilworks.plans.inputs import read_batches
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.sources.tables import Input, read_table, read_tables
 
 
-def export_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each workbook exports to its results database: analyses first, then groups."""
+def export_list(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """What each workbook exports to its results database: analyses first, then groups.
+
+    The first entry is the seed. Its job creates the database, and the others wait for it.
+    """
     return work_lists.export_list(read_table(spark, data_dir, "sheet_rows"))
 
 
-def export_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each results database holds, analyses before groups and by name."""
+def export_contents(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """What each results database holds, numbered with analyses before groups and by name."""
     return catalogue.exported_contents(read_table(spark, data_dir, "analyses"))
 
 
-def export_verify(spark: SparkSession, data_dir: str, *, store: Store | None = None) -> DataFrame:
+def export_verify(spark: SparkSession, data_dir: Input, *, store: Store | None = None) -> DataFrame:
     """Verify that each results database holds exactly what its export batch was to deliver.
 
-    Stores the databases' contents, the comparison, and a verdict per batch.
+    Each name of a batch is MATCHED, MISSING or EXTRA. Stores the databases' 'export_contents',
+    this 'export_comparison', and per batch the 'export_verdicts'.
     """
     store = store or Store(spark)
-    steps, jobs, analyses = read_tables(spark, data_dir, "cycle_steps", "jobs", "analyses")
+    jobs, analyses = read_tables(spark, data_dir, "jobs", "analyses")
+    export_jobs = jobs_of(jobs, read_batches(spark, data_dir), batch_types.EXPORT)
 
     def verify() -> None:
-        export_jobs = jobs_of(jobs, batches_of(steps), batch_types.EXPORT)
-        verified = store.replace(
-            "export_comparison", catalogue.verify_exports(export_jobs, analyses)
-        )
-        store.replace("export_verdicts", catalogue.export_verdicts(verified))
+        comparison = catalogue.verify_exports(export_jobs, analyses)
+        stored = store.replace("export_comparison", comparison)
+        store.replace("export_verdicts", catalogue.export_verdicts(stored))
 
     def list_contents() -> None:
         store.replace("export_contents", catalogue.exported_contents(analyses))
@@ -45,31 +49,33 @@ def export_verify(spark: SparkSession, data_dir: str, *, store: Store | None = N
     return store.read("export_comparison")
 
 
-def post_processing_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and value rows with which each workbook starts downstream post-processing."""
-    return post_processing.variables(
-        *read_tables(spark, data_dir, "sheet_rows", "platform_objects")
-    )
+def post_processing_variables(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """The name and value rows with which each workbook starts downstream post-processing.
+
+    They name the cycle's databases by peril, its period, results database and model version, and
+    its products. The in-force date is the period's last day; a workbook without a valid period
+    gives no rows.
+    """
+    rows, objects = read_tables(spark, data_dir, "sheet_rows", "platform_objects")
+    return post_processing.variables(rows, objects)
 
 
 def post_processing_publish(
-    spark: SparkSession, data_dir: str, *, store: Store | None = None
+    spark: SparkSession, data_dir: Input, *, store: Store | None = None
 ) -> DataFrame:
     """Replace each in-force date's variables, unless downstream work on that date is still open.
 
-    The rows that block a date are stored as 'blocking_variables'. The result is the stored table
-    'post_variables' afterwards, with each row's outcome.
+    A date gets the variables of its newest workbook. The rows that block a date are stored as
+    'blocking_variables'. The result is the stored table 'post_variables' afterwards, where each
+    row's outcome is WRITTEN, BLOCKED or UNTOUCHED.
     """
     store = store or Store(spark)
     initial = post_processing.published(read_table(spark, data_dir, "platform_objects"))
     stored = store.read_or("post_variables", initial).drop("outcome")
-    offered = materialize(
-        post_processing.newest_per_date(post_processing_variables(spark, data_dir))
-    )
+    candidates = post_processing_variables(spark, data_dir)
+    offered = materialize(post_processing.newest_per_date(candidates))
     with store.commit():
-        blocking = store.replace(
-            "blocking_variables", post_processing.blocking_rows(stored, offered)
-        )
-        return store.replace(
-            "post_variables", post_processing.replace_dates(stored, offered, blocking)
-        )
+        blocking = post_processing.blocking_rows(stored, offered)
+        blocking = store.replace("blocking_variables", blocking)
+        published = post_processing.replace_dates(stored, offered, blocking)
+        return store.replace("post_variables", published)

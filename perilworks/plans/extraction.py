@@ -1,4 +1,10 @@
-"""Extraction: from the working table to the files that the modelling platform imports."""
+"""Extraction: from the working table to the files that the modelling platform imports.
+
+The book is modelled in fifteen programs, each a territory and a peril, and every program has an
+account file and a location file. The ``import_`` jobs show those rows for all periods without
+writing anything; ``data_extraction`` and ``import_files_full_layout`` write the files. Repeated
+rows of the working table are kept, so that the control totals can show them.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -25,66 +31,104 @@ from perilworks.operators.relational import union_all
 from perilworks.plans.defaults import CYCLE_TYPE
 from perilworks.sources.import_files import FILE, ImportFiles
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.sources.tables import Input, read_table, read_tables
+
 
+def import_accounts_mainland(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Account rows of the mainland earthquake, fire-following, other-wind and wildfire programs.
 
-def import_accounts_mainland(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account rows of the mainland earthquake, fire-following, other-wind and wildfire programs."""
+    A location outside the territories is an account in each program whose peril it is flagged as
+    modelled for.
+    """
     return _import_rows(spark, data_dir, ACCOUNT, Family.MAINLAND)
 
 
-def import_accounts_hurricane(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account rows of the mainland hurricane book, with and without flood cover."""
+def import_accounts_hurricane(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Account rows of the mainland hurricane book, with and without flood cover.
+
+    Policies with flood cover go to USHU_Full and USIF_Full, and the others to USHU_Leak. The line
+    of business follows the first known text in the reinsurance bucket.
+    """
     return _import_rows(spark, data_dir, ACCOUNT, Family.HURRICANE)
 
 
-def import_accounts_caribbean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account rows of the island earthquake and hurricane programs."""
+def import_accounts_caribbean(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Account rows of the island earthquake and hurricane programs.
+
+    These take the reinsured locations of Puerto Rico and the Virgin Islands that are covered for
+    the peril, whether or not they are flagged as modelled, and leave out client business.
+    """
     return _import_rows(spark, data_dir, ACCOUNT, Family.CARIBBEAN)
 
 
-def import_accounts_flood_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account rows of single-location flood policies, with attachment point and deductible."""
+def import_accounts_flood_other(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Account rows of single-location flood policies, with attachment point and deductible.
+
+    Like all flood rows, each is there twice: for the windstorm (USFL) and the flood model (USIF).
+    """
     return _import_rows(spark, data_dir, ACCOUNT, Family.OTHER_FLOOD)
 
 
-def import_accounts_flood_commercial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commercial flood buildings rolled up to association policies with their blanket terms."""
+def import_accounts_flood_commercial(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Commercial flood buildings rolled up to association policies with their blanket terms.
+
+    Premiums add up, while a blanket limit, deductible or sublimit counts once. An association
+    that the lookup lacks has no account number and is left out.
+    """
     return _import_rows(spark, data_dir, ACCOUNT, Family.COMMERCIAL_FLOOD)
 
 
-def import_accounts_flood_excess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Excess flood buildings rolled up to association policies."""
+def import_accounts_flood_excess(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Excess flood buildings rolled up to association policies, with limits and premiums added."""
     return _import_rows(spark, data_dir, ACCOUNT, Family.EXCESS_FLOOD)
 
 
-def import_locations_perils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location rows of the nine mainland, hurricane and island programs."""
+def import_locations_perils(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Location rows of the nine mainland, hurricane and island programs, one per account row.
+
+    Limits and deductibles are those of the program's peril. Coordinates that are only a postal
+    centroid become 0, so that the platform geocodes the address itself.
+    """
     return _import_rows(spark, data_dir, LOCATION, *PERIL_FAMILIES)
 
 
-def import_locations_flood_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location rows of single-location flood policies, valued from the ground up."""
+def import_locations_flood_other(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Location rows of single-location flood policies, valued from the ground up.
+
+    The attachment point is added to the building value, so that the model sees the whole building
+    and not only the insured layer. The deductible is on the policy, so there is none on the site.
+    """
     return _import_rows(spark, data_dir, LOCATION, Family.OTHER_FLOOD)
 
 
-def import_locations_flood_commercial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location rows of commercial flood buildings, with a contents row for tall ones."""
+def import_locations_flood_commercial(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Location rows of commercial flood buildings, with their elevation and per-building terms.
+
+    A building of several storeys gets a second, one-storey row that carries only its contents.
+    One that the association or the elevation lookup lacks is left out.
+    """
     return _import_rows(spark, data_dir, LOCATION, Family.COMMERCIAL_FLOOD)
 
 
-def import_locations_flood_excess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location rows of excess flood buildings, with a contents row for tall ones."""
+def import_locations_flood_excess(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Location rows of excess flood buildings, whose attachment points act as deductibles.
+
+    As in commercial flood, a building of several storeys gets a second row for its contents.
+    """
     return _import_rows(spark, data_dir, LOCATION, Family.EXCESS_FLOOD)
 
 
 def import_locations_wildfire(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     excluded_policies: Sequence[str] = sites.SUPPRESSION_EXCLUDED_POLICIES,
 ) -> DataFrame:
-    """The building features that only the wildfire model reads, and its suppression flag."""
+    """The building features that only the wildfire model reads, and its suppression flag.
+
+    The flag marks the Californian homes with active fire suppression. The ``excluded_policies``
+    never get it.
+    """
     exposures = read_table(spark, data_dir, "exposures")
     locations = sites.site_locations(exposures, programs_named(["USWF"]), excluded_policies)
     features = named(
@@ -99,7 +143,7 @@ def import_locations_wildfire(
 
 def data_extraction(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     periods: Sequence[str] | None = None,
@@ -108,8 +152,9 @@ def data_extraction(
 ) -> DataFrame:
     """Store the programs' account and location tables and export each as tab-delimited text.
 
-    Without ``periods``, all those of the working table are extracted. The result is a manifest
-    whose record counts and amounts are read back from the exported files.
+    Without ``periods``, all those of the working table are extracted. A rerun replaces only its
+    own periods and programs. The result is a manifest of all files, empty ones included, whose
+    record counts and amounts are read back from the exported text.
     """
     exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
     target = ImportFiles(store or Store(spark), _chosen_periods(exposures, periods), cycle_type)
@@ -123,7 +168,7 @@ def data_extraction(
 
 def import_files_full_layout(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     periods: Sequence[str] | None = None,
@@ -148,16 +193,15 @@ def import_files_full_layout(
         rows = target.write_tables(complete_rows(exposures, lookups, group, kind), group, kind)
         by_headers: dict[tuple[str, ...], list[Program]] = {}
         for program in group:
-            by_headers.setdefault(
-                tuple(layouts.platform_headers(program, kind)), []
-            ).append(program)
+            headers = tuple(layouts.platform_headers(program, kind))
+            by_headers.setdefault(headers, []).append(program)
         exports = [partial(export, rows, alike, kind) for alike in by_headers.values()]
         return union_all(run_together(spark, *exports))
 
     return _deliver_all(target, programs, deliver)
 
 
-def _import_rows(spark: SparkSession, data_dir: str, kind: str, *families: Family) -> DataFrame:
+def _import_rows(spark: SparkSession, data_dir: Input, kind: str, *families: Family) -> DataFrame:
     in_associations = families[0] in (Family.COMMERCIAL_FLOOD, Family.EXCESS_FLOOD)
     lookups = read_table(spark, data_dir, "flood_lookups") if in_associations else None
     exposures = read_table(spark, data_dir, "exposures")

@@ -1,4 +1,8 @@
-"""Groups of analyses: their members, their losses, and the simulation sets that combine them."""
+"""Groups of analyses: their members, their losses, and the simulation sets that combine them.
+
+A workbook's Groupings sheet combines analyses into groups, and groups into roll-ups, so that
+losses can be reported by product, by peril or for the whole book.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +12,42 @@ from perilworks.operators.results.losses import sum_event_losses
 from perilworks.operators.workbooks import groups
 from perilworks.operators.workbooks.sheets import WORKBOOK
 from perilworks.sources.scratch import materialize
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.sources.tables import Input, read_table, read_tables
+
 
+def group_classification(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Each group's items as a list, and whether it is a plain group or a roll-up of groups.
 
-def group_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's items as a list, and whether it is a plain group or a roll-up of groups."""
+    A roll-up can only run once its member groups exist, so the two kinds go into separate
+    batches. Groups without items are left out.
+    """
     return groups.classify(read_table(spark, data_dir, "sheet_rows")).drop("cells")
 
 
-def group_leaf_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand nested groups down to what they finally contain, and detect circular ones."""
+def group_leaf_analyses(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Expand nested groups down to what they finally contain, and detect circular ones.
+
+    There is one row per group and leaf, with the ``depth`` of the shortest way to it. A leaf is
+    any item that is not itself a group of the workbook.
+    """
     return groups.leaves(read_table(spark, data_dir, "sheet_rows"))
 
 
-def grouping_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each group's items on the platform: missing ones warn, and none at all blocks it."""
+def grouping_precheck(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Resolve each group's items on the platform: missing ones warn, and none at all blocks it.
+
+    The verdict is AMBIGUOUS if an item matches several analyses, NO_MEMBERS if none resolves,
+    WARNING if some are missing, and READY otherwise.
+    """
     return groups.resolve_members(*read_tables(spark, data_dir, "sheet_rows", "analyses"))
 
 
-def group_event_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event losses of each group's leaf analyses added up, as a control for grouped results."""
+def group_event_losses(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """The event losses of each group's leaf analyses added up, as a control for grouped results.
+
+    There is one row per group, perspective and event. An analysis counts once however many
+    nested groups lead to it, and ``annual_loss`` weights each loss by its event's rate.
+    """
     analyses, losses = read_tables(spark, data_dir, "analyses", "losses")
     runs = analyses.where(~F.col("is_group")).withColumnRenamed("analysis_name", "leaf")
     group = [WORKBOOK, "group_name"]
@@ -35,22 +55,34 @@ def group_event_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_event_losses(materialize(members), losses, group)
 
 
-def simulation_set_need(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for each group whether combining its analyses needs an explicit simulation set."""
+def simulation_set_need(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Decide for each group whether combining its analyses needs an explicit simulation set.
+
+    It does if a member has period losses, or if members of the same peril and region use
+    different event rate schemes.
+    """
     return _needs(spark, data_dir).drop("member_ids")
 
 
-def simulation_set_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every region of every analysis to its simulation set and model version."""
+def simulation_set_regions(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Resolve every region of every analysis to its simulation set and model version.
+
+    A period-based region names its own set. Any other takes the set of its rate scheme, else of
+    its analysis's scheme, else the newest one for its model and engine.
+    """
     analyses, objects = read_tables(spark, data_dir, "analyses", "platform_objects")
     return simulation_sets.resolve_regions(analyses, objects)
 
 
-def simulation_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the simulation set of each group that needs one."""
+def simulation_set_build(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Build the simulation set of each group that needs one, as its grouping request lists it.
+
+    The first member that has a region decides its entry, and entries that differ only in their
+    engine version are merged.
+    """
     return simulation_sets.build(_needs(spark, data_dir), simulation_set_regions(spark, data_dir))
 
 
-def _needs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _needs(spark: SparkSession, data_dir: Input) -> DataFrame:
     analyses = read_table(spark, data_dir, "analyses")
     return simulation_sets.assess_need(grouping_precheck(spark, data_dir), analyses)

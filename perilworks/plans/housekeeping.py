@@ -1,4 +1,4 @@
-"""Removing archived cycles and unwanted results or databases from the stored tables.
+"""Removing cycles and unwanted results or databases from the stored tables.
 
 The input tables are never touched: a table that the store lacks starts as a copy of its input.
 """
@@ -6,7 +6,7 @@ The input tables are never touched: a table that the store lacks starts as a cop
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
@@ -15,9 +15,10 @@ from perilworks.operators.relational import union_all, without
 from perilworks.operators.results.catalogue import select_for_deletion
 from perilworks.operators.workbooks.schema import DATABASES
 from perilworks.operators.workbooks.sheets import WORKBOOK, newest_workbook, read_sheet
-from perilworks.operators.workflow.batches import batches_of
-from perilworks.operators.workflow.cycles import without_archived
+from perilworks.operators.workflow.cycles import without_cycles
+from perilworks.plans.inputs import read_batches
 from perilworks.sources.store import Store
+from perilworks.sources.tables import Input, WithChanges, read_table
 
 # The tables of a cycle, each with the column that ties it to its owner.
 _OWNER_COLUMNS = {
@@ -32,20 +33,33 @@ _BATCH_TABLES = (
     "batch_plan",
     "batch_reconcile_log",
     "job_configurations",
+    "job_overrides",
     "job_status_changes",
 )
+# The tables with rows of an exposure database, and what those rows are counted as.
+_DATABASE_TABLES = {
+    "platform_objects": "objects",
+    "edm_accounts": "accounts",
+    "edm_locations": "locations",
+}
 
 
-def cycle_purge(spark: SparkSession, data_dir: str, *, store: Store | None = None) -> DataFrame:
+def cycle_purge(
+    spark: SparkSession, data_dir: Input, *, store: Store | None = None, cycle_id: int | None = None
+) -> DataFrame:
     """Delete archived cycles with their workbooks, jobs and polls, and count what is left.
 
-    All tables change in one commit, so a stopped purge leaves no orphans and can be rerun.
+    With a ``cycle_id``, that one cycle goes instead, whatever its status. A workbook stays while
+    another cycle uses it. All tables change in one commit, so a stopped purge leaves no orphans
+    and can be rerun.
     """
     store = store or Store(spark)
-    before = _current(store, data_dir, *_OWNER_COLUMNS)
+    current = WithChanges(data_dir, store)
+    before = {name: read_table(spark, current, name) for name in _OWNER_COLUMNS}
     before |= {name: store.read(name) for name in _BATCH_TABLES if name in store}
-    batches = store.read_or("batches", batches_of(before["cycle_steps"]))
-    _replace_together(store, without_archived(before, batches))
+    is_archived = F.col("cycle_status") == "ARCHIVED"
+    chosen = is_archived if cycle_id is None else F.col("cycle_id") == cycle_id
+    _replace_together(store, without_cycles(before, read_batches(spark, current), chosen))
 
     def tally(name: str) -> DataFrame:
         left = named(rows_after=F.count("*"), keys_after=F.count_distinct(_OWNER_COLUMNS[name]))
@@ -64,7 +78,7 @@ def cycle_purge(spark: SparkSession, data_dir: str, *, store: Store | None = Non
 
 def bulk_delete_results(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     configuration_id: int | None = None,
@@ -73,25 +87,27 @@ def bulk_delete_results(
 ) -> DataFrame:
     """Delete a workbook's results, and the groups named like ``pattern``, with their losses.
 
-    The newest workbook is used unless one is named. The list of what goes is stored as
+    A result cannot be made while one of its name exists, so this clears the way for a rerun. The
+    newest workbook is used unless one is named. The list of what goes is stored as
     'deleted_results' before anything is deleted; a ``dry_run`` ends there.
     """
     store = store or Store(spark)
-    tables = _current(store, data_dir, "analyses", "losses")
-    workbook = _workbook(store, data_dir, configuration_id)
+    current = WithChanges(data_dir, store)
+    tables = {name: read_table(spark, current, name) for name in ("analyses", "losses")}
+    workbook = _workbook(spark, current, configuration_id)
     loss_rows = tables["losses"].groupBy("analysis_id").agg(F.count("*").alias("loss_rows"))
-    chosen = select_for_deletion(tables["analyses"], workbook, pattern)
-    chosen = store.replace(
-        "deleted_results", chosen.join(loss_rows, "analysis_id", "left").fillna(0)
-    )
-    if not dry_run:
-        _replace_together(store, {n: without(t, chosen, "analysis_id") for n, t in tables.items()})
+    selected = select_for_deletion(tables["analyses"], workbook, pattern)
+    counted = selected.join(loss_rows, "analysis_id", "left").fillna({"loss_rows": 0})
+    chosen = store.replace("deleted_results", counted)
+    if not (dry_run or chosen.isEmpty()):
+        remaining = {name: without(rows, chosen, "analysis_id") for name, rows in tables.items()}
+        _replace_together(store, remaining)
     return chosen
 
 
 def bulk_delete_databases(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     configuration_id: int | None = None,
@@ -103,44 +119,39 @@ def bulk_delete_databases(
     stored as 'deleted_databases' before anything is deleted; a ``dry_run`` ends there.
     """
     store = store or Store(spark)
-    counted_as = {
-        "platform_objects": "objects",
-        "edm_accounts": "accounts",
-        "edm_locations": "locations",
+    current = WithChanges(data_dir, store)
+    tables = {
+        name: read_table(spark, current, name).withColumn("database", _database_of(name))
+        for name in _DATABASE_TABLES
     }
-    owner = {name: F.col("db_name") for name in counted_as}
-    owner["platform_objects"] = F.coalesce(F.when(F.col("kind") == "edm", F.col("name")), "db_name")
-    tables = _current(store, data_dir, *counted_as)
-    tables = {name: table.withColumn("database", owner[name]) for name, table in tables.items()}
-    listed = read_sheet(
-        _workbook(store, data_dir, configuration_id), DATABASES, database="Database"
-    )
-
-    sizes = union_all(
-        tables[name].groupBy("database").agg(F.count("*").alias(label))
-        for name, label in counted_as.items()
+    listed = read_sheet(_workbook(spark, current, configuration_id), DATABASES, database="Database")
+    counted = union_all(
+        tables[name].select("database", F.lit(1).alias(label))
+        for name, label in _DATABASE_TABLES.items()
     )
-    sizes = sizes.groupBy("database").agg(*[F.sum(n).alias(n) for n in counted_as.values()])
-    chosen = store.replace(
-        "deleted_databases", sizes.join(listed, "database", "left_semi").fillna(0)
-    )
-    if not dry_run:
-        remaining = {n: without(t, chosen, "database").drop("database") for n, t in tables.items()}
-        _replace_together(store, remaining)
+    counts = [F.count(label).alias(label) for label in _DATABASE_TABLES.values()]
+    sizes = counted.groupBy("database").agg(*counts)
+    chosen = store.replace("deleted_databases", sizes.join(listed, "database", "left_semi"))
+    if not (dry_run or chosen.isEmpty()):
+        remaining = {name: without(rows, chosen, "database") for name, rows in tables.items()}
+        _replace_together(store, {name: rows.drop("database") for name, rows in remaining.items()})
     return chosen
 
 
+def _database_of(table: str) -> Column:
+    """The exposure database that a row belongs to, or that an object of the inventory is."""
+    if table == "platform_objects":
+        return F.when(F.col("kind") == "edm", F.col("name")).otherwise(F.col("db_name"))
+    return F.col("db_name")
+
+
 def _replace_together(store: Store, tables: Mapping[str, DataFrame]) -> None:
     with store.commit():
         run_together(store.spark, *[partial(store.replace, *table) for table in tables.items()])
 
 
-def _workbook(store: Store, data_dir: str, configuration_id: int | None) -> DataFrame:
-    (rows,) = store.current(data_dir, "sheet_rows")
+def _workbook(spark: SparkSession, data_dir: Input, configuration_id: int | None) -> DataFrame:
+    rows = read_table(spark, data_dir, "sheet_rows")
     if configuration_id is None:
         return newest_workbook(rows)
     return rows.where(F.col(WORKBOOK) == configuration_id)
-
-
-def _current(store: Store, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return dict(zip(names, store.current(data_dir, *names)))

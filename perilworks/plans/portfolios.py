@@ -1,44 +1,63 @@
-"""Sub-portfolios: which accounts they get, and creating them in the exposure databases."""
+"""Sub-portfolios: which accounts they get, and creating them in the exposure databases.
+
+Each program is imported as one base portfolio. Reinsurance applies by product and client, so the
+bases are split along those lines before they are analysed.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perilworks.concurrency import run_together
 from perilworks.operators.platform import inventory, split
+from perilworks.operators.platform.split import PORTFOLIO_KEY
 from perilworks.operators.relational import union_all
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
-from perilworks.plans.totals import read_databases
+from perilworks.plans.inputs import read_databases
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.sources.tables import Input, read_table, read_tables
 
 
 def portfolio_split(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """Assign the accounts of a cycle's base portfolios to sub-portfolios by rule."""
+    """Assign the accounts of a cycle's base portfolios to sub-portfolios by rule.
+
+    There is one row per account and sub-portfolio. An account may meet several rules or none;
+    ``operators.platform.split_rules`` lists them.
+    """
     accounts = read_table(spark, data_dir, "edm_accounts").where(split.is_split(period, cycle_type))
-    return split.assignments(accounts).select("db_name", "portname", "accgrpid", "base")
+    return split.assignments(accounts).select(*PORTFOLIO_KEY, "accgrpid", "base")
 
 
 def portfolio_split_summary(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """The size of every sub-portfolio, and the base portfolios that have no rules."""
+    """The size of every sub-portfolio, and the base portfolios that have no rules.
+
+    Empty sub-portfolios are listed too, and ``unassigned_accounts`` shows how much of a base
+    would be missing from an analysis of its sub-portfolios alone.
+    """
     accounts, objects = read_tables(spark, data_dir, "edm_accounts", "platform_objects")
     chosen = split.is_split(period, cycle_type)
     return split.summarize(accounts.where(chosen), inventory.portfolios(objects).where(chosen))
 
 
 def portfolio_split_fanout(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """The rows that a rule-by-rule split would insert, to explain inflated totals from one."""
+    """The rows that a rule-by-rule split would insert, to explain inflated totals from one.
+
+    Such a split adds an account once per location and earlier membership, and loses an account
+    without locations. The result counts both effects per sub-portfolio.
+    """
     return split.legacy_fanout(*read_databases(spark, data_dir, split.is_split(period, cycle_type)))
 
 
 def portfolio_split_apply(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     period: str = PERIOD,
@@ -53,6 +72,7 @@ def portfolio_split_apply(
     store, chosen = store or Store(spark), split.is_split(period, cycle_type)
     accounts, objects = read_tables(spark, data_dir, "edm_accounts", "platform_objects")
     on_platform = inventory.portfolios(objects)
+    their_members = split.stored_memberships(accounts, on_platform)
 
     def highest_ids() -> DataFrame:
         return split.highest_ids(union_all([store.read("portfolios"), store.read("memberships")]))
@@ -60,17 +80,14 @@ def portfolio_split_apply(
     with store.commit():
         portfolios, memberships = run_together(
             spark,
-            lambda: store.start_from("portfolios", on_platform),
-            lambda: store.start_from(
-                "memberships", split.stored_memberships(accounts, on_platform)
-            ),
+            partial(store.start_from, "portfolios", on_platform),
+            partial(store.start_from, "memberships", their_members),
         )
         seeds = materialize(highest_ids())
         planned = split.sub_portfolios(portfolios.where(chosen)).dropna(subset="rule")
         store.append("portfolios", split.new_portfolios(planned, portfolios, seeds))
-        names = ["db_name", "portname"]
-        targets = materialize(store.read("portfolios").join(planned, names, "left_semi"))
+        targets = materialize(store.read("portfolios").join(planned, PORTFOLIO_KEY, "left_semi"))
         added = split.new_memberships(accounts.where(chosen), targets, memberships, seeds)
         store.append("memberships", added)
         store.replace("id_seeds", highest_ids())
-    return store.read("memberships").join(targets, names, "left_semi")
+    return store.read("memberships").join(targets, PORTFOLIO_KEY, "left_semi")

@@ -1,7 +1,8 @@
 """The hand-over checks of a cycle: did every stage receive what the one before it sent?
 
 Working table, import tables, exposure databases and geocoding summary are each compared with
-their neighbour. A mismatch is a result, not an error, and never stops a job.
+their neighbour. A comparison has one row per group and attribute, which is a MATCH to the cent, a
+MISMATCH, or MISSING on one side. A mismatch is a result, not an error, and never stops a job.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,15 +27,15 @@ from perilworks.operators.platform import split
 from perilworks.operators.platform.databases import in_cycle
 from perilworks.operators.relational import union_all
 from perilworks.operators.totals import drilldown, geocoding, imported, loaded, reconcile, working
-from perilworks.operators.totals.attributes import ALL_ATTRIBUTES, FLOOD_ONLY_ATTRIBUTES
+from perilworks.operators.totals.attributes import ALL_ATTRIBUTES, FLOOD_ONLY_ATTRIBUTES, peril_of
 from perilworks.operators.workbooks import sheets
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
-from perilworks.plans.totals import read_databases
+from perilworks.plans.inputs import read_databases
 from perilworks.sources.delimited import COMMA, write_delimited
 from perilworks.sources.import_files import ImportFiles
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.sources.tables import Input, read_table, read_tables
 
 EXTRACTION = "extraction_reconcile"
 IMPORT = "import_edm_reconcile"
@@ -56,7 +57,7 @@ _REPORTED_ATTRIBUTES = {
 
 def extraction_reconcile(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     periods: Sequence[str] | None = None,
@@ -64,8 +65,9 @@ def extraction_reconcile(
 ) -> DataFrame:
     """Compare the working table's totals with those of the stored import tables.
 
-    Import tables that the store lacks are built first. Both sides' totals are exported as
-    comma-separated files, and the comparison is stored with its overall verdict.
+    Import tables that the store lacks are built first. Both sides' totals are stored and exported
+    as 'working_totals.csv' and 'import_totals.csv'. The comparison is stored under this job's
+    name, and whether everything matched as 'extraction_reconcile_verdict'.
     """
     store = store or Store(spark)
     periods = periods or periods_of(read_table(spark, data_dir, "exposures"))
@@ -94,7 +96,7 @@ def extraction_reconcile(
 
 def import_edm_reconcile(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     period: str = PERIOD,
@@ -103,7 +105,7 @@ def import_edm_reconcile(
     """Compare the import totals with those of the cycle's exposure databases after the split.
 
     The newest workbook says which portfolio an exposure group ends up in. The databases' totals
-    and the comparison are stored.
+    are stored as 'edm_totals', and the comparison under this job's name.
     """
     store = store or Store(spark)
     book = _Book(data_dir, ImportFiles(store, [period], cycle_type))
@@ -118,24 +120,42 @@ def import_edm_reconcile(
 
 
 def edm_geocoding_reconcile(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """Check that the geocoding summary adds up to each base portfolio's database totals."""
+    """Check that the geocoding summary adds up to each base portfolio's database totals.
+
+    A difference means locations without an address or a coverage, which no analysis will see.
+    """
     platform = _Platform(spark, data_dir, period, cycle_type)
     return platform.compare_geocoding(materialize(platform.geocoding_summary()))
 
 
 def geocode_threshold_check(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    store: Store | None = None,
+    period: str = PERIOD,
+    cycle_type: str = CYCLE_TYPE,
 ) -> DataFrame:
-    """Check each portfolio's share per geocoding level against the newest workbook's ranges."""
+    """Check each portfolio's share per geocoding level against the newest workbook's ranges.
+
+    A share outside its range is a FAIL and points to a change in the quality of the addresses.
+    With a ``store``, the result is kept there and exported with a section for each peril.
+    """
     platform = _Platform(spark, data_dir, period, cycle_type)
-    return platform.check_thresholds(platform.geocoding_summary())
+    judged = platform.check_thresholds(platform.geocoding_summary())
+    if store is None:
+        return judged
+    with store.commit():
+        judged = store.replace(THRESHOLDS, judged)
+        _export_by_peril(store, THRESHOLDS, judged, "portname")
+    return judged
 
 
 def control_totals_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     period: str = PERIOD,
@@ -143,7 +163,9 @@ def control_totals_run(
 ) -> DataFrame:
     """Run all four hand-over checks, store their details, and give a verdict per check.
 
-    Flood and non-flood business are judged apart.
+    Flood and non-flood business are judged apart. Each group or portfolio counts as mismatched if
+    any of its figures differs, else as incomplete if one is missing, else as matched. A check's
+    details are stored as '<check>_<period>_<cycle type>' and the result as 'control_verdicts'.
     """
     store, names = store or Store(spark), [EXTRACTION, IMPORT, GEOCODING, THRESHOLDS]
     with store.commit():
@@ -153,7 +175,7 @@ def control_totals_run(
 
 def reconcile_report_wide(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     period: str = PERIOD,
@@ -169,9 +191,9 @@ def reconcile_report_wide(
         attributes = _REPORTED_ATTRIBUTES[check_name]
         shown = [f"{a}_diff" for a in attributes if is_flood or a not in FLOOD_ONLY_ATTRIBUTES]
         lines = report.where((F.col("check_name") == check_name) & (F.col("is_flood") == is_flood))
-        lines = lines.select("peril", "name", *shown, "status", "missing_count")
-        with store.export(f"{check_name}_{'flood' if is_flood else 'non_flood'}.csv") as folder:
-            write_delimited(lines.sortWithinPartitions("peril", "name"), folder, COMMA, ["peril"])
+        name = f"{check_name}_{'flood' if is_flood else 'non_flood'}"
+        columns = ["name", *shown, "status", "missing_count"]
+        _export_by_peril(store, name, lines.select(columns), "name")
 
     with store.commit():
         details = _run_checks(data_dir, store, period, cycle_type, list(_REPORTED_ATTRIBUTES))
@@ -182,9 +204,13 @@ def reconcile_report_wide(
 
 
 def reconcile_location_drilldown(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """The single locations that differ between the import rows and the exposure databases."""
+    """The single locations that differ between the import rows and the exposure databases.
+
+    Use it after a mismatch in ``import_edm_reconcile``. Per non-flood program, a location number
+    is MISSING_IN_EDM or EXTRA_IN_EDM, or differs in its ROW_COUNT or its VALUE.
+    """
     programs = programs_in(*PERIL_FAMILIES)
     exposures = read_table(spark, data_dir, "exposures").where(F.col("date_value") == period)
     return drilldown.location_differences(
@@ -197,7 +223,7 @@ def reconcile_location_drilldown(
 class _Book:
     """The insurer's side of the hand-overs: working table and import tables of some periods."""
 
-    def __init__(self, data_dir: str, stored: ImportFiles):
+    def __init__(self, data_dir: Input, stored: ImportFiles):
         self.stored = stored
         exposures, self.lookups, self.product_groups = read_tables(
             stored.store.spark, data_dir, "exposures", "flood_lookups", "product_groups"
@@ -215,14 +241,15 @@ class _Book:
         )
 
     def import_totals(self) -> DataFrame:
-        perils = imported.peril_totals(self.import_rows, self.product_groups)
-        return union_all([imported.flood_totals(self.import_rows), perils])
-
-    def import_rows(self, programs: Sequence[Program], kind: str) -> DataFrame:
-        """The stored import table, or the rows that extraction would store."""
-        if self.stored.has_tables(programs, kind):
-            return self.stored.read_tables(programs, kind)
-        return core_rows(self.exposures, self.lookups, programs, kind)
+        """The totals of the stored import tables or, before extraction, of those it would store."""
+        if self.stored.has_any_table(TOTALLED_PROGRAMS):
+            self.store_missing_tables()
+            tables = self.stored.read_tables
+            perils = imported.peril_totals(tables, self.product_groups)
+        else:
+            tables = partial(core_rows, self.exposures, self.lookups)
+            perils = imported.derived_peril_totals(self.exposures, self.product_groups)
+        return union_all([imported.flood_totals(tables), perils])
 
     def store_missing_tables(self) -> None:
         def build(programs: Sequence[Program], kind: str) -> None:
@@ -237,7 +264,7 @@ class _Book:
 class _Platform:
     """The platform's side: a cycle's databases, and the newest workbook to read them by."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, period: str, cycle_type: str):
+    def __init__(self, spark: SparkSession, data_dir: Input, period: str, cycle_type: str):
         self.accounts, self.locations = read_databases(
             spark, data_dir, in_cycle(period, cycle_type)
         )
@@ -245,8 +272,8 @@ class _Platform:
         self.is_split = split.is_split(period, cycle_type)
 
     def split_totals(self) -> DataFrame:
-        portnames = split.portnames_after_split(self.is_split)
-        return loaded.portfolio_totals(self.accounts, self.locations, portnames)
+        accounts = split.after_split(self.accounts, self.is_split)
+        return loaded.portfolio_totals(accounts, self.locations)
 
     def geocoding_summary(self) -> DataFrame:
         return geocoding.summarize(self.accounts, self.locations)
@@ -271,12 +298,19 @@ class _Platform:
         return geocoding.check_thresholds(summary, thresholds, sheets.import_files(self.workbook))
 
 
+def _export_by_peril(store: Store, name: str, lines: DataFrame, unit: str) -> None:
+    """Export a report with one section for each peril among its groups or portfolios ``unit``."""
+    sections = lines.withColumn("peril", peril_of(unit)).sortWithinPartitions("peril", unit)
+    with store.export(f"{name}.csv") as folder:
+        write_delimited(sections, folder, COMMA, ["peril"])
+
+
 def _compare_extraction(working_totals: DataFrame, import_totals: DataFrame) -> DataFrame:
     return reconcile.reconcile(working_totals, import_totals, ["date_value", "exposure_group"])
 
 
 def _run_checks(
-    data_dir: str, store: Store, period: str, cycle_type: str, check_names: Sequence[str]
+    data_dir: Input, store: Store, period: str, cycle_type: str, check_names: Sequence[str]
 ) -> DataFrame:
     """Store each check's rows, and return them all with ``check_name`` and ``name``.
 

@@ -1,4 +1,9 @@
-"""Reports on jobs, batches and cycles. None of them changes anything."""
+"""Reports on jobs, batches and cycles. None of them changes anything.
+
+A cycle has steps, a step may have a batch, and a batch has job configurations: requests to the
+platform. Each attempt at a request is a job. A job that was replaced or given up is marked as
+skipped, and the others are called live.
+"""
 
 from datetime import datetime
 
@@ -9,22 +14,30 @@ from perilworks.operators import expectations
 from perilworks.operators.workflow import batch_types, batches, cycles, jobs, polls
 from perilworks.operators.workflow.statuses import is_live
 from perilworks.plans.defaults import AS_OF
-from perilworks.sources.tables import read_table, read_tables
+from perilworks.plans.inputs import read_batches, read_steps
+from perilworks.sources.tables import Input, read_table, read_tables
+
 
+def job_report(spark: SparkSession, data_dir: Input, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Each job with its reporting status, age, next action and parent's status.
 
-def job_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Each job with its reporting status, age, next action and parent's status."""
+    The age is how long an open job has been waiting or running at ``as_of``, or how long an
+    ended one took.
+    """
     return jobs.report_jobs(read_table(spark, data_dir, "jobs"), as_of)
 
 
-def job_config_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs rolled up to their configuration, and whether that is fulfilled."""
+def job_config_report(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Jobs rolled up to their configuration, and whether that is fulfilled.
+
+    One finished live job fulfils a configuration, however many attempts failed before it.
+    """
     return jobs.report_configurations(read_table(spark, data_dir, "jobs"))
 
 
 def job_list(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     batch_id: int | None = None,
     status: str | None = None,
@@ -33,105 +46,132 @@ def job_list(
     """Jobs with their request and their batch's type and cycle, optionally of one kind only."""
     rows = read_table(spark, data_dir, "jobs").withColumn("skipped", ~is_live())
     chosen = _only(rows, batch_id=batch_id, status=status, skipped=skipped)
-    placed = chosen.join(_batches(spark, data_dir), "batch_id", "left")
+    placed = chosen.join(read_batches(spark, data_dir), "batch_id", "left")
     return placed.select(*rows.columns, "batch_type", "cycle_id")
 
 
 def job_config_list(
-    spark: SparkSession, data_dir: str, *, batch_id: int | None = None, skipped: bool | None = None
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    batch_id: int | None = None,
+    skipped: bool | None = None,
 ) -> DataFrame:
     """Job configurations with their open jobs and the original that they override."""
     configurations = jobs.list_configurations(read_table(spark, data_dir, "jobs"))
     return _only(configurations, batch_id=batch_id, skipped=skipped)
 
 
-def jobs_to_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+def jobs_to_poll(spark: SparkSession, data_dir: Input) -> DataFrame:
     """The jobs whose status the platform should be asked for next: open ones of active batches."""
-    watched = batches.watched_jobs(read_table(spark, data_dir, "jobs"), _batches(spark, data_dir))
+    all_jobs = read_table(spark, data_dir, "jobs")
+    watched = batches.watched_jobs(all_jobs, read_batches(spark, data_dir))
     return watched.select("job_id", "batch_id", "workflow_id", "status", "submitted_ts")
 
 
-def job_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_latest_status(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Each polled job's newest status and progress, from the whole log at once."""
     return polls.latest_statuses(read_table(spark, data_dir, "job_tracking"))
 
 
-def job_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_status_transitions(spark: SparkSession, data_dir: Input) -> DataFrame:
     """Every status change with the time spent in the status before, from the whole log at once."""
     return polls.status_changes(read_table(spark, data_dir, "job_tracking"))
 
 
-def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every job back to its first attempt, however long the chain of retries."""
+def job_lineage(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Trace every job back to its first attempt, however long the chain of retries.
+
+    Each job shows how many retries and changes of configuration led to it, and the size and
+    newest job of its family, which tells whether the request succeeded in the end.
+    """
     return jobs.trace_retries(read_table(spark, data_dir, "jobs"))
 
 
-def job_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how long jobs usually take, so that an overdue job can be told from a long one."""
-    return expectations.job_durations(
-        read_table(spark, data_dir, "jobs"), _batches(spark, data_dir)
-    )
+def job_duration_model(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Learn how long jobs usually take, so that an overdue job can be told from a long one.
+
+    Every job gets a prediction from its batch type and request. Its ``role`` says whether the
+    model learned from it (TRAIN), can be judged on it (TEST), or has no duration yet (SCORE).
+    """
+    all_jobs = read_table(spark, data_dir, "jobs")
+    return expectations.job_durations(all_jobs, read_batches(spark, data_dir))
 
 
-def batch_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Each batch with its counts, reporting status, completion and recommended action."""
-    return batches.report_batches(
-        _batches(spark, data_dir), read_table(spark, data_dir, "jobs"), as_of
-    )
+def batch_report(spark: SparkSession, data_dir: Input, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Each batch with its counts, reporting status, completion and recommended action.
+
+    The reporting status comes from the jobs, so it is right even while the stored status lags.
+    """
+    all_jobs = read_table(spark, data_dir, "jobs")
+    return batches.report_batches(read_batches(spark, data_dir), all_jobs, as_of)
 
 
 def batch_overview(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     cycle_name: str | None = None,
     configuration_id: int | None = None,
 ) -> DataFrame:
     """Batches by cycle, stage and step with their outstanding work, optionally filtered."""
-    steps, all_jobs = read_tables(spark, data_dir, "cycle_steps", "jobs")
+    steps = read_steps(spark, data_dir)
     chosen = _only(steps, cycle_name=cycle_name, configuration_id=configuration_id)
-    return batches.overview(chosen, all_jobs)
+    return batches.overview(chosen, read_table(spark, data_dir, "jobs"))
+
 
+def analysis_run_summary(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Each live analysis job's request together with the platform's last answer.
 
-def analysis_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each analysis job's request together with the platform's last answer."""
+    This is a table for reading: absent values show as N/A and long ones are shortened.
+    """
     all_jobs, tracking = read_tables(spark, data_dir, "jobs", "job_tracking")
-    analysis_jobs = batches.jobs_of(all_jobs, _batches(spark, data_dir), batch_types.ANALYSIS)
+    analysis_jobs = batches.jobs_of(all_jobs, read_batches(spark, data_dir), batch_types.ANALYSIS)
     return jobs.summarize_analyses(analysis_jobs, tracking)
 
 
-def grouping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each cycle's grouping and roll-up jobs ended, and which groups failed."""
-    return cycles.grouping_outcomes(_batches(spark, data_dir), read_table(spark, data_dir, "jobs"))
+def grouping_summary(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """How each cycle's live grouping and roll-up jobs ended, and which groups failed."""
+    all_jobs = read_table(spark, data_dir, "jobs")
+    return cycles.grouping_outcomes(read_batches(spark, data_dir), all_jobs)
+
 
+def cycle_progress(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Every step of every cycle with its latest run, and the import steps never opened.
 
-def cycle_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every step of every cycle with its latest run, and the import steps never opened."""
-    return cycles.progress(read_table(spark, data_dir, "cycle_steps"))
+    A step without a run shows as NOT_STARTED.
+    """
+    return cycles.progress(read_steps(spark, data_dir))
 
 
-def cycle_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per cycle with its step states, active batches and open jobs."""
-    return cycles.dashboard(*read_tables(spark, data_dir, "cycle_steps", "jobs"))
+def cycle_dashboard(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """One line per cycle with its step states, active batches and open jobs.
 
+    Active cycles come first and then the most recent ones; the first of all is the current cycle.
+    """
+    return cycles.dashboard(read_steps(spark, data_dir), read_table(spark, data_dir, "jobs"))
 
-def cycle_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def cycle_status_counts(spark: SparkSession, data_dir: Input) -> DataFrame:
     """How many steps, batches and jobs of each cycle have each status."""
-    return cycles.count_statuses(*read_tables(spark, data_dir, "cycle_steps", "jobs"))
+    return cycles.count_statuses(read_steps(spark, data_dir), read_table(spark, data_dir, "jobs"))
 
 
 def step_history(
-    spark: SparkSession, data_dir: str, *, stage_num: int | None = None, step_num: int | None = None
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    stage_num: int | None = None,
+    step_num: int | None = None,
 ) -> DataFrame:
-    """All step runs of each cycle, newest first, optionally of one stage or step only."""
+    """All step runs of each cycle with their durations, optionally of one stage or step only.
+
+    ``recency`` numbers a cycle's runs from the newest.
+    """
     steps = read_table(spark, data_dir, "cycle_steps")
     return cycles.history(_only(steps, stage_num=stage_num, step_num=step_num))
 
 
-def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.batches_of(read_table(spark, data_dir, "cycle_steps"))
-
-
 def _only(rows: DataFrame, **filters: object) -> DataFrame:
     """The rows that have the given values, ignoring filters that are not set."""
     for name, value in filters.items():

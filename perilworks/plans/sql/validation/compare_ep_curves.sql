@@ -6,7 +6,8 @@ WITH points AS (
 )
 SELECT configuration_id, pair_row, perspective, ep_type,
        CASE WHEN t IS NULL THEN 'MISSING_IN_TEST' WHEN p IS NULL THEN 'EXTRA_IN_TEST'
-            WHEN p.return_periods IS DISTINCT FROM t.return_periods THEN 'RETURN_PERIODS'
+            WHEN coalesce(p.return_periods, []) IS DISTINCT FROM coalesce(t.return_periods, [])
+                THEN 'RETURN_PERIODS'
             WHEN len(places) > 0 THEN 'POINTS' END AS finding,
        len(places) AS point_count, [p.return_periods[n] FOR n IN places[:5]] AS shown_periods,
        [p.position_values[n] FOR n IN places[:5]] AS prod_values,

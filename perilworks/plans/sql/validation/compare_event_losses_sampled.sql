@@ -1,15 +1,9 @@
--- uses: known_pairs, paired_losses, compared_values
-WITH different AS (
-    SELECT DISTINCT configuration_id, pair_row, perspective, endpoint, record_key, true AS differs
-    FROM compared_values
-    WHERE x IS DISTINCT FROM y OR (a IS NULL) <> (b IS NULL)
-       OR if(abs(a) < 1 AND abs(b) < 1, abs(a - b) > 1e-4 * greatest(abs(a), abs(b)),
-             abs(round_even(a, 0) - round_even(b, 0)) > 1)
-), events AS (
+-- uses: known_pairs, paired_losses, roughly_different
+WITH events AS (
     SELECT *, p IS NOT NULL AND count(p) OVER (
                   PARTITION BY configuration_id, pair_row, perspective ORDER BY event_id) <= 500 AS chosen
     FROM paired_losses
-    LEFT JOIN different USING (configuration_id, pair_row, perspective, endpoint, record_key)
+    LEFT JOIN roughly_different USING (configuration_id, pair_row, perspective, endpoint, record_key)
     WHERE endpoint = 'elt' AND event_id IS NOT NULL
 )
 SELECT configuration_id, pair_row, perspective, count(*) FILTER (chosen) AS sampled,

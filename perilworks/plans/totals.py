@@ -1,79 +1,119 @@
-"""Control totals of the working table, the import tables and the exposure databases."""
+"""Control totals of the working table, the import tables and the exposure databases.
+
+Each stage of a cycle is summed on the same attributes, so that ``reconciliation`` can tell at
+which hand-over a policy or an amount was lost. In the working and import totals, a null term
+voids its row's amount and a group without any amount shows null. In the database totals, nulls
+are skipped and such a group shows 0.
+"""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from perilworks.operators.imports.tables import core_rows
 from perilworks.operators.platform.databases import in_cycle
 from perilworks.operators.totals import geocoding, imported, loaded, working
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
-from perilworks.sources.tables import read_table, read_tables
-
+from perilworks.plans.inputs import read_databases
+from perilworks.sources.tables import Input, read_table, read_tables
 
-def read_databases(spark: SparkSession, data_dir: str, chosen: Column) -> list[DataFrame]:
-    """The accounts and the locations of the exposure databases for which ``chosen`` holds."""
-    tables = read_tables(spark, data_dir, "edm_accounts", "edm_locations")
-    return [table.where(chosen) for table in tables]
 
+def working_totals_perils(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Working-table totals per period and exposure group for the eight non-flood programs.
 
-def working_totals_perils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Working-table totals per period and exposure group for the eight non-flood programs."""
+    An exposure group is a program and a product group, such as USEQ_CONDO, or a program and a
+    client. A peril limit of 0 falls back on the base limit, and a location without coverage
+    deductibles counts its site deductible.
+    """
     return working.peril_totals(*read_tables(spark, data_dir, "exposures", "product_groups"))
 
 
-def working_totals_flood_commercial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Working-table totals per period for commercial flood, with blanket terms once per policy."""
+def working_totals_flood_commercial(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Working-table totals per period for commercial flood, with blanket terms once per policy.
+
+    Every building of an association repeats its policy's blanket limit, deductible and sublimit,
+    so plain sums would overstate them.
+    """
     exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
     return working.commercial_flood_totals(exposures, lookups)
 
 
-def working_totals_flood_excess_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Working-table totals per period for excess flood, and for other flood by product."""
+def working_totals_flood_excess_other(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Working-table totals per period for excess flood, and for other flood by product.
+
+    Excess flood counts one policy per association. Other flood counts one per location, and
+    reports lender-placed business in the territories as a group of its own.
+    """
     return working.excess_and_other_flood_totals(read_table(spark, data_dir, "exposures"))
 
 
-def working_totals_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Working-table totals per period, peril and product group, with unknown products shown."""
+def working_totals_products(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Working-table totals per period, peril and product group, with unknown products shown.
+
+    The other totals drop a product that the lookup lacks; here it appears as UNMATCHED.
+    """
     return working.product_totals(*read_tables(spark, data_dir, "exposures", "product_groups"))
 
 
-def import_totals_perils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of the non-flood import rows, with accounts linked to their locations."""
+def import_totals_perils(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Totals of the non-flood import rows per period and exposure group.
+
+    Accounts are linked to locations by number, as the platform will link them, so a repeated
+    location id inflates these totals just as it will inflate the platform's.
+    """
     exposures, product_groups = read_tables(spark, data_dir, "exposures", "product_groups")
-    return imported.peril_totals(partial(core_rows, exposures, None), product_groups)
+    return imported.derived_peril_totals(exposures, product_groups)
 
 
-def import_totals_flood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of the commercial, excess and other flood import rows."""
+def import_totals_flood(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Totals of the commercial, excess and other flood import rows per period and exposure group.
+
+    The inland-flood programs repeat these rows for a second model and are not counted again.
+    """
     exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
     return imported.flood_totals(partial(core_rows, exposures, lookups))
 
 
 def edm_totals_perils(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """Policy and location totals per portfolio in a cycle's non-flood exposure databases."""
+    """Policy and location totals per portfolio in a cycle's non-flood exposure databases.
+
+    The databases are found by name. An account counts once per membership, so one that was added
+    to a portfolio twice shows up as a mismatch.
+    """
     chosen = in_cycle(period, cycle_type) & ~loaded.is_flood_database()
     return loaded.portfolio_totals(*read_databases(spark, data_dir, chosen))
 
 
 def edm_totals_flood(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """Policy and location totals per portfolio in a cycle's flood exposure databases."""
+    """Policy and location totals per portfolio in a cycle's flood exposure databases.
+
+    Flood merges its client portfolios into one, counts accounts instead of policies and reports
+    sublimits. Commercial flood adds its coverage limits and site deductibles.
+    """
     chosen = in_cycle(period, cycle_type) & loaded.is_flood_database()
     return loaded.portfolio_totals(*read_databases(spark, data_dir, chosen))
 
 
 def geocoding_summary(
-    spark: SparkSession, data_dir: str, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
+    spark: SparkSession, data_dir: Input, *, period: str = PERIOD, cycle_type: str = CYCLE_TYPE
 ) -> DataFrame:
-    """Risks, limits and values per base portfolio and geocoding resolution in a cycle."""
+    """Risks, limits and values per base portfolio and geocoding resolution in a cycle.
+
+    A risk located only by its postcode gets a cruder loss than one located by its coordinates,
+    so this shows how far the modelled results can be trusted.
+    """
     return geocoding.summarize(*read_databases(spark, data_dir, in_cycle(period, cycle_type)))
 
 
-def approx_portfolio_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct locations per portfolio, per database and overall, as a quick check."""
+def approx_portfolio_location_counts(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Estimated distinct locations per portfolio, per database and overall, as a quick check.
+
+    ``location_rows`` is exact and ``approx_locations`` has a standard error below one percent.
+    Only sketches are shuffled for the count, not the location numbers.
+    """
     accounts, locations = read_tables(spark, data_dir, "edm_accounts", "edm_locations")
     return loaded.approximate_location_counts(accounts, locations)

@@ -1,4 +1,9 @@
-"""Validation of test analyses against the production analyses that they repeat."""
+"""Validation of test analyses against the production analyses that they repeat.
+
+After a change to the process or the platform, the same exposures must give the same losses. A
+pair list names the analyses to compare, and a ``Tolerance`` says when two numbers agree. Results
+are keyed by the list's workbook and row.
+"""
 
 from collections.abc import Sequence
 
@@ -13,36 +18,46 @@ from perilworks.operators.results.pairs import LISTING, PERSPECTIVES
 from perilworks.sources.delimited import COMMA, read_delivered, write_delimited
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table
+from perilworks.sources.tables import Input, read_table
 
 STANDARD = Tolerance()
 SAMPLING = Tolerance(relative=1e-4, decimals=0, absolute=1.0)
 
 
-def analysis_pairs_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_pairs_load(spark: SparkSession, data_dir: Input) -> DataFrame:
     """The listed pairs of production and test analyses, marking rows without two usable ids."""
     return pairs.listed_pairs(read_table(spark, data_dir, "sheet_rows"))
 
 
-def compare_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model settings in which a test analysis differs from its production analysis."""
+def compare_settings(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """The model settings in which a test analysis differs from its production analysis.
+
+    Look here first when losses differ. Profiles and schemes compare by name, since their ids
+    differ between environments.
+    """
     run = _Comparison(spark, data_dir)
     return run.per_listing(summaries.setting_differences(run.pairs, run.analyses))
 
 
 def compare_statistics(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = STANDARD
+    spark: SparkSession, data_dir: Input, *, tolerance: Tolerance = STANDARD
 ) -> DataFrame:
-    """The summary statistics that disagree, compared by position within each perspective."""
+    """The summary statistics that disagree, compared by position within each perspective.
+
+    Lists of different length are not compared and give the single field 'record_count'.
+    """
     run = _Comparison(spark, data_dir)
     found = summaries.statistic_differences(run.pairs, run.analyses, PERSPECTIVES, tolerance)
     return run.per_listing(found)
 
 
 def compare_ep_curves(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = STANDARD, shown_points: int = 5
+    spark: SparkSession, data_dir: Input, *, tolerance: Tolerance = STANDARD, shown_points: int = 5
 ) -> DataFrame:
-    """The loss exceedance curves that disagree, with the count and the first of their points."""
+    """The loss exceedance curves that disagree, with the count and the first of their points.
+
+    A curve is missing or extra, has other RETURN_PERIODS, or has POINTS beyond the tolerance.
+    """
     run = _Comparison(spark, data_dir)
     found = summaries.curve_findings(run.pairs, run.analyses, PERSPECTIVES, tolerance)
     shown = F.slice("points", 1, shown_points)
@@ -56,65 +71,98 @@ def compare_ep_curves(
 
 
 def compare_event_losses(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = STANDARD
+    spark: SparkSession, data_dir: Input, *, tolerance: Tolerance = STANDARD
 ) -> DataFrame:
-    """Every event that is missing, extra or different in a test's event loss table."""
+    """Every event that is missing, extra or different in a test's event loss table.
+
+    Of a record that was fetched twice, the later copy counts. ``fields`` names what disagrees.
+    """
     run = _LossComparison(spark, data_dir)
     return run.per_listing(_name_fields(losses.event_findings(run.pairs, run.losses, tolerance)))
 
 
 def compare_period_losses(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = STANDARD
+    spark: SparkSession, data_dir: Input, *, tolerance: Tolerance = STANDARD
 ) -> DataFrame:
-    """Every record that is missing or different in a high-definition test's period loss table."""
+    """Every record that is missing or different in a high-definition test's period loss table.
+
+    A record is an event in a simulated period, with its two dates. One that only the test has is
+    reported only if production has no period losses at all in that perspective.
+    """
     run = _LossComparison(spark, data_dir)
     return run.per_listing(_name_fields(losses.period_findings(run.pairs, run.losses, tolerance)))
 
 
 def compare_event_losses_sampled(
-    spark: SparkSession, data_dir: str, *, sample_size: int = 500, tolerance: Tolerance = SAMPLING
+    spark: SparkSession, data_dir: Input, *, sample_size: int = 500, tolerance: Tolerance = SAMPLING
 ) -> DataFrame:
-    """A quick verdict per pair and perspective on production's lowest event ids."""
-    run = _LossComparison(spark, data_dir)
-    found = losses.sampled_event_check(run.pairs, run.losses, PERSPECTIVES, sample_size, tolerance)
+    """A quick verdict per pair and perspective on production's lowest event ids.
+
+    Test events outside the sample are ignored, unless production has no events at all.
+    """
+    run, table = _LossComparison(spark, data_dir), losses.EVENT_LOSSES
+    found = losses.sampled_check(run.pairs, run.losses, table, PERSPECTIVES, sample_size, tolerance)
     return run.per_listing(found)
 
 
-def approx_loss_drift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far test losses drift from production losses, to help choose tolerances."""
+def compare_period_losses_sampled(
+    spark: SparkSession, data_dir: Input, *, sample_size: int = 500, tolerance: Tolerance = SAMPLING
+) -> DataFrame:
+    """The same quick verdict on the period loss tables of high-definition pairs.
+
+    The sample is again a number of events, and every period record of those is compared.
+    """
+    run, table = _LossComparison(spark, data_dir), losses.PERIOD_LOSSES
+    simulated = run.pairs.where(F.col("has_periods"))
+    found = losses.sampled_check(simulated, run.losses, table, PERSPECTIVES, sample_size, tolerance)
+    return run.per_listing(found)
+
+
+def approx_loss_drift_quantiles(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Estimate how far test losses drift from production losses, to help choose tolerances.
+
+    Per perspective and peril, the count and maximum of all non-zero drifts are exact, and the
+    median, 90th and 99th percentile are estimated without sorting them.
+    """
     run = _LossComparison(spark, data_dir)
     return losses.drift_quantiles(run.per_listing(losses.drifts(run.pairs, run.losses)))
 
 
 def validation_largest_difference(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = STANDARD
+    spark: SparkSession, data_dir: Input, *, tolerance: Tolerance = STANDARD
 ) -> DataFrame:
-    """The largest numeric disagreement in each failed comparison."""
+    """The largest numeric disagreement in each failed comparison.
+
+    This tells a rounding effect from a real change without reading through all findings.
+    """
     run = _LossComparison(spark, data_dir)
     findings = run.findings(verdicts.RESULT_ENDPOINTS, PERSPECTIVES, tolerance)
     return run.per_listing(verdicts.largest_differences(findings))
 
 
 def validation_pass_rates(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = STANDARD
+    spark: SparkSession, data_dir: Input, *, tolerance: Tolerance = STANDARD
 ) -> DataFrame:
     """The share of each list's pairs that pass, per perspective and overall."""
     run = _LossComparison(spark, data_dir)
     findings = run.findings(verdicts.ALL_ENDPOINTS, PERSPECTIVES, tolerance)
-    return verdicts.pass_rates(
-        verdicts.summarize(run.resolved, findings, PERSPECTIVES), PERSPECTIVES
-    )
+    summary = verdicts.summarize(run.resolved, findings, PERSPECTIVES)
+    return verdicts.pass_rates(summary, PERSPECTIVES)
 
 
 def validation_failure_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     tolerance: Tolerance = STANDARD,
     sample_size: int = 10,
 ) -> DataFrame:
-    """Export failed loss comparisons as one JSON document per pair, and read them back flat."""
+    """Export failed loss comparisons as one JSON document per pair, and read them back flat.
+
+    A document in 'loss_failures.json' counts all findings and shows the ``sample_size`` lowest
+    event ids of each kind as examples.
+    """
     run = _LossComparison(spark, data_dir)
     findings = run.findings(verdicts.LOSS_ENDPOINTS, PERSPECTIVES, tolerance).drop("differences")
     documents = verdicts.failure_documents(run.resolved, materialize(findings), sample_size)
@@ -126,7 +174,7 @@ def validation_failure_report(
 
 def result_validation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Input,
     *,
     store: Store | None = None,
     tolerance: Tolerance = STANDARD,
@@ -164,7 +212,7 @@ def result_validation(
 class _Comparison:
     """The listed pairs with their analyses looked up."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, pair_file: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: Input, pair_file: str | None = None):
         if pair_file:
             headers = ", ".join(f"{header} string" for header in pairs.PAIR_HEADERS.values())
             rows = pairs.as_sheet_rows(read_delivered(spark, pair_file, headers, COMMA))
@@ -189,7 +237,7 @@ class _LossComparison(_Comparison):
     place instead of shuffling them by analysis.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, pair_file: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: Input, pair_file: str | None = None):
         super().__init__(spark, data_dir, pair_file)
         self.resolved = materialize(self.resolved)
         self.losses = read_table(spark, data_dir, "losses")

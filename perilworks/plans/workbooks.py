@@ -1,46 +1,67 @@
-"""Configuration workbooks: checking and loading them, and the lists derived from them."""
+"""Configuration workbooks: checking and loading them, and the lists derived from them.
+
+A workbook is edited by hand and drives a whole cycle, so a typing error in it would otherwise
+show only days later as a failed job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.operators.relational import number_rows
-from perilworks.operators.workbooks import checks, documents, work_lists
+from perilworks.operators.workbooks import checks, documents, name_rules, work_lists
 from perilworks.operators.workbooks.sheets import WORKBOOK
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table
+from perilworks.sources.tables import Input, read_table
+
 
+def workbook_structure_checks(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Missing sheets, headers and settings, and settings of the wrong type or form.
 
-def workbook_structure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing sheets, headers and settings, and settings of the wrong type or form."""
+    STRUCT-001 is an absent sheet, STRUCT-002 an absent header and STRUCT-003 an absent setting.
+    TYPE-002 and FMT-001 fault a setting's value; of a repeated setting the last row counts.
+    """
     rows = read_table(spark, data_dir, "sheet_rows")
     findings = checks.structure_findings(rows, checks.sheet_outlines(rows))
     return findings.select(WORKBOOK, "sheet", "code", F.col("header").alias("subject"))
 
 
-def workbook_cell_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that are empty, repeated, malformed, out of range or in the wrong date order."""
+def workbook_cell_checks(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Cells that are empty, repeated, malformed, out of range or in the wrong date order.
+
+    The codes are NULL-001, DUPLICATE, FMT-001 or NOT-NUMERIC, RANGE-001 and BUS-002. A sheet that
+    lacks a header is passed over, since every row of it would repeat that one fault.
+    """
     rows = read_table(spark, data_dir, "sheet_rows")
     return checks.cell_findings(rows, checks.sheet_outlines(rows)).drop("value")
 
 
-def workbook_reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that the sheet they refer to lacks, and breaches of rules that span rows."""
-    return checks.name_findings(read_table(spark, data_dir, "sheet_rows"), checks.CROSS_SHEET_RULES)
+def workbook_reference_checks(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Names that the sheet they refer to lacks, and breaches of rules that span rows.
+
+    REF codes are unknown databases, portfolios, profiles, schemes, treaties and results. BUS-001
+    is a database without a base portfolio, and BUS-005 a repeated peril and product group.
+    """
+    rows = read_table(spark, data_dir, "sheet_rows")
+    return name_rules.name_findings(rows, name_rules.CROSS_SHEET_RULES)
+
 
+def workbook_grouping_checks(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Groups that are unnamed, repeated or empty, or that use something not defined before.
 
-def workbook_grouping_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups that are unnamed, repeated or empty, or that use something not defined before."""
+    A group may contain portfolios, analyses and groups of earlier rows, which rules out loops.
+    An empty group is only a warning.
+    """
     findings = checks.grouping_findings(read_table(spark, data_dir, "sheet_rows"))
     severity = checks.severity().alias("severity")
     return findings.select(WORKBOOK, "row_num", "header", "code", "value", severity)
 
 
-def workbook_load(spark: SparkSession, data_dir: str, *, store: Store | None = None) -> DataFrame:
-    """Run all checks on every workbook and give each its verdict.
+def workbook_load(spark: SparkSession, data_dir: Input, *, store: Store | None = None) -> DataFrame:
+    """Run all checks on every workbook and give each its verdict: VALID unless it has errors.
 
-    Stores the findings, the verdicts, and every workbook as one JSON document, in place of those
-    of an earlier load.
+    Stores the 'workbook_findings', the verdicts as 'workbooks', and every workbook as a JSON
+    document in 'workbooks.json', in place of those of an earlier load.
     """
     store, rows = store or Store(spark), read_table(spark, data_dir, "sheet_rows")
     outlines = materialize(checks.sheet_outlines(rows))
@@ -53,8 +74,12 @@ def workbook_load(spark: SparkSession, data_dir: str, *, store: Store | None = N
     return judged
 
 
-def treaty_database_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which treaty must be created in which database, in the order of their names."""
+def treaty_database_pairs(spark: SparkSession, data_dir: Input) -> DataFrame:
+    """Which treaty must be created in which database, in the order of their names.
+
+    A treaty is defined once in the workbook but must exist in every database whose analyses
+    apply it. Treaties that the workbook does not define are left out.
+    """
     pairs = work_lists.treaty_pairs(read_table(spark, data_dir, "sheet_rows")).drop("cells")
     pair = ["treaty_name", "db_name"]
     details = [F.col("position").cast("int"), "analysis_count", "treaty_type", "occurrence_limit"]

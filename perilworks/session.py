@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The working table has more columns than whole-stage code generation accepts by default.
     "spark.sql.codegen.maxFields": "200",
+    # The JVM only interprets a longer method, which is slower than running the operators apart.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.times import PERIOD_PATTERN
-from perilworks.operators.imports.layouts import file_name, name_parts
+from perilworks.operators.imports.layouts import KINDS, file_name, name_parts
 from perilworks.operators.imports.programs import Program
 from perilworks.sources import files
 from perilworks.sources.delimited import read_delimited, write_delimited, write_header
@@ -47,8 +47,11 @@ class ImportFiles:
         }
 
     def has_tables(self, programs: Sequence[Program], kind: str) -> bool:
-        names = self.names(programs, kind).values()
-        return bool(names) and all(self.prefix + name in self.store for name in names)
+        return all(self.prefix + name in self.store for name in self.names(programs, kind).values())
+
+    def has_any_table(self, programs: Sequence[Program]) -> bool:
+        names = [name for kind in KINDS for name in self.names(programs, kind).values()]
+        return any(self.prefix + name in self.store for name in names)
 
     def read_tables(self, programs: Sequence[Program], kind: str) -> DataFrame:
         return self.store.read(*[self.prefix + n for n in self.names(programs, kind).values()])

@@ -7,6 +7,7 @@ overwritten or removed; ``unused_folders`` lists what a retention policy may cle
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -14,11 +15,13 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perilworks.sources import files
 from perilworks.sources.scratch import scratch_folder
-from perilworks.sources.tables import no_rows, read_table
+
+logger = logging.getLogger(__name__)
 
 
 class Store:
@@ -48,17 +51,13 @@ class Store:
         entry, folders = self._entry(names[0]), self.folders(*names)
         schema = StructType.fromJson(entry["schema"])
         if not folders:
-            return no_rows(self.spark, schema)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.load(folders, entry["format"], schema)
 
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, or ``initial`` while none is stored."""
         return self.read(name) if name in self else initial
 
-    def current(self, data_dir: str, *names: str) -> list[DataFrame]:
-        """Input tables with the changes that earlier jobs have stored, if there are any."""
-        return [self.read_or(name, read_table(self.spark, data_dir, name)) for name in names]
-
     def start_from(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, which is first made a copy of ``initial`` if there is none."""
         return self.read(name) if name in self else self.replace(name, initial)
@@ -123,6 +122,8 @@ class Store:
             raise
         finally:
             self._committing = False
+        changed = [name for name, entry in self._entries.items() if entry != before.get(name)]
+        logger.info("committed %s to %s", ", ".join(changed) or "no change", self.root)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped jobs."""

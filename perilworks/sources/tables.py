@@ -1,20 +1,44 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from perilworks.sources.schemas import SCHEMAS
+from perilworks.sources.store import Store
+
+
+@dataclass(frozen=True)
+class WithChanges:
+    """The input as earlier jobs have left it: a table in the store takes the place of its input.
+
+    Any job accepts this instead of a folder. A report then shows the statuses that monitoring
+    has merged, and a check no longer sees what housekeeping has deleted.
+    """
+
+    data_dir: "Input"
+    store: Store
+
+
+Input = str | WithChanges
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Input, name: str) -> DataFrame:
     """Read a table with its declared schema; a folder may be partitioned by any of its columns."""
+    if isinstance(data_dir, WithChanges):
+        stored = stored_table(data_dir, name)
+        return read_table(spark, data_dir.data_dir, name) if stored is None else stored
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: Input, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+def stored_table(data_dir: Input, name: str) -> DataFrame | None:
+    """The table that earlier jobs have stored under ``name``, if the input includes one."""
+    if not isinstance(data_dir, WithChanges):
+        return None
+    if name in data_dir.store:
+        return data_dir.store.read(name)
+    return stored_table(data_dir.data_dir, name)
