@@ -4,22 +4,54 @@ import argparse
 import inspect
 import json
 import logging
-import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from importlib import import_module
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from perilworks import plans
 from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.quality import Rule
+from perilworks.plans import (
+    audit,
+    batches,
+    cycle,
+    delivery,
+    extraction,
+    groups,
+    housekeeping,
+    loading,
+    portfolios,
+    readiness,
+    reconciliation,
+    reports,
+    totals,
+    validation,
+    workbooks,
+)
 from perilworks.session import build_session
 from perilworks.sources.store import Store
 from perilworks.sources.tables import WithChanges
 
+# In the order in which a cycle needs them, which is also the order of the help text.
+_JOB_MODULES = (
+    cycle,
+    loading,
+    workbooks,
+    audit,
+    extraction,
+    portfolios,
+    totals,
+    reconciliation,
+    readiness,
+    batches,
+    reports,
+    groups,
+    validation,
+    delivery,
+    housekeeping,
+)
 _COMMON_OPTIONS = ("job", "input", "output", "master", "store")
 
 # How the text of an option becomes a job's parameter, by the parameter's type.
@@ -36,13 +68,13 @@ _READERS: dict[Any, dict[str, Any]] = {
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``plans`` that take a session and one folder or file."""
     jobs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
+    for module in _JOB_MODULES:
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             inputs = inspect.getfullargspec(job).args
-            is_own = job.__module__ == module.name and not name.startswith("_")
+            is_own = job.__module__ == module.__name__ and not name.startswith("_")
             if is_own and inputs in (["spark", "data_dir"], ["spark", "path"]):
                 jobs[name] = job
-    return dict(sorted(jobs.items()))
+    return jobs
 
 
 def build_parser() -> argparse.ArgumentParser:

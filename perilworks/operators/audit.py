@@ -8,7 +8,7 @@ from perilworks.functions.columns import constant, first_match, named, or_else,
 from perilworks.functions.text import fold
 from perilworks.operators.imports.programs import is_commercial_flood, is_excess_flood
 from perilworks.operators.quality import Rule
-from perilworks.operators.relational import compute_once, join_summary, tag_rows, union_all
+from perilworks.operators.relational import compute_once, join_lookup, tag_rows, union_all
 from perilworks.sources.schemas import MODELED_PERILS, VALUES
 
 EXPOSURE_KEY = ("date_value", "location_id")
@@ -112,7 +112,7 @@ def lookup_gaps(
     )
     keys = ["lookup_name", "lookup_key", "valid_in"]
     offered = entries.dropna(subset="lookup_key").groupBy(*keys).agg(F.count("*").alias("matches"))
-    gaps = join_summary(used, offered, keys).withColumn("matches", or_else("matches", 0))
+    gaps = join_lookup(used, offered, keys).withColumn("matches", or_else("matches", 0))
     return gaps.where(F.col("matches") != 1).select(
         "date_value", "lookup_name", "lookup_key", "matches", "exposure_rows", "replacement_value"
     )

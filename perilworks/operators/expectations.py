@@ -8,6 +8,7 @@ from perilworks.functions.json_values import json_fields
 from perilworks.functions.text import fold
 from perilworks.functions.times import MINUTE, elapsed
 from perilworks.operators import regression
+from perilworks.operators.workflow.batches import with_batch_type
 from perilworks.operators.workflow.statuses import has_status
 from perilworks.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def job_durations(jobs: DataFrame, batches: DataFrame) -> DataFrame:
         profile="Analysis Profile",
         items="items",
     )
-    requests = jobs.join(batches.select("batch_id", "batch_type"), "batch_id").select("*", request)
+    requests = with_batch_type(jobs, batches).select("*", request)
     described = materialize(
         requests.select(
             "job_id",

@@ -15,7 +15,7 @@ from perilworks.operators.platform.databases import (
     rows_per_account,
     rows_per_location,
 )
-from perilworks.operators.relational import join_summary, union_all
+from perilworks.operators.relational import join_lookup, union_all
 
 ENTITY_KEY = ["kind", "db_name", "name"]
 
@@ -66,7 +66,7 @@ def count_matches(wanted: DataFrame, platform_objects: DataFrame, analyses: Data
     )
     existing = objects.unionByName(analyses.select(F.inline(roles))).where(is_identified())
     counts = existing.groupBy(*ENTITY_KEY).agg(F.count("*").alias("matches"))
-    return join_summary(wanted, counts, ENTITY_KEY).fillna({"matches": 0})
+    return join_lookup(wanted, counts, ENTITY_KEY).fillna({"matches": 0})
 
 
 def portfolio_contents(

@@ -14,7 +14,7 @@ from perilworks.operators.platform.split_rules import (
     sub_portfolio_name,
     with_verdicts,
 )
-from perilworks.operators.relational import join_summary, number_rows
+from perilworks.operators.relational import join_lookup, number_rows
 
 PORTFOLIO_KEY = ["db_name", "portname"]
 _MEMBERSHIP_COLUMNS = [*PORTFOLIO_KEY, "accgrpid", "portinfoid", "portacctid"]
@@ -108,7 +108,7 @@ def new_memberships(
     order = ["portinfoid", "first_membership", "accgrpid"]
     numbered = number_rows(wanted, "position", order, within=["db_name"])
     return (
-        join_summary(numbered, seeds, ["db_name"], "inner")
+        join_lookup(numbered, seeds, ["db_name"], "inner")
         .withColumn("portacctid", F.col("max_portacctid") + F.col("position"))
         .select(_MEMBERSHIP_COLUMNS)
     )
@@ -118,7 +118,7 @@ def stored_memberships(accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The accounts' memberships as a flat table."""
     ids = portfolios.groupBy(*PORTFOLIO_KEY).agg(F.min("portinfoid").alias("portinfoid"))
     flat = accounts.select(*ACCOUNT_KEY, F.inline("portfolios"))
-    return join_summary(flat, ids, PORTFOLIO_KEY).select(_MEMBERSHIP_COLUMNS)
+    return join_lookup(flat, ids, PORTFOLIO_KEY).select(_MEMBERSHIP_COLUMNS)
 
 
 def highest_ids(rows: DataFrame) -> DataFrame:

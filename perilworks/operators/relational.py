@@ -53,23 +53,29 @@ def tag_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> Da
     return tags.withColumn(name, F.explode_outer(name)).where(F.col(name).isNotNull())
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to an aggregate on its grouping keys, with null matching null as in the grouping.
+    """Join rows to a lookup on keys that may be hot, with null matching null as in a grouping.
 
-    A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split a
-    hot partition of such a join. Null-safe keys get a shuffle of their own, which it can split.
+    A plain join shares its partitioning with an aggregate on the same keys before or after it,
+    and adaptive execution cannot split a hot partition of such a join. Null-safe keys get a
+    shuffle of their own, which it can split.
     """
-    aliases = {key: f"_summary_{key}" for key in keys}
+    aliases = {key: f"_lookup_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def only_with(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, which may be hot, occurs in ``others``."""
+    return join_lookup(rows, others.select(key), [key], "left_semi")
 
 
 def mark_found(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a column saying whether ``others`` has a row's keys; null keys are never found."""
     found = others.select(*keys).dropna().distinct().withColumn(name, F.lit(True))
-    return join_summary(rows, found, keys).fillna({name: False})
+    return join_lookup(rows, found, keys).fillna({name: False})
 
 
 def last_per(
@@ -111,7 +117,7 @@ def number_rows(
     if within:
         last_number = F.sum("size").over(Window.partitionBy(*within).orderBy("_slice"))
         shifts = slices.select(*within, "_slice", *named(_shift=last_number - F.col("last_place")))
-        shifted = join_summary(placed, shifts, [*within, "_slice"], "inner")
+        shifted = join_lookup(placed, shifts, [*within, "_slice"], "inner")
     else:
         shifted = placed.withColumn("_shift", _overall_shifts(slices)[F.col("_slice")])
     numbered = shifted.withColumn(name, F.col("_place") + F.col("_shift"))

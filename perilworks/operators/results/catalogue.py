@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import first_match, named, or_else
 from perilworks.functions.json_values import json_fields, json_list
-from perilworks.operators.relational import join_summary, mark_found, number_rows, union_all
+from perilworks.operators.relational import join_lookup, mark_found, number_rows, union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import read_sheet
 
@@ -30,7 +30,7 @@ def verify_exports(export_jobs: DataFrame, analyses: DataFrame) -> DataFrame:
     names = export_jobs.select(
         "batch_id", F.explode(json_list("config_data", "analysis_names")).alias("name")
     )
-    expected = join_summary(names.dropna(), targets, ["batch_id"], "inner")
+    expected = join_lookup(names.dropna(), targets, ["batch_id"], "inner")
     held = analyses.groupBy("rdm_name", F.col("analysis_name").alias("name")).agg(
         *named(copies=F.count("*"), is_group=F.bool_or("is_group"))
     )

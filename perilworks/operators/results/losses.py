@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import named, or_else, record
 from perilworks.functions.tolerance import Tolerance
-from perilworks.operators.relational import join_summary, lowest_per, mark_found
+from perilworks.operators.relational import join_lookup, lowest_per, mark_found, only_with
 from perilworks.operators.results.pairs import PAIR
 from perilworks.operators.results.records import (
     DIFFERENT,
@@ -131,9 +131,8 @@ def drift_quantiles(drift_rows: DataFrame) -> DataFrame:
 def sum_event_losses(members: DataFrame, losses: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per ``group``, perspective and event, the losses of its member analyses added up."""
     latest = (
-        _records(losses, EVENT_LOSSES)
+        only_with(_records(losses, EVENT_LOSSES), members, "analysis_id")
         .where(F.col("event_id").isNotNull())
-        .join(members, "analysis_id", "left_semi")
         .groupBy(*_SERIES, "event_id")
         .agg(*named(loss=F.max_by("position_value", "row_id"), rate=F.max_by("rate", "row_id")))
     )
@@ -146,7 +145,7 @@ def _choose_samples(
     pairs: DataFrame, events: DataFrame, perspectives: Sequence[str], sample_size: int
 ) -> DataFrame:
     """Per pair and perspective: the events ``sampled``, the ``last_event``, and ``test_events``."""
-    listed = events.join(_sides(pairs), "analysis_id", "left_semi").select(*_SERIES, "event_id")
+    listed = only_with(events, _sides(pairs), "analysis_id").select(*_SERIES, "event_id")
     per_analysis = (
         lowest_per(listed.distinct(), _SERIES, "event_id", sample_size)
         .groupBy(*_SERIES)
@@ -159,7 +158,7 @@ def _choose_samples(
         test_events=or_else(F.max(F.when(~is_prod, F.col("size"))), 0),
         last_event=F.max(F.when(is_prod, F.col("last_event"))),
     )
-    return join_summary(sides, per_analysis, _SERIES).groupBy(*PAIR, "perspective").agg(*extent)
+    return join_lookup(sides, per_analysis, _SERIES).groupBy(*PAIR, "perspective").agg(*extent)
 
 
 def _records(losses: DataFrame, table: LossTable) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import is_true, length_of, named, or_else, record
 from perilworks.operators.platform.inventory import objects_of
-from perilworks.operators.relational import join_summary
+from perilworks.operators.relational import join_lookup
 from perilworks.operators.workbooks.sheets import WORKBOOK
 
 GROUP = [WORKBOOK, "row_num"]
@@ -125,7 +125,7 @@ def _with_period_table_codes(regions: DataFrame, platform_objects: DataFrame) ->
         return F.when(overrides, part).otherwise(F.col(own))
 
     return (
-        join_summary(regions, codes, ["pet_id"])
+        join_lookup(regions, codes, ["pet_id"])
         .withColumn("region_code", code_part(1, "region_code"))
         .withColumn("peril_code", code_part(2, "peril_code"))
         .withColumn("model_code", F.concat("region_code", "peril_code"))
@@ -150,8 +150,8 @@ def _with_simulation_set(regions: DataFrame, platform_objects: DataFrame) -> Dat
         .agg(F.max_by("set", F.struct("set.set_id", -F.col("object_id"))).alias("by_engine"))
     )
     schemes = [F.when(F.col(name) > 0, F.col(name)) for name in ("rate_scheme_id", "own_scheme")]
-    found = join_summary(regions.withColumn("scheme", F.coalesce(*schemes)), by_scheme, ["scheme"])
-    found = join_summary(found, by_engine, ["model_code", "engine_version"])
+    found = join_lookup(regions.withColumn("scheme", F.coalesce(*schemes)), by_scheme, ["scheme"])
+    found = join_lookup(found, by_engine, ["model_code", "engine_version"])
 
     def entry(*values: Column | int) -> Column:
         return record(**{n: F.lit(v).cast("bigint") for n, v in zip(_SET_FIELDS, values)})
@@ -171,7 +171,7 @@ def _with_model_version(regions: DataFrame, platform_objects: DataFrame) -> Data
     version = or_else("version", "")
     for_model = {"engine_version": "name", "model_code": or_else("code", "")}
     for_engine = {"engine_version": "name"}
-    found = join_summary(regions, _oldest(versions, for_model, for_model=version), list(for_model))
-    found = join_summary(found, _oldest(versions, for_engine, for_engine=version), list(for_engine))
+    found = join_lookup(regions, _oldest(versions, for_model, for_model=version), list(for_model))
+    found = join_lookup(found, _oldest(versions, for_engine, for_engine=version), list(for_engine))
     bare_number = F.regexp_replace(F.regexp_replace("engine_version", "HDv", ""), "RL", "")
     return found.withColumn("model_version", F.coalesce("for_model", "for_engine", bare_number))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.amounts import percent
 from perilworks.functions.columns import any_of, first_match, named, or_else, record
 from perilworks.functions.tolerance import Tolerance
-from perilworks.operators.relational import join_summary, lowest_per, union_all
+from perilworks.operators.relational import join_lookup, lowest_per, union_all
 from perilworks.operators.results import summaries
 from perilworks.operators.results.losses import event_findings, period_findings
 from perilworks.operators.results.pairs import LISTING, PAIR, per_listing
@@ -90,7 +90,7 @@ def summarize(resolved: DataFrame, findings: DataFrame, perspectives: Sequence[s
             name = f"{perspective.lower()}_{endpoint}"
             cells.append(verdict(name, (is_unknown, "ERROR"), *not_applicable))
     status = F.when(is_unknown | F.col("failed").isNotNull(), "FAIL").otherwise("PASS")
-    return join_summary(resolved, failed, PAIR).select(
+    return join_lookup(resolved, failed, PAIR).select(
         *LISTING, "prod_id", "test_id", "test_name", status.alias("status"), *cells
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import constant, named, names_where, or_empty, record, translate
 from perilworks.functions.json_values import json_kind, json_map
 from perilworks.functions.text import fits
-from perilworks.operators.relational import join_summary, last_per, tag_rows, union_all
+from perilworks.operators.relational import join_lookup, last_per, tag_rows, union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.name_rules import (
     CROSS_SHEET_RULES,
@@ -182,5 +182,5 @@ def _setting_findings(sheet_rows: DataFrame) -> DataFrame:
 def _in_complete_sheets(found: DataFrame, outlines: DataFrame, needs_headers: Column) -> DataFrame:
     """Drop the findings that ``needs_headers`` where their sheet lacks some."""
     incomplete = outlines.where(F.size("missing_headers") > 0).drop("row_count")
-    marked = join_summary(found, incomplete, [WORKBOOK, "sheet"])
+    marked = join_lookup(found, incomplete, [WORKBOOK, "sheet"])
     return marked.where(~needs_headers | F.col("missing_headers").isNull()).drop("missing_headers")

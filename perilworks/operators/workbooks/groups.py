@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import first_match, is_true, named, sorted_list
 from perilworks.operators.graphs import shortest_paths
-from perilworks.operators.relational import join_summary, mark_found, union_all
+from perilworks.operators.relational import join_lookup, mark_found, union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import WORKBOOK, from_last_row, groupings, read_sheet
 from perilworks.sources.scratch import materialize
@@ -42,7 +42,7 @@ def leaves(sheet_rows: DataFrame) -> DataFrame:
     """Per group, every item that is no group at any depth, and whether the group is circular."""
     items = groupings(sheet_rows).dropna(subset="group_name")
     items = items.select(WORKBOOK, "group_name", F.explode("items").alias("name"))
-    items = materialize(join_summary(items, _definitions(sheet_rows), [WORKBOOK, "name"]))
+    items = materialize(join_lookup(items, _definitions(sheet_rows), [WORKBOOK, "name"]))
 
     is_group = is_true("is_group")
     nested = items.where(is_group).select(WORKBOOK, *named(source="group_name", target="name"))
@@ -72,7 +72,7 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
         WORKBOOK, "row_num", "group_name", F.posexplode(names).alias("pos", "name")
     )
     is_item = F.col("pos") > 0
-    scoped = join_summary(items, _definitions(sheet_rows), [WORKBOOK, "name"]).withColumn(
+    scoped = join_lookup(items, _definitions(sheet_rows), [WORKBOOK, "name"]).withColumn(
         "scope", F.when(is_item & ~F.col("is_group"), F.col("db_name"))
     )
     found = F.col("candidates")
@@ -81,7 +81,7 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
         return sorted_list(value, "pos", is_item & condition)
 
     resolved = (
-        join_summary(scoped, _candidates(analyses), ["name", "scope"])
+        join_lookup(scoped, _candidates(analyses), ["name", "scope"])
         .groupBy(WORKBOOK, "row_num", "group_name")
         .agg(
             *named(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import all_of, any_of, is_true, named, translate
 from perilworks.functions.json_values import json_map
-from perilworks.operators.relational import join_summary, tag_rows
+from perilworks.operators.relational import join_lookup, tag_rows
 from perilworks.operators.workbooks.schema import (
     ANALYSES,
     DATABASES,
@@ -127,7 +127,7 @@ def name_findings(sheet_rows: DataFrame, rules: Sequence[Unique | Link]) -> Data
     for rule in rules:
         breach = _is_at(rule.sheet, rule.headers) & rule.is_broken(first_row)
         breaches.setdefault(rule.code, []).append(breach)
-    indexed = join_summary(uses, index, [WORKBOOK, "name"])
+    indexed = join_lookup(uses, index, [WORKBOOK, "name"])
     found = tag_rows(indexed, "code", {code: any_of(parts) for code, parts in breaches.items()})
     return found.select(
         WORKBOOK, "sheet", "row_num", _shown_header().alias("header"), "code", "value"

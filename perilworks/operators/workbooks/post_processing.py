@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import ColumnOrName, is_true, named, or_else, record, sorted_list
 from perilworks.functions.times import period_end
 from perilworks.operators.platform.inventory import objects_of
-from perilworks.operators.relational import join_summary, mark_found, union_all
+from perilworks.operators.relational import join_lookup, mark_found, union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import WORKBOOK, read_sheet, settings
 
@@ -46,13 +46,13 @@ def variables(sheet_rows: DataFrame, platform_objects: DataFrame) -> DataFrame:
         .agg(F.min_by("physical", "object_id").alias("physical"))
     )
     databases = read_sheet(sheet_rows, schema.DATABASES, name="Database").dropna(subset="name")
-    databases = join_summary(databases, physical_names, ["name"])
+    databases = join_lookup(databases, physical_names, ["name"])
     peril = F.substring_index("name", "_", -1)
     pair = F.array(
         _variable(F.concat(F.lit("srcedm_"), peril), "name"),
         _variable(F.concat(F.lit("DB_"), peril), F.coalesce("physical", "name")),
     )
-    per_database = join_summary(databases, workbooks, [WORKBOOK], "inner").select(
+    per_database = join_lookup(databases, workbooks, [WORKBOOK], "inner").select(
         WORKBOOK, DATE, F.inline(pair)
     )
     return per_workbook.unionByName(per_database)
@@ -74,7 +74,7 @@ def newest_per_date(candidates: DataFrame) -> DataFrame:
 def blocking_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Stored rows of the offered dates on which downstream work has begun but not finished."""
     dates = offered.select(DATE).distinct()
-    return join_summary(stored.where(F.col("status") != "FINISHED"), dates, [DATE], "left_semi")
+    return join_lookup(stored.where(F.col("status") != "FINISHED"), dates, [DATE], "left_semi")
 
 
 def replace_dates(stored: DataFrame, offered: DataFrame, blocking: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def replace_dates(stored: DataFrame, offered: DataFrame, blocking: DataFrame) ->
     kept = marked.where(F.col("blocked") | ~F.col("offered")).select(
         *stored.columns, F.when(F.col("blocked"), "BLOCKED").otherwise("UNTOUCHED").alias("outcome")
     )
-    written = join_summary(offered, blocking.select(DATE).distinct(), [DATE], "left_anti")
+    written = join_lookup(offered, blocking.select(DATE).distinct(), [DATE], "left_anti")
     return union_all([kept, written.withColumn("outcome", F.lit("WRITTEN"))])
 
 

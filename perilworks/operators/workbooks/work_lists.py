@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import named, translate
 from perilworks.functions.json_values import json_fields, json_kind, json_map
 from perilworks.functions.text import non_empty, parse_integer
-from perilworks.operators.relational import join_summary, last_per, number_rows, union_all
+from perilworks.operators.relational import join_lookup, last_per, number_rows, union_all
 from perilworks.operators.workbooks import groups, schema
 from perilworks.operators.workbooks.sheets import WORKBOOK, from_last_row, read_sheet, settings
 from perilworks.operators.workflow import batch_types
@@ -37,7 +37,7 @@ def treaty_pairs(sheet_rows: DataFrame) -> DataFrame:
     )
     treaties = read_sheet(sheet_rows, schema.TREATIES, treaty_name="Treaty Name")
     treaties = last_per(treaties, [WORKBOOK, "treaty_name"], ["row_num"], ["cells"])
-    pairs = join_summary(uses, treaties, [WORKBOOK, "treaty_name"], "inner").select(
+    pairs = join_lookup(uses, treaties, [WORKBOOK, "treaty_name"], "inner").select(
         "*", json_fields("cells", treaty_type="Type", occurrence_limit="Occurrence Limit")
     )
     is_number = json_kind("cells", "Occurrence Limit") == "number"
@@ -56,8 +56,8 @@ def export_entries(sheet_rows: DataFrame) -> DataFrame:
     placed = entries.select(
         WORKBOOK, "name", "row_num", F.col("is_group").cast("int").alias("section")
     )
-    described = join_summary(placed, meanings, [WORKBOOK, "name"])
-    return join_summary(described, settings(sheet_rows, rdm_name=schema.EXPORT_SETTING), [WORKBOOK])
+    described = join_lookup(placed, meanings, [WORKBOOK, "name"])
+    return join_lookup(described, settings(sheet_rows, rdm_name=schema.EXPORT_SETTING), [WORKBOOK])
 
 
 def export_list(sheet_rows: DataFrame) -> DataFrame:

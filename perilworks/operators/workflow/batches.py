@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.amounts import percent
 from perilworks.functions.columns import first_match, is_true, named, or_else, or_empty, translate
 from perilworks.functions.times import HOUR, elapsed
+from perilworks.operators.relational import join_lookup, only_with
 from perilworks.operators.workflow import statuses
 from perilworks.operators.workflow.jobs import report_configurations, report_status
 from perilworks.operators.workflow.statuses import has_status, is_live
@@ -48,7 +49,12 @@ def with_batch_states(cycle_steps: DataFrame, batches: DataFrame) -> DataFrame:
 def jobs_of(jobs: DataFrame, batches: DataFrame, *batch_types: str) -> DataFrame:
     """The jobs of the given batches, or only of those that have one of the ``batch_types``."""
     chosen = batches.where(F.col("batch_type").isin(*batch_types)) if batch_types else batches
-    return jobs.join(chosen, "batch_id", "left_semi")
+    return only_with(jobs, chosen, "batch_id")
+
+
+def with_batch_type(jobs: DataFrame, batches: DataFrame) -> DataFrame:
+    """The jobs of the given batches, each with its ``batch_type``."""
+    return join_lookup(jobs, batches.select("batch_id", "batch_type"), ["batch_id"], "inner")
 
 
 def watched_jobs(jobs: DataFrame, batches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import is_true, length_of, named, or_else, sorted_list
 from perilworks.functions.json_values import json_list
 from perilworks.functions.times import SECOND, elapsed
-from perilworks.operators.relational import join_summary, number_rows, union_all, without
+from perilworks.operators.relational import join_lookup, number_rows, union_all, without
 from perilworks.operators.workflow import batch_types, statuses
 from perilworks.operators.workflow.batches import batches_of, jobs_of
 from perilworks.operators.workflow.jobs import NOT_AVAILABLE
@@ -154,7 +154,7 @@ def without_cycles(
     removed_jobs = jobs_of(tables["jobs"], removed_batches)
     remaining = {
         "cycle_steps": steps.where(~goes),
-        "sheet_rows": join_summary(tables["sheet_rows"], unused, workbook, "left_anti"),
+        "sheet_rows": join_lookup(tables["sheet_rows"], unused, workbook, "left_anti"),
         "job_tracking": without(tables["job_tracking"], removed_jobs, "job_id"),
     }
     for name in tables.keys() - remaining.keys():

@@ -11,7 +11,7 @@ from perilworks.functions.json_values import json_fields
 from perilworks.functions.text import non_empty, shorten
 from perilworks.functions.times import HOUR, MINUTE, elapsed, parse_instant
 from perilworks.operators.graphs import climb_to_roots
-from perilworks.operators.relational import join_summary
+from perilworks.operators.relational import join_lookup, only_with
 from perilworks.operators.workbooks.schema import TREATY_HEADERS
 from perilworks.operators.workflow import polls, statuses
 from perilworks.operators.workflow.statuses import count_live, has_status, is_live
@@ -108,11 +108,9 @@ def list_configurations(jobs: DataFrame) -> DataFrame:
             replaced_by=F.max("override_configuration_id"),
         )
     )
-    links = (
-        configurations.where(F.col("parent") < F.col(key))
-        .join(jobs.select(F.col(key).alias("parent")).distinct(), "parent", "left_semi")
-        .select(*named(node=key, ancestor="parent", overrides=F.lit(1)))
-    )
+    existing = configurations.select(F.col(key).alias("parent"))
+    children = only_with(configurations.where(F.col("parent") < F.col(key)), existing, "parent")
+    links = children.select(*named(node=key, ancestor="parent", overrides=F.lit(1)))
     roots = climb_to_roots(links, ["overrides"]).withColumnRenamed("node", key)
     traced = configurations.join(roots, key, "left").fillna({"overrides": 0})
     return traced.withColumn("original_id", F.coalesce("ancestor", key)).drop("parent", "ancestor")
@@ -149,7 +147,7 @@ def trace_retries(jobs: DataFrame) -> DataFrame:
             latest_status=F.max_by("status", "job_id"),
         )
     )
-    return join_summary(traced.drop("status"), families, ["root_job_id"])
+    return join_lookup(traced.drop("status"), families, ["root_job_id"])
 
 
 def summarize_analyses(analysis_jobs: DataFrame, tracking: DataFrame) -> DataFrame:

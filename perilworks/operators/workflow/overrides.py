@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import first_match, named, or_else
-from perilworks.operators.relational import join_summary, number_rows
+from perilworks.operators.relational import join_lookup, number_rows
 from perilworks.operators.workflow.statuses import is_live
 from perilworks.operators.workflow.submissions import highest, with_successors
 
@@ -80,7 +80,7 @@ def with_overrides(jobs: DataFrame, decisions: DataFrame, as_of: datetime) -> Da
     replaced_by = F.max("new_configuration_id").alias("replaced_by")
     replacements = _overrides(decisions).groupBy("job_configuration_id").agg(replaced_by)
     retired = _update(
-        join_summary(corrected, replacements, ["job_configuration_id"]),
+        join_lookup(corrected, replacements, ["job_configuration_id"]),
         where=F.col("replaced_by").isNotNull(),
         override_configuration_id=F.col("replaced_by"),
         config_skipped=F.lit(True),

@@ -11,6 +11,7 @@ from perilworks.operators.platform.inventory import count_matches, entity, is_id
 from perilworks.operators.relational import number_rows, union_all
 from perilworks.operators.workbooks.sheets import WORKBOOK
 from perilworks.operators.workflow import batch_types
+from perilworks.operators.workflow.batches import with_batch_type
 from perilworks.operators.workflow.statuses import has_status, is_live
 
 SUBMIT = "SUBMIT"
@@ -74,8 +75,7 @@ def restart_actions(
     Jobs that never reached the platform are submitted as they are. Failed ones are replaced,
     and so are ended ones whose product is not on the platform.
     """
-    active = batches.where(F.col("cycle_status") == "ACTIVE").select("batch_id", "batch_type")
-    live = jobs.where(is_live()).join(active, "batch_id")
+    live = with_batch_type(jobs.where(is_live()), batches.where(F.col("cycle_status") == "ACTIVE"))
     is_over = has_status("FINISHED", "CANCELLED")
     by_status = first_match(
         [

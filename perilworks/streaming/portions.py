@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilworks.operators.relational import join_summary, last_per
+from perilworks.operators.relational import join_lookup, last_per, only_with
 from perilworks.sources.schemas import SCHEMAS
 from perilworks.sources.store import Store
 
@@ -92,7 +92,7 @@ class KeyedTable:
         columns = versions.drop("portion").columns
         if self.several_rows:
             newest = versions.groupBy(*self.keys).agg(F.max("portion").alias("portion"))
-            current = join_summary(versions, newest, [*self.keys, "portion"], "left_semi")
+            current = join_lookup(versions, newest, [*self.keys, "portion"], "left_semi")
         else:
             values = [name for name in columns if name not in self.keys]
             current = last_per(versions, self.keys, ["portion"], values)
@@ -114,7 +114,7 @@ def extend_history(
 
     def touched(table: DataFrame) -> DataFrame:
         in_range = table.where(F.col(key).between(low, high))
-        return join_summary(in_range, added.select(key).distinct(), [key], "left_semi")
+        return only_with(in_range, added.select(key).distinct(), key)
 
     return touched
 

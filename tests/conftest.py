@@ -1,4 +1,6 @@
 import os
+from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +12,19 @@ from pyspark.sql.types import StructType
 from perilworks.session import build_session
 from perilworks.sources.schemas import SCHEMAS
 from perilworks.sources.store import Store
+from tests.damage import concentrate, damage
+from tests.support import configured
+
+# The tables are small, so planning and compiling take far longer than the work itself.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# On a cluster most joins shuffle, and the session may be in any time zone.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +34,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            **QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -58,19 +74,26 @@ def make_tables(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture(scope="module", params=["given", "damaged", "skewed", "empty"])
+def any_tables(request, spark, data_root, make_tables) -> Iterator[str]:
+    """The test tables as they are, damaged, with a hot key in each, and without any rows."""
+    given = data_root / "sf0.01"
+
+    def altered(alter) -> str:
+        rows = {name: pq.read_table(given / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+        return make_tables(**{name: alter(name, rows[name]) for name in SCHEMAS})
+
+    if request.param == "skewed":
+        with configured(spark, AS_ON_A_CLUSTER):
+            yield altered(concentrate)
+    elif request.param == "damaged":
+        yield altered(damage)
+    else:
+        yield str(given) if request.param == "given" else make_tables()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))

@@ -5,6 +5,7 @@ Only keys and the columns that the schemas guarantee are spared.
 
 import json
 import random
+from collections import Counter
 from decimal import Decimal
 
 SPARED = {
@@ -26,6 +27,25 @@ JSON_COLUMNS = {"cells", "config_data", "tracking_data", "details", "additional_
 KEYLESS_TABLES = ("exposures", "product_groups", "flood_lookups")
 RATE = 0.03
 
+# The columns that a third of a table's rows are made to share; each set gets a third of its own.
+HOT_KEYS = {
+    "exposures": [("location_id",), ("association_name", "product_type")],
+    "edm_locations": [("accgrpid",), ("locnum",)],
+    "losses": [("analysis_id",), ("event_id",)],
+    "jobs": [("batch_id", "job_configuration_id"), ("parent_job_id",)],
+    "job_tracking": [("job_id",), ("tracked_ts",)],
+}
+
+
+def concentrate(table: str, rows: list[dict]) -> list[dict]:
+    """The rows with each of the table's ``HOT_KEYS`` set to its commonest value in every third."""
+    rows = list(rows)
+    for start, columns in enumerate(HOT_KEYS.get(table, [])):
+        keys = Counter(tuple(row[name] for name in columns) for row in rows)
+        hot = next(key for key, _ in keys.most_common() if None not in key)
+        rows[start::3] = [row | dict(zip(columns, hot)) for row in rows[start::3]]
+    return rows
+
 
 def damage(table: str, rows: list[dict], seed: int = 1) -> list[dict]:
     chance = random.Random(f"{table} {seed}")

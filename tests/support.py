@@ -2,13 +2,18 @@
 
 import json
 import math
+import re
 from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from perilworks.sources.schemas import SCHEMAS
 
@@ -28,15 +33,54 @@ def at(minutes: float) -> datetime:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in ascending order with nulls first."""
     chosen = rows.select(*columns) if columns else rows
-    return [
-        tuple(row) for row in chosen.coalesce(1).sortWithinPartitions(*chosen.columns).collect()
-    ]
+    in_order = chosen.coalesce(1).sortWithinPartitions(*chosen.columns)
+    return [tuple(row) for row in in_order.collect()]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check(name)`` for every selected test that uses the requesting fixture.
+
+    Planning a job keeps only one core busy, so running several at once saves most of the time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after the rows have been computed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _plan(rows).split("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join compares all pairs, no row passes through Python, and no task sorts a whole table."""
+    assert not re.findall(
+        r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition",
+        _plan(rows),
+    )
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -62,6 +106,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
 
 
+def _plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _count_rows(table: pa.Table) -> Counter:
     return Counter(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
 

@@ -5,9 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from perilworks.plans import batches, housekeeping
+from perilworks.plans import batches, housekeeping, reports
 from perilworks.sources.store import Store
-from perilworks.sources.tables import read_table
+from perilworks.sources.tables import WithChanges, read_table
 from tests.support import assert_same_rows, at, sheet, tuples
 
 
@@ -35,9 +35,8 @@ def test_batch_decisions(spark, make_tables, store):
     jobs = [job(10 * b + n, b, s) for b, case in enumerate(cases) for n, s in enumerate(case[0])]
     tables = make_tables(cycle_steps=[step(n) for n in range(len(cases))], jobs=jobs)
     expected = [(number, result) for number, (_, result) in enumerate(cases)]
-    assert tuples(
-        batches.batch_reconcile(spark, tables, store=store), "batch_id", "result"
-    ) == expected
+    decisions = batches.batch_reconcile(spark, tables, store=store)
+    assert tuples(decisions, "batch_id", "result") == expected
     assert tuples(store.read("batches"), "batch_id", "batch_status") == expected
     logged = store.read("batch_reconcile_log").where("result = 'FAILED'").first()
     assert json.loads(logged.summary)["failed_job_ids"] == [60]
@@ -67,6 +66,88 @@ def test_a_failure_is_noticed_reconciled_and_retried(spark, make_tables, store):
     ]
 
 
+def test_reports_show_stored_changes_only_when_asked_to(spark, make_tables, store):
+    poll = {"tracking_id": 1, "job_id": 1, "job_status": "FINISHED", "tracked_ts": at(9)}
+    tables = make_tables(cycle_steps=[step(1)], jobs=[job(1, 1, "RUNNING")], job_tracking=[poll])
+    batches.monitor_active_jobs(spark, tables, store=store)
+    batches.batch_reconcile(spark, tables, store=store)
+
+    def shown(source) -> list[tuple]:
+        return [
+            *tuples(reports.batch_report(spark, source), "recommended_action"),
+            *tuples(reports.cycle_dashboard(spark, source), "active_batches", "open_jobs"),
+        ]
+
+    assert shown(tables) == [("Track Jobs",), (1, 1)]
+    assert shown(WithChanges(tables, store)) == [("Proceed to Next Step",), (0, 0)]
+
+
+def test_a_run_without_status_is_not_the_same_as_no_run(spark, make_tables):
+    steps = [step(1, stage_num=1, step_num=1), step(2, stage_num=1, runs=[{"run_num": 1}])]
+    progress = reports.cycle_progress(spark, make_tables(cycle_steps=steps))
+    expected = [(0, "NOT_STARTED"), (1, None)]
+    assert tuples(progress.where("stage_num = 1"), "run_count", "last_status") == expected
+
+
+def test_an_override_links_both_configurations_and_is_applied_once(
+    spark, make_tables, store, tmp_path
+):
+    jobs = [job(number, 1, "FAILED") for number in range(2, 7)]
+    jobs.append(job(1, 1, "FAILED", job_configuration_id=3, skipped=True))
+    requests = [
+        {"job_id": 1},
+        {"job_id": 2},
+        {"job_id": 2},
+        {"job_id": 3, "config_data": {"Database": "B"}, "reason": "wrong database"},
+        {"job_id": 4, "config_data": {}, "reason": " "},
+        {"job_id": 5, "config_data": "B", "reason": "wrong database"},
+        {"job_id": 6},
+        {"job_id": 6, "config_data": {}, "reason": "second thoughts"},
+        {"job_id": 99},
+    ]
+    path = tmp_path / "requests.json"
+    path.write_text("\n".join(map(json.dumps, requests)))
+    tables = make_tables(jobs=jobs)
+
+    decisions = batches.job_override(spark, tables, request_file=str(path), store=store)
+    assert tuples(decisions, "job_id", "outcome", "new_job_id", "new_configuration_id") == [
+        (1, "ALREADY_SKIPPED", None, None),
+        (2, "RESUBMITTED", 8, None),
+        (3, "OVERRIDDEN", 7, 7),
+        (4, "NO_REASON", None, None),
+        (5, "NO_JSON_OBJECT", None, None),
+        (6, "CONFLICTING_REQUESTS", None, None),
+        (99, "UNKNOWN_JOB", None, None),
+    ]
+    batches.job_override(spark, tables, request_file=str(path), store=store)
+    touched = store.read("jobs").where("job_id NOT BETWEEN 4 AND 6")
+    own = ["job_id", "skipped", "parent_job_id", "job_configuration_id"]
+    links = ["config_skipped", "parent_configuration_id", "override_configuration_id"]
+    assert tuples(touched, *own, *links, "config_data") == [
+        (1, True, None, 3, True, None, 7, "{}"),
+        (2, True, None, 2, None, None, None, "{}"),
+        (3, True, None, 3, True, None, 7, "{}"),
+        (7, False, 3, 7, False, 3, None, '{"Database": "B"}'),
+        (8, False, 2, 2, None, None, None, "{}"),
+    ]
+
+
+def test_one_cycle_can_be_purged_and_a_shared_workbook_stays(spark, make_tables, store):
+    tables = make_tables(
+        cycle_steps=[step(1, configuration_id=1), step(2, configuration_id=1, cycle_id=2)],
+        jobs=[job(1, 1, "RUNNING"), job(2, 2, "RUNNING")],
+        sheet_rows=sheet("Metadata", {}),
+    )
+    counts = housekeeping.cycle_purge(spark, tables, store=store, cycle_id=1)
+    assert dict(tuples(counts, "table_name", "rows_deleted")) == {
+        "cycle_steps": 1,
+        "jobs": 1,
+        "job_tracking": 0,
+        "sheet_rows": 0,
+    }
+    assert tuples(store.read("jobs"), "job_id") == [(2,)]
+
+
 def test_planning_appends_whole_batches_once_and_a_purge_leaves_no_orphans(spark, data_root, store):
     tables = str(data_root / "sf0.01")
     plan = batches.batch_plan_create(spark, tables, store=store)

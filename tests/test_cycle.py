@@ -4,6 +4,7 @@ from perilworks import cli
 from perilworks.plans import cycle
 from perilworks.plans.sql import plain_sql
 from perilworks.sources.store import Store
+from perilworks.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -28,9 +29,8 @@ def test_a_stopped_step_leaves_nothing_and_is_the_only_one_redone(spark, tmp_pat
     between = Store(spark, str(tmp_path))
     assert "made_by_a" in between and "made_by_b" not in between
 
-    assert tuples(
-        launch(failing=False), "step_name", "run_num", "status", "launch", "row_count"
-    ) == [
+    log = launch(failing=False)
+    assert tuples(log, "step_name", "run_num", "status", "launch", "row_count") == [
         ("a", 1, "COMPLETED", 1, 3),
         ("b", 1, "FAILED", 1, None),
         ("b", 2, "COMPLETED", 2, 3),
@@ -55,6 +55,12 @@ def test_the_command_line_passes_typed_options(spark, data_dir, tmp_path):
     assert "exposure_findings" in Store(spark, str(tmp_path / "store"))
 
 
+def test_a_report_on_the_command_line_reads_the_store(spark, data_dir, store, tmp_path):
+    store.replace("jobs", read_table(spark, data_dir, "jobs").where("status = 'FAILED'"))
+    cli.main(["job_list", data_dir, "--store", store.root, "--output", str(tmp_path / "out")])
+    assert set(tuples(spark.read.parquet(str(tmp_path / "out")), "status")) == {("FAILED",)}
+
+
 def test_every_job_explains_itself_on_the_command_line(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

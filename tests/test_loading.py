@@ -2,15 +2,17 @@
 
 import uuid
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
-from perilworks.plans import loading
+from perilworks.operators.platform.nesting import FLAT_TABLES
+from perilworks.plans import loading, totals
 from perilworks.sources import delimited, scripts
 from perilworks.sources.database import Database, bind
-from perilworks.sources.tables import read_table
+from perilworks.sources.tables import WithChanges, read_table
 from tests.support import at, tuples
 
 HEADER = "period\tLOCNUM\tStreet\tState\tZipCode\tLatitude\tCV4VAL\tInceptDate\tYearBuilt\tNote"
@@ -150,3 +152,25 @@ def test_databases_are_read_whole_over_several_connections(spark, store):
         {"a": database, "b": database}, query, parameters, store=store, name="risks", split_by="key"
     )
     assert tuples(extract, "source", "id") == [(s, n) for s in "ab" for n in range(10, 100)]
+
+
+def test_an_exposure_database_is_copied_nested_and_then_totalled(spark, make_tables, store):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+    contents = {
+        "accgrp": [{"accgrpid": 1}],
+        "portinfo": [{"portinfoid": 5, "portname": "USEQ"}],
+        "portacct": [{"portacctid": 1, "portinfoid": 5, "accgrpid": 1}],
+        "policy": [{"policyid": n, "accgrpid": n, "blanlimamt": Decimal(70)} for n in (1, 2)],
+        "property": [{"locid": 3, "accgrpid": 1, "locnum": "L1"}],
+        "loccvg": [{"loccvgid": n, "locid": 3, "deductamt": Decimal(n)} for n in (1, 2)],
+        "eqdet": [{"locid": 3, "sitededamt": Decimal(10)}],
+    }
+    for table, schema in FLAT_TABLES.items():
+        rows = spark.createDataFrame(contents.get(table, []), schema).coalesce(1)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", table)
+
+    databases = {"RM_EDM_202509_Quarterly_USEQ": Database(url)}
+    counts = loading.extract_exposure_databases(databases, store=store, connections=2)
+    assert tuples(counts.where("orphaned_rows > 0"), "table_name") == [("policy",)]
+    found = totals.edm_totals_perils(spark, WithChanges(make_tables(), store))
+    assert tuples(found, "portname", "policy_limit", "location_deductible") == [("USEQ", 70, 13)]

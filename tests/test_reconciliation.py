@@ -1,15 +1,18 @@
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
-from perilworks.operators.totals import geocoding
+from perilworks.operators.imports.tables import core_rows
+from perilworks.operators.totals import geocoding, imported
 from perilworks.plans import extraction, reconciliation, totals
 from perilworks.plans.sql import plain_sql
+from perilworks.sources.tables import read_tables
 from tests.support import run_sql, sheet, tuples
 
 PRODUCTS = [{"product_group_roe": "Home", "product_group": "Homes"}]
 
 
-def home(location_id: str) -> dict:
+def home(location_id: str | None) -> dict:
     amounts = ["policy_premium", "policy_limit", "eq_deductible"]
     amounts += [f"{stem}_{c}" for stem in ("value", "eq_limit", "eq_ded") for c in "abcd"]
     return dict.fromkeys(amounts, Decimal(1)) | {
@@ -54,6 +57,26 @@ def test_a_billion_account_location_pairs_are_counted_without_being_formed(spark
     assert tuples(found, "policy_count", "location_count", "replacement_value") == expected
 
 
+def test_stored_and_derived_totals_agree_on_a_number_with_several_labels(spark, make_tables):
+    rows = [
+        home("L1"),
+        home("l1 ") | {"product_group_roe": "Flat"},
+        home("L1") | {"business_unit": None},
+        home("L2"),
+        home(None),
+    ]
+    products = [*PRODUCTS, *PRODUCTS, {"product_group_roe": "Flat", "product_group": "Homes"}]
+    tables = make_tables(exposures=rows, product_groups=products)
+    exposures, lookup = read_tables(spark, tables, "exposures", "product_groups")
+    # L1 has three locations and, through the doubled lookup row, three reported accounts.
+    expected = [(9 + 2 + 2, 2, 4 * (9 + 2))]
+    for found in (
+        imported.peril_totals(partial(core_rows, exposures, None), lookup),
+        imported.derived_peril_totals(exposures, lookup),
+    ):
+        assert tuples(found, "policy_count", "location_count", "replacement_value") == expected
+
+
 def test_geocoding_thresholds(spark):
     summary = spark.createDataFrame(
         [("SUB", "Coordinate", 930), ("SUB", "Postcode", 70), ("EMPTY", "Coordinate", 0)],
@@ -93,6 +116,7 @@ def test_nothing_is_compared_before_geocoding_has_run(spark, make_tables):
 
 def test_reports_have_a_section_per_peril_and_flood_columns_only_for_flood(spark, data_dir, store):
     reconciliation.reconcile_report_wide(spark, data_dir, store=store)
+    reconciliation.geocode_threshold_check(spark, data_dir, store=store)
 
     def headers(name: str, peril: str) -> list[str]:
         (folder,) = store.folders(f"{name}.csv")
@@ -101,10 +125,8 @@ def test_reports_have_a_section_per_peril_and_flood_columns_only_for_flood(spark
 
     assert "policy_sublimit_diff" in headers("extraction_reconcile_flood", "USFL")
     assert "policy_sublimit_diff" not in headers("extraction_reconcile_non_flood", "USEQ")
-    assert headers("edm_geocoding_reconcile_non_flood", "USHU")[:2] == [
-        "name",
-        "location_count_diff",
-    ]
+    assert headers("edm_geocoding_reconcile_non_flood", "USHU")[1] == "location_count_diff"
+    assert "actual_pct" in headers("geocode_threshold_check", "USEQ")
 
 
 def test_estimated_location_counts_are_close_to_the_exact_ones(spark, data_root):

@@ -31,15 +31,14 @@ def skewed(spark, configure):
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_numbering_over_many_slices_equals_a_window(skewed, within):
     order = [F.desc_nulls_last("rank"), "id"]
-    expected = skewed.withColumn(
-        "n", F.row_number().over(Window.partitionBy(within).orderBy(order))
-    )
+    window = Window.partitionBy(within).orderBy(order)
+    expected = skewed.withColumn("n", F.row_number().over(window))
     assert_same_rows(relational.number_rows(skewed, "n", order, within), expected)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(skewed):
     sizes = skewed.groupBy("key").count()
-    joined = relational.join_summary(skewed, sizes, ["key"])
+    joined = relational.join_lookup(skewed, sizes, ["key"])
     checksum = joined.agg(F.sum(F.col("id") * F.col("count")), F.count("count"))
     assert "skew=true" in final_plan(checksum)
     assert checksum.first()[1] == 60_000
@@ -51,6 +50,11 @@ def test_lowest_rows_are_cut_before_the_shuffle(skewed):
     assert tuples(lowest.where("key = 0"), "id") == [(0,), (3,)]
 
 
+def test_a_costly_column_is_not_copied_into_the_filter_on_it(spark):
+    rows = relational.compute_once(spark.range(9), digest=F.sha1(F.col("id").cast("string")))
+    assert final_plan(rows.where("digest > '5' AND digest < 'c'")).count("sha1(") == 1
+
+
 def test_null_keys_are_never_found(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
     others = spark.createDataFrame([("a",), ("a",), (None,)], "key string")

@@ -8,11 +8,8 @@ from perilworks.plans.sql import plain_sql
 from tests.support import run_sql, sheet, tuples
 
 ANALYSES = [
-    {
-        "analysis_id": n,
-        "app_analysis_id": f"{n}0",
-        "settings": {"engine_type": "HD"},
-    } for n in (1, 2)
+    {"analysis_id": n, "app_analysis_id": f"{n}0", "settings": {"engine_type": "HD"}}
+    for n in (1, 2)
 ]
 
 
@@ -65,6 +62,26 @@ def test_the_sample_ends_at_its_size(spark, make_tables):
     ]
 
 
+def test_a_period_sample_takes_every_record_of_its_events(spark, make_tables):
+    records = losses("PLT", *[(1, "GR", event, 10.0) for event in (1, 1, 1, 2)], (2, "GR", 1, 99.0))
+    for record, period in zip(records, (7, 8, 9, 7, 7)):
+        record["period_id"] = period
+    tables = make_tables(sheet_rows=pair_list(("10", "20")), analyses=ANALYSES, losses=records)
+    found = validation.compare_period_losses_sampled(spark, tables, sample_size=1)
+    gross = found.where("perspective = 'GR'")
+    assert tuples(gross, "sampled", "missing_count", "different_count") == [(1, 2, 1)]
+
+
+def test_a_curve_without_a_list_equals_one_with_an_empty_list(spark, make_tables):
+    curve = {"perspective": "GR", "ep_type": "OEP"}
+    analyses = [
+        analysis | {"ep_curves": [curve | {"return_periods": periods}]}
+        for analysis, periods in zip(ANALYSES, (None, []))
+    ]
+    tables = make_tables(sheet_rows=pair_list(("10", "20")), analyses=analyses)
+    assert validation.compare_ep_curves(spark, tables).isEmpty()
+
+
 def test_a_pair_file_with_bad_rows_is_validated_as_far_as_it_goes(
     spark, make_tables, store, tmp_path
 ):

@@ -3,6 +3,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from perilworks.operators.workbooks.documents import ROWS_PER_PART
 from perilworks.plans import delivery, groups, workbooks
 from tests.support import assert_same_rows, sheet, tuples
 
@@ -53,6 +54,16 @@ def test_loading_again_replaces_the_typed_document(spark, make_tables, store):
     assert load("much") == [{"Type": "Quota Share"}]
 
 
+def test_an_oversized_workbook_continues_in_further_parts(spark, make_tables, store):
+    names = [f"DB{number}" for number in range(2 * ROWS_PER_PART)]
+    rows = sheet("Databases", *[{"Database": name} for name in names])
+    workbooks.workbook_load(spark, make_tables(sheet_rows=rows), store=store)
+    lines = spark.read.text(store.folders("workbooks.json")).collect()
+    parts = sorted((json.loads(line.value) for line in lines), key=lambda part: part["part"])
+    assert [part["part"] for part in parts] == [1, 2, 3]
+    assert [row["Database"] for part in parts for row in part["sheets"]["Databases"]] == names
+
+
 def test_the_last_row_of_a_setting_counts(spark, make_tables):
     settings = [("Hazard Version", "23"), ("Hazard Version", True), ("DLM Model Version", 23.0)]
     rows = sheet("Metadata", *[{"Key": key, "Value": value} for key, value in settings])
@@ -76,9 +87,8 @@ def test_loops_end_and_lose_no_leaf(spark, make_tables):
     rows = sheet("Groupings", group("top", "a"), group("a", "b", "x"), group("b", "a", "y", "x"))
     rows += sheet("Groupings", group("y", "elsewhere"), workbook=2)
     leaves = groups.group_leaf_analyses(spark, make_tables(sheet_rows=rows))
-    assert tuples(
-        leaves.where("configuration_id = 1"), "group_name", "leaf", "depth", "is_circular"
-    ) == [
+    in_first = leaves.where("configuration_id = 1")
+    assert tuples(in_first, "group_name", "leaf", "depth", "is_circular") == [
         ("a", "x", 1, True),
         ("a", "y", 2, True),
         ("b", "x", 1, True),
@@ -96,13 +106,8 @@ def test_open_downstream_work_blocks_its_date_and_publishing_twice_is_the_same(
         {"object_id": n, "kind": "post_variable", "name": "old", "details": json.dumps(details)}
         for n, details in enumerate({"inforceDate": d, "status": s} for d, s in stored)
     ]
-    rows = [
-        row
-        for number, period in enumerate(["202503", "202506"])
-        for row in sheet(
-            "Metadata", {"Key": "Current Date Value", "Value": period}, workbook=number
-        )
-    ]
+    rows = sheet("Metadata", {"Key": "Current Date Value", "Value": "202503"}, workbook=0)
+    rows += sheet("Metadata", {"Key": "Current Date Value", "Value": "202506"}, workbook=1)
     tables = make_tables(sheet_rows=rows, platform_objects=objects)
     first = delivery.post_processing_publish(spark, tables, store=store)
     assert tuples(first.groupBy("inforce_date", "outcome").count()) == [
