@@ -12,6 +12,9 @@ from perilworks.functions.columns import ColumnOrName, column, or_else
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
+# A location has four coverages, and nearly all other lists of amounts are shorter still.
+_USUAL_LENGTH = 4
+
 
 def add(*terms: ColumnOrName) -> Column:
     """The sum of a row's terms; one null term makes it null."""
@@ -44,12 +47,18 @@ def zero_total() -> Column:
 def array_total(
     entries: ColumnOrName, amount: Callable[[Column], Column] = lambda entry: entry
 ) -> Column:
-    """The sum of an amount over an array's entries, skipping nulls; 0 if there is none."""
+    """The sum of an amount over an array's entries, skipping nulls; 0 if there is none.
+
+    Spark interprets a loop over an array, so arrays of the usual length are added up by position
+    instead, which it compiles.
+    """
 
     def plus(so_far: Column, entry: Column) -> Column:
         return (so_far + or_else(amount(entry), 0)).cast(TOTAL)
 
-    return or_else(F.aggregate(entries, zero_total(), plus), 0)
+    by_position = add_known(*[amount(F.get(entries, index)) for index in range(_USUAL_LENGTH)])
+    by_loop = F.aggregate(entries, zero_total(), plus)
+    return F.when(F.array_size(entries) > _USUAL_LENGTH, by_loop).otherwise(by_position.cast(TOTAL))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -55,7 +55,7 @@ def period_changes(exposures: DataFrame) -> DataFrame:
         F.inline(translate("date_value", roles, "array<struct<period string, is_now boolean>>")),
     )
     is_now, content, value = F.col("is_now"), F.col("content"), F.col("value")
-    paired = rows.groupBy(F.col("period").alias("date_value"), "location_id").agg(
+    paired = rows.groupBy("location_id", F.col("period").alias("date_value")).agg(
         *named(
             rows_now=F.count_if(is_now),
             rows_before=F.count_if(~is_now),

@@ -119,7 +119,7 @@ def association_policies(
     by_name = buildings.groupBy(
         "date_value", *named(association_key=fold("association_name"), **keys)
     ).agg(*aggregates)
-    numbered = by_name.join(_account_numbers(lookups), ["date_value", "association_key"])
+    numbered = by_name.join(_account_numbers(lookups), ["association_key", "date_value"])
     return numbered.groupBy("date_value", *named(accntnum=fold("accntnum")), *keys).agg(*aggregates)
 
 
@@ -187,12 +187,12 @@ def _location_rows(
     The main row keeps all terms and a token contents value of 1, because the platform drops a
     coverage without value and its limit with it.
     """
-    keyed = buildings.withColumns(
-        {"association_key": fold("association_name"), "location_key": fold("location_id")}
-    )
+    keys = {"association_key": fold("association_name"), "location_key": fold("location_id")}
     # The elevation join comes last: its key spreads a large association evenly again.
-    located = keyed.join(_account_numbers(lookups), ["date_value", "association_key"]).join(
-        _elevations(lookups), ["date_value", "location_key"]
+    located = (
+        buildings.withColumns(keys)
+        .join(_account_numbers(lookups), ["association_key", "date_value"])
+        .join(_elevations(lookups), ["location_key", "date_value"])
     )
     parts = F.when(_has_contents_row(), F.lit([False, True])).otherwise(F.lit([False]))
     rows = for_each_program(located.withColumn("contents_row", F.explode(parts)), programs)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import all_of, length_of
 from perilworks.functions.text import has_text
 
-ACCOUNT_KEY = ["db_name", "accgrpid"]
+# A sort is fastest when its first key tells rows apart, and database names all start alike.
+ACCOUNT_KEY = ["accgrpid", "db_name"]
 
 
 def named_like(wanted: Sequence[str], unwanted: Sequence[str] = ()) -> Column:

@@ -103,7 +103,7 @@ def new_memberships(
     wanted = (
         assignments(accounts, first_membership)
         .join(targets, PORTFOLIO_KEY)
-        .join(present, [*PORTFOLIO_KEY, "accgrpid"], "left_anti")
+        .join(present, ["accgrpid", *PORTFOLIO_KEY], "left_anti")
     )
     order = ["portinfoid", "first_membership", "accgrpid"]
     numbered = number_rows(wanted, "position", order, within=["db_name"])

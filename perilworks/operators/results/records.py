@@ -38,13 +38,15 @@ def side_by_side(
     """Per key, the last record by ``order`` of each side of ``is_prod``, as ``prod`` and ``test``.
 
     One aggregation does the work of two de-duplications and a full outer join, and treats a null
-    key like any other.
+    key like any other. ``keys`` go from coarse to fine.
     """
     content, is_prod = F.struct(*fields), F.col("is_prod")
-    return records.groupBy(*keys).agg(
+    # This aggregation sorts, which is fastest when the first key tells rows apart.
+    aligned = records.groupBy(*reversed(keys)).agg(
         F.max_by(content, F.when(is_prod, F.col(order))).alias("prod"),
         F.max_by(content, F.when(~is_prod, F.col(order))).alias("test"),
     )
+    return aligned.select(*keys, "prod", "test")
 
 
 def keyed_findings(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:

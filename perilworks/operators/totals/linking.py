@@ -80,7 +80,7 @@ def link_exposures(
     key = F.col("account_key")
     summed = (
         sites.select("date_value", "program", *named(account_key=fold("accntnum"), **columns))
-        .join(_repeated_ids(exposures), ["date_value", "account_key"], "left")
+        .join(_repeated_ids(exposures), ["account_key", "date_value"], "left")
         .groupBy("date_value", "program", *labels, F.when(F.col("copies") > 1, key).alias("unit"))
         .agg(
             *named(account_rows=F.count("*"), numbers=F.count(key)),

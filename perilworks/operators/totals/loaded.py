@@ -32,21 +32,22 @@ _POLICY_AMOUNTS = (
 )
 
 
-def is_flood_database() -> Column:
-    return named_like(["USFL"])
-
-
-def portfolio_totals(accounts: DataFrame, locations: DataFrame) -> DataFrame:
+def portfolio_totals(
+    accounts: DataFrame, locations: DataFrame, flood: bool | None = None
+) -> DataFrame:
     """Policy and location totals per database and portfolio, once per membership.
 
     Policies and locations are summed apart and then put side by side, so they never multiply
     each other. Flood databases merge their client portfolios, count accounts rather than
-    policies, and report sublimits.
+    policies, and report sublimits. With ``flood`` set, only that kind of database is totalled,
+    and the other kind's rules drop out of the plan.
     """
-    names = _reported_names(F.col("portfolios.portname"))
-    sides = union_all(
-        [_policy_totals(accounts, names), _location_totals(accounts, locations, names)]
-    )
+    is_flood = named_like(["USFL"])
+    if flood is not None:
+        accounts, locations = accounts.where(is_flood == flood), locations.where(is_flood == flood)
+        is_flood = F.lit(flood)
+    on_policies = _policy_totals(accounts, is_flood)
+    sides = union_all([on_policies, _location_totals(accounts, locations, is_flood)])
     return sides.groupBy("db_name", "portname").agg(
         or_else(F.sum("policy_count"), 0).alias("policy_count"),
         *[total_or_zero(name).alias(name) for name in _POLICY_AMOUNTS],
@@ -84,38 +85,36 @@ def approximate_location_counts(accounts: DataFrame, locations: DataFrame) -> Da
     )
 
 
-def _reported_names(portnames: Column) -> Column:
+def _reported_names(is_flood: Column) -> Column:
     def merged(name: Column) -> Column:
         return F.when(has_text(name, "clay"), CLIENT_FLOOD_PORTFOLIO).otherwise(name)
 
-    return F.when(is_flood_database(), F.transform(portnames, merged)).otherwise(portnames)
+    stored = F.col("portfolios.portname")
+    return F.when(is_flood, F.transform(stored, merged)).otherwise(stored)
 
 
-def _is_commercial() -> Column:
-    return F.col("is_flood") & (F.col("portname") == COMMERCIAL_PORTFOLIO)
+def _is_commercial(is_flood: Column) -> Column:
+    return (F.col("portname") == COMMERCIAL_PORTFOLIO) & is_flood
 
 
-def _policy_totals(accounts: DataFrame, portnames: Column) -> DataFrame:
+def _policy_totals(accounts: DataFrame, is_flood: Column) -> DataFrame:
     policies = (
-        accounts.select(
-            "db_name", "policies", *named(names=portnames, is_flood=is_flood_database())
-        )
+        accounts.select("db_name", "policies", _reported_names(is_flood).alias("names"))
         .select("*", F.posexplode("policies").alias("policy_index", "policy"))
         .select("*", "policy.*", F.posexplode_outer("names").alias("membership", "portname"))
         .where(F.col("membership").isNotNull())
     )
-    is_flood = F.col("is_flood")
-    is_first_of_account = (F.col("policy_index") == 0) & (
-        F.array_position("names", F.col("portname")) == F.col("membership") + 1
-    )
+    is_first_membership = F.array_position("names", F.col("portname")) == F.col("membership") + 1
+    is_first_of_account = (F.col("policy_index") == 0) & is_first_membership
     # The platform reports a commercial policy's blanket limit next to each of its coverage limits.
     blanket_repeats = F.greatest(length_of("coverage_limits"), F.lit(1))
     commercial_limit = array_total("coverage_limits") + or_else("blanlimamt", 0) * blanket_repeats
+    limit = F.when(_is_commercial(is_flood), commercial_limit).otherwise(F.col("blanlimamt"))
     amounts = named(
         policy_premium="blanpreamt",
         attachment_point="undcovamt",
         policy_deductible="blandedamt",
-        policy_limit=F.when(_is_commercial(), commercial_limit).otherwise(F.col("blanlimamt")),
+        policy_limit=limit,
         policy_sublimit=F.when(is_flood, array_total("condition_limits")),
         is_counted=~is_flood | is_first_of_account,
     )
@@ -126,25 +125,23 @@ def _policy_totals(accounts: DataFrame, portnames: Column) -> DataFrame:
     )
 
 
-def _location_totals(accounts: DataFrame, locations: DataFrame, portnames: Column) -> DataFrame:
+def _location_totals(accounts: DataFrame, locations: DataFrame, is_flood: Column) -> DataFrame:
     def site_deductible(*perils: str) -> Column:
         return array_total("details", lambda d: F.when(d["peril"].isin(*perils), d["sitededamt"]))
 
-    on_site = F.when(is_flood_database(), site_deductible("hu")).otherwise(
-        site_deductible(*SITE_DEDUCTIBLE_PERILS)
-    )
+    on_site = F.when(is_flood, 0).otherwise(site_deductible(*SITE_DEDUCTIBLE_PERILS))
     amounts = named(
         locnum=fold("locnum"),
-        is_flood=is_flood_database(),
         replacement_value=array_total("coverages.valueamt"),
         location_limit=array_total("coverages.limitamt"),
-        on_coverages=array_total("coverages.deductamt"),
-        on_site=on_site,
+        deductible=array_total("coverages.deductamt") + on_site,
+        commercial_extra=F.when(is_flood, site_deductible("hu")),
     )
-    placed = locations_by_portfolio(accounts, locations.select(*ACCOUNT_KEY, *amounts), portnames)
-    counted_site = F.when(~F.col("is_flood") | _is_commercial(), F.col("on_site")).otherwise(0)
+    valued = locations.select(*ACCOUNT_KEY, *amounts)
+    with_extra = F.when(_is_commercial(is_flood), F.col("deductible") + F.col("commercial_extra"))
     return (
-        placed.withColumn("location_deductible", F.col("on_coverages") + counted_site)
+        locations_by_portfolio(accounts, valued, _reported_names(is_flood))
+        .withColumn("location_deductible", with_extra.otherwise(F.col("deductible")))
         .groupBy("db_name", "portname")
         .agg(
             *named(location_count=F.count_distinct("locnum"), location_rows=F.count("locnum")),

@@ -178,7 +178,8 @@ def import_files_full_layout(
 ) -> DataFrame:
     """Like ``data_extraction``, but in the platform's complete layout with all its constants.
 
-    The files are stored under 'platform_' plus their standard name.
+    The files are stored under 'platform_' plus their standard name. The tables behind them take
+    the place of those of ``data_extraction``, so that reconciliation checks what was delivered.
     """
     exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
     periods = _chosen_periods(exposures, periods)

@@ -82,8 +82,8 @@ def edm_totals_perils(
     The databases are found by name. An account counts once per membership, so one that was added
     to a portfolio twice shows up as a mismatch.
     """
-    chosen = in_cycle(period, cycle_type) & ~loaded.is_flood_database()
-    return loaded.portfolio_totals(*read_databases(spark, data_dir, chosen))
+    databases = read_databases(spark, data_dir, in_cycle(period, cycle_type))
+    return loaded.portfolio_totals(*databases, flood=False)
 
 
 def edm_totals_flood(
@@ -94,8 +94,8 @@ def edm_totals_flood(
     Flood merges its client portfolios into one, counts accounts instead of policies and reports
     sublimits. Commercial flood adds its coverage limits and site deductibles.
     """
-    chosen = in_cycle(period, cycle_type) & loaded.is_flood_database()
-    return loaded.portfolio_totals(*read_databases(spark, data_dir, chosen))
+    databases = read_databases(spark, data_dir, in_cycle(period, cycle_type))
+    return loaded.portfolio_totals(*databases, flood=True)
 
 
 def geocoding_summary(

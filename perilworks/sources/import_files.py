@@ -21,9 +21,9 @@ FILE = "file_name"
 class ImportFiles:
     """Access to the tables and files of some periods.
 
-    A table is stored under ``prefix`` plus its standard name, and its text files under that name
-    plus '.tsv'. Many are written in one pass, but each is replaced on its own, so a rerun leaves
-    other periods and programs alone.
+    A table is stored under its standard name, and its text files under '<prefix><name>.tsv'. Many
+    are written in one pass, but each is replaced on its own, so a rerun leaves other periods and
+    programs alone.
     """
 
     store: Store
@@ -47,14 +47,14 @@ class ImportFiles:
         }
 
     def has_tables(self, programs: Sequence[Program], kind: str) -> bool:
-        return all(self.prefix + name in self.store for name in self.names(programs, kind).values())
+        return all(name in self.store for name in self.names(programs, kind).values())
 
     def has_any_table(self, programs: Sequence[Program]) -> bool:
         names = [name for kind in KINDS for name in self.names(programs, kind).values()]
-        return any(self.prefix + name in self.store for name in names)
+        return any(name in self.store for name in names)
 
     def read_tables(self, programs: Sequence[Program], kind: str) -> DataFrame:
-        return self.store.read(*[self.prefix + n for n in self.names(programs, kind).values()])
+        return self.store.read(*self.names(programs, kind).values())
 
     def write_tables(
         self, rows: DataFrame, programs: Sequence[Program], kind: str, keep_stored: bool = False
@@ -63,11 +63,9 @@ class ImportFiles:
 
         With ``keep_stored``, only the tables that the store lacks are written.
         """
-        names = [
-            name
-            for name in self.names(programs, kind).values()
-            if not (keep_stored and self.prefix + name in self.store)
-        ]
+        names = list(self.names(programs, kind).values())
+        if keep_stored:
+            names = [name for name in names if name not in self.store]
         folder = self.store.new_folder(f"import_{kind.lower()}s")
         in_periods = rows.where(F.col("date_value").isin(list(self.periods)))
         filed = in_periods.withColumn(FILE, self._name_of_row(kind)).where(F.col(FILE).isin(names))
@@ -75,7 +73,7 @@ class ImportFiles:
         written = files.partition_folders(self.store.spark, folder)
         with self.store.commit():
             for name in names:
-                self.store.publish(self.prefix + name, written.get(name), rows.schema)
+                self.store.publish(name, written.get(name), rows.schema)
         return self.store.spark.read.schema(filed.schema).parquet(folder).drop(FILE)
 
     def export(
