@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import or_else
+from perilworks.functions.amounts import totals
+from perilworks.functions.columns import named, or_else
 from perilworks.functions.text import fold, is_one_of
-from perilworks.operators.imports.layouts import KINDS
+from perilworks.operators.imports.layouts import ACCOUNT, KINDS, LOCATION
 from perilworks.operators.imports.programs import (
     CLIENT_UNIT,
     PERIL_FAMILIES,
@@ -27,6 +28,11 @@ _ASSOCIATION_GROUPS = {
     Family.COMMERCIAL_FLOOD: exposure_groups.COMMERCIAL_FLOOD,
     Family.EXCESS_FLOOD: exposure_groups.EXCESS_FLOOD,
 }
+# What is counted and what is summed in each kind of table.
+_ASSOCIATION_SIDES = {
+    ACCOUNT: ("accntnum", linking.ACCOUNT_TERMS),
+    LOCATION: ("locnum", linking.LOCATION_TERMS),
+}
 
 
 def peril_totals(tables: ImportTables, product_groups: DataFrame) -> DataFrame:
@@ -44,12 +50,8 @@ def derived_peril_totals(exposures: DataFrame, product_groups: DataFrame) -> Dat
 
 def flood_totals(tables: ImportTables) -> DataFrame:
     """Totals per period and exposure group of the three flood programs."""
-    associations = [
-        _association_totals(*_both_tables(tables, family), group)
-        for family, group in _ASSOCIATION_GROUPS.items()
-    ]
     single_locations = _other_flood_totals(*_both_tables(tables, Family.OTHER_FLOOD))
-    return union_all([*associations, single_locations])
+    return union_all([_association_totals(tables), single_locations])
 
 
 def _both_tables(tables: ImportTables, *families: Family) -> list[DataFrame]:
@@ -81,15 +83,29 @@ def _other_flood_totals(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     return summed.select("date_value", "exposure_group", *ALL_ATTRIBUTES)
 
 
-def _association_totals(accounts: DataFrame, locations: DataFrame, group: str) -> DataFrame:
-    """Totals per period of commercial or excess flood, with each table summed on its own."""
-    on_accounts = accounts.groupBy("date_value").agg(
-        F.count_distinct(fold("accntnum")).alias("policy_count"),
-        *linking.attribute_sums(accounts, linking.ACCOUNT_TERMS),
+def _association_totals(tables: ImportTables) -> DataFrame:
+    """Totals per period of commercial and excess flood, whose tables are summed without linking."""
+
+    def entries(family: Family, kind: str) -> DataFrame:
+        rows = tables(programs_in(family, among=TOTALLED_PROGRAMS), kind)
+        number, terms = _ASSOCIATION_SIDES[kind]
+        marks = named(exposure_group=F.lit(_ASSOCIATION_GROUPS[family]), kind=F.lit(kind))
+        figures = named(number=fold(number), **linking.attribute_amounts(rows, terms))
+        return rows.select("date_value", *marks, *figures)
+
+    is_account, number = F.col("kind") == ACCOUNT, F.col("number")
+    counts = named(
+        has_accounts=F.bool_or(is_account),
+        policy_count=F.count(F.when(is_account, number)),
+        location_count=F.count(F.when(~is_account, number)),
     )
-    on_locations = locations.groupBy("date_value").agg(
-        F.count_distinct(fold("locnum")).alias("location_count"),
-        *linking.attribute_sums(locations, linking.LOCATION_TERMS),
+    sums = totals(*linking.ACCOUNT_TERMS, *linking.LOCATION_TERMS)
+    return (
+        union_all(entries(family, kind) for family in _ASSOCIATION_GROUPS for kind in KINDS)
+        .groupBy("date_value", "exposure_group", "kind", "number")
+        .agg(*sums)
+        .groupBy("date_value", "exposure_group")
+        .agg(*counts, *sums)
+        .where(F.col("has_accounts"))
+        .select("date_value", "exposure_group", *ALL_ATTRIBUTES)
     )
-    both = on_accounts.join(on_locations, "date_value", "left").fillna({"location_count": 0})
-    return both.select("date_value", F.lit(group).alias("exposure_group"), *ALL_ATTRIBUTES)

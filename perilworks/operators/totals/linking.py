@@ -40,9 +40,11 @@ _AMOUNTS = (*ACCOUNT_TERMS, *LOCATION_TERMS)
 _NUMBER = ("account_key", "date_value", "program")
 
 
-def attribute_sums(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> list[Column]:
-    """Aggregate each attribute of ``terms`` over import rows."""
-    return named(**{name: total(amount) for name, amount in _attributes(rows, terms).items()})
+def attribute_amounts(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """The amount of each attribute of ``terms`` on one of the import rows."""
+    available = set(rows.columns)
+    present = {name: [f for f in fields if f in available] for name, fields in terms.items()}
+    return {name: add(*fields) if fields else zero_total() for name, fields in present.items()}
 
 
 def link_tables(
@@ -51,10 +53,10 @@ def link_tables(
     """Link an account table to a location table; ``labels`` are computed on the accounts."""
     number = [fold("accntnum").alias("account_key"), "date_value", "program"]
     on_accounts = accounts.groupBy(*number, *named(**labels)).agg(
-        F.count("*").alias("account_rows"), *attribute_sums(accounts, ACCOUNT_TERMS)
+        F.count("*").alias("account_rows"), *_sums(accounts, ACCOUNT_TERMS)
     )
     on_locations = locations.groupBy(*number).agg(
-        F.count("*").alias("location_rows"), *attribute_sums(locations, LOCATION_TERMS)
+        F.count("*").alias("location_rows"), *_sums(locations, LOCATION_TERMS)
     )
     linked = on_accounts.join(on_locations, list(_NUMBER), "left")
     # The window sees one row per label of a number, and reuses the join's shuffle and sort.
@@ -76,7 +78,7 @@ def link_exposures(
     where they are read. Only those with a repeated id are brought together by number.
     """
     sites = site_accounts_with_terms(exposures, programs)
-    columns = {**labels, **_attributes(sites, ACCOUNT_TERMS | LOCATION_TERMS)}
+    columns = {**labels, **attribute_amounts(sites, ACCOUNT_TERMS | LOCATION_TERMS)}
     key = F.col("account_key")
     summed = (
         sites.select("date_value", "program", *named(account_key=fold("accntnum"), **columns))
@@ -121,11 +123,8 @@ def sum_linked(linked: DataFrame, labels: Sequence[str], flags: Sequence[str] =
     )
 
 
-def _attributes(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """Each attribute's amount on one import row."""
-    available = set(rows.columns)
-    present = {name: [f for f in fields if f in available] for name, fields in terms.items()}
-    return {name: add(*fields) if fields else zero_total() for name, fields in present.items()}
+def _sums(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> list[Column]:
+    return [total(amount).alias(name) for name, amount in attribute_amounts(rows, terms).items()]
 
 
 def _repeated_ids(exposures: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import array_total, total_or_zero, totals
-from perilworks.functions.columns import length_of, named, or_else, record
+from perilworks.functions.columns import length_of, named, or_else, or_empty, record
 from perilworks.functions.text import fold, has_text
 from perilworks.operators.platform.databases import (
     ACCOUNT_KEY,
@@ -23,6 +23,8 @@ SITE_DEDUCTIBLE_PERILS = ("eq", "hu", "to", "fr")
 # 2^14 registers give distinct counts a standard error below one percent.
 SKETCH_BITS = 14
 
+_POLICY_FIELDS = ("blanpreamt", "undcovamt", "blandedamt", "blanlimamt")
+_FLOOD_FIELDS = ("coverage_limits", "condition_limits")
 _POLICY_AMOUNTS = (
     "policy_premium",
     "attachment_point",
@@ -98,9 +100,14 @@ def _is_commercial(is_flood: Column) -> Column:
 
 
 def _policy_totals(accounts: DataFrame, is_flood: Column) -> DataFrame:
+    # Exploding ``policies`` itself would read all its fields from disk.
+    needed = F.arrays_zip(
+        *[F.col(f"policies.{name}").alias(name) for name in _POLICY_FIELDS],
+        *[or_empty(F.when(is_flood, F.col(f"policies.{n}"))).alias(n) for n in _FLOOD_FIELDS],
+    )
+    policy = F.posexplode(needed).alias("policy_index", "policy")
     policies = (
-        accounts.select("db_name", "policies", _reported_names(is_flood).alias("names"))
-        .select("*", F.posexplode("policies").alias("policy_index", "policy"))
+        accounts.select("db_name", _reported_names(is_flood).alias("names"), policy)
         .select("*", "policy.*", F.posexplode_outer("names").alias("membership", "portname"))
         .where(F.col("membership").isNotNull())
     )

@@ -3,7 +3,7 @@
 The rules are data. ``name_findings`` checks any number of them with one aggregation and one join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,12 +46,12 @@ class Unique:
     code: str = "DUPLICATE"
 
     @property
-    def headers(self) -> Sequence[str]:
-        return [self.header]
+    def checked(self) -> Sequence[Place]:
+        return [(self.sheet, self.header)]
 
     @property
     def sources(self) -> Sequence[Place]:
-        return [(self.sheet, self.header)]
+        return self.checked
 
     def is_broken(self, first_row: Mapping[Place, Column]) -> Column:
         return first_row[self.sheet, self.header] < F.col("row_num")
@@ -67,6 +67,10 @@ class Link:
     defined_in: Sequence[Place]
     earlier_in: Sequence[Place] = ()
 
+    @property
+    def checked(self) -> Sequence[Place]:
+        return [(self.sheet, header) for header in self.headers]
+
     @property
     def sources(self) -> Sequence[Place]:
         return [*self.defined_in, *self.earlier_in]
@@ -114,41 +118,41 @@ def name_findings(sheet_rows: DataFrame, rules: Sequence[Unique | Link]) -> Data
     One aggregation notes, per workbook and name, the first row in each defining place. After
     one join to that index, each rule is a test on the cell's own row.
     """
-    places = list(dict.fromkeys(place for rule in rules for place in rule.sources))
-    first_rows = {
-        f"first_row_{index}": F.min(F.when(_is_at(sheet, [header]), F.col("row_num")))
-        for index, (sheet, header) in enumerate(places)
-    }
-    index = _names(sheet_rows, places).groupBy(WORKBOOK, "name").agg(*named(**first_rows))
-    uses = _names(sheet_rows, [(rule.sheet, header) for rule in rules for header in rule.headers])
-
-    first_row = {place: F.col(name) for place, name in zip(places, first_rows)}
+    sources = _numbered(place for rule in rules for place in rule.sources)
+    checked = _numbered(place for rule in rules for place in rule.checked)
+    first_rows = [
+        F.min(F.when(F.col("place") == number, F.col("row_num"))).alias(f"first_row_{number}")
+        for number in sources.values()
+    ]
+    index = _names(sheet_rows, sources).groupBy(WORKBOOK, "name").agg(*first_rows)
+    indexed = join_lookup(_names(sheet_rows, checked), index, [WORKBOOK, "name"])
+
+    first_row = {place: F.col(f"first_row_{number}") for place, number in sources.items()}
     breaches: dict[str, list[Column]] = {}
     for rule in rules:
-        breach = _is_at(rule.sheet, rule.headers) & rule.is_broken(first_row)
-        breaches.setdefault(rule.code, []).append(breach)
-    indexed = join_lookup(uses, index, [WORKBOOK, "name"])
+        applies = F.col("place").isin([checked[place] for place in rule.checked])
+        breaches.setdefault(rule.code, []).append(applies & rule.is_broken(first_row))
     found = tag_rows(indexed, "code", {code: any_of(parts) for code, parts in breaches.items()})
-    return found.select(
-        WORKBOOK, "sheet", "row_num", _shown_header().alias("header"), "code", "value"
-    )
+    header = _shown_header().alias("header")
+    return found.select(WORKBOOK, "sheet", "row_num", header, "code", "value")
 
 
-def _is_at(sheet: str, headers: Sequence[str]) -> Column:
-    return (F.col("sheet") == sheet) & F.col("header").isin(*headers)
+def _numbered(places: Iterable[Place]) -> dict[Place, int]:
+    return {place: number for number, place in enumerate(dict.fromkeys(places))}
 
 
 def _shown_header() -> Column:
     return F.coalesce(translate("header", _SHOWN_UNDER), "header")
 
 
-def _names(sheet_rows: DataFrame, places: Sequence[Place]) -> DataFrame:
-    """The filled cells in the given places: the ``name`` to compare and the ``value`` to show."""
-    headers: dict[str, list[str]] = {}
-    for sheet, header in dict.fromkeys(places):
-        headers.setdefault(sheet, []).append(header)
-    rows = sheet_rows.where(F.col("sheet").isin(*headers)).withColumn("cell", json_map("cells"))
-    cells = rows.withColumn("header", F.explode(translate("sheet", headers, "array<string>")))
+def _names(sheet_rows: DataFrame, places: Mapping[Place, int]) -> DataFrame:
+    """The filled cells by ``place`` number: the ``name`` to compare and the ``value`` to show."""
+    by_sheet: dict[str, list[dict]] = {}
+    for (sheet, header), number in places.items():
+        by_sheet.setdefault(sheet, []).append({"header": header, "place": number})
+    own_places = translate("sheet", by_sheet, "array<struct<header string, place int>>")
+    rows = sheet_rows.where(F.col("sheet").isin(*by_sheet)).withColumn("cell", json_map("cells"))
+    cells = rows.select("*", F.inline(own_places))
     cell, header = F.col("cell"), F.col("header")
     peril, product = cell["Peril"], cell["Product Group"]
     pair = F.when(peril.isNotNull() & product.isNotNull(), F.to_json(F.array(peril, product)))
@@ -158,4 +162,5 @@ def _names(sheet_rows: DataFrame, places: Sequence[Place]) -> DataFrame:
         .otherwise(cell[header])
     )
     texts = named(name=name, value=cell[_shown_header()])
-    return cells.select(WORKBOOK, "sheet", "row_num", "header", *texts).dropna(subset="name")
+    located = cells.select(WORKBOOK, "sheet", "row_num", "header", "place", *texts)
+    return located.dropna(subset="name")

@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "200",
     # The JVM only interprets a longer method, which is slower than running the operators apart.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state grows with the number of jobs and polls, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

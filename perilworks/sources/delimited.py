@@ -24,6 +24,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # By default a NUL character has this role, and one next to a quote is lost on reading.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -53,11 +55,15 @@ def read_delimited(
     schema: T.StructType,
     separator: str = TAB,
     line_end: str = "\n",
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read files whose columns are those of ``schema``; a file with another header is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
+    """Read files whose columns are those of ``schema``; a file with another header is an error.
+
+    A file whose values may hold ``line_breaks`` is read by one task; any other can be split.
+    """
+    reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, lineSep=line_end)
     return reader.csv(
-        list(paths), sep=separator, lineSep=line_end, columnNameOfCorruptRecord=MALFORMED
+        list(paths), multiLine=line_breaks, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED
     )
 
 
@@ -66,7 +72,9 @@ def read_headers(spark: SparkSession, path: str, separator: str = TAB) -> list[s
     return _split_header(_first_line(spark, path), separator)
 
 
-def read_delivered(spark: SparkSession, path: str, schema: str, separator: str = TAB) -> DataFrame:
+def read_delivered(
+    spark: SparkSession, path: str, schema: str, separator: str = TAB, line_breaks: bool = True
+) -> DataFrame:
     """Read someone else's files, which must have the declared columns in any order and case.
 
     Other columns are left out. A record that does not fit the declared types keeps its raw text
@@ -84,7 +92,7 @@ def read_delivered(spark: SparkSession, path: str, schema: str, separator: str =
         [T.StructField(h, types.get(h.lower(), T.StringType())) for h in [*headers, MALFORMED]]
     )
     line_end = "\r\n" if line.endswith("\r") else "\n"
-    records = read_delimited(spark, [path], in_file, separator, line_end)
+    records = read_delimited(spark, [path], in_file, separator, line_end, line_breaks)
     wanted = [F.col(f"`{by_name[name.lower()]}`").alias(name) for name in declared.names]
     return records.select(*wanted, MALFORMED)
 

@@ -17,6 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilworks.sources.schemas import SCHEMAS
 
+# With these, Spark treats a few thousand rows as it would treat billions, and splits a hot
+# partition only where the plan itself allows it.
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
+
 
 def sheet(name: str, *rows: dict, workbook: int = 1) -> list[dict]:
     """Rows of ``sheet_rows``, numbered from 2 like those below a spreadsheet's header."""
@@ -72,7 +83,7 @@ def started_together(
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after the rows have been computed."""
     rows.collect()
-    return _plan(rows).split("== Initial Plan ==")[0]
+    return _plan(rows).split("\n+- == Initial Plan ==")[0]
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:

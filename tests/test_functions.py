@@ -62,10 +62,10 @@ def test_json_kind_tells_numbers_from_numerals(spark):
 
 def test_array_total_skips_nulls_and_outgrows_the_money_type(spark):
     largest = Decimal("9999999999999999.99")
-    lists = [([largest, None, largest],), ([None],), ([],), (None,)]
+    lists = [([largest, None, largest],), ([largest, None] * 6,), ([None],), ([],), (None,)]
     rows = spark.createDataFrame(lists, "entries array<decimal(18,2)>")
     found = [row[0] for row in rows.select(amounts.array_total("entries")).collect()]
-    assert found == [2 * largest, 0, 0, 0]
+    assert found == [2 * largest, 6 * largest, 0, 0, 0]
 
 
 @pytest.mark.parametrize(

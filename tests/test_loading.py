@@ -19,8 +19,8 @@ HEADER = "period\tLOCNUM\tStreet\tState\tZipCode\tLatitude\tCV4VAL\tInceptDate\t
 
 
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text('a é,#"\\\t\r\n', min_size=1), min_size=20, max_size=60))
-@example(['"', '""', "\\", '\\"', "\r", "\r\n", " x ", "#x", "NULL", "y" * 50_000])
+@given(st.lists(st.text('a é,#"\\\t\r\n\0', min_size=1), min_size=20, max_size=60))
+@example(['"', '""', "\\", '\\"', "\r", "\r\n", " x ", "#x", "NULL", 'a\0"b', "y" * 50_000])
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("text") / "out")
     records = [(text, number, text) for number, text in enumerate(texts)]
@@ -49,6 +49,18 @@ def test_bad_records_are_quarantined(spark, store, tmp_path, line_end):
     assert tuples(store.read("quarantined_locations"), "locnum") == [(None,), ("type",), ("year",)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_without_line_breaks_is_split(spark, store, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = [HEADER, *[f"202509\tL{number}\t\t\t\t\t\t\t{number}\t" for number in range(500)]]
+    path = tmp_path / "locations.tsv"
+    path.write_bytes(line_end.join(lines).encode())
+    loading.load_location_file(spark, str(path), store=store, line_breaks=False)
+    loaded = store.read("loaded_locations")
+    assert tuples(loaded, "yearbuilt") == [(number,) for number in range(500)]
+    assert len(loaded.inputFiles()) > 1
+
+
 def test_a_missing_file_or_header_is_refused(spark, store, tmp_path):
     path = tmp_path / "locations.tsv"
     with pytest.raises(FileNotFoundError):

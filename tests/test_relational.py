@@ -8,15 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from perilworks.operators import graphs, relational
-from tests.support import assert_same_rows, final_plan, tuples
-
-SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-}
+from tests.support import SMALL_PARTITIONS, assert_same_rows, final_plan, tuples
 
 
 @pytest.fixture
