@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from perilworks import cli
@@ -66,3 +68,8 @@ def test_every_job_explains_itself_on_the_command_line(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.find_jobs())
+
+
+def test_every_job_is_in_the_list_of_jobs():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in listing] == []
