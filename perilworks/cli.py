@@ -10,7 +10,9 @@ from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from perilworks.functions.columns import is_true
 from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.quality import Rule
 from perilworks.plans import (
@@ -52,7 +54,7 @@ _JOB_MODULES = (
     delivery,
     housekeeping,
 )
-_COMMON_OPTIONS = ("job", "input", "output", "master", "store")
+_COMMON_OPTIONS = ("job", "input", "output", "require", "master", "store")
 
 # How the text of an option becomes a job's parameter, by the parameter's type.
 _READERS: dict[Any, dict[str, Any]] = {
@@ -89,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, source, output, master, root = map(options.pop, _COMMON_OPTIONS)
+    job, source, output, condition, master, root = map(options.pop, _COMMON_OPTIONS)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark, parameters = build_session(master), inspect.signature(job).parameters
@@ -99,11 +101,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
             source = WithChanges(source, store)
         if "store" in parameters:
             options["store"] = store
-    result = job(spark, source, **options)
+    _deliver(job(spark, source, **options), output, condition)
+
+
+def _deliver(result: DataFrame, output: str | None, condition: str | None) -> None:
+    """Write or show the result, and then fail the command if a row breaks the ``condition``."""
     if output:
         result.write.parquet(output)
+        result = result.sparkSession.read.schema(result.schema).parquet(output)
     else:
         result.show(truncate=False)
+    if condition and (breaking := result.where(~is_true(F.expr(condition))).count()):
+        raise SystemExit(f"{breaking} rows do not meet {condition}")
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -113,6 +122,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.set_defaults(job=job)
     command.add_argument("input", help="the folder of the input tables, or the file to load")
     command.add_argument("--output", help="a new folder for the result; else a preview is shown")
+    command.add_argument("--require", metavar="SQL", help="fail unless every row meets this")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     command.add_argument(
         "--store",

@@ -48,6 +48,7 @@ class FactorModel:
 
 def fit(training: DataFrame, amount: str) -> FactorModel:
     """Learn from rows with ``traits``, ``size`` and the ``amount``. They are read several times."""
+    # A trait that every row has comes first and gives the row count from the same pass.
     every_row = ""
     frequencies = (
         training.select(F.explode(F.array_append("traits", every_row)).alias("trait"))

@@ -138,7 +138,9 @@ def sum_event_losses(members: DataFrame, losses: DataFrame, group: Sequence[str]
     )
     annual_loss = F.sum(F.col("loss") * F.col("rate"))
     sums = named(member_count=F.count("*"), loss=F.sum("loss"), annual_loss=annual_loss)
-    return latest.join(members, "analysis_id").groupBy(*group, "perspective", "event_id").agg(*sums)
+    # Placed by event first, the records need no shuffle once the join has repeated them per group.
+    in_groups = latest.repartition("event_id", "perspective").join(members, "analysis_id")
+    return in_groups.groupBy(*group, "perspective", "event_id").agg(*sums)
 
 
 def _choose_samples(

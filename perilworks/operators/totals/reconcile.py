@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import TOTAL, total
 from perilworks.functions.columns import constant, named, or_else
-from perilworks.functions.text import fold
 from perilworks.operators.relational import union_all
 from perilworks.operators.totals.attributes import (
     ALL_ATTRIBUTES,
@@ -48,13 +47,6 @@ def reconcile(
     return paired.withColumns({"difference": difference, "status": status})
 
 
-def as_portfolios(totals: DataFrame, portnames: DataFrame) -> DataFrame:
-    """Replace ``exposure_group`` by its folded ``portname``; an unmapped group keeps its name."""
-    mapped = totals.join(portnames, "exposure_group", "left")
-    portname = fold(F.coalesce("portname", "exposure_group"))
-    return mapped.withColumn("portname", portname).drop("exposure_group")
-
-
 def overall_verdict(comparison: DataFrame) -> DataFrame:
     """One row: how many figures were compared, how many differ, and whether all matched."""
     unmatched = F.count_if(F.col("status") != MATCH)

@@ -1,26 +1,19 @@
 """A cycle's data steps from one entry point, resumable after a stop."""
 
-import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from perilworks.plans import delivery, extraction, portfolios, reconciliation, workbooks
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
-from perilworks.sources import files
+from perilworks.sources.run_log import ACTIVE, COMPLETED, RUN_LOG, Run, read_runs, write_runs
 from perilworks.sources.store import Store
 from perilworks.sources.tables import Input
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG = "step_runs"
-RUN_LOG_SCHEMA = """step_num int, run_num int, step_name string, status string, launch int,
-    row_count bigint, started_ts timestamp, ended_ts timestamp, error_message string"""
-
 Steps = Mapping[str, Callable[[], DataFrame]]
 
 
@@ -72,53 +65,31 @@ def run_steps(steps: Steps, store: Store) -> DataFrame:
     All that a step writes is committed together with the log entry that completes it, so a
     stopped step leaves nothing behind but its failed run. A failure ends the launch.
     """
-    runs = _read_runs(store)
-    launch = max((run["launch"] for run in runs), default=0) + 1
-    for run in runs:
-        if run["status"] == "ACTIVE":
-            run.update(status="FAILED", error_message="the launch was stopped")
-
+    # A run that is still active belongs to a launch that was killed before it could say so.
+    runs = [
+        run.failed("the launch was stopped") if run.status == ACTIVE else run
+        for run in read_runs(store)
+    ]
+    launch = max((run.launch for run in runs), default=0) + 1
     for number, (name, step) in enumerate(steps.items(), start=1):
-        earlier = [run["status"] for run in runs if run["step_num"] == number]
-        if "COMPLETED" in earlier:
+        earlier = [run.status for run in runs if run.step_num == number]
+        if COMPLETED in earlier:
             logger.info("step %d, %s, was completed before", number, name)
-            continue
-        run = {"step_num": number, "run_num": len(earlier) + 1, "step_name": name, "launch": launch}
-        runs.append(_run_step(step, run | {"started_ts": _now()}, runs, store))
+        else:
+            runs.append(_run_step(step, Run(number, len(earlier) + 1, name, launch), runs, store))
     return store.read(RUN_LOG)
 
 
-def _run_step(step: Callable[[], DataFrame], run: dict, log: list[dict], store: Store) -> dict:
+def _run_step(step: Callable[[], DataFrame], run: Run, log: Sequence[Run], store: Store) -> Run:
     """Log the start of a run, do its work, and return the entry that completes it."""
-    number, name = run["step_num"], run["step_name"]
-    logger.info("starting step %d, %s", number, name)
-    _write_runs(store, [*log, run | {"status": "ACTIVE"}])
+    logger.info("starting step %d, %s", run.step_num, run.step_name)
+    write_runs(store, [*log, run])
     try:
         with store.commit():
-            row_count = store.replace(f"step_{number}_{name}", step()).count()
-            completed = run | {"status": "COMPLETED", "row_count": row_count, "ended_ts": _now()}
-            _write_runs(store, [*log, completed])
+            result = store.replace(f"step_{run.step_num}_{run.step_name}", step())
+            completed = run.completed(result.count())
+            write_runs(store, [*log, completed])
     except Exception as error:
-        failed = run | {"status": "FAILED", "error_message": str(error), "ended_ts": _now()}
-        _write_runs(store, [*log, failed])
+        write_runs(store, [*log, run.failed(str(error))])
         raise
     return completed
-
-
-def _read_runs(store: Store) -> list[dict]:
-    if RUN_LOG not in store:
-        return []
-    (folder,) = store.folders(RUN_LOG)
-    lines = files.read_text(store.spark, f"{folder}/runs.json").splitlines()
-    return [json.loads(line) for line in lines]
-
-
-def _write_runs(store: Store, runs: list[dict]) -> None:
-    """The log has one line per run, so it is written directly rather than by a Spark job."""
-    folder = store.new_folder(RUN_LOG)
-    files.create_text(store.spark, f"{folder}/runs.json", "\n".join(map(json.dumps, runs)))
-    store.publish(RUN_LOG, folder, StructType.fromDDL(RUN_LOG_SCHEMA), "json")
-
-
-def _now() -> str:
-    return datetime.now(UTC).isoformat()

@@ -12,46 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
-from perilworks.functions.columns import named
-from perilworks.functions.text import fold
 from perilworks.operators.audit import periods_of
-from perilworks.operators.imports.layouts import KINDS, LOCATION
-from perilworks.operators.imports.programs import (
-    PERIL_FAMILIES,
-    TOTALLED_PROGRAMS,
-    Program,
-    programs_in,
-)
-from perilworks.operators.imports.tables import core_rows, sharing_columns
+from perilworks.operators.imports.programs import PERIL_FAMILIES, programs_in
+from perilworks.operators.imports.sites import site_locations
 from perilworks.operators.platform import split
-from perilworks.operators.platform.databases import in_cycle
 from perilworks.operators.relational import union_all
-from perilworks.operators.totals import drilldown, geocoding, imported, loaded, reconcile, working
+from perilworks.operators.totals import checks, drilldown, reconcile
 from perilworks.operators.totals.attributes import ALL_ATTRIBUTES, FLOOD_ONLY_ATTRIBUTES, peril_of
-from perilworks.operators.workbooks import sheets
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
+from perilworks.plans.handovers import Book, Platform
 from perilworks.plans.inputs import read_databases
 from perilworks.sources.delimited import COMMA, write_delimited
 from perilworks.sources.import_files import ImportFiles
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import Input, read_table, read_tables
+from perilworks.sources.tables import Input, read_table
 
 EXTRACTION = "extraction_reconcile"
 IMPORT = "import_edm_reconcile"
 GEOCODING = "edm_geocoding_reconcile"
 THRESHOLDS = "geocode_threshold_check"
 
-# The attributes that the geocoding summary can be checked on, and its columns for them.
-_GEOCODED_ATTRIBUTES = {
-    "location_count": "risk_count",
-    "replacement_value": "trv",
-    "location_limit": "tiv",
-}
 _REPORTED_ATTRIBUTES = {
     EXTRACTION: ALL_ATTRIBUTES,
     IMPORT: ALL_ATTRIBUTES,
-    GEOCODING: tuple(_GEOCODED_ATTRIBUTES),
+    GEOCODING: tuple(checks.GEOCODED_ATTRIBUTES),
 }
 
 
@@ -71,7 +56,7 @@ def extraction_reconcile(
     """
     store = store or Store(spark)
     periods = periods or periods_of(read_table(spark, data_dir, "exposures"))
-    book = _Book(data_dir, ImportFiles(store, periods, cycle_type))
+    book = Book(spark, data_dir, ImportFiles(store, periods, cycle_type))
 
     def publish_totals(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         totals = store.replace(name, compute())
@@ -89,7 +74,7 @@ def extraction_reconcile(
             partial(publish_totals, "working_totals", book.working_totals),
             partial(publish_totals, "import_totals", stored_import_totals),
         )
-        comparison = store.replace(EXTRACTION, _compare_extraction(*sides))
+        comparison = store.replace(EXTRACTION, checks.compare_extraction(*sides))
         store.replace(f"{EXTRACTION}_verdict", reconcile.overall_verdict(comparison))
     return comparison
 
@@ -108,15 +93,15 @@ def import_edm_reconcile(
     are stored as 'edm_totals', and the comparison under this job's name.
     """
     store = store or Store(spark)
-    book = _Book(data_dir, ImportFiles(store, [period], cycle_type))
-    platform = _Platform(spark, data_dir, period, cycle_type)
+    book = Book(spark, data_dir, ImportFiles(store, [period], cycle_type))
+    platform = Platform(spark, data_dir, period, cycle_type)
     with store.commit():
         sides = run_together(
             spark,
             lambda: materialize(book.import_totals()),
             lambda: store.replace("edm_totals", platform.split_totals()),
         )
-        return store.replace(IMPORT, platform.compare_import(*sides))
+        return store.replace(IMPORT, checks.compare_import(*sides, platform.workbook))
 
 
 def edm_geocoding_reconcile(
@@ -126,8 +111,13 @@ def edm_geocoding_reconcile(
 
     A difference means locations without an address or a coverage, which no analysis will see.
     """
-    platform = _Platform(spark, data_dir, period, cycle_type)
-    return platform.compare_geocoding(materialize(platform.geocoding_summary()))
+    platform = Platform(spark, data_dir, period, cycle_type)
+    summary, totals = run_together(
+        spark,
+        lambda: materialize(platform.geocoding_summary()),
+        lambda: materialize(platform.totals().select("portname", *checks.GEOCODED_ATTRIBUTES)),
+    )
+    return checks.compare_geocoding(summary, totals, platform.workbook)
 
 
 def geocode_threshold_check(
@@ -143,8 +133,8 @@ def geocode_threshold_check(
     A share outside its range is a FAIL and points to a change in the quality of the addresses.
     With a ``store``, the result is kept there and exported with a section for each peril.
     """
-    platform = _Platform(spark, data_dir, period, cycle_type)
-    judged = platform.check_thresholds(platform.geocoding_summary())
+    platform = Platform(spark, data_dir, period, cycle_type)
+    judged = checks.compare_thresholds(platform.geocoding_summary(), platform.workbook)
     if store is None:
         return judged
     with store.commit():
@@ -214,90 +204,12 @@ def reconcile_location_drilldown(
     programs = programs_in(*PERIL_FAMILIES)
     exposures = read_table(spark, data_dir, "exposures").where(F.col("date_value") == period)
     return drilldown.location_differences(
-        core_rows(exposures, None, programs, LOCATION),
+        site_locations(exposures, programs),
         *read_databases(spark, data_dir, split.is_split(period, cycle_type)),
         [program.name for program in programs],
     )
 
 
-class _Book:
-    """The insurer's side of the hand-overs: working table and import tables of some periods."""
-
-    def __init__(self, data_dir: Input, stored: ImportFiles):
-        self.stored = stored
-        exposures, self.lookups, self.product_groups = read_tables(
-            stored.store.spark, data_dir, "exposures", "flood_lookups", "product_groups"
-        )
-        self.exposures = exposures.where(F.col("date_value").isin(list(stored.periods)))
-
-    def working_totals(self) -> DataFrame:
-        perils = working.peril_totals(self.exposures, self.product_groups)
-        return union_all(
-            [
-                perils.withColumn("policy_count", F.col("location_count")),
-                working.commercial_flood_totals(self.exposures, self.lookups),
-                working.excess_and_other_flood_totals(self.exposures),
-            ]
-        )
-
-    def import_totals(self) -> DataFrame:
-        """The totals of the stored import tables or, before extraction, of those it would store."""
-        if self.stored.has_any_table(TOTALLED_PROGRAMS):
-            self.store_missing_tables()
-            tables = self.stored.read_tables
-            perils = imported.peril_totals(tables, self.product_groups)
-        else:
-            tables = partial(core_rows, self.exposures, self.lookups)
-            perils = imported.derived_peril_totals(self.exposures, self.product_groups)
-        return union_all([imported.flood_totals(tables), perils])
-
-    def store_missing_tables(self) -> None:
-        def build(programs: Sequence[Program], kind: str) -> None:
-            if not self.stored.has_tables(programs, kind):
-                rows = core_rows(self.exposures, self.lookups, programs, kind)
-                self.stored.write_tables(rows, programs, kind, keep_stored=True)
-
-        tables = [(group, kind) for group in sharing_columns(TOTALLED_PROGRAMS) for kind in KINDS]
-        run_together(self.stored.store.spark, *[partial(build, *table) for table in tables])
-
-
-class _Platform:
-    """The platform's side: a cycle's databases, and the newest workbook to read them by."""
-
-    def __init__(self, spark: SparkSession, data_dir: Input, period: str, cycle_type: str):
-        self.accounts, self.locations = read_databases(
-            spark, data_dir, in_cycle(period, cycle_type)
-        )
-        self.workbook = sheets.newest_workbook(read_table(spark, data_dir, "sheet_rows"))
-        self.is_split = split.is_split(period, cycle_type)
-
-    def split_totals(self) -> DataFrame:
-        accounts = split.after_split(self.accounts, self.is_split)
-        return loaded.portfolio_totals(accounts, self.locations)
-
-    def geocoding_summary(self) -> DataFrame:
-        return geocoding.summarize(self.accounts, self.locations)
-
-    def compare_import(self, import_totals: DataFrame, split_totals: DataFrame) -> DataFrame:
-        sent = reconcile.as_portfolios(import_totals, sheets.group_portnames(self.workbook))
-        held = split_totals.withColumn("portname", fold("portname"))
-        return reconcile.reconcile(sent, held, ["portname"])
-
-    def compare_geocoding(self, summary: DataFrame) -> DataFrame:
-        """Before geocoding has run the summary is empty, and there is nothing to compare."""
-        comparison = reconcile.reconcile(
-            summary.select("portname", *named(**_GEOCODED_ATTRIBUTES)),
-            loaded.portfolio_totals(self.accounts, self.locations),
-            ["portname"],
-            list(_GEOCODED_ATTRIBUTES),
-        ).join(sheets.base_portfolios(self.workbook), "portname", "left_semi")
-        return comparison.where(F.lit(not summary.isEmpty()))
-
-    def check_thresholds(self, summary: DataFrame) -> DataFrame:
-        thresholds = sheets.geocode_thresholds(self.workbook)
-        return geocoding.check_thresholds(summary, thresholds, sheets.import_files(self.workbook))
-
-
 def _export_by_peril(store: Store, name: str, lines: DataFrame, unit: str) -> None:
     """Export a report with one section for each peril among its groups or portfolios ``unit``."""
     sections = lines.withColumn("peril", peril_of(unit)).sortWithinPartitions("peril", unit)
@@ -305,10 +217,6 @@ def _export_by_peril(store: Store, name: str, lines: DataFrame, unit: str) -> No
         write_delimited(sections, folder, COMMA, ["peril"])
 
 
-def _compare_extraction(working_totals: DataFrame, import_totals: DataFrame) -> DataFrame:
-    return reconcile.reconcile(working_totals, import_totals, ["date_value", "exposure_group"])
-
-
 def _run_checks(
     data_dir: Input, store: Store, period: str, cycle_type: str, check_names: Sequence[str]
 ) -> DataFrame:
@@ -316,25 +224,27 @@ def _run_checks(
 
     Every set of totals is computed once, although most take part in two checks.
     """
-    book = _Book(data_dir, ImportFiles(store, [period], cycle_type))
-    platform = _Platform(store.spark, data_dir, period, cycle_type)
-    working_totals, import_totals, split_totals, summary = run_together(
-        store.spark,
+    spark = store.spark
+    book = Book(spark, data_dir, ImportFiles(store, [period], cycle_type))
+    platform = Platform(spark, data_dir, period, cycle_type)
+    working, imported, loaded, summary = run_together(
+        spark,
         lambda: materialize(book.working_totals()),
         lambda: materialize(book.import_totals()),
         lambda: materialize(platform.split_totals()),
         lambda: materialize(platform.geocoding_summary()),
     )
-    checks = {
-        EXTRACTION: partial(_compare_extraction, working_totals, import_totals),
-        IMPORT: partial(platform.compare_import, import_totals, split_totals),
-        GEOCODING: partial(platform.compare_geocoding, summary),
-        THRESHOLDS: partial(platform.check_thresholds, summary),
+    workbook, bases = platform.workbook, platform.base_totals(loaded)
+    comparisons = {
+        EXTRACTION: lambda: checks.compare_extraction(working, imported),
+        IMPORT: lambda: checks.compare_import(imported, loaded, workbook),
+        GEOCODING: lambda: checks.compare_geocoding(summary, bases, workbook),
+        THRESHOLDS: lambda: checks.compare_thresholds(summary, workbook),
     }
 
     def run(check_name: str) -> DataFrame:
-        rows = store.replace(f"{check_name}_{period}_{cycle_type}", checks[check_name]())
+        rows = store.replace(f"{check_name}_{period}_{cycle_type}", comparisons[check_name]())
         unit = "exposure_group" if check_name == EXTRACTION else "portname"
         return rows.withColumns({"check_name": F.lit(check_name), "name": F.col(unit)})
 
-    return union_all(run_together(store.spark, *[partial(run, name) for name in check_names]))
+    return union_all(run_together(spark, *[partial(run, name) for name in check_names]))

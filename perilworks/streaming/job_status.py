@@ -10,7 +10,7 @@ from perilworks.operators.relational import last_per
 from perilworks.operators.workflow import polls
 from perilworks.operators.workflow.statuses import is_live
 from perilworks.sources.store import Store
-from perilworks.streaming.portions import Inbox, KeyedTable, extend_history, follow
+from perilworks.streaming.portions import History, Inbox, KeyedTable, follow
 
 TRACKING = "job_tracking"
 
@@ -34,12 +34,13 @@ def follow_status_changes(spark: SparkSession, inbox: Inbox, store: Store) -> Da
     in a table, not in streaming state, and the changes of the polled jobs are derived afresh.
     """
     table = KeyedTable(store, "status_changes", ["job_id"], several_rows=True)
+    history = History(store, "poll_history", "job_id")
     arriving = polls.timed(inbox.read(spark, TRACKING)).select(*polls.POLL_COLUMNS)
     table.create(polls.status_changes(arriving))
 
     def apply_portion(portion: DataFrame, number: int) -> None:
-        touched = extend_history(store, "poll_history", portion, "job_id")
-        table.upsert(polls.status_changes(touched(store.read("poll_history"))), number)
+        (all_polls,) = history.touched_by(history.extend(portion))
+        table.upsert(polls.status_changes(all_polls), number)
 
     follow(arriving, inbox, store, table.name, "append", apply_portion)
     return table.read()
@@ -54,6 +55,7 @@ def follow_hourly_counts(
     state. An hour shows as soon as it has a poll and is corrected when more arrive.
     """
     table = KeyedTable(store, "hourly_poll_counts", ["window_start", "job_status"])
+    history = History(store, "job_hours", "window_start")
     distinct_polls = (
         polls.timed(inbox.read(spark, TRACKING))
         .select("job_id", "tracked_ts", "job_status")
@@ -63,9 +65,8 @@ def follow_hourly_counts(
     table.create(polls.hourly_counts(polls.polls_per_job_hour(distinct_polls)))
 
     def apply_portion(portion: DataFrame, number: int) -> None:
-        added = polls.polls_per_job_hour(portion)
-        touched = extend_history(store, "job_hours", added, "window_start")
-        table.upsert(polls.hourly_counts(touched(store.read("job_hours"))), number)
+        (job_hours,) = history.touched_by(history.extend(polls.polls_per_job_hour(portion)))
+        table.upsert(polls.hourly_counts(job_hours), number)
 
     follow(distinct_polls, inbox, store, table.name, "append", apply_portion)
     return table.read()
@@ -83,13 +84,13 @@ def follow_batch_progress(
         return newest.join(live_jobs.drop("status"), "job_id")
 
     table = KeyedTable(store, "batch_progress", ["batch_id"])
+    history = History(store, "batch_polls", "batch_id")
     arriving = inbox.read(spark, TRACKING).select(*polls.POLL_COLUMNS)
     table.create(polls.batch_progress(live_jobs, with_batch(arriving)))
 
     def apply_portion(portion: DataFrame, number: int) -> None:
-        touched = extend_history(store, "batch_polls", with_batch(portion), "batch_id")
-        progress = polls.batch_progress(touched(live_jobs), touched(store.read("batch_polls")))
-        table.upsert(progress, number)
+        batch_polls, batch_jobs = history.touched_by(history.extend(with_batch(portion)), live_jobs)
+        table.upsert(polls.batch_progress(batch_jobs, batch_polls), number)
 
     follow(arriving, inbox, store, table.name, "append", apply_portion)
     return table.read()

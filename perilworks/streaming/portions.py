@@ -99,24 +99,38 @@ class KeyedTable:
         return current.select(columns)
 
 
-def extend_history(
-    store: Store, name: str, rows: DataFrame, key: str
-) -> Callable[[DataFrame], DataFrame]:
-    """Append rows to a history, and return a filter that keeps the values of ``key`` they touch.
+@dataclass(frozen=True)
+class History:
+    """A stored table of all that has arrived, for results that must be derived afresh per key.
 
-    Ids and times grow with the log, so the range of those values skips most files unread.
+    The ``key`` is an id or a time.
     """
-    added = store.append(name, rows)
-    if len(store.folders(name)) > MAX_PARTS:
-        store.replace(name, store.read(name).orderBy(key))
-    bounds = added.agg(F.min(key).cast("bigint") - 1, F.max(key).cast("bigint") + 1).first()
-    low, high = (F.lit(bound).cast(added.schema[key].dataType) for bound in bounds)
 
-    def touched(table: DataFrame) -> DataFrame:
-        in_range = table.where(F.col(key).between(low, high))
-        return only_with(in_range, added.select(key).distinct(), key)
+    store: Store
+    name: str
+    key: str
+
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Add a portion's rows, and return them as stored."""
+        added = self.store.append(self.name, rows)
+        if len(self.store.folders(self.name)) > MAX_PARTS:
+            self.store.replace(self.name, self.read().orderBy(self.key))
+        return added
 
-    return touched
+    def read(self) -> DataFrame:
+        return self.store.read(self.name)
+
+    def touched_by(self, added: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+        """The rows of the history, and then of other ``tables``, whose key occurs in ``added``.
+
+        Ids and times grow with the log, so the range of those keys skips most files unread.
+        """
+        # As a number a time loses its fraction of a second, hence the margin.
+        key, key_type = F.col(self.key), added.schema[self.key].dataType
+        bounds = added.agg(F.min(key).cast("bigint") - 1, F.max(key).cast("bigint") + 1).first()
+        in_range = key.between(*[F.lit(bound).cast(key_type) for bound in bounds])
+        keys = added.select(key).distinct()
+        return [only_with(rows.where(in_range), keys, self.key) for rows in (self.read(), *tables)]
 
 
 def _numbered(rows: DataFrame, portion: int) -> DataFrame:

@@ -63,6 +63,13 @@ def test_a_report_on_the_command_line_reads_the_store(spark, data_dir, store, tm
     assert set(tuples(spark.read.parquet(str(tmp_path / "out")), "status")) == {("FAILED",)}
 
 
+def test_the_command_fails_when_a_row_breaks_the_required_condition(make_tables):
+    tables = make_tables(platform_objects=[{"object_id": 1, "kind": "edm", "name": "empty"}])
+    cli.main(["cedant_check", tables, "--require", "accounts_without_cedant = 0"])
+    with pytest.raises(SystemExit, match="1 rows"):
+        cli.main(["cedant_check", tables, "--require", "code IS NULL"])
+
+
 def test_every_job_explains_itself_on_the_command_line(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -114,6 +114,19 @@ def test_nothing_is_compared_before_geocoding_has_run(spark, make_tables):
     assert reconciliation.edm_geocoding_reconcile(spark, tables).isEmpty()
 
 
+def test_a_sub_portfolio_marked_as_base_is_judged_as_before_the_split(spark, make_tables, store):
+    key = {"db_name": "RM_EDM_202509_Quarterly_USEQ", "accgrpid": 1}
+    account = key | {"usertxt1": "Condo", "portfolios": [{"portname": "USEQ"}], "policies": []}
+    location = key | {"locnum": "L1", "address": {}, "coverages": [{}], "details": []}
+    bases = [{"Portfolio": name, "Base Portfolio?": "Y"} for name in ("USEQ", "USEQ_Condo")]
+    tables = make_tables(
+        edm_accounts=[account], edm_locations=[location], sheet_rows=sheet("Portfolios", *bases)
+    )
+    reconciliation.control_totals_run(spark, tables, store=store)
+    details = store.read("edm_geocoding_reconcile_202509_Quarterly")
+    assert set(tuples(details, "portname")) == {("USEQ",)}
+
+
 def test_reports_have_a_section_per_peril_and_flood_columns_only_for_flood(spark, data_dir, store):
     reconciliation.reconcile_report_wide(spark, data_dir, store=store)
     reconciliation.geocode_threshold_check(spark, data_dir, store=store)
