@@ -95,22 +95,27 @@ def lowest_per(rows: DataFrame, keys: Sequence[str], order: str, count: int) ->
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut the rows into slices of equal size along ``order``, which must leave no ties.
+
+    Adds the number ``_slice``, and a ``_place`` that rises by one from row to row in a slice. A
+    large group spreads over many slices. They are written out because their boundaries are
+    sampled, and would move if they were computed twice.
+    """
+    position = named(_slice=F.spark_partition_id(), _place=F.monotonically_increasing_id())
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.select("*", *position))
+
+
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each ``within`` group from 1 by ``order``, which must leave no ties.
 
-    A window would sort a whole group in one task. Here the rows are range-partitioned into
-    sorted slices, so a large group spreads over many tasks, and each slice is then shifted by
-    the size of the slices before it. The slices are written first because range boundaries are
-    sampled, and would move if they were computed twice.
+    A window would sort a whole group in one task. Here each of the ``sorted_slices`` is shifted
+    by the size of the slices before it.
     """
-    ordering = [*within, *order]
-    placed = materialize(
-        rows.repartitionByRange(*ordering)
-        .sortWithinPartitions(*ordering)
-        .select("*", *named(_slice=F.spark_partition_id(), _place=F.monotonically_increasing_id()))
-    )
+    placed = sorted_slices(rows, [*within, *order])
     slices = placed.groupBy(*within, "_slice").agg(
         *named(size=F.count("*"), last_place=F.max("_place"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import is_true, named
 from perilworks.functions.text import non_empty, parse_integer, strip_space
-from perilworks.operators.relational import number_rows
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import WORKBOOK, read_sheet
 
@@ -26,21 +25,6 @@ PAIR_HEADERS = {
 }
 
 
-def as_sheet_rows(pair_file: DataFrame) -> DataFrame:
-    """The records of one pair file, which has the ``PAIR_HEADERS``, as the sheet of workbook 0.
-
-    Rows are numbered as in a spreadsheet, where the header is row 1.
-    """
-    cells = F.to_json(F.struct(*PAIR_HEADERS.values()))
-    records = pair_file.select(*named(cells=cells, place=F.monotonically_increasing_id()))
-    row_num = (F.col("number") + 1).cast("int")
-    return number_rows(records, "number", ["place"]).select(
-        F.lit(0).cast("bigint").alias(WORKBOOK),
-        *named(sheet=F.lit(schema.PAIRS), row_num=row_num),
-        "cells",
-    )
-
-
 def listed_pairs(sheet_rows: DataFrame) -> DataFrame:
     """Every row of the pair lists; it is ``accepted`` if both ids are whole numbers."""
     prod_id, test_id = parse_integer("prod_id"), parse_integer("test_id")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import ColumnOrName, named
 from perilworks.functions.times import HOUR, SECOND, elapsed
-from perilworks.operators.relational import last_per, union_all
+from perilworks.operators.relational import last_per, sorted_slices, union_all
 from perilworks.operators.workflow import statuses
 from perilworks.operators.workflow.statuses import has_status
 
 POLL_ORDER = ("tracked_ts", "tracking_id")
 POLL_COLUMNS = ("job_id", *POLL_ORDER, "job_status")
+CHANGE_SCHEMA = """tracking_id bigint, job_id bigint, old_status string, new_status string,
+    changed_ts timestamp, seconds_in_old double"""
 
 
 def timed(tracking: DataFrame) -> DataFrame:
@@ -53,19 +55,19 @@ def latest_statuses(tracking: DataFrame) -> DataFrame:
 def status_changes(tracking: DataFrame) -> DataFrame:
     """The polls at which a job's status changed, with the time spent in the status before.
 
-    No task gets a whole job. Polls are first reduced to runs of equal status within each job and
-    hour, where every run from the third on is settled. Only the first two runs of an hour depend
-    on earlier hours, and to settle those it is enough to see each hour's last run as well.
+    No task gets a whole job. The log is cut into slices, and a job's polls in one slice are
+    reduced to runs of equal status, of which every one from the third on is settled. Only the
+    first two depend on earlier slices, and to settle those it is enough to see each slice's last
+    run as well.
     """
-    in_hour = Window.partitionBy("job_id", "hour").orderBy(*POLL_ORDER)
+    in_slice = Window.partitionBy("job_id", "_slice").orderBy(*POLL_ORDER)
     in_job = Window.partitionBy("job_id").orderBy(*POLL_ORDER)
-    polls = timed(tracking).select(*POLL_COLUMNS, hour_start().alias("hour"))
     runs = (
-        polls.withColumn("starts_run", _differs_from_previous(in_hour))
+        sorted_slices(timed(tracking).select(*POLL_COLUMNS), ["job_id", *POLL_ORDER])
+        .withColumn("starts_run", _differs_from_previous(in_slice))
         .where(F.col("starts_run"))
-        .withColumns(
-            {"run": F.row_number().over(in_hour), "next_run": F.lead("tracking_id").over(in_hour)}
-        )
+        .withColumn("run", F.row_number().over(in_slice))
+        .withColumn("next_run", F.lead("tracking_id").over(in_slice))
     )
     run = F.col("run")
     edges = (
@@ -74,7 +76,7 @@ def status_changes(tracking: DataFrame) -> DataFrame:
         .where(F.col("is_change"))
     )
     settled = [
-        _as_changes(runs, in_hour).where(run > 2),
+        _as_changes(runs, in_slice).where(run > 2),
         _as_changes(edges, in_job).where(run <= 2),
     ]
     return union_all(settled).drop("run")

@@ -15,7 +15,9 @@ from perilworks.functions.columns import named
 from perilworks.functions.tolerance import Tolerance
 from perilworks.operators.results import losses, pairs, summaries, verdicts
 from perilworks.operators.results.pairs import LISTING, PERSPECTIVES
-from perilworks.sources.delimited import COMMA, read_delivered, write_delimited
+from perilworks.operators.workbooks.intake import as_sheet_rows
+from perilworks.operators.workbooks.schema import PAIRS
+from perilworks.sources.delimited import COMMA, MALFORMED, read_delivered, write_delimited
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
 from perilworks.sources.tables import Input, read_table
@@ -215,7 +217,8 @@ class _Comparison:
     def __init__(self, spark: SparkSession, data_dir: Input, pair_file: str | None = None):
         if pair_file:
             headers = ", ".join(f"{header} string" for header in pairs.PAIR_HEADERS.values())
-            rows = pairs.as_sheet_rows(read_delivered(spark, pair_file, headers, COMMA))
+            records = read_delivered(spark, pair_file, headers, COMMA).drop(MALFORMED)
+            rows = as_sheet_rows({PAIRS: records}, configuration_id=0)
         else:
             rows = read_table(spark, data_dir, "sheet_rows")
         self.analyses = read_table(spark, data_dir, "analyses")

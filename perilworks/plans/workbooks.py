@@ -8,11 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.operators.relational import number_rows
-from perilworks.operators.workbooks import checks, documents, name_rules, work_lists
+from perilworks.operators.workbooks import checks, documents, intake, name_rules, schema, work_lists
 from perilworks.operators.workbooks.sheets import WORKBOOK
+from perilworks.sources.delimited import read_sheets
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import Input, read_table
+from perilworks.sources.tables import Input, WithChanges, read_table
+
+
+def add_workbook(
+    spark: SparkSession, data_dir: Input, *, sheet_folder: str, store: Store
+) -> DataFrame:
+    """Check a new workbook and, if it has no errors, add it to the stored table 'sheet_rows'.
+
+    ``sheet_folder`` has each sheet saved as a comma-separated file of its name. The workbook gets
+    the next id and so becomes the newest, which other jobs use by default. The result is its
+    findings.
+    """
+    sheets = read_sheets(spark, sheet_folder, [*schema.SHEETS, schema.PAIRS])
+    if not sheets:
+        raise FileNotFoundError(f"{sheet_folder} has no sheet of a workbook")
+    known = read_table(spark, WithChanges(data_dir, store), "sheet_rows")
+    newest = known.agg(F.max(WORKBOOK)).first()[0] or 0
+    rows = materialize(intake.as_sheet_rows(sheets, newest + 1))
+    findings = materialize(checks.all_findings(rows, checks.sheet_outlines(rows)))
+    if findings.where(checks.severity() == "ERROR").isEmpty():
+        with store.commit():
+            store.start_from("sheet_rows", known)
+            store.append("sheet_rows", rows)
+    return findings.withColumn("severity", checks.severity())
 
 
 def workbook_structure_checks(spark: SparkSession, data_dir: Input) -> DataFrame:

@@ -97,6 +97,24 @@ def read_delivered(
     return records.select(*wanted, MALFORMED)
 
 
+def read_sheets(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Those of the named sheets that a folder has as '<name>.csv', with all their columns as text.
+
+    Only the letters of a file's name count, since not every sheet name is a valid file name.
+    """
+
+    def letters(name: str) -> str:
+        return "".join(filter(str.isalpha, name.lower()))
+
+    def read(path: str) -> DataFrame:
+        schema = ", ".join(f"`{h}` string" for h in read_headers(spark, path, COMMA) if h)
+        return read_delivered(spark, path, schema, COMMA).drop(MALFORMED)
+
+    paths = {letters(file): f"{folder}/{file}" for file in files.list_names(spark, folder)}
+    found = {name: paths.get(letters(f"{name}.csv")) for name in names}
+    return {name: read(path) for name, path in found.items() if path}
+
+
 def read_database_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read comma-separated files in which an empty field or 'null' in any case means null.
 

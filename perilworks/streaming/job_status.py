@@ -5,6 +5,7 @@ again with the same store to resume.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from perilworks.operators.relational import last_per
 from perilworks.operators.workflow import polls
@@ -22,7 +23,7 @@ def follow_latest_status(spark: SparkSession, inbox: Inbox, store: Store) -> Dat
     """
     table = KeyedTable(store, "job_status", ["job_id"])
     current = polls.latest_statuses(inbox.read(spark, TRACKING))
-    table.create(current)
+    table.create(current.schema)
     follow(current, inbox, store, table.name, "update", table.upsert)
     return table.read()
 
@@ -36,7 +37,7 @@ def follow_status_changes(spark: SparkSession, inbox: Inbox, store: Store) -> Da
     table = KeyedTable(store, "status_changes", ["job_id"], several_rows=True)
     history = History(store, "poll_history", "job_id")
     arriving = polls.timed(inbox.read(spark, TRACKING)).select(*polls.POLL_COLUMNS)
-    table.create(polls.status_changes(arriving))
+    table.create(StructType.fromDDL(polls.CHANGE_SCHEMA))
 
     def apply_portion(portion: DataFrame, number: int) -> None:
         (all_polls,) = history.touched_by(history.extend(portion))
@@ -62,7 +63,7 @@ def follow_hourly_counts(
         .withWatermark("tracked_ts", lateness)
         .dropDuplicates()
     )
-    table.create(polls.hourly_counts(polls.polls_per_job_hour(distinct_polls)))
+    table.create(polls.hourly_counts(polls.polls_per_job_hour(distinct_polls)).schema)
 
     def apply_portion(portion: DataFrame, number: int) -> None:
         (job_hours,) = history.touched_by(history.extend(polls.polls_per_job_hour(portion)))
@@ -86,7 +87,7 @@ def follow_batch_progress(
     table = KeyedTable(store, "batch_progress", ["batch_id"])
     history = History(store, "batch_polls", "batch_id")
     arriving = inbox.read(spark, TRACKING).select(*polls.POLL_COLUMNS)
-    table.create(polls.batch_progress(live_jobs, with_batch(arriving)))
+    table.create(polls.batch_progress(live_jobs, with_batch(arriving)).schema)
 
     def apply_portion(portion: DataFrame, number: int) -> None:
         batch_polls, batch_jobs = history.touched_by(history.extend(with_batch(portion)), live_jobs)

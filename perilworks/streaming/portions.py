@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perilworks.operators.relational import join_lookup, last_per, only_with
 from perilworks.sources.schemas import SCHEMAS
@@ -75,10 +76,10 @@ class KeyedTable:
     keys: Sequence[str]
     several_rows: bool = False
 
-    def create(self, like: DataFrame) -> None:
+    def create(self, schema: StructType) -> None:
         """Declare the columns, so that the table can be read before anything has arrived."""
         if self.name not in self.store:
-            self.store.publish(self.name, None, _numbered(like, 0).schema)
+            self.store.publish(self.name, None, StructType(list(schema)).add("portion", "long"))
 
     def upsert(self, rows: DataFrame, portion: int) -> DataFrame:
         """Insert or replace the rows' keys, and return the rows as stored."""

@@ -16,6 +16,6 @@ def follow_working_totals(
     """
     table = KeyedTable(store, "running_totals", ["date_value", "peril", "product_group"])
     totals = product_totals(inbox.read(spark, "exposures"), product_groups)
-    table.create(totals)
+    table.create(totals.schema)
     follow(totals, inbox, store, table.name, "update", table.upsert)
     return table.read()

@@ -14,7 +14,7 @@ from perilworks.sources.store import Store
 from perilworks.sources.tables import read_table
 from perilworks.streaming import job_status, portions, working_totals
 from perilworks.streaming.portions import Inbox
-from tests.support import at, tuples
+from tests.support import SMALL_PARTITIONS, at, tuples
 
 
 def poll(number: int, job_id: int, minutes: float | None, status: str) -> dict:
@@ -34,7 +34,8 @@ def arrive(spark, make_tables, tmp_path):
     return run
 
 
-def test_status_changes_equal_a_walk_through_each_job(spark, make_tables):
+def test_status_changes_equal_a_walk_through_each_job(spark, make_tables, configure):
+    configure({**SMALL_PARTITIONS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(5)
     rows = [
         poll(n, chance.choice([1, 1, 2, n]), chance.randrange(300) * 10, chance.choice("AAB"))

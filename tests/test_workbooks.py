@@ -1,4 +1,6 @@
+import csv
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,20 @@ def group(name: str | None, *items: str | None) -> dict:
     return {"Group_Name": name} | {f"Item{n}": item for n, item in enumerate(items, start=1)}
 
 
+def save_sheets(rows: list[dict], folder: Path) -> str:
+    """Save a workbook's rows as a spreadsheet program would: one file per sheet."""
+    folder.mkdir()
+    for name in {row["sheet"] for row in rows}:
+        own = sorted((row for row in rows if row["sheet"] == name), key=lambda row: row["row_num"])
+        records = [json.loads(row["cells"]) for row in own]
+        path = folder / f"{name.replace('<->', '-')}.csv"
+        with path.open("w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.DictWriter(file, list(dict.fromkeys(h for r in records for h in r)))
+            writer.writeheader()
+            writer.writerows([*records, {}])
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def valid_rows(spark, data_root) -> list[dict]:
     tables = data_root / "sf0.01"
@@ -42,6 +58,24 @@ def test_each_fault_spoils_only_its_own_workbook(spark, make_tables, valid_rows,
     assert judged.where("status = 'VALID'").count() == 1
 
 
+def test_saved_sheets_are_added_only_if_valid(spark, make_tables, valid_rows, store, tmp_path):
+    def add(rows: list[dict], name: str) -> list[tuple]:
+        folder = save_sheets(rows, tmp_path / name)
+        findings = workbooks.add_workbook(spark, make_tables(), sheet_folder=folder, store=store)
+        return tuples(findings.where("severity = 'ERROR'"), "sheet", "code")
+
+    def contents(rows) -> list[tuple]:
+        in_order = sorted(rows, key=lambda row: (row["sheet"], row["row_num"]))
+        return [(row["sheet"], json.loads(row["cells"])) for row in in_order]
+
+    incomplete = [row for row in valid_rows if row["sheet"] != "Metadata"]
+    assert add(incomplete, "first") == [("Metadata", "STRUCT-001")]
+    assert "sheet_rows" not in store
+    complete = [row for row in valid_rows if row["sheet"] != "Analysis Pairs"]
+    assert add(complete, "second") == []
+    assert contents(store.read("sheet_rows").collect()) == contents(complete)
+
+
 def test_loading_again_replaces_the_typed_document(spark, make_tables, store):
     def load(limit) -> list:
         rows = sheet("Reinsurance Treaties", {"Occurrence Limit": limit, "Type": "Quota Share"})
