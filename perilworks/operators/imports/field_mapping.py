@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import constant, named
+from perilworks.functions.columns import named
 from perilworks.operators.platform.inventory import objects_of
+from perilworks.operators.relational import literal_rows
 
 
 def apply_mapping(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -26,12 +27,13 @@ def platform_mapping(platform_objects: DataFrame) -> DataFrame:
 
 def extend_mapping(mapping: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
     """The mapping plus an identity entry for each header, by file, that it lacks in any case."""
-    distinct = {file: list(dict.fromkeys(map(str.upper, names))) for file, names in headers.items()}
-    candidates = (
-        mapping.sparkSession.range(1)
-        .select(F.explode(constant(distinct, "map<string,array<string>>")).alias("file", "headers"))
-        .select("file", F.posexplode("headers").alias("position", "source"))
-    )
+    given = [
+        (file, position, header)
+        for file, names in headers.items()
+        for position, header in enumerate(dict.fromkeys(map(str.upper, names)))
+    ]
+    schema = "file string, position int, source string"
+    candidates = literal_rows(mapping.sparkSession, given, schema)
     known = mapping.select("file", F.upper("source").alias("source"))
     unknown = candidates.join(known, ["file", "source"], "left_anti")
     entries = mapping.withColumn("added", F.lit(False)).unionByName(

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,13 @@ from perilworks.functions.columns import ColumnOrName, all_of, constant, named,
 from perilworks.sources.scratch import materialize
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few constant rows. Unlike ``createDataFrame``, this starts no Python on the executors."""
+    names = StructType.fromDDL(schema).names
+    entries = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -77,26 +77,14 @@ def link_exposures(
     An exposure whose id occurs once is linked to itself alone, so nearly all rows are summed
     where they are read. Only those with a repeated id are brought together by number.
     """
-    sites = site_accounts_with_terms(exposures, programs)
-    columns = {**labels, **attribute_amounts(sites, ACCOUNT_TERMS | LOCATION_TERMS)}
-    key = F.col("account_key")
-    summed = (
-        sites.select("date_value", "program", *named(account_key=fold("accntnum"), **columns))
-        .join(_repeated_ids(exposures), ["account_key", "date_value"], "left")
-        .groupBy("date_value", "program", *labels, F.when(F.col("copies") > 1, key).alias("unit"))
-        .agg(
-            *named(account_rows=F.count("*"), numbers=F.count(key)),
-            *totals(*ACCOUNT_TERMS),
-            # Without a number, an account is linked to no location, not even its own.
-            *[total(F.when(key.isNotNull(), F.col(name))).alias(name) for name in LOCATION_TERMS],
-        )
-    )
+    summed = _sum_sites(exposures, programs, labels)
     is_repeated = F.col("unit").isNotNull()
     same_number = Window.partitionBy("date_value", "program", "unit")
 
     def over_labels(name: str) -> Column:
         return F.when(is_repeated, F.sum(name).over(same_number))
 
+    # The accounts of a repeated number meet its locations under all labels, not only their own.
     linked = summed.withColumns(
         {name: over_labels(name).otherwise(F.col(name)).cast(TOTAL) for name in LOCATION_TERMS}
         | {"location_rows": over_labels("account_rows").otherwise(1)}
@@ -127,6 +115,26 @@ def _sums(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> list[Column]:
     return [total(amount).alias(name) for name, amount in attribute_amounts(rows, terms).items()]
 
 
+def _sum_sites(
+    exposures: DataFrame, programs: Sequence[Program], labels: Mapping[str, Column]
+) -> DataFrame:
+    """Per set of labels and unit, the sums of its accounts and of their own locations."""
+    sites = site_accounts_with_terms(exposures, programs)
+    columns = {**labels, **attribute_amounts(sites, ACCOUNT_TERMS | LOCATION_TERMS)}
+    key = F.col("account_key")
+    return (
+        sites.select("date_value", "program", *named(account_key=fold("accntnum"), **columns))
+        .join(_repeated_ids(exposures), ["account_key", "date_value"], "left")
+        .groupBy("date_value", "program", *labels, F.when(F.col("copies") > 1, key).alias("unit"))
+        .agg(
+            *named(account_rows=F.count("*"), numbers=F.count(key)),
+            *totals(*ACCOUNT_TERMS),
+            # Without a number, an account is linked to no location, not even its own.
+            *[total(F.when(key.isNotNull(), F.col(name))).alias(name) for name in LOCATION_TERMS],
+        )
+    )
+
+
 def _repeated_ids(exposures: DataFrame) -> DataFrame:
     """The ids with several ``copies`` in a period, written out so that Spark knows how many."""
     ids = exposures.groupBy("date_value", fold("location_id").alias("account_key"))

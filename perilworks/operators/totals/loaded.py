@@ -11,7 +11,7 @@ from perilworks.operators.platform.databases import (
     locations_by_portfolio,
     named_like,
 )
-from perilworks.operators.relational import union_all
+from perilworks.operators.relational import literal_rows, union_all
 from perilworks.operators.totals.attributes import LOCATION_AMOUNTS
 
 COMMERCIAL_PORTFOLIO = "USFL_Commercial"
@@ -79,7 +79,7 @@ def approximate_location_counts(accounts: DataFrame, locations: DataFrame) -> Da
         record(level=F.lit("DATABASE"), db_name="db_name", portname=nothing, rows="first_rows"),
         record(level=F.lit("ALL"), db_name=nothing, portname=nothing, rows="first_rows"),
     )
-    overall_row = accounts.sparkSession.range(1).select(*named(level=F.lit("ALL"), rows=F.lit(0)))
+    overall_row = literal_rows(accounts.sparkSession, [("ALL", 0)], "level string, rows bigint")
     scoped = union_all([portfolios.select(F.inline(scopes), "sketch"), overall_row])
     return scoped.groupBy("level", "db_name", "portname").agg(
         F.sum("rows").alias("location_rows"),
@@ -99,20 +99,24 @@ def _is_commercial(is_flood: Column) -> Column:
     return (F.col("portname") == COMMERCIAL_PORTFOLIO) & is_flood
 
 
-def _policy_totals(accounts: DataFrame, is_flood: Column) -> DataFrame:
+def _policies_by_portfolio(accounts: DataFrame, is_flood: Column) -> DataFrame:
+    """Each policy once per membership. One row per account and portfolio ``is_first``."""
     # Exploding ``policies`` itself would read all its fields from disk.
     needed = F.arrays_zip(
         *[F.col(f"policies.{name}").alias(name) for name in _POLICY_FIELDS],
         *[or_empty(F.when(is_flood, F.col(f"policies.{n}"))).alias(n) for n in _FLOOD_FIELDS],
     )
     policy = F.posexplode(needed).alias("policy_index", "policy")
-    policies = (
+    is_first_membership = F.array_position("names", F.col("portname")) == F.col("membership") + 1
+    return (
         accounts.select("db_name", _reported_names(is_flood).alias("names"), policy)
         .select("*", "policy.*", F.posexplode_outer("names").alias("membership", "portname"))
         .where(F.col("membership").isNotNull())
+        .withColumn("is_first", (F.col("policy_index") == 0) & is_first_membership)
     )
-    is_first_membership = F.array_position("names", F.col("portname")) == F.col("membership") + 1
-    is_first_of_account = (F.col("policy_index") == 0) & is_first_membership
+
+
+def _policy_totals(accounts: DataFrame, is_flood: Column) -> DataFrame:
     # The platform reports a commercial policy's blanket limit next to each of its coverage limits.
     blanket_repeats = F.greatest(length_of("coverage_limits"), F.lit(1))
     commercial_limit = array_total("coverage_limits") + or_else("blanlimamt", 0) * blanket_repeats
@@ -123,10 +127,11 @@ def _policy_totals(accounts: DataFrame, is_flood: Column) -> DataFrame:
         policy_deductible="blandedamt",
         policy_limit=limit,
         policy_sublimit=F.when(is_flood, array_total("condition_limits")),
-        is_counted=~is_flood | is_first_of_account,
+        is_counted=~is_flood | F.col("is_first"),
     )
     return (
-        policies.select("db_name", "portname", *amounts)
+        _policies_by_portfolio(accounts, is_flood)
+        .select("db_name", "portname", *amounts)
         .groupBy("db_name", "portname")
         .agg(F.count_if("is_counted").alias("policy_count"), *totals(*_POLICY_AMOUNTS))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import TOTAL, total
-from perilworks.functions.columns import constant, named, or_else
-from perilworks.operators.relational import union_all
+from perilworks.functions.columns import named
+from perilworks.operators.relational import literal_rows, union_all
 from perilworks.operators.totals.attributes import (
     ALL_ATTRIBUTES,
     FLOOD_ONLY_ATTRIBUTES,
@@ -85,20 +85,16 @@ def count_outcomes(details: DataFrame, check_names: Sequence[str]) -> DataFrame:
         .when(F.bool_or(status == MISSING), "incomplete")
         .otherwise("matched")
     )
-    units = details.groupBy("check_name", "name").agg(
-        *named(is_flood=is_flood("name"), outcome=outcome)
-    )
-    lines = [{"check_name": c, "is_flood": flood} for c in check_names for flood in (False, True)]
-    empty_lines = details.sparkSession.range(1).select(
-        F.inline(constant(lines, "array<struct<check_name string, is_flood boolean>>"))
-    )
+    units = details.groupBy("check_name", "name").agg(outcome.alias("outcome"))
+    lines = [(name, flood) for name in check_names for flood in (False, True)]
+    empty_lines = literal_rows(details.sparkSession, lines, "check_name string, is_flood boolean")
     counts = {
-        name: F.count_if(or_else("outcome", "") == name)
+        name: F.count_if(F.col("outcome") == name)
         for name in ("matched", "mismatched", "incomplete")
     }
     all_units = F.count("outcome")
     return (
-        union_all([units, empty_lines])
+        union_all([units.withColumn("is_flood", is_flood("name")), empty_lines])
         .groupBy("check_name", "is_flood")
         .agg(*named(units=all_units, **counts, all_matched=counts["matched"] == all_units))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
 from perilworks.functions.amounts import total
-from perilworks.functions.columns import constant, named, or_else
+from perilworks.functions.columns import named, or_else
 from perilworks.operators.audit import periods_of
 from perilworks.operators.imports import layouts, sites
 from perilworks.operators.imports.layouts import ACCOUNT, KINDS, LOCATION
@@ -27,7 +27,7 @@ from perilworks.operators.imports.programs import (
     programs_named,
 )
 from perilworks.operators.imports.tables import complete_rows, core_rows, sharing_columns
-from perilworks.operators.relational import union_all
+from perilworks.operators.relational import literal_rows, union_all
 from perilworks.plans.defaults import CYCLE_TYPE
 from perilworks.sources.import_files import FILE, ImportFiles
 from perilworks.sources.store import Store
@@ -232,19 +232,20 @@ def _deliver_all(
     if not program_names:
         raise ValueError("at least one program is needed")
     spark, programs = target.store.spark, programs_named(program_names)
-    tables = [
-        partial(deliver, group, kind) for group in sharing_columns(programs) for kind in KINDS
-    ]
+    tables = [(group, kind) for group in sharing_columns(programs) for kind in KINDS]
     with target.store.commit():
-        file_totals = run_together(spark, *tables)
-    expected = [
-        {"date_value": period, "program": program, "kind": kind, FILE: name}
+        file_totals = run_together(spark, *[partial(deliver, *table) for table in tables])
+    return _manifest(target, programs, union_all(file_totals))
+
+
+def _manifest(target: ImportFiles, programs: Sequence[Program], totals: DataFrame) -> DataFrame:
+    """Every file that the programs have, with its ``totals`` or with zeros."""
+    entries = [
+        (period, program, kind, name)
         for kind in KINDS
         for (period, program), name in target.names(programs, kind).items()
     ]
-    entry = f"struct<date_value string, program string, kind string, {FILE} string>"
-    manifest = spark.range(1).select(F.inline(constant(expected, f"array<{entry}>")))
-    counted = manifest.join(union_all(file_totals), FILE, "left")
-    return counted.select(
-        *manifest.columns, *[or_else(name, 0).alias(name) for name in ("row_count", "amount_total")]
-    )
+    schema = f"date_value string, program string, kind string, {FILE} string"
+    files = literal_rows(target.store.spark, entries, schema)
+    figures = [or_else(name, 0).alias(name) for name in ("row_count", "amount_total")]
+    return files.join(totals, FILE, "left").select(*files.columns, *figures)
