@@ -11,7 +11,7 @@ from perilworks.operators.relational import join_lookup, last_per, only_with
 from perilworks.sources.schemas import SCHEMAS
 from perilworks.sources.store import Store
 
-# A table is rewritten as one part once it has more than this many.
+# The parts that single portions add are merged once there are more than this many.
 MAX_PARTS = 30
 
 
@@ -104,7 +104,8 @@ class KeyedTable:
 class History:
     """A stored table of all that has arrived, for results that must be derived afresh per key.
 
-    The ``key`` is an id or a time.
+    The ``key`` is an id or a time. New portions gather under '<name>_recent' and are then moved
+    over as one sorted part, so that no row is rewritten more than once.
     """
 
     store: Store
@@ -113,13 +114,15 @@ class History:
 
     def extend(self, rows: DataFrame) -> DataFrame:
         """Add a portion's rows, and return them as stored."""
-        added = self.store.append(self.name, rows)
-        if len(self.store.folders(self.name)) > MAX_PARTS:
-            self.store.replace(self.name, self.read().orderBy(self.key))
+        added = self.store.append(self._recent, rows)
+        if len(self.store.folders(self._recent)) > MAX_PARTS:
+            with self.store.commit():
+                self.store.append(self.name, self.store.read(self._recent).orderBy(self.key))
+                self.store.publish(self._recent, None, rows.schema)
         return added
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self.store.read(*[name for name in (self._recent, self.name) if name in self.store])
 
     def touched_by(self, added: DataFrame, *tables: DataFrame) -> list[DataFrame]:
         """The rows of the history, and then of other ``tables``, whose key occurs in ``added``.
@@ -133,6 +136,10 @@ class History:
         keys = added.select(key).distinct()
         return [only_with(rows.where(in_range), keys, self.key) for rows in (self.read(), *tables)]
 
+    @property
+    def _recent(self) -> str:
+        return f"{self.name}_recent"
+
 
 def _numbered(rows: DataFrame, portion: int) -> DataFrame:
     return rows.withColumn("portion", F.lit(portion).cast("bigint"))
