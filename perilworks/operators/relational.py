@@ -97,7 +97,11 @@ def last_per(
 
 
 def lowest_per(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """Per key, the ``count`` rows that sort first. Spark drops the others before the shuffle."""
+    """Per key, the ``count`` rows that sort first.
+
+    Spark drops the others before the shuffle as long as ``count`` is within the setting
+    spark.sql.optimizer.windowGroupLimitThreshold, which is 1000 by default.
+    """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 

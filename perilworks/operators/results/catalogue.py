@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import first_match, named, or_else
-from perilworks.functions.json_values import json_fields, json_list
+from perilworks.functions.json_values import json_list
 from perilworks.operators.relational import join_lookup, mark_found, number_rows, union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import read_sheet
+from perilworks.sources.scratch import materialize
 
 
 def exported_contents(analyses: DataFrame) -> DataFrame:
@@ -21,16 +22,18 @@ def exported_contents(analyses: DataFrame) -> DataFrame:
 
 def verify_exports(export_jobs: DataFrame, analyses: DataFrame) -> DataFrame:
     """Per export batch and name, whether its results database has it: MATCHED, MISSING or EXTRA."""
-    requests = export_jobs.select("*", json_fields("config_data", rdm_name="rdm_name"))
+    request = named(
+        rdm_name=F.get_json_object("config_data", "$.rdm_name"),
+        names=json_list("config_data", "analysis_names"),
+    )
+    requests = materialize(export_jobs.select("batch_id", "job_id", *request))
     targets = (
         requests.dropna(subset="rdm_name")
         .groupBy("batch_id")
         .agg(F.min_by("rdm_name", "job_id").alias("rdm_name"))
     )
-    names = export_jobs.select(
-        "batch_id", F.explode(json_list("config_data", "analysis_names")).alias("name")
-    )
-    expected = join_lookup(names.dropna(), targets, ["batch_id"], "inner")
+    names = requests.select("batch_id", F.explode("names").alias("name")).dropna()
+    expected = join_lookup(names, targets, ["batch_id"], "inner")
     held = analyses.groupBy("rdm_name", F.col("analysis_name").alias("name")).agg(
         *named(copies=F.count("*"), is_group=F.bool_or("is_group"))
     )

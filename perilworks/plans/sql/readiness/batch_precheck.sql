@@ -37,6 +37,9 @@ WITH rules AS (
 )
 SELECT batch_id, batch_type, kind, s.db_name, name,
        CASE WHEN need = 'absent' THEN if(found, stem || '-001', NULL)
+            WHEN need = 'member' AND batch_type = 'Export to RDM'
+                AND NOT bool_or(found AND need = 'member') OVER (PARTITION BY batch_id)
+                THEN 'ENT-RDM-002'
             WHEN need = 'member' THEN if(found, NULL, 'WARN-ANALYSIS-001')
             WHEN NOT found THEN coalesce(
                 'API-REF-00'
@@ -46,8 +49,7 @@ SELECT batch_id, batch_type, kind, s.db_name, name,
             WHEN need = 'no accounts' AND account_count > 0 THEN 'ENT-ACCT-001'
             WHEN need = 'accounts' AND account_count = 0 THEN 'ENT-ACCT-002'
             WHEN need = 'locations' AND location_count = 0 THEN 'ENT-LOC-001' END AS code,
-       if(need = 'member' AND bool_or(found AND need = 'member') OVER (PARTITION BY batch_id),
-          'WARNING', 'ERROR') AS severity
+       if(code LIKE 'WARN-%', 'WARNING', 'ERROR') AS severity
 FROM sought s
 LEFT JOIN portfolio_readiness p ON kind = 'portfolio' AND p.db_name = s.db_name AND portname = name
 LEFT JOIN (SELECT db_name AS database, code AS cedant_code FROM cedant_check)
