@@ -1,6 +1,8 @@
 """The models are judged on rows that they did not learn from."""
 
+import json
 import math
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -25,6 +27,31 @@ def test_durations_beat_the_median_and_repeat_exactly(spark, data_root):
     assert tuples(job_duration_model(spark, tables)) == tuples(scored)
 
 
+def test_durations_are_learned_without_the_held_out_and_the_unmeasured_jobs(spark, make_tables):
+    chance, usual = random.Random(7), {"quick": 5.0, "slow": 500.0}
+
+    def job(number: int, profile: str | None, minutes: float | None, status="FINISHED") -> dict:
+        times = {"submitted_ts": at(0), "completed_ts": None if minutes is None else at(minutes)}
+        request = json.dumps({"Analysis Profile": profile})
+        return {"job_id": number, "batch_id": 1, "status": status, "config_data": request} | times
+
+    profiles = {number: chance.choice(list(usual)) for number in range(300)}
+    jobs = [
+        job(n, profile, 1e6 if n % 5 == 0 else usual[profile] * chance.uniform(0.9, 1.1))
+        for n, profile in profiles.items()
+    ]
+    odd = [(None, None), ("unseen", -3.0), ("quick", 0.0), ("slow", 1.0, None)]
+    jobs += [job(1001 + n, *fields) for n, fields in enumerate(odd)]
+    tables = make_tables(jobs=jobs, cycle_steps=[{"step_id": 1, "batch_id": 1}])
+    scored = job_duration_model(spark, tables).collect()
+    assert len(scored) == len(jobs)
+    for row in scored:
+        if row.job_id in profiles:
+            assert math.isclose(row.predicted_minutes, usual[profiles[row.job_id]], rel_tol=0.05)
+        else:
+            assert row.role == "SCORE" and 4 < row.predicted_minutes < 600
+
+
 def test_building_values_beat_the_median(spark, data_root):
     tables = str(data_root / "sf0.01")
     earlier = read_table(spark, tables, "exposures").where("date_value < '202509' AND value_a > 0")
@@ -46,6 +73,25 @@ def test_a_hundredfold_value_is_flagged_although_training_had_some(spark, make_t
     assert all(math.isclose(row.expected_value, 60_000, rel_tol=0.05) for row in scored.collect())
 
 
+def test_only_buildings_with_a_positive_value_and_area_are_scored(spark, make_tables):
+    cases = {
+        "plain": (5, 10.0),
+        "huge": (5, 1e300),
+        "no value": (None, 10.0),
+        "negative": (-5, 10.0),
+        "no area": (5, 0.0),
+        "not a number": (5, math.nan),
+    }
+    rows = [
+        {"date_value": period, "location_id": name, "value_a": value, "floor_area": area}
+        for period in ("202506", "202509", "202509")
+        for name, (value, area) in cases.items()
+    ]
+    scored = replacement_value_model(spark, make_tables(exposures=rows)).collect()
+    assert sorted(row.location_id for row in scored) == ["huge", "huge", "plain", "plain"]
+    assert all(0 < row.expected_value < math.inf for row in scored)
+
+
 def test_predictions_are_positive_with_one_training_row_or_none(spark, make_tables):
     finished = {"status": "FINISHED", "submitted_ts": at(0), "completed_ts": at(30)}
     for fields in ({}, finished):
