@@ -36,6 +36,8 @@ from perilworks.session import build_session
 from perilworks.sources.store import Store
 from perilworks.sources.tables import WithChanges
 
+PREVIEW_ROWS = 200
+
 # In the order in which a cycle needs them, which is also the order of the help text.
 _JOB_MODULES = (
     cycle,
@@ -110,7 +112,7 @@ def _deliver(result: DataFrame, output: str | None, condition: str | None) -> No
         result.write.parquet(output)
         result = result.sparkSession.read.schema(result.schema).parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(PREVIEW_ROWS, truncate=False)
     if condition and (breaking := result.where(~is_true(F.expr(condition))).count()):
         raise SystemExit(f"{breaking} rows do not meet {condition}")
 
@@ -120,7 +122,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     parameters = dict(inspect.signature(job).parameters)
     store = parameters.pop("store", None)
     command.set_defaults(job=job)
-    command.add_argument("input", help="the folder of the input tables, or the file to load")
+    command.add_argument("input", help="the folder of the input tables, or what the job is to read")
     command.add_argument("--output", help="a new folder for the result; else a preview is shown")
     command.add_argument("--require", metavar="SQL", help="fail unless every row meets this")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")

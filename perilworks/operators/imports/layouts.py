@@ -157,6 +157,14 @@ def platform_headers(program: Program, kind: str) -> list[str]:
     return [header.replace("*", prefix) for header in _header_templates(program, kind)]
 
 
+def sharing_headers(programs: Sequence[Program], kind: str) -> list[list[Program]]:
+    """Group programs so that each group's files in the platform layout can be written together."""
+    by_headers: dict[tuple[str, ...], list[Program]] = {}
+    for program in programs:
+        by_headers.setdefault(tuple(platform_headers(program, kind)), []).append(program)
+    return list(by_headers.values())
+
+
 def platform_columns(
     program: Program, kind: str, available: Sequence[str], cedant: str
 ) -> list[Column]:

@@ -14,7 +14,7 @@ from perilworks.operators.platform.split_rules import (
     sub_portfolio_name,
     with_verdicts,
 )
-from perilworks.operators.relational import join_lookup, number_rows
+from perilworks.operators.relational import join_lookup, number_rows, union_all
 
 PORTFOLIO_KEY = ["db_name", "portname"]
 _MEMBERSHIP_COLUMNS = [*PORTFOLIO_KEY, "accgrpid", "portinfoid", "portacctid"]
@@ -90,7 +90,7 @@ def new_portfolios(planned: DataFrame, portfolios: DataFrame, seeds: DataFrame)
     absent = planned.join(portfolios, PORTFOLIO_KEY, "left_anti")
     # A database has at most one row per base and rule here.
     position = F.row_number().over(Window.partitionBy("db_name").orderBy("base", "rule_order"))
-    new_id = (F.col("max_portinfoid") + position).alias("portinfoid")
+    new_id = (F.col("portinfoid") + position).alias("portinfoid")
     return absent.join(seeds, "db_name").select(*PORTFOLIO_KEY, new_id)
 
 
@@ -108,8 +108,8 @@ def new_memberships(
     order = ["portinfoid", "first_membership", "accgrpid"]
     numbered = number_rows(wanted, "position", order, within=["db_name"])
     return (
-        join_lookup(numbered, seeds, ["db_name"], "inner")
-        .withColumn("portacctid", F.col("max_portacctid") + F.col("position"))
+        join_lookup(numbered, seeds.drop("portinfoid"), ["db_name"], "inner")
+        .withColumn("portacctid", F.col("portacctid") + F.col("position"))
         .select(_MEMBERSHIP_COLUMNS)
     )
 
@@ -121,11 +121,10 @@ def stored_memberships(accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
     return join_lookup(flat, ids, PORTFOLIO_KEY).select(_MEMBERSHIP_COLUMNS)
 
 
-def highest_ids(rows: DataFrame) -> DataFrame:
-    """Per database, the highest ``portinfoid`` and ``portacctid`` among the rows; 0 if none."""
-    return rows.groupBy("db_name").agg(
-        *[or_else(F.max(name), 0).alias(f"max_{name}") for name in ("portinfoid", "portacctid")]
-    )
+def highest_ids(*tables: DataFrame) -> DataFrame:
+    """The seeds of new ids: per database, the highest ``portinfoid`` and ``portacctid``, or 0."""
+    highest = [or_else(F.max(name), 0).alias(name) for name in ("portinfoid", "portacctid")]
+    return union_all(tables).groupBy("db_name").agg(*highest)
 
 
 def legacy_fanout(accounts: DataFrame, locations: DataFrame) -> DataFrame:

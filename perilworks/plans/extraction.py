@@ -161,7 +161,7 @@ def data_extraction(
 
     def deliver(group: Sequence[Program], kind: str) -> DataFrame:
         rows = target.write_tables(core_rows(exposures, lookups, group, kind), group, kind)
-        return _file_totals(target.export(rows, group, kind, rows.columns))
+        return _amounts(target.export(rows, group, kind, rows.columns))
 
     return _deliver_all(target, programs, deliver)
 
@@ -188,15 +188,12 @@ def import_files_full_layout(
     def export(rows: DataFrame, alike: Sequence[Program], kind: str) -> DataFrame:
         own = rows.where(F.col("program").isin([program.name for program in alike]))
         columns = layouts.platform_columns(alike[0], kind, rows.columns, cedant)
-        return _file_totals(target.export(own, alike, kind, columns))
+        return _amounts(target.export(own, alike, kind, columns))
 
     def deliver(group: Sequence[Program], kind: str) -> DataFrame:
         rows = target.write_tables(complete_rows(exposures, lookups, group, kind), group, kind)
-        by_headers: dict[tuple[str, ...], list[Program]] = {}
-        for program in group:
-            headers = tuple(layouts.platform_headers(program, kind))
-            by_headers.setdefault(headers, []).append(program)
-        exports = [partial(export, rows, alike, kind) for alike in by_headers.values()]
+        layouts_used = layouts.sharing_headers(group, kind)
+        exports = [partial(export, rows, alike, kind) for alike in layouts_used]
         return union_all(run_together(spark, *exports))
 
     return _deliver_all(target, programs, deliver)
@@ -217,10 +214,10 @@ def _chosen_periods(exposures: DataFrame, periods: Sequence[str] | None) -> Sequ
     return periods
 
 
-def _file_totals(records: DataFrame) -> DataFrame:
-    """Per file, its records and the sum of its policy limits or building values."""
+def _amounts(records: DataFrame) -> DataFrame:
+    """Each record's file and the amount that it is checked on: policy limit or building value."""
     amount = next(n for n in records.columns if n.lower().endswith(("blanlimamt", "cv4val")))
-    return records.groupBy(FILE).agg(*named(row_count=F.count("*"), amount_total=total(amount)))
+    return records.select(FILE, F.col(amount).alias("amount"))
 
 
 def _deliver_all(
@@ -234,12 +231,14 @@ def _deliver_all(
     spark, programs = target.store.spark, programs_named(program_names)
     tables = [(group, kind) for group in sharing_columns(programs) for kind in KINDS]
     with target.store.commit():
-        file_totals = run_together(spark, *[partial(deliver, *table) for table in tables])
-    return _manifest(target, programs, union_all(file_totals))
+        amounts = run_together(spark, *[partial(deliver, *table) for table in tables])
+    return _manifest(target, programs, union_all(amounts))
 
 
-def _manifest(target: ImportFiles, programs: Sequence[Program], totals: DataFrame) -> DataFrame:
-    """Every file that the programs have, with its ``totals`` or with zeros."""
+def _manifest(target: ImportFiles, programs: Sequence[Program], amounts: DataFrame) -> DataFrame:
+    """Every file that the programs have, with the count and sum of its ``amounts`` or zeros."""
+    sums = named(row_count=F.count("*"), amount_total=total("amount"))
+    totals = amounts.groupBy(FILE).agg(*sums)
     entries = [
         (period, program, kind, name)
         for kind in KINDS

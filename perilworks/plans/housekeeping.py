@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
 from perilworks.functions.columns import named
-from perilworks.operators.relational import union_all, without
+from perilworks.operators.relational import literal_rows, union_all, without
 from perilworks.operators.results.catalogue import select_for_deletion
 from perilworks.operators.workbooks.schema import DATABASES
 from perilworks.operators.workbooks.sheets import WORKBOOK, newest_workbook, read_sheet
@@ -138,6 +138,17 @@ def bulk_delete_databases(
     return chosen
 
 
+def store_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Where each table and export of the store at ``path`` lies, to hand its files to others.
+
+    Folders without a name are no longer used, and a retention policy may clear them.
+    """
+    store = Store(spark, path)
+    used = [(name, folder) for name in store.names() for folder in store.folders(name)]
+    unused = [(None, folder) for folder in store.unused_folders()]
+    return literal_rows(spark, used + unused, "name string, folder string")
+
+
 def _database_of(table: str) -> Column:
     """The exposure database that a row belongs to, or that an object of the inventory is."""
     if table == "platform_objects":

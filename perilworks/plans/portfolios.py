@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from perilworks.concurrency import run_together
 from perilworks.operators.platform import inventory, split
 from perilworks.operators.platform.split import PORTFOLIO_KEY
-from perilworks.operators.relational import union_all
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
 from perilworks.plans.inputs import read_databases
 from perilworks.sources.scratch import materialize
@@ -73,21 +72,17 @@ def portfolio_split_apply(
     accounts, objects = read_tables(spark, data_dir, "edm_accounts", "platform_objects")
     on_platform = inventory.portfolios(objects)
     their_members = split.stored_memberships(accounts, on_platform)
-
-    def highest_ids() -> DataFrame:
-        return split.highest_ids(union_all([store.read("portfolios"), store.read("memberships")]))
-
     with store.commit():
         portfolios, memberships = run_together(
             spark,
             partial(store.start_from, "portfolios", on_platform),
             partial(store.start_from, "memberships", their_members),
         )
-        seeds = materialize(highest_ids())
+        seeds = materialize(split.highest_ids(portfolios, memberships))
         planned = split.sub_portfolios(portfolios.where(chosen)).dropna(subset="rule")
-        store.append("portfolios", split.new_portfolios(planned, portfolios, seeds))
+        created = store.append("portfolios", split.new_portfolios(planned, portfolios, seeds))
         targets = materialize(store.read("portfolios").join(planned, PORTFOLIO_KEY, "left_semi"))
-        added = split.new_memberships(accounts.where(chosen), targets, memberships, seeds)
-        store.append("memberships", added)
-        store.replace("id_seeds", highest_ids())
+        wanted = split.new_memberships(accounts.where(chosen), targets, memberships, seeds)
+        added = store.append("memberships", wanted)
+        store.replace("id_seeds", split.highest_ids(seeds, created, added))
     return store.read("memberships").join(targets, PORTFOLIO_KEY, "left_semi")

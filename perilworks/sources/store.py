@@ -42,6 +42,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._entries
 
+    def names(self) -> list[str]:
+        return sorted(self._entries)
+
     def folders(self, *names: str) -> list[str]:
         """The folders that now hold the given tables or exports."""
         return [f"{self.root}/{part}" for name in names for part in self._entry(name)["folders"]]

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from perilworks.concurrency import run_together
+from perilworks.plans.housekeeping import store_folders
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
 from tests.support import tuples
@@ -46,6 +47,14 @@ def test_a_second_writer_is_refused_rather_than_overwriting(spark, store):
     assert reopened(store).read("a").count() == 1
 
 
+def test_the_folder_list_tells_current_from_replaced_versions(spark, store):
+    store.replace("a", spark.range(1))
+    (replaced,) = store.folders("a")
+    store.replace("a", spark.range(2))
+    expected = [(None, replaced), ("a", *store.folders("a"))]
+    assert tuples(store_folders(spark, store.root)) == expected
+
+
 def test_an_unknown_table_is_named_in_the_error(store):
     with pytest.raises(KeyError, match="absent_table"):
         store.read("absent_table")
