@@ -1,5 +1,8 @@
 """Audits of the working table before anything is extracted from it."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,36 +37,9 @@ def periods_of(exposures: DataFrame) -> list[str]:
 
 
 def period_changes(exposures: DataFrame) -> DataFrame:
-    """Locations that were added, dropped, repeated or changed since the period before.
-
-    Each row is sent to the one or two comparisons it takes part in, so all periods are compared
-    in a single shuffle, and copies of a location collapse before it.
-    """
-    periods = periods_of(exposures)
-    roles: dict[str, list[dict]] = {period: [] for period in periods}
-    for before, now in zip(periods, periods[1:]):
-        roles[before].append({"period": now, "is_now": False})
-        roles[now].append({"period": now, "is_now": True})
+    """Locations that were added, dropped, repeated or changed since the period before."""
     types = dict(exposures.dtypes)
     compared = sorted(set(types) - set(EXPOSURE_KEY))
-    rows = exposures.where(F.col("location_id").isNotNull()).select(
-        *named(
-            location_id=fold("location_id"),
-            value=add_known(*VALUES),
-            content=F.struct(*compared),
-        ),
-        F.inline(translate("date_value", roles, "array<struct<period string, is_now boolean>>")),
-    )
-    is_now, content, value = F.col("is_now"), F.col("content"), F.col("value")
-    paired = rows.groupBy("location_id", F.col("period").alias("date_value")).agg(
-        *named(
-            rows_now=F.count_if(is_now),
-            rows_before=F.count_if(~is_now),
-            now=F.first(F.when(is_now, content), ignorenulls=True),
-            before=F.first(F.when(~is_now, content), ignorenulls=True),
-            value_change=total(F.when(is_now, value).otherwise(-value)),
-        )
-    )
     finding = first_match(
         [
             (F.col("rows_before") == 0, "ADDED"),
@@ -77,7 +53,7 @@ def period_changes(exposures: DataFrame) -> DataFrame:
     is_edited = (finding == "CHANGED") & (F.col("now") != F.col("before"))
     fields = F.when(is_edited, F.array_compact(names)).otherwise(F.array())
     return (
-        compute_once(paired, finding=finding, fields=fields)
+        compute_once(_pair_periods(exposures, compared), finding=finding, fields=fields)
         .where((F.col("finding") != "CHANGED") | (F.size("fields") > 0))
         .select(*EXPOSURE_KEY, "finding", "fields", "value_change")
     )
@@ -118,6 +94,34 @@ def lookup_gaps(
     )
 
 
+def _pair_periods(exposures: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Per period and location, its row counts and one of its rows ``now`` and ``before``.
+
+    Each row is sent to the one or two comparisons it takes part in, so all periods are compared
+    in a single shuffle, and copies of a location collapse before it.
+    """
+    periods = periods_of(exposures)
+    roles: dict[str, list[dict]] = {period: [] for period in periods}
+    for before, now in pairwise(periods):
+        roles[before].append({"period": now, "is_now": False})
+        roles[now].append({"period": now, "is_now": True})
+    rows = exposures.where(F.col("location_id").isNotNull()).select(
+        fold("location_id").alias("location_id"),
+        *named(value=add_known(*VALUES), content=F.struct(*compared)),
+        F.inline(translate("date_value", roles, "array<struct<period string, is_now boolean>>")),
+    )
+    is_now, content, value = F.col("is_now"), F.col("content"), F.col("value")
+    return rows.groupBy("location_id", F.col("period").alias("date_value")).agg(
+        *named(
+            rows_now=F.count_if(is_now),
+            rows_before=F.count_if(~is_now),
+            now=F.first(F.when(is_now, content), ignorenulls=True),
+            before=F.first(F.when(~is_now, content), ignorenulls=True),
+            value_change=total(F.when(is_now, value).otherwise(-value)),
+        )
+    )
+
+
 def _differs(name: str, data_type: str) -> Column:
     now, before = F.col(f"now.{name}"), F.col(f"before.{name}")
     if data_type == "string":

@@ -13,14 +13,15 @@ from perilworks.sources.scratch import materialize
 PLAIN = "ANALYSIS_ONLY"
 ROLLUP = "ROLLUP"
 
+_GROUP_ROW = (WORKBOOK, "row_num", "group_name")
+
 
 def result_names(sheet_rows: DataFrame) -> DataFrame:
     """The rows that name a result: ``name``, ``is_group``, and an analysis's ``db_name``."""
     analyses = read_sheet(sheet_rows, schema.ANALYSES, name="Analysis Name", db_name="Database")
     groups = read_sheet(sheet_rows, schema.GROUPINGS, name="Group_Name")
-    return union_all(
-        [analyses.withColumn("is_group", F.lit(False)), groups.withColumn("is_group", F.lit(True))]
-    ).dropna(subset="name")
+    analyses = analyses.withColumn("is_group", F.lit(False))
+    return union_all([analyses, groups.withColumn("is_group", F.lit(True))]).dropna(subset="name")
 
 
 def classify(sheet_rows: DataFrame) -> DataFrame:
@@ -68,29 +69,23 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
     groups = groupings(sheet_rows).where(F.col("group_name").isNotNull() & (F.size("items") > 0))
     # The group's own name goes first, so that the same lookup tells whether it exists already.
     names = F.array_prepend(F.array_distinct("items"), F.col("group_name"))
-    items = groups.select(
-        WORKBOOK, "row_num", "group_name", F.posexplode(names).alias("pos", "name")
-    )
-    is_item = F.col("pos") > 0
-    scoped = join_lookup(items, _definitions(sheet_rows), [WORKBOOK, "name"]).withColumn(
-        "scope", F.when(is_item & ~F.col("is_group"), F.col("db_name"))
-    )
-    found = F.col("candidates")
+    items = groups.select(*_GROUP_ROW, F.posexplode(names).alias("pos", "name"))
+    is_item, found = F.col("pos") > 0, F.col("candidates")
+    scope = F.when(is_item & ~F.col("is_group"), F.col("db_name"))
+    defined = join_lookup(items, _definitions(sheet_rows), [WORKBOOK, "name"])
 
     def listed(value: str, condition: Column) -> Column:
         return sorted_list(value, "pos", is_item & condition)
 
+    lists = {
+        "member_ids": listed("analysis_id", found == 1),
+        "missing_items": listed("name", found.isNull()),
+        "ambiguous_items": listed("name", found > 1),
+    }
     resolved = (
-        join_lookup(scoped, _candidates(analyses), ["name", "scope"])
-        .groupBy(WORKBOOK, "row_num", "group_name")
-        .agg(
-            *named(
-                member_ids=listed("analysis_id", found == 1),
-                missing_items=listed("name", found.isNull()),
-                ambiguous_items=listed("name", found > 1),
-                already_exists=F.bool_or(~is_item & found.isNotNull()),
-            )
-        )
+        join_lookup(defined.withColumn("scope", scope), _candidates(analyses), ["name", "scope"])
+        .groupBy(*_GROUP_ROW)
+        .agg(*named(**lists, already_exists=F.bool_or(~is_item & found.isNotNull())))
     )
     cases = [
         (F.size("ambiguous_items") > 0, "AMBIGUOUS"),
@@ -98,7 +93,7 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
         (F.size("missing_items") > 0, "WARNING"),
     ]
     verdict = first_match(cases, "READY").alias("verdict")
-    return resolved.select(*resolved.columns[:-1], verdict, "already_exists")
+    return resolved.select(*_GROUP_ROW, *lists, verdict, "already_exists")
 
 
 def _definitions(sheet_rows: DataFrame) -> DataFrame:

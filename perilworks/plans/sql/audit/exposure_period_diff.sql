@@ -3,6 +3,7 @@ WITH periods AS (
     FROM (SELECT DISTINCT date_value FROM exposures)
 ), texts AS (
     SELECT upper(rtrim(COLUMNS(*)::VARCHAR)) FROM exposures WHERE location_id IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY date_value, upper(rtrim(location_id))) = 1
 ), cells AS (
     FROM texts UNPIVOT INCLUDE NULLS (cell FOR field IN (COLUMNS(* EXCLUDE (date_value, location_id))))
 ), edits AS (
