@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.amounts import percent
 from perilworks.functions.columns import first_match, is_true, named, or_else, or_empty, translate
 from perilworks.functions.times import HOUR, elapsed
-from perilworks.operators.relational import join_lookup, only_with
+from perilworks.operators.relational import join_lookup, last_per, only_with
 from perilworks.operators.workflow import statuses
 from perilworks.operators.workflow.jobs import report_configurations, report_status
 from perilworks.operators.workflow.statuses import has_status, is_live
@@ -53,8 +53,9 @@ def jobs_of(jobs: DataFrame, batches: DataFrame, *batch_types: str) -> DataFrame
 
 
 def with_batch_type(jobs: DataFrame, batches: DataFrame) -> DataFrame:
-    """The jobs of the given batches, each with its ``batch_type``."""
-    return join_lookup(jobs, batches.select("batch_id", "batch_type"), ["batch_id"], "inner")
+    """The jobs of the given batches with their ``batch_type``, once even if steps share a batch."""
+    types = last_per(batches, ["batch_id"], ["step_id"], ["batch_type"])
+    return join_lookup(jobs, types, ["batch_id"], "inner")
 
 
 def watched_jobs(jobs: DataFrame, batches: DataFrame) -> DataFrame:

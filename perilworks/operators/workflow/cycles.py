@@ -127,7 +127,8 @@ def count_statuses(cycle_steps: DataFrame, jobs: DataFrame) -> DataFrame:
 def grouping_outcomes(batches: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per cycle with a grouping batch, how its live jobs ended and which groups failed."""
     grouping = batches.where(F.col("batch_type").isin(batch_types.GROUPING, batch_types.ROLLUP))
-    members = jobs.where(is_live()).join(grouping.select("batch_id", "cycle_id"), "batch_id")
+    cycle_of_batch = grouping.select("batch_id", "cycle_id").distinct()
+    members = jobs.where(is_live()).join(cycle_of_batch, "batch_id")
     group_name = or_else(F.get_json_object("config_data", "$.Group_Name"), NOT_AVAILABLE)
     outcomes = named(
         total_jobs=F.count("job_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
+from perilworks.functions.text import fits
 from perilworks.operators.audit import periods_of
 from perilworks.operators.imports.programs import PERIL_FAMILIES, programs_in
 from perilworks.operators.imports.sites import site_locations
@@ -211,8 +212,12 @@ def reconcile_location_drilldown(
 
 
 def _export_by_peril(store: Store, name: str, lines: DataFrame, unit: str) -> None:
-    """Export a report with one section for each peril among its groups or portfolios ``unit``."""
-    sections = lines.withColumn("peril", peril_of(unit)).sortWithinPartitions("peril", unit)
+    """Export a report with one section for each peril among its groups or portfolios ``unit``.
+
+    A section is a folder, so names that don't start with a peril code share one called OTHER.
+    """
+    peril = F.when(fits(peril_of(unit), "[A-Z]{4}"), peril_of(unit)).otherwise("OTHER")
+    sections = lines.withColumn("peril", peril).sortWithinPartitions("peril", unit)
     with store.export(f"{name}.csv") as folder:
         write_delimited(sections, folder, COMMA, ["peril"])
 

@@ -2,7 +2,11 @@ WITH periods AS (
     SELECT date_value, lag(date_value) OVER (ORDER BY date_value) AS earlier
     FROM (SELECT DISTINCT date_value FROM exposures)
 ), texts AS (
-    SELECT upper(rtrim(COLUMNS(*)::VARCHAR)) FROM exposures WHERE location_id IS NOT NULL
+    -- Adding 0 turns -0.0, which equals 0.0 but is spelled otherwise, into 0.0.
+    SELECT upper(rtrim(COLUMNS(*)::VARCHAR))
+    FROM (SELECT * REPLACE (latitude + 0 AS latitude, longitude + 0 AS longitude,
+                            floor_area + 0 AS floor_area) FROM exposures)
+    WHERE location_id IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY date_value, upper(rtrim(location_id))) = 1
 ), cells AS (
     FROM texts UNPIVOT INCLUDE NULLS (cell FOR field IN (COLUMNS(* EXCLUDE (date_value, location_id))))

@@ -66,6 +66,12 @@ def test_a_failure_is_noticed_reconciled_and_retried(spark, make_tables, store):
     ]
 
 
+def test_a_job_gets_one_successor_even_if_two_steps_name_its_batch(spark, make_tables, store):
+    tables = make_tables(cycle_steps=[step(1), step(2, batch_id=1)], jobs=[job(1, 1, "FAILED")])
+    batches.batch_resubmit(spark, tables, store=store)
+    assert tuples(store.read("jobs"), "job_id", "parent_job_id") == [(1, None), (2, 1)]
+
+
 def test_reports_show_stored_changes_only_when_asked_to(spark, make_tables, store):
     poll = {"tracking_id": 1, "job_id": 1, "job_status": "FINISHED", "tracked_ts": at(9)}
     tables = make_tables(cycle_steps=[step(1)], jobs=[job(1, 1, "RUNNING")], job_tracking=[poll])

@@ -17,6 +17,7 @@ def evaluate(spark, function, cases: dict, data_type: str = "string") -> dict:
 
 def test_folding_ignores_case_and_trailing_spaces_but_not_accents(spark):
     cases = {"lend  ": "LEND", " lend": " LEND", "peña": "PEÑA", "a\t": "A\t", None: None}
+    cases["a\N{NO-BREAK SPACE}"] = "A\N{NO-BREAK SPACE}"
     assert evaluate(spark, text.fold, cases) == cases
 
 

@@ -142,6 +142,18 @@ def test_reports_have_a_section_per_peril_and_flood_columns_only_for_flood(spark
     assert "actual_pct" in headers("geocode_threshold_check", "USEQ")
 
 
+def test_a_portfolio_whose_name_fits_no_folder_is_still_reported(spark, make_tables, store):
+    name = "É" * 300
+    account = {
+        "db_name": "RM_EDM_202509_Quarterly_USEQ",
+        "portfolios": [{"portname": name}],
+        "policies": [{}],
+    }
+    reconciliation.reconcile_report_wide(spark, make_tables(edm_accounts=[account]), store=store)
+    exported = spark.read.csv(store.folders("import_edm_reconcile_non_flood.csv"), header=True)
+    assert tuples(exported, "peril", "name") == [("OTHER", name)]
+
+
 def test_estimated_location_counts_are_close_to_the_exact_ones(spark, data_root):
     tables = str(data_root / "sf0.1")
     exact = run_sql(plain_sql()["exact_location_counts"], tables).to_pylist()

@@ -1,6 +1,8 @@
 """Streams give what one pass over all rows gives, whatever the order, portions and stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from itertools import groupby
 
@@ -64,6 +66,30 @@ def test_a_late_poll_counts_but_never_replaces_a_newer_one(arrive):
     assert table.where(F.col("first_tracked_ts") == at(5)).count() == 1
 
 
+def test_an_inbox_with_an_interval_is_followed_until_stopped(spark, make_tables, store, tmp_path):
+    inbox = Inbox(str(tmp_path / "inbox"), interval="100 milliseconds")
+
+    def deliver(row: dict) -> None:
+        rows = read_table(spark, make_tables(job_tracking=[row]), "job_tracking")
+        rows.write.mode("append").parquet(inbox.folder)
+
+    deliver(poll(1, 7, 0, "QUEUED"))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job_status.follow_latest_status, spark, inbox, store)
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(poll(2, 7, 1, "FINISHED"))
+            # The first wait may be ended by a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(following.result(), "job_status") == [("FINISHED",)]
+
+
 def test_late_polls_add_and_withdraw_changes_also_across_compaction(arrive, monkeypatch):
     monkeypatch.setattr(portions, "MAX_PARTS", 1)
     job = job_status.follow_status_changes
