@@ -8,7 +8,6 @@ from perilworks.operators.imports import associations, sites
 from perilworks.operators.imports.layouts import ACCOUNT, LOCATION, core_columns
 from perilworks.operators.imports.programs import PERIL_FAMILIES, Family, Program, programs_in
 
-_SITE_BUILDERS = {ACCOUNT: sites.site_accounts, LOCATION: sites.site_locations}
 _ASSOCIATION_BUILDERS = {
     (Family.COMMERCIAL_FLOOD, ACCOUNT): associations.commercial_accounts,
     (Family.COMMERCIAL_FLOOD, LOCATION): associations.commercial_locations,
@@ -25,13 +24,19 @@ def sharing_columns(programs: Sequence[Program]) -> list[list[Program]]:
 
 
 def complete_rows(
-    exposures: DataFrame, lookups: DataFrame | None, programs: Sequence[Program], kind: str
+    exposures: DataFrame,
+    lookups: DataFrame | None,
+    programs: Sequence[Program],
+    kind: str,
+    excluded_policies: Sequence[str] = sites.SUPPRESSION_EXCLUDED_POLICIES,
 ) -> DataFrame:
     """Import rows with every field that varies. Only associations need the flood ``lookups``."""
     build = _ASSOCIATION_BUILDERS.get((programs[0].family, kind))
     if build:
         return build(exposures, lookups, programs)
-    return _SITE_BUILDERS[kind](exposures, programs)
+    if kind == ACCOUNT:
+        return sites.site_accounts(exposures, programs)
+    return sites.site_locations(exposures, programs, excluded_policies)
 
 
 def core_rows(

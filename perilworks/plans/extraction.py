@@ -175,9 +175,13 @@ def import_files_full_layout(
     cycle_type: str = CYCLE_TYPE,
     programs: Sequence[str] = PROGRAM_NAMES,
     cedant: str = "CED1",
+    excluded_policies: Sequence[str] = sites.SUPPRESSION_EXCLUDED_POLICIES,
 ) -> DataFrame:
     """Like ``data_extraction``, but in the platform's complete layout with all its constants.
 
+    Every amount gets its currency, and coverage columns the prefix of the program's peril.
+    Accounts carry the ``cedant``, and ``excluded_policies`` get no wildfire suppression flag.
+
     The files are stored under 'platform_' plus their standard name. The tables behind them take
     the place of those of ``data_extraction``, so that reconciliation checks what was delivered.
     """
@@ -191,7 +195,8 @@ def import_files_full_layout(
         return _amounts(target.export(own, alike, kind, columns))
 
     def deliver(group: Sequence[Program], kind: str) -> DataFrame:
-        rows = target.write_tables(complete_rows(exposures, lookups, group, kind), group, kind)
+        complete = complete_rows(exposures, lookups, group, kind, excluded_policies)
+        rows = target.write_tables(complete, group, kind)
         layouts_used = layouts.sharing_headers(group, kind)
         exports = [partial(export, rows, alike, kind) for alike in layouts_used]
         return union_all(run_together(spark, *exports))

@@ -71,7 +71,7 @@ def test_years_compare_as_text(spark, make_tables):
     assert tuples(locations, "locnum", "yearbuilt") == expected
 
 
-def test_wildfire_suppression(spark, make_tables):
+def test_wildfire_suppression(spark, make_tables, store):
     eligible = {
         "ff_modeled": "Y",
         "ff_coverage": "Y",
@@ -91,6 +91,11 @@ def test_wildfire_suppression(spark, make_tables):
     flagged = extraction.import_locations_wildfire(spark, tables, excluded_policies=["P2"])
     assert tuples(flagged.where("wfsuppress = 1"), "locnum") == [("client, late",), ("eligible",)]
 
+    options = {"store": store, "programs": ["USWF"], "excluded_policies": ["P2"]}
+    extraction.import_files_full_layout(spark, tables, **options)
+    _, records = read_file(store, "platform_Modeling_202509_Quarterly_USWF_Location")
+    assert {r["LOCNUM"] for r in records if r["WFSUPPRESS"] == "1"} == {"client, late", "eligible"}
+
 
 def test_a_blanket_limit_counts_once_and_a_tall_building_twice(spark, make_tables):
     terms = {

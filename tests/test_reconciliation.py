@@ -7,7 +7,7 @@ from perilworks.operators.totals import geocoding, imported
 from perilworks.plans import extraction, reconciliation, totals
 from perilworks.plans.sql import plain_sql
 from perilworks.sources.tables import read_tables
-from tests.support import run_sql, sheet, tuples
+from tests.support import assert_same_rows, run_sql, sheet, tuples
 
 PRODUCTS = [{"product_group_roe": "Home", "product_group": "Homes"}]
 
@@ -49,6 +49,14 @@ def test_the_right_side_is_what_was_stored_not_what_would_be_extracted_now(
     assert not store.read("extraction_reconcile_verdict").first().all_matched
 
 
+def test_tables_of_both_layouts_reconcile_together(spark, data_dir, store):
+    programs = ["CBEQ", "USFL_Other", "USFL_Commercial", "USFL_Excess"]
+    options = {"store": store, "periods": ["202503"], "programs": programs}
+    extraction.import_files_full_layout(spark, data_dir, **options)
+    comparison = reconciliation.extraction_reconcile(spark, data_dir, store=store)
+    assert_same_rows(comparison, run_sql(plain_sql()["extraction_reconcile"], data_dir))
+
+
 def test_a_billion_account_location_pairs_are_counted_without_being_formed(spark, make_tables):
     copies = 32_000
     tables = make_tables(exposures=[home("L1")] * copies, product_groups=PRODUCTS)
