@@ -6,7 +6,7 @@ number of rows with each pattern of votes, so one aggregation covers all rows, a
 at most 3 ** voters rows however large the table is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,20 +24,16 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of yes rows, and how often each voter is right on yes rows and on no rows."""
+    """The chance of yes where all abstain, and how often each voter is right when it votes."""
 
-    voters: tuple[str, ...]
     prior: float
-    sensitivity: tuple[float, ...]
-    specificity: tuple[float, ...]
+    accuracy: Mapping[str, float]
 
     def log_odds(self, votes: Column) -> Column:
-        """The posterior log-odds of yes, given an array of votes in the order of ``voters``."""
-        total = F.lit(float(logit(self.prior)))
-        weights = _weights(np.array(self.sensitivity), np.array(self.specificity))
-        for place, (yes, no) in enumerate(np.transpose(weights).tolist()):
-            total += F.when(votes[place] > 0, yes).when(votes[place] < 0, no).otherwise(0.0)
-        return total
+        """The posterior log-odds of yes, given an array of votes in the order of the voters."""
+        weights = logit(np.array(list(self.accuracy.values()))).tolist()
+        terms = (votes[place] * weight for place, weight in enumerate(weights))
+        return sum(terms, F.lit(float(logit(self.prior))))
 
     def probability(self, votes: Column) -> Column:
         return 1 / (1 + F.exp(-self.log_odds(votes)))
@@ -50,48 +46,29 @@ def vote(yes: Column | None = None, no: Column | None = None) -> Column:
 
 
 def fit_label_model(
-    rows: DataFrame, votes: Column, voters: Sequence[str], *, fixed_prior: float | None = None
+    rows: DataFrame, votes: Column, voters: Sequence[str], prior: float = 0.5
 ) -> LabelModel:
     """Estimate each voter's accuracy over all rows; without rows the assumed accuracy stays.
 
-    By default each voter has one accuracy per class, and the share of yes rows is estimated, at
-    one half or more. Voters that only ever vote one way cannot reveal those, so with a
-    ``fixed_prior`` each has a single accuracy. No voter is taken to be worse than chance, which
-    keeps the two classes from swapping their meanings.
+    No voter is taken to be worse than chance, which keeps yes and no from swapping meanings.
     """
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS} voters are supported, not {len(voters)}")
     found = sorted(rows.groupBy(votes).count().collect())
     patterns = np.array([pattern for pattern, _ in found]).reshape(len(found), len(voters))
     counts = np.array([count for _, count in found], float)
-    said_yes, said_no = (patterns > 0).astype(float), (patterns < 0).astype(float)
+    cases = counts @ (patterns != 0) + _ASSUMED_CASES
 
-    prior, accuracy = fixed_prior or 0.5, np.full((2, len(voters)), _ASSUMED_ACCURACY)
+    accuracy = np.full(len(voters), _ASSUMED_ACCURACY)
     for _ in range(_MAX_ITERATIONS):
-        for_yes, for_no = _weights(*accuracy)
-        yes_rows = counts / (1 + np.exp(-logit(prior) - said_yes @ for_yes - said_no @ for_no))
-        no_rows = counts - yes_rows
-        right = np.stack([yes_rows @ said_yes, no_rows @ said_no])
-        cast = np.stack([yes_rows, no_rows]) @ (said_yes + said_no)
-        if fixed_prior:
-            right, cast = right + right[::-1], cast + cast[::-1]
-        else:
-            prior = max(0.5, (yes_rows.sum() + 1) / (counts.sum() + 2))
-        previous, accuracy = accuracy, _accuracy(right, cast)
-        if np.allclose(accuracy, previous, rtol=0, atol=_TOLERANCE):
+        yes_rows = counts / (1 + np.exp(-logit(prior) - patterns @ logit(accuracy)))
+        right = yes_rows @ (patterns > 0) + (counts - yes_rows) @ (patterns < 0)
+        previous = accuracy
+        accuracy = np.maximum(0.5, (right + _ASSUMED_ACCURACY * _ASSUMED_CASES) / cases)
+        if np.abs(accuracy - previous).max() < _TOLERANCE:
             break
-    return LabelModel(tuple(voters), float(prior), *map(tuple, accuracy.tolist()))
+    return LabelModel(prior, dict(zip(voters, accuracy.tolist())))
 
 
 def logit(probability: float | np.ndarray) -> float | np.ndarray:
     return np.log(probability / (1 - probability))
-
-
-def _accuracy(right: np.ndarray, cast: np.ndarray) -> np.ndarray:
-    accuracy = (right + _ASSUMED_ACCURACY * _ASSUMED_CASES) / (cast + _ASSUMED_CASES)
-    return accuracy / np.minimum(1, accuracy.sum(axis=0))
-
-
-def _weights(sensitivity: np.ndarray, specificity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What a yes and what a no of each voter adds to the log-odds."""
-    return np.log(sensitivity / (1 - specificity)), np.log((1 - sensitivity) / specificity)

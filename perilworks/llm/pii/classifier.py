@@ -41,7 +41,7 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     with Workspace(docs.sparkSession) as space:
         spans = docs.select(F.inline_outer(candidate_spans(text_or_empty()))).dropna(subset="kind")
         candidates = space.write(spans.select("kind", "votes", "features"))
-        model = fit_label_model(candidates, F.col("votes"), LABELERS, fixed_prior=_PRIOR)
+        model = fit_label_model(candidates, F.col("votes"), LABELERS, _PRIOR)
         cells = (
             candidates.withColumn("bucket", F.explode("features"))
             .groupBy("kind", "bucket")

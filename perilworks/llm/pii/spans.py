@@ -7,6 +7,8 @@ Null and empty texts have no spans, and long ones are searched whole. Each row i
 own, so repeated rows and null ids need no rule, and no rows give no rows.
 """
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from perilworks.llm.pii.candidates import candidate_spans, running
 from perilworks.llm.pii.classifier import SpanClassifier, train_span_classifier
 from perilworks.llm.pii.kinds import KINDS
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """Add or replace ``spans``: structs of ``kind``, ``start``, ``end`` and ``base``.
@@ -83,7 +83,7 @@ def _redact(text: Column, spans: Column) -> Column:
     def rebuild(wide: Column, outer: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         def mark_and_rest(span: Column, at: Column) -> Column:
             next_start = F.coalesce(F.get(outer, at + 1)["start"], F.length(text))

@@ -63,28 +63,29 @@ def text_signals(text: Column) -> Column:
 
 
 def default_rules() -> dict[str, Column]:
-    """Votes on the fields of ``text_signals``. Between its two thresholds a rule abstains."""
+    """Votes on the fields of ``text_signals``.
 
-    def at_most(value: Column, good: float, bad: float) -> Column:
-        return vote(yes=value <= good, no=value > bad)
+    A rule that looks for one defect abstains where it finds none, because most bad texts are bad
+    in some other way. Only the marks of running prose also vote in favour.
+    """
 
-    def at_least(value: Column, good: float, bad: float) -> Column:
-        return vote(yes=value >= good, no=(value < bad) & (F.col("n_words") >= 50))
+    def prose_mark(share: Column, good: float, bad: float) -> Column:
+        return vote(yes=share >= good, no=(share < bad) & (F.col("n_words") >= 30))
 
     word_length = F.try_divide("word_chars", "n_words")
     variety = F.try_divide(F.log("n_distinct_words"), F.log("n_words"))
     return {
-        "symbols": at_most(F.try_divide("n_symbols", "n_words"), 0.02, 0.1),
-        "exclamations": at_most(F.try_divide("n_exclamations", "n_words"), 0.02, 0.25),
-        "capitals": at_most(F.try_divide("n_capitals", "word_chars"), 0.15, 0.5),
-        "non_letters": at_most(F.try_divide("n_non_letters", "word_chars"), 0.1, 0.35),
-        "duplicate_lines": at_most(F.try_divide("n_dup_lines", "n_lines"), 0.05, 0.3),
-        "repeated_words": at_most(F.try_divide("n_repeat_words", "n_words"), 0.05, 0.2),
-        "ellipses": at_most(F.try_divide("n_ellipsis_lines", "n_lines"), 0.05, 0.3),
-        "stop_words": at_least(F.try_divide("n_stop_words", "n_words"), 0.1, 0.03),
-        "sentence_ends": at_least(F.try_divide("n_sentence_lines", "n_lines"), 0.6, 0.1),
-        "vocabulary": at_least(variety, 0.85, 0.6),
-        "word_length": vote(yes=word_length.between(3, 10), no=~word_length.between(2, 15)),
+        "symbols": vote(no=F.try_divide("n_symbols", "n_words") > 0.1),
+        "exclamations": vote(no=F.try_divide("n_exclamations", "n_words") > 0.25),
+        "capitals": vote(no=F.try_divide("n_capitals", "word_chars") > 0.5),
+        "duplicate_lines": vote(no=F.try_divide("n_dup_lines", "n_lines") > 0.3),
+        "repeated_words": vote(no=F.try_divide("n_repeat_words", "n_words") > 0.15),
+        "ellipses": vote(no=F.try_divide("n_ellipsis_lines", "n_lines") > 0.3),
+        "vocabulary": vote(no=variety < 0.6),
+        "word_length": vote(no=~word_length.between(3, 10)),
+        "letters": prose_mark(1 - F.try_divide("n_non_letters", "word_chars"), 0.9, 0.7),
+        "stop_words": prose_mark(F.try_divide("n_stop_words", "n_words"), 0.1, 0.03),
+        "sentence_ends": prose_mark(F.try_divide("n_sentence_lines", "n_lines"), 0.6, 0.1),
     }
 
 
