@@ -24,16 +24,15 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The chance of yes where all abstain, and how often each voter is right when it votes."""
+    """How often each voter is right when it votes. Where all abstain, yes and no are even."""
 
-    prior: float
     accuracy: Mapping[str, float]
 
     def log_odds(self, votes: Column) -> Column:
         """The posterior log-odds of yes, given an array of votes in the order of the voters."""
         weights = logit(np.array(list(self.accuracy.values()))).tolist()
         terms = (votes[place] * weight for place, weight in enumerate(weights))
-        return sum(terms, F.lit(float(logit(self.prior))))
+        return sum(terms, F.lit(0.0))
 
     def probability(self, votes: Column) -> Column:
         return 1 / (1 + F.exp(-self.log_odds(votes)))
@@ -45,9 +44,7 @@ def vote(yes: Column | None = None, no: Column | None = None) -> Column:
     return F.when(no, -1).when(yes, 1).otherwise(0).cast("tinyint")
 
 
-def fit_label_model(
-    rows: DataFrame, votes: Column, voters: Sequence[str], prior: float = 0.5
-) -> LabelModel:
+def fit_label_model(rows: DataFrame, votes: Column, voters: Sequence[str]) -> LabelModel:
     """Estimate each voter's accuracy over all rows; without rows the assumed accuracy stays.
 
     No voter is taken to be worse than chance, which keeps yes and no from swapping meanings.
@@ -61,13 +58,13 @@ def fit_label_model(
 
     accuracy = np.full(len(voters), _ASSUMED_ACCURACY)
     for _ in range(_MAX_ITERATIONS):
-        yes_rows = counts / (1 + np.exp(-logit(prior) - patterns @ logit(accuracy)))
+        yes_rows = counts / (1 + np.exp(-patterns @ logit(accuracy)))
         right = yes_rows @ (patterns > 0) + (counts - yes_rows) @ (patterns < 0)
         previous = accuracy
         accuracy = np.maximum(0.5, (right + _ASSUMED_ACCURACY * _ASSUMED_CASES) / cases)
         if np.abs(accuracy - previous).max() < _TOLERANCE:
             break
-    return LabelModel(prior, dict(zip(voters, accuracy.tolist())))
+    return LabelModel(dict(zip(voters, accuracy.tolist())))
 
 
 def logit(probability: float | np.ndarray) -> float | np.ndarray:

@@ -20,7 +20,7 @@ LABELERS = (
     "context_counter_cue",
     "context_boundary",
 )
-FEATURE_BUCKETS = 4096
+FEATURE_BUCKETS = 512
 
 # Words after which a number or a code identifies a thing rather than a person.
 _COUNTER_CUES = "version|release|build|order|invoice|serial|isbn|sku|commit|checksum|sha[0-9]*|md5"
@@ -76,7 +76,7 @@ def _candidates(text: Column, kind: Kind, number: int) -> Column:
                 end=end,
                 certain=known["certain"],
                 votes=_votes(kind, value, known["certain"], known["before"], after),
-                features=_features(kind, value, known["before"]),
+                features=_features(value, known["before"]),
             ),
         )
 
@@ -114,12 +114,9 @@ def _votes(kind: Kind, value: Column, certain: Column, before: Column, after: Co
     return F.array(*[votes[name] for name in LABELERS])
 
 
-def _features(kind: Kind, value: Column, before: Column) -> Column:
+def _features(value: Column, before: Column) -> Column:
     """Hash buckets of the word before the span and of the span's outline, such as 9-9-9."""
     previous_word = F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+$", 1))
     outline = F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]", "9")
-    hashes = [
-        F.hash(F.lit(kind.name), F.lit(place), feature)
-        for place, feature in enumerate([previous_word, outline])
-    ]
+    hashes = [F.hash(F.lit(at), feature) for at, feature in enumerate([previous_word, outline])]
     return F.array(*[F.pmod(value, F.lit(FEATURE_BUCKETS)) for value in hashes])

@@ -13,8 +13,8 @@ from perilworks.llm.pii.candidates import FEATURE_BUCKETS, LABELERS, candidate_s
 from perilworks.llm.pii.kinds import KINDS
 from perilworks.llm.workspace import Workspace
 
-# The chance that a candidate on which every labeler abstains is personal data.
-_PRIOR = 0.4
+MIN_PROBABILITY = 2 / 3
+
 # A feature's weight stays near zero until it has been seen about this often.
 _SMOOTHING = 10
 
@@ -28,12 +28,13 @@ class SpanClassifier:
     """
 
     label_model: LabelModel
-    feature_weights: tuple[float, ...]
+    feature_weights: list[list[float]]
 
     def accepts(self, candidate: Column) -> Column:
-        weights = constant(self.feature_weights, "array<double>")
+        weights = constant(self.feature_weights, "array<array<double>>")[candidate["kind"]]
         by_votes = self.label_model.log_odds(candidate["votes"])
-        return F.aggregate(candidate["features"], by_votes, lambda odds, at: odds + weights[at]) > 0
+        odds = F.aggregate(candidate["features"], by_votes, lambda total, at: total + weights[at])
+        return odds >= float(logit(MIN_PROBABILITY))
 
 
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
@@ -41,7 +42,7 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     with Workspace(docs.sparkSession) as space:
         spans = docs.select(F.inline_outer(candidate_spans(text_or_empty()))).dropna(subset="kind")
         candidates = space.write(spans.select("kind", "votes", "features"))
-        model = fit_label_model(candidates, F.col("votes"), LABELERS, _PRIOR)
+        model = fit_label_model(candidates, F.col("votes"), LABELERS)
         cells = (
             candidates.withColumn("bucket", F.explode("features"))
             .groupBy("kind", "bucket")
@@ -51,13 +52,11 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     seen, personal = np.zeros((2, len(KINDS), FEATURE_BUCKETS))
     for kind, bucket, count, mass in cells:
         seen[kind, bucket], personal[kind, bucket] = count, mass
-    return SpanClassifier(model, tuple(_feature_weights(seen, personal).round(3).tolist()))
+    return SpanClassifier(model, _feature_weights(seen, personal).round(3).tolist())
 
 
 def _feature_weights(seen: np.ndarray, personal: np.ndarray) -> np.ndarray:
     """How much likelier a span with each feature is personal than others of its kind."""
-    by_kind = (personal.sum(axis=1) + _PRIOR) / (seen.sum(axis=1) + 1)
-    counts = seen.sum(axis=0)
-    expected = np.divide(by_kind @ seen, counts, out=np.full(len(counts), _PRIOR), where=counts > 0)
-    observed = (personal.sum(axis=0) + _SMOOTHING * expected) / (counts + _SMOOTHING)
+    expected = (personal.sum(axis=1, keepdims=True) + 1) / (seen.sum(axis=1, keepdims=True) + 2)
+    observed = (personal + _SMOOTHING * expected) / (seen + _SMOOTHING)
     return logit(observed) - logit(expected)
