@@ -108,13 +108,6 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
-def encode_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Each text's token ids, calling ``encode`` on the distinct words only."""
-    coded = words.flatten().dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(list_offsets(ids)[list_offsets(words)], ids.flatten())
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,6 +1,8 @@
 """The corpus tables, and the column expressions that operators on texts share."""
 
+import os
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def text_or_empty(text: ColumnOrName = "text") -> Column:
     return or_else(text, "")
 

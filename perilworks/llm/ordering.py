@@ -17,9 +17,16 @@ from perilworks.llm.workspace import Workspace
 
 
 def totals_before(
-    rows: DataFrame, order: Sequence[ColumnOrName], space: Workspace, **weights: str
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    space: Workspace,
+    drop: Sequence[str] = (),
+    **weights: str,
 ) -> DataFrame:
-    """Add, under each keyword, the sum of the named integer column over all earlier rows."""
+    """Add, under each keyword, the sum of the named integer column over all earlier rows.
+
+    The columns in ``drop`` serve only to sort, and are not written.
+    """
 
     def sweep(batches: Batches) -> Iterator[Columns]:
         carried = dict.fromkeys(weights, 0)
@@ -30,7 +37,7 @@ def totals_before(
                 columns[name], carried[name] = sums[:-1], sums[-1]
             yield columns
 
-    swept = _sweep_slices(rows, order, sweep, weights, space)
+    swept = _sweep_slices(_sliced(rows, order).drop(*drop), sweep, weights, space)
     slices = _summaries(swept, [F.sum(weight).alias(name) for name, weight in weights.items()])
     numbers = [row["_slice"] for row in slices]
     totals = {
@@ -57,7 +64,7 @@ def dense_ranks(
             last_key, last_rank = values[:, -1:], ranks[-1]
             yield columns_of(batch) | {name: ranks}
 
-    swept = _sweep_slices(rows, [*keys, *spread], sweep, [name], space)
+    swept = _sweep_slices(_sliced(rows, [*keys, *spread]), sweep, [name], space)
     ends = [
         F.array(*[F.min_by(key, name) for key in keys]).alias("first_key"),
         F.array(*[F.max_by(key, name) for key in keys]).alias("last_key"),
@@ -70,17 +77,19 @@ def dense_ranks(
     return swept.withColumn(name, F.col(name) + _shift(shifts)).drop("_slice")
 
 
+def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _sweep_slices(
     rows: DataFrame,
-    order: Sequence[ColumnOrName],
     sweep: Callable[[Batches], Iterator[Columns]],
     added: Iterable[str],
     space: Workspace,
 ) -> DataFrame:
     """The slices are written because their sampled boundaries would move if computed twice."""
     schema = StructType([*rows.schema, *[StructField(name, LongType()) for name in added]])
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    swept = map_partitions(in_order, sweep, schema)
+    swept = map_partitions(rows, sweep, schema)
     return space.write(swept.withColumn("_slice", F.spark_partition_id()))
 
 

@@ -4,19 +4,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import named
-from perilworks.llm.corpus import read_corpus_table, text_or_empty
+from perilworks.llm.corpus import read_corpus_table, text_or_empty, tokenizer_file
 from perilworks.llm.exact_dedup import find_exact_copies
+from perilworks.llm.near_dedup import Similarity, find_near_copies
+from perilworks.llm.packing import pack_best_fit
+from perilworks.llm.pieces import decode_texts, encode_texts
 from perilworks.llm.pii import find_personal_data
 from perilworks.llm.pii.kinds import BASE_KINDS
+from perilworks.llm.quality_classifier import score_quality, train_neighbour_classifier
 from perilworks.llm.quality_rules import judge_quality
 from perilworks.llm.sharding import assign_shards, stored_size, write_shards
+from perilworks.llm.suffix_dedup import remove_repeats
+from perilworks.llm.token_pieces import cut_into_pieces
 from perilworks.llm.warc import archive_pages, restore_pages
 from perilworks.llm.warc.pages import payload_digest
 from perilworks.sources.scratch import scratch_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 SHARDS = 16
 
 
+def sentencepiece_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and a digest of what they decode to."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    decoded = decode_texts(encode_texts(_documents(spark, data_dir), model), model)
+    digests = named(n_tokens=F.size("ids").cast("bigint"), decoded_sha256=F.sha2("text", 256))
+    return decoded.select("doc_id", "ids", *digests)
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most one training sequence."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT, by_word=True)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each piece's place in the training sequences, with a checksum in place of its ids."""
+    pieces = training_pieces(_documents(spark, data_dir), tokenizer_dir)
+    described = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(described, SEQUENCE_TOKENS)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, and whether the voting rules keep it."""
     signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -24,6 +59,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *signals, "base_failed", "kept", "quality", "objections")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by its labelled neighbours, with a third of the labels held out."""
+    docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    classifier = train_neighbour_classifier(docs, labels.withColumnRenamed("quality", "label"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_quality(docs, classifier).select(
+        "doc_id", *named(held_out=held_out, score="score", predicted=predicted)
+    )
+
+
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write shards of equally many rows by language, source and size, and list what they hold."""
     sharded = assign_shards(_documents(spark, data_dir), ["lang", "source", "n_chars"], SHARDS)
@@ -34,6 +80,17 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
+    zero = F.lit(0).cast("bigint")
+    return remove_repeats(_documents(spark, data_dir), 200).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", zero, lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        *named(n_spans=F.size("removed").cast("bigint"), kept_sha256=F.sha2("kept", 256)),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each page's payload as it comes back from the archives."""
     folder, payload = scratch_folder(spark), F.col("payload")
@@ -64,6 +121,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by links between texts that share 85 percent of their shingles."""
+    return find_near_copies(_documents(spark, data_dir), Similarity(percent=85))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the document of that group that stays."""
     return find_exact_copies(_documents(spark, data_dir))
