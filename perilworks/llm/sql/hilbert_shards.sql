@@ -1,0 +1 @@
+SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size, 'rows' AS law FROM documents
