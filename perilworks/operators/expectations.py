@@ -42,13 +42,13 @@ def job_durations(jobs: DataFrame, batches: DataFrame) -> DataFrame:
                 batch_type="batch_type",
                 # The period in a database's name changes every cycle; the peril at its end doesn't.
                 peril=F.substring_index("database", "_", -1),
-                portfolio="portfolio",
                 profile="profile",
+                portfolio="portfolio",
             ),
         )
     )
     model = regression.fit(described.where(F.col("role") == "TRAIN"), "actual_minutes")
-    return described.withColumn("predicted_minutes", model.predict()).drop("size", "traits")
+    return model.predict(described, "predicted_minutes").drop("size", "traits")
 
 
 def building_values(exposures: DataFrame, suspect_ratio: float) -> DataFrame:
@@ -73,8 +73,5 @@ def building_values(exposures: DataFrame, suspect_ratio: float) -> DataFrame:
     model = regression.fit_without_outliers(materialize(earlier), "value_a", suspect_ratio)
     value, expected = F.col("value_a").cast("double"), F.col("expected_value")
     is_suspect = (value > expected * suspect_ratio) | (value < expected / suspect_ratio)
-    return (
-        described.where(F.col("date_value") == newest)
-        .select("location_id", "value_a", model.predict().alias("expected_value"))
-        .withColumn("is_suspect", is_suspect)
-    )
+    scored = model.predict(described.where(F.col("date_value") == newest), "expected_value")
+    return scored.select("location_id", "value_a", "expected_value", is_suspect.alias("is_suspect"))

@@ -1,84 +1,137 @@
 """Multiplicative models of a positive amount: a base value times one factor per trait.
 
-Rows have ``traits``, an array of texts such as 'state=CA', and a positive ``size`` to which the
-amount scales by a learned power. Fitting is a ridge regression on logarithms, solved from
-sums that the executors gather in one pass. The fitted model is a plain column expression.
+Rows have ``traits``, a struct of texts such as a state, and a positive ``size`` to which the amount
+scales by a learned power. The model is fitted on logarithms by backfitting: one trait after the
+other takes the mean of what the rest leave unexplained. Its factors stay in a table and are joined
+to the rows that it scores, so a trait may have any number of values.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import ColumnOrName, column, or_else, translate
+from perilworks.functions.columns import ColumnOrName, column, named, or_else, record
+from perilworks.operators.relational import join_lookup
+from perilworks.sources.scratch import materialize
 
-# The solver's matrix is this wide. Rarer traits get no factor of their own; their rows still count.
-MAX_TRAITS = 500
 # Pulls each factor towards 1 about as much as this many rows without an effect would.
-SHRINKAGE = 0.5
+SHRINKAGE = 0.2
+# Fitting ends once a sweep over all traits removes less than this share of the squared error.
+MIN_GAIN = 0.05
 # Coefficients are rounded so that the order in which tasks finish cannot show in a prediction.
 DECIMALS = 6
+_NEGLIGIBLE_ERROR = 1e-4
 _LOG_BOUND = 100.0
+# Both logarithms are explained by the traits; the power is the slope between what remains of them.
+_LOGS = ("log_amount", "log_size")
 
 
 def traits(**values: ColumnOrName) -> Column:
-    """The ``traits`` column for the given attributes; null is a value of its own."""
-    texts = [F.concat_ws("=", F.lit(name), column(v).cast("string")) for name, v in values.items()]
-    return F.array(*texts).alias("traits")
+    """The ``traits`` column, best given from coarse to fine; null is a value of its own."""
+    texts = {name: column(value).cast("string") for name, value in values.items()}
+    return record(**texts).alias("traits")
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    log_base: float = 0.0
-    size_power: float = 0.0
-    log_factors: dict[str, float] = field(default_factory=dict)
-
-    def predict(self) -> Column:
-        """The expected amount: positive and finite, also for traits never seen."""
-
-        def with_factor(logarithm: Column, trait: Column) -> Column:
-            return logarithm + or_else(translate(trait, self.log_factors, "double"), 0.0)
-
-        by_size = _log_size() * self.size_power + self.log_base
-        return F.exp(_bounded(F.aggregate("traits", by_size, with_factor)))
-
-
-def fit(training: DataFrame, amount: str) -> FactorModel:
-    """Learn from rows with ``traits``, ``size`` and the ``amount``. They are read several times."""
-    # A trait that every row has comes first and gives the row count from the same pass.
-    every_row = ""
-    frequencies = (
-        training.select(F.explode(F.array_append("traits", every_row)).alias("trait"))
-        .groupBy("trait")
-        .count()
-        .orderBy(F.desc("count"), "trait")
-        .take(MAX_TRAITS + 1)
+    """``factors`` has a ``log_factor`` for each ``trait`` and ``value`` seen in ``n_rows`` rows."""
+
+    log_base: float
+    size_power: float
+    factors: DataFrame
+    n_rows: int
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the expected amount: positive and finite, also for values never seen."""
+        rows = rows.withColumn(name, _log_size() * self.size_power + self.log_base)
+        for trait in _trait_names(rows):
+            own = self.factors.where(F.col("trait") == trait).drop("trait").toDF("_value", "_log")
+            keyed = rows.withColumn("_value", F.col("traits")[trait])
+            rows = join_lookup(keyed, own, ["_value"])
+            rows = rows.withColumn(name, F.col(name) + or_else("_log", 0.0)).drop("_value", "_log")
+        return rows.withColumn(name, F.exp(_bounded(F.col(name))))
+
+
+def fit(training: DataFrame, amount: str, max_sweeps: int = 20) -> FactorModel:
+    """Learn from rows with ``traits``, ``size`` and the ``amount``, which are read once."""
+    names, cells = _trait_names(training), _cells(training, amount)
+    n_rows, *means = cells.agg(or_else(F.sum("rows"), 0), *map(_mean, _LOGS)).first()
+    cells = cells.withColumns(
+        {log: F.col(log) - mean for log, mean in zip(_LOGS, means)}
+        | {f"{name}_{log}": F.lit(0.0) for name in names for log in _LOGS}
     )
-    if not frequencies:
-        return FactorModel()
-    (_, row_count), *common = frequencies
-    vocabulary = [row.trait for row in common]
-    indicators = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators")
-    rows = training.select("traits", _log_size().alias("log_size"), F.log(amount).alias("label"))
-    assembler = VectorAssembler(inputCols=["log_size", "indicators"], outputCol="features")
-    regression = LinearRegression(
-        solver="normal", standardization=False, regParam=SHRINKAGE / row_count
-    )
-    fitted = regression.fit(assembler.transform(indicators.transform(rows)))
-    coefficients = [fitted.intercept, *fitted.coefficients.toArray()]
-    base, power, *factors = [round(float(value), DECIMALS) for value in coefficients]
-    return FactorModel(base, power, dict(zip(vocabulary, factors)))
+    error = math.inf
+    for _ in range(max_sweeps):
+        for name in names:
+            cells = materialize(_refit_trait(cells, name))
+        previous, (power, error) = error, _slope_and_error(cells)
+        if error >= (1 - MIN_GAIN) * previous or error <= _NEGLIGIBLE_ERROR * n_rows:
+            break
+
+    def factor(name: str) -> Column:
+        logarithm = F.col(f"{name}_log_amount") - power * F.col(f"{name}_log_size")
+        value = F.col("traits")[name]
+        return record(trait=F.lit(name), value=value, log_factor=F.round(logarithm, DECIMALS))
+
+    factors = materialize(cells.select(F.inline(F.array(*map(factor, names)))).distinct())
+    return FactorModel(round(means[0] - power * means[1], DECIMALS), power, factors, n_rows)
 
 
 def fit_without_outliers(training: DataFrame, amount: str, ratio: float) -> FactorModel:
-    """Fit twice, the second time without amounts more than ``ratio`` times off the first fit."""
-    first = fit(training, amount)
-    is_plausible = F.abs(F.log(F.col(amount) / first.predict())) <= math.log(ratio)
-    second = fit(training.where(is_plausible), amount)
-    return second if second.log_factors else first
+    """Fit twice, the second time without amounts more than ``ratio`` times off a rough fit."""
+    first = fit(training, amount, max_sweeps=1)
+    is_plausible = F.abs(F.log(F.col(amount) / F.col("_expected"))) <= math.log(ratio)
+    second = fit(first.predict(training, "_expected").where(is_plausible), amount)
+    return second if second.n_rows else first
+
+
+def _cells(training: DataFrame, amount: str) -> DataFrame:
+    """Per combination of traits: its rows, their mean logarithms, and the spread around those."""
+    logs = training.select("traits", *named(log_amount=F.log(amount), log_size=_log_size()))
+    figures = named(
+        rows=F.count("*"),
+        **{log: F.avg(log) for log in _LOGS},
+        amount_variance=F.var_pop("log_amount"),
+        size_variance=F.var_pop("log_size"),
+        covariance=F.covar_pop(*_LOGS),
+    )
+    return materialize(logs.groupBy("traits").agg(*figures))
+
+
+def _refit_trait(cells: DataFrame, name: str) -> DataFrame:
+    """Give a trait's share back to the residuals, and take out their new mean per value."""
+    shares = {log: f"{name}_{log}" for log in _LOGS}
+    restored = cells.withColumns(
+        {log: F.col(log) + F.col(share) for log, share in shares.items()}
+        | {"value": F.col("traits")[name]}
+    ).drop(*shares.values())
+    means = [_mean(log, SHRINKAGE).alias(share) for log, share in shares.items()]
+    refitted = join_lookup(restored, restored.groupBy("value").agg(*means), ["value"], "inner")
+    return refitted.withColumns({log: F.col(log) - F.col(share) for log, share in shares.items()})
+
+
+def _slope_and_error(cells: DataFrame) -> tuple[float, float]:
+    def moment(within: str, first: str, second: str) -> Column:
+        return or_else(F.sum(F.col("rows") * (F.col(within) + F.col(first) * F.col(second))), 0.0)
+
+    amounts, sizes, both = cells.agg(
+        moment("amount_variance", "log_amount", "log_amount"),
+        moment("size_variance", "log_size", "log_size"),
+        moment("covariance", *_LOGS),
+    ).first()
+    power = round(both / (sizes + SHRINKAGE), DECIMALS)
+    return power, amounts - 2 * power * both + power**2 * sizes
+
+
+def _mean(value: str, extra_rows: float = 0.0) -> Column:
+    weighted = F.sum(F.col("rows") * F.col(value))
+    return or_else(F.try_divide(weighted, F.sum("rows") + extra_rows), 0.0)
+
+
+def _trait_names(rows: DataFrame) -> list[str]:
+    return rows.schema["traits"].dataType.names
 
 
 def _log_size() -> Column:

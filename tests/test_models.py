@@ -52,6 +52,22 @@ def test_durations_are_learned_without_the_held_out_and_the_unmeasured_jobs(spar
             assert row.role == "SCORE" and 4 < row.predicted_minutes < 600
 
 
+def test_durations_stay_accurate_with_thousands_of_portfolios(spark, make_tables):
+    chance = random.Random(11)
+    usual, jobs = [chance.lognormvariate(3, 1) for _ in range(5_000)], []
+    for number in range(40_000):
+        portfolio, profile = chance.randrange(len(usual)), chance.randint(1, 3)
+        minutes = usual[portfolio] * profile * chance.uniform(0.9, 1.1)
+        request = json.dumps({"Portfolio": f"P{portfolio}", "Analysis Profile": f"M{profile}"})
+        row = {"job_id": number, "batch_id": 1, "status": "FINISHED", "config_data": request}
+        jobs.append(row | {"submitted_ts": at(0), "completed_ts": at(minutes)})
+    scored = job_duration_model(spark, make_tables(jobs=jobs, cycle_steps=[{"batch_id": 1}]))
+    median = scored.where("role = 'TRAIN'").agg(F.median("actual_minutes")).first()[0]
+    held_out = scored.where("role = 'TEST'")
+    error = log_error(held_out, F.col("predicted_minutes"), "actual_minutes")
+    assert error <= 0.15 * log_error(held_out, F.lit(median), "actual_minutes")
+
+
 def test_building_values_beat_the_median(spark, data_root):
     tables = str(data_root / "sf0.01")
     earlier = read_table(spark, tables, "exposures").where("date_value < '202509' AND value_a > 0")
