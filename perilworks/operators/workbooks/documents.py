@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import named, or_else, sorted_list
+from perilworks.functions.columns import first_match, named, or_else, sorted_list, translate
+from perilworks.functions.json_values import json_map
+from perilworks.functions.text import fits
 from perilworks.operators.relational import union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.checks import WARNING_CODES
@@ -11,9 +13,6 @@ from perilworks.operators.workbooks.sheets import WORKBOOK, settings
 
 VALID = "VALID"
 
-# Far more rows than a sheet that is edited by hand has.
-ROWS_PER_PART = 5_000
-
 
 def verdicts(sheet_rows: DataFrame, outlines: DataFrame, findings: DataFrame) -> DataFrame:
     """Per workbook its period, size and finding counts. Warnings alone leave it valid."""
@@ -35,26 +34,34 @@ def verdicts(sheet_rows: DataFrame, outlines: DataFrame, findings: DataFrame) ->
 
 
 def documents(sheet_rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each workbook as one document: its verdict, and an array of typed rows per sheet.
+    """Each workbook as one document: its verdict, and each sheet's rows in order.
 
-    A cell that does not fit its declared type reads as null. Should a sheet run beyond
-    ``ROWS_PER_PART`` rows, the document continues in further parts, so that no task ever holds
-    more than that of it.
+    A cell takes the type that its header declares. One that does not fit it, or that stands under
+    an undeclared header or on an undeclared sheet, keeps its text. Only empty cells are left out.
     """
-    is_known = F.col("sheet").isin(*schema.SHEETS)
-    part = F.when(is_known, F.floor(F.col("row_num") / ROWS_PER_PART)).otherwise(0) + 1
-    parts = sheet_rows.groupBy(WORKBOOK, part.alias("part")).agg(
-        sorted_list(F.struct("sheet", "cells"), "row_num", is_known).alias("rows")
-    )
-    sheets = F.struct(*[_typed_rows(name).alias(name) for name in schema.SHEETS])
-    return judged.join(parts, WORKBOOK).withColumn("sheets", sheets).drop("rows")
+    rows = sheet_rows.groupBy(WORKBOOK, "sheet").agg(sorted_list("cells", "row_num").alias("rows"))
+    by_name = F.map_from_entries(F.sort_array(F.collect_list(F.struct("sheet", "rows"))))
+    sheets = rows.groupBy(WORKBOOK).agg(F.transform_values(by_name, _typed_rows).alias("sheets"))
+    return judged.join(sheets, WORKBOOK)
 
 
-def _typed_rows(name: str) -> Column:
-    sheet = schema.SHEETS[name]
-    as_text = ", ".join(f"`{header}` string" for header in sheet.headers)
-    typed = ", ".join(f"`{header}` {sheet.types.get(header, 'string')}" for header in sheet.headers)
-    return F.transform(
-        F.filter("rows", lambda row: row["sheet"] == name),
-        lambda row: F.from_json(row["cells"], as_text).try_cast(f"struct<{typed}>"),
-    )
+def _typed_rows(sheet: Column, rows: Column) -> Column:
+    declared = {name: described.types for name, described in schema.SHEETS.items()}
+    types = translate(sheet, declared, "map<string,string>")
+
+    def typed(cells: Column) -> Column:
+        filled = F.map_filter(json_map(cells), lambda _, text: text.isNotNull())
+        return F.transform_values(filled, lambda header, text: _typed_cell(text, types[header]))
+
+    return F.transform(rows, typed)
+
+
+def _typed_cell(text: Column, declared: Column) -> Column:
+    """A number where one is declared and the text spells it. Dates are text in a document."""
+    exact, number = text.try_cast("decimal(38,18)"), text.try_cast("double")
+    whole = exact.try_cast("bigint")
+    cases = [
+        ((declared == "bigint") & (whole == exact), whole.cast("variant")),
+        ((declared == "double") & fits(text, "[-+.0-9eE ]+"), number.cast("variant")),
+    ]
+    return first_match(cases, text.cast("variant"))

@@ -5,7 +5,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from perilworks.operators.workbooks.documents import ROWS_PER_PART
 from perilworks.plans import delivery, groups, workbooks
 from tests.support import assert_same_rows, sheet, tuples
 
@@ -85,17 +84,27 @@ def test_loading_again_replaces_the_typed_document(spark, make_tables, store):
         return json.loads(document.value)["sheets"]["Reinsurance Treaties"]
 
     assert load("500") == [{"Type": "Quota Share", "Occurrence Limit": 500}]
-    assert load("much") == [{"Type": "Quota Share"}]
+    assert load("much") == [{"Type": "Quota Share", "Occurrence Limit": "much"}]
 
 
-def test_an_oversized_workbook_continues_in_further_parts(spark, make_tables, store):
-    names = [f"DB{number}" for number in range(2 * ROWS_PER_PART)]
-    rows = sheet("Databases", *[{"Database": name} for name in names])
+def test_a_large_workbook_is_one_document_with_every_sheet_and_cell(spark, make_tables, store):
+    databases = [{"Database": f"DB{number}"} for number in range(12_000)]
+    treaty = {"Occurrence Limit": 2500000.0, "Attachment Point": 1000.5, "Premium": "7", "Note": 3}
+    rows = [
+        *sheet("Databases", *databases),
+        *sheet("Reinsurance Treaties", treaty | {"Tags": None}),
+        *sheet("Analysis Pairs", {"test_app_analysis_id": "tbd"}),
+        *sheet("Scratch", {"Done": True}),
+    ]
     workbooks.workbook_load(spark, make_tables(sheet_rows=rows), store=store)
-    lines = spark.read.text(store.folders("workbooks.json")).collect()
-    parts = sorted((json.loads(line.value) for line in lines), key=lambda part: part["part"])
-    assert [part["part"] for part in parts] == [1, 2, 3]
-    assert [row["Database"] for part in parts for row in part["sheets"]["Databases"]] == names
+    (line,) = spark.read.text(store.folders("workbooks.json")).collect()
+    typed = {"Occurrence Limit": 2500000, "Attachment Point": "1000.5", "Premium": 7.0, "Note": "3"}
+    assert json.loads(line.value)["sheets"] == {
+        "Databases": databases,
+        "Reinsurance Treaties": [typed],
+        "Analysis Pairs": [{"test_app_analysis_id": "tbd"}],
+        "Scratch": [{"Done": "true"}],
+    }
 
 
 def test_the_last_row_of_a_setting_counts(spark, make_tables):
