@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
+from perilworks.functions.columns import or_else
 from perilworks.functions.text import fits
 from perilworks.operators.audit import periods_of
 from perilworks.operators.imports.programs import PERIL_FAMILIES, programs_in
@@ -214,10 +215,14 @@ def reconcile_location_drilldown(
 def _export_by_peril(store: Store, name: str, lines: DataFrame, unit: str) -> None:
     """Export a report with one section for each peril among its groups or portfolios ``unit``.
 
-    A section is a folder, so names that don't start with a peril code share one called OTHER.
+    A section is a folder. A peril that is no safe folder name is shortened to one, and a digest of
+    its full text keeps it apart from all others.
     """
-    peril = F.when(fits(peril_of(unit), "[A-Z]{4}"), peril_of(unit)).otherwise("OTHER")
-    sections = lines.withColumn("peril", peril).sortWithinPartitions("peril", unit)
+    peril = or_else(peril_of(unit), "")
+    stem = F.substring(F.regexp_replace(peril, "[^A-Za-z0-9]+", ""), 1, 20)
+    shortened = F.concat_ws("_", stem, F.substring(F.sha2(peril, 256), 1, 16))
+    section = F.when(fits(peril, "[A-Z0-9-]{1,40}"), peril).otherwise(shortened)
+    sections = lines.withColumn("peril", section).sortWithinPartitions("peril", unit)
     with store.export(f"{name}.csv") as folder:
         write_delimited(sections, folder, COMMA, ["peril"])
 

@@ -150,16 +150,18 @@ def test_reports_have_a_section_per_peril_and_flood_columns_only_for_flood(spark
     assert "actual_pct" in headers("geocode_threshold_check", "USEQ")
 
 
-def test_a_portfolio_whose_name_fits_no_folder_is_still_reported(spark, make_tables, store):
-    name = "É" * 300
+def test_every_peril_has_its_own_section_whatever_its_name(spark, make_tables, store):
+    names = ["É" * 300, "É" * 301, "EU_A", "EU_B", "../X_A", "_A", "JAPAN"]
     account = {
         "db_name": "RM_EDM_202509_Quarterly_USEQ",
-        "portfolios": [{"portname": name}],
+        "portfolios": [{"portname": name} for name in names],
         "policies": [{}],
     }
     reconciliation.reconcile_report_wide(spark, make_tables(edm_accounts=[account]), store=store)
     exported = spark.read.csv(store.folders("import_edm_reconcile_non_flood.csv"), header=True)
-    assert tuples(exported, "peril", "name") == [("OTHER", name)]
+    sections = dict(tuples(exported, "name", "peril"))
+    assert sorted(sections) == sorted(names) and len(set(sections.values())) == 6
+    assert (sections["EU_A"], sections["EU_B"], sections["JAPAN"]) == ("EU", "EU", "JAPAN")
 
 
 def test_estimated_location_counts_are_close_to_the_exact_ones(spark, data_root):
