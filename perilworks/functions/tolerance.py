@@ -14,11 +14,12 @@ class Tolerance:
     """Small numbers are rates and agree relatively; others are money and agree absolutely.
 
     Two numbers below 1 in size agree within ``relative`` of the larger one. Any others agree if,
-    rounded half-even to ``decimals``, they are at most ``absolute`` apart.
+    rounded half-even to ``decimals``, they are at most ``absolute`` apart. Without ``decimals``,
+    numbers of any size agree relatively.
     """
 
     relative: float = 1e-9
-    decimals: int = 2
+    decimals: int | None = 2
     absolute: float = 100.0
 
     def agree(self, left: Column, right: Column, kind: T.DataType = T.DoubleType()) -> Column:
@@ -39,11 +40,12 @@ class Tolerance:
     def _numbers_agree(self, left: Column, right: Column) -> Column:
         first, second = left.cast("double"), right.cast("double")
         larger = F.greatest(F.abs(first), F.abs(second))
-        # Rounding the gap as well removes the binary noise of the subtraction.
-        gap = F.bround(first, self.decimals) - F.bround(second, self.decimals)
-        close = F.when(larger < 1, F.abs(first - second) <= larger * self.relative).otherwise(
-            F.abs(F.bround(gap, self.decimals)) <= self.absolute
-        )
+        close = F.abs(first - second) <= larger * self.relative
+        if self.decimals is not None:
+            # Rounding the gap as well removes the binary noise of the subtraction.
+            gap = F.bround(first, self.decimals) - F.bround(second, self.decimals)
+            near = F.abs(F.bround(gap, self.decimals)) <= self.absolute
+            close = F.when(larger < 1, close).otherwise(near)
         # Equality goes first because it settles most values without the costly rounding.
         return left.eqNullSafe(right) | is_true(close)
 

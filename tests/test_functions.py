@@ -96,3 +96,10 @@ def test_tolerance(spark, data_type, agreeing, disagreeing):
     verdict = Tolerance().agree(F.col("a"), F.col("b"), DataType.fromDDL(data_type))
     found = [row[0] for row in rows.select(verdict).collect()]
     assert found == [True] * len(agreeing) + [False] * len(disagreeing)
+
+
+def test_without_decimals_large_numbers_agree_relatively_too(spark):
+    tolerance = Tolerance(relative=1e-3, decimals=None)
+    pairs = [(1e9, 1e9 + 1e5), (10.0, 11.0), (0.0, 0.0), (1.0, None)]
+    verdicts = [tolerance.agree(F.lit(left), F.lit(right)) for left, right in pairs]
+    assert list(spark.range(1).select(verdicts).first()) == [True, False, True, False]
