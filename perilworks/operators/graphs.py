@@ -9,31 +9,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import named, or_else
+from perilworks.functions.columns import named, or_else, record
+from perilworks.operators.relational import join_lookup, union_all
 from perilworks.sources.scratch import materialize
 
 
-def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every ``source`` and ``target`` that a path joins in one ``scope``, with its ``depth``.
+def reachable_leaves(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each ``node``'s ``leaf``s with their least ``depth``, and the ``node``s that lie on a loop.
 
-    A pass knows all shortest paths up to some length, and extends only those of exactly that
-    length by all the others. That doubles the length, and loops end because they give no new
-    shortest path.
+    ``edges`` has ``source``, ``target`` and ``is_leaf``, which describes the target. A pass takes
+    out a set of nodes of which no two are linked, and joins their predecessors directly to their
+    successors. Putting them back in reverse order, each inherits its successors' leaves. Pairs of
+    inner nodes thus arise only where a node between them has gone, and a chain shrinks by a third
+    in every pass.
     """
-    paths = materialize(
-        edges.select(*scope, "source", "target", F.lit(1).alias("depth")).distinct()
-    )
-    reach = 1
-    while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
-        heads = longest.select(*scope, "source", F.col("target").alias("via"))
-        tails = paths.select(*scope, "target", *named(via="source", depth=F.col("depth") + reach))
-        longer = heads.join(tails, [*scope, "via"]).drop("via")
-        shortest = F.min("depth").alias("depth")
-        paths = materialize(
-            paths.unionByName(longer).groupBy(*scope, "source", "target").agg(shortest)
+    key, depth = [*scope, "node"], F.min("depth").alias("depth")
+    edges, passes, loops = edges.withColumn("depth", F.lit(1)), [], []
+    while True:
+        edges = materialize(edges.groupBy(*scope, "source", "target", "is_leaf").agg(depth))
+        is_loop = F.col("source") == F.col("target")
+        loops.append(edges.where(is_loop).select(*scope, F.col("source").alias("node")))
+        edges = edges.where(~is_loop)
+        if edges.where(~F.col("is_leaf")).isEmpty():
+            break
+        entering, leaving, others = _take_out_nodes(edges, scope, len(passes))
+        passes.append((entering, leaving))
+        through = join_lookup(entering.withColumnRenamed("depth", "before"), leaving, key, "inner")
+        edges = union_all([others, through.withColumn("depth", F.expr("before + depth"))])
+
+    reached = edges.select(*scope, *named(node="source", leaf="target", depth="depth"))
+    for _, leaving in reversed(passes):
+        below = reached.select(*scope, *named(target="node", leaf="leaf", below="depth"))
+        paths = join_lookup(leaving, below, [*scope, "target"]).select(
+            *key,
+            F.when(F.col("is_leaf"), F.col("target")).otherwise(F.col("leaf")).alias("leaf"),
+            (F.col("depth") + or_else("below", 0)).alias("depth"),
         )
-        reach *= 2
-    return paths
+        shortest = paths.dropna(subset="leaf").groupBy(*key, "leaf").agg(depth)
+        reached = reached.unionByName(materialize(shortest))
+    return reached, _on_loops(union_all(loops), passes, scope)
 
 
 def climb_to_roots(links: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -60,3 +74,52 @@ def climb_to_roots(links: DataFrame, weights: Sequence[str]) -> DataFrame:
         arrived = arrived.unionByName(moved.where(F.col("at_root")).drop("at_root"))
         climbing = moved.where(~F.col("at_root")).drop("at_root")
     return arrived
+
+
+def _take_out_nodes(edges: DataFrame, scope: Sequence[str], seed: int) -> list[DataFrame]:
+    """The edges that enter a chosen ``node``, those that leave one, and all others.
+
+    A node is chosen if it needs fewer shortcuts than any neighbour; a hash settles ties.
+    """
+    inner = edges.where(~F.col("is_leaf"))
+    both_ends = F.array(
+        record(node="source", other="target", is_out=F.lit(True)),
+        record(node="target", other="source", is_out=F.lit(False)),
+    )
+    ends = inner.select(*scope, F.inline(both_ends))
+    shortcuts = F.count_if("is_out") * F.count_if(~F.col("is_out"))
+    cost = record(shortcuts=shortcuts, tie=F.xxhash64(F.lit(seed), "node"), name="node")
+    costs = ends.groupBy(*scope, "node").agg(cost.alias("cost")).withColumnRenamed("node", "other")
+    chosen = (
+        join_lookup(ends, costs, [*scope, "other"], "inner")
+        .groupBy(*scope, "node")
+        .agg((cost < F.min("cost")).alias("goes"))
+    )
+    chosen = materialize(chosen.where("goes"))
+    for end in ("source", "target"):
+        edges = join_lookup(edges, chosen.toDF(*scope, end, f"{end}_goes"), [*scope, end])
+    edges = materialize(edges)
+    return [
+        edges.where("target_goes").select(*scope, *named(node="target"), "source", "depth"),
+        edges.where("source_goes").select(
+            *scope, *named(node="source"), "target", "is_leaf", "depth"
+        ),
+        edges.where(F.coalesce("source_goes", "target_goes").isNull()),
+    ]
+
+
+def _on_loops(
+    closing: DataFrame, passes: Sequence[tuple[DataFrame, DataFrame]], scope: Sequence[str]
+) -> DataFrame:
+    """The last node of a loop was left linked to itself, and lends the loop its name.
+
+    An earlier node lies on that loop if it had both a predecessor and a successor on it.
+    """
+    found = closing.withColumn("loop", F.col("node")).distinct()
+    for entering, leaving in [] if closing.isEmpty() else reversed(passes):
+        sides = [
+            edges.join(found.withColumnRenamed("node", end), [*scope, end]).select(found.columns)
+            for edges, end in ((entering, "source"), (leaving, "target"))
+        ]
+        found = found.unionByName(materialize(sides[0].intersect(sides[1])))
+    return found.drop("loop")

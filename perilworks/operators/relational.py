@@ -39,6 +39,12 @@ def without(rows: DataFrame, removed: DataFrame, key: str) -> DataFrame:
     return rows.join(removed, key, "left_anti").select(rows.columns)
 
 
+def update(rows: DataFrame, where: Column, **values: Column) -> DataFrame:
+    """The rows with new ``values`` in those for which ``where`` holds."""
+    changes = {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
+    return rows.withColumns(changes)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later steps read them instead of computing them again.
 
@@ -96,14 +102,26 @@ def last_per(
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def lowest_per(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """Per key, the ``count`` rows that sort first.
+def lowest_per(
+    rows: DataFrame, keys: Sequence[str], order: str, count: int, distinct: bool = False
+) -> DataFrame:
+    """Per key, the ``count`` rows that sort first, or all rows of as many ``distinct`` values.
 
-    Spark drops the others before the shuffle as long as ``count`` is within the setting
-    spark.sql.optimizer.windowGroupLimitThreshold, which is 1000 by default.
+    Spark drops the others before the shuffle if ``count`` is within its windowGroupLimitThreshold.
+    Beyond that, each key is first thinned out in many separate shares.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+    def first(candidates: DataFrame, *share: Column) -> DataFrame:
+        rank = F.dense_rank() if distinct else F.row_number()
+        window = Window.partitionBy(*keys, *share).orderBy(order)
+        ranked = candidates.withColumn("_rank", rank.over(window))
+        return ranked.where(F.col("_rank") <= count).drop("_rank")
+
+    setting = rows.sparkSession.conf.get
+    if count > int(setting("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = int(setting("spark.sql.shuffle.partitions"))
+        rows = first(rows, F.pmod(F.hash(order), F.lit(shares)))
+    return first(rows)
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -87,7 +87,8 @@ def sampled_check(
 ) -> DataFrame:
     """Per pair and perspective, the outcome on production's ``sample_size`` lowest event ids.
 
-    The sample's end is found from the key columns alone; only records up to it are shuffled whole.
+    Each task keeps only its own lowest event ids to find the sample's end, and only the records
+    up to there are shuffled whole.
     """
     events = _records(losses, table).where(F.col("event_id").isNotNull())
     samples = materialize(_choose_samples(pairs, events, perspectives, sample_size))
@@ -138,8 +139,7 @@ def sum_event_losses(members: DataFrame, losses: DataFrame, group: Sequence[str]
     )
     annual_loss = F.sum(F.col("loss") * F.col("rate"))
     sums = named(member_count=F.count("*"), loss=F.sum("loss"), annual_loss=annual_loss)
-    # Placed by event first, the records need no shuffle once the join has repeated them per group.
-    in_groups = latest.repartition("event_id", "perspective").join(members, "analysis_id")
+    in_groups = latest.join(members, "analysis_id")
     return in_groups.groupBy(*group, "perspective", "event_id").agg(*sums)
 
 
@@ -147,11 +147,11 @@ def _choose_samples(
     pairs: DataFrame, events: DataFrame, perspectives: Sequence[str], sample_size: int
 ) -> DataFrame:
     """Per pair and perspective: the events ``sampled``, the ``last_event``, and ``test_events``."""
-    listed = only_with(events, _sides(pairs), "analysis_id").select(*_SERIES, "event_id")
+    listed = events.select(*_SERIES, "event_id")
     per_analysis = (
-        lowest_per(listed.distinct(), _SERIES, "event_id", sample_size)
+        lowest_per(listed, _SERIES, "event_id", sample_size, distinct=True)
         .groupBy(*_SERIES)
-        .agg(*named(size=F.count("*"), last_event=F.max("event_id")))
+        .agg(*named(size=F.count_distinct("event_id"), last_event=F.max("event_id")))
     )
     sides = _sides(pairs).withColumn("perspective", F.explode(F.lit(list(perspectives))))
     is_prod = F.col("is_prod")

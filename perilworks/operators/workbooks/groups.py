@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import first_match, is_true, named, sorted_list
-from perilworks.operators.graphs import shortest_paths
+from perilworks.operators.graphs import reachable_leaves
 from perilworks.operators.relational import join_lookup, mark_found, union_all
 from perilworks.operators.workbooks import schema
 from perilworks.operators.workbooks.sheets import WORKBOOK, from_last_row, groupings, read_sheet
@@ -43,22 +43,14 @@ def leaves(sheet_rows: DataFrame) -> DataFrame:
     """Per group, every item that is no group at any depth, and whether the group is circular."""
     items = groupings(sheet_rows).dropna(subset="group_name")
     items = items.select(WORKBOOK, "group_name", F.explode("items").alias("name"))
-    items = materialize(join_lookup(items, _definitions(sheet_rows), [WORKBOOK, "name"]))
+    items = materialize(join_lookup(items, definitions(sheet_rows), [WORKBOOK, "name"]))
 
-    is_group = is_true("is_group")
-    nested = items.where(is_group).select(WORKBOOK, *named(source="group_name", target="name"))
-    paths = shortest_paths(nested, [WORKBOOK]).withColumnRenamed("source", "group_name")
-    direct = items.where(~is_group).select(
-        WORKBOOK, "group_name", *named(leaf="name", is_analysis=is_true("is_analysis"))
-    )
-    inherited = paths.join(direct.withColumnRenamed("group_name", "target"), [WORKBOOK, "target"])
-    reached = (
-        union_all([direct.withColumn("depth", F.lit(0)), inherited.drop("target")])
-        .groupBy(WORKBOOK, "group_name", "leaf")
-        .agg(*named(depth=F.min("depth") + 1, is_analysis=F.bool_or("is_analysis")))
-    )
-    loops = paths.where(F.col("group_name") == F.col("target"))
-    return mark_found(reached, loops, [WORKBOOK, "group_name"], "is_circular")
+    edge = named(source="group_name", target="name", is_leaf=~is_true("is_group"))
+    reached, circular = reachable_leaves(items.select(WORKBOOK, *edge), [WORKBOOK])
+    analyses = items.where("is_analysis").select(WORKBOOK, F.col("name").alias("leaf"))
+    reached = mark_found(reached, analyses, [WORKBOOK, "leaf"], "is_analysis")
+    reached = mark_found(reached, circular, [WORKBOOK, "node"], "is_circular")
+    return reached.withColumnRenamed("node", "group_name")
 
 
 def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
@@ -72,7 +64,7 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
     items = groups.select(*_GROUP_ROW, F.posexplode(names).alias("pos", "name"))
     is_item, found = F.col("pos") > 0, F.col("candidates")
     scope = F.when(is_item & ~F.col("is_group"), F.col("db_name"))
-    defined = join_lookup(items, _definitions(sheet_rows), [WORKBOOK, "name"])
+    defined = join_lookup(items, definitions(sheet_rows), [WORKBOOK, "name"])
 
     def listed(value: str, condition: Column) -> Column:
         return sorted_list(value, "pos", is_item & condition)
@@ -96,7 +88,7 @@ def resolve_members(sheet_rows: DataFrame, analyses: DataFrame) -> DataFrame:
     return resolved.select(*_GROUP_ROW, *lists, verdict, "already_exists")
 
 
-def _definitions(sheet_rows: DataFrame) -> DataFrame:
+def definitions(sheet_rows: DataFrame) -> DataFrame:
     """Per workbook and result name: is it a group, is it an analysis, and in which database."""
     meaning = named(
         is_group=F.bool_or("is_group"),

@@ -3,11 +3,13 @@
 import random
 from collections import deque
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from perilworks.operators import graphs, relational
+from perilworks.sources.scratch import materialize
 from tests.support import SMALL_PARTITIONS, assert_same_rows, final_plan, tuples
 
 
@@ -42,6 +44,12 @@ def test_lowest_rows_are_cut_before_the_shuffle(skewed):
     assert tuples(lowest.where("key = 0"), "id") == [(0,), (3,)]
 
 
+def test_many_lowest_values_are_found_in_separate_shares_first(spark):
+    rows = spark.range(9_000).selectExpr("0 AS key", "id div 2 AS value")
+    lowest = relational.lowest_per(rows, ["key"], "value", 2_000, distinct=True)
+    assert tuples(lowest, "value") == [(number // 2,) for number in range(4_000)]
+
+
 def test_a_costly_column_is_not_copied_into_the_filter_on_it(spark):
     rows = relational.compute_once(spark.range(9), digest=F.sha1(F.col("id").cast("string")))
     assert final_plan(rows.where("digest > '5' AND digest < 'c'")).count("sha1(") == 1
@@ -54,11 +62,14 @@ def test_null_keys_are_never_found(spark):
     assert tuples(found) == [(None, False), ("a", True), ("b", False)]
 
 
-def test_shortest_paths_equal_a_breadth_first_search(spark):
+EDGES = "scope int, source int, target int, is_leaf boolean"
+
+
+def test_leaves_and_loops_equal_a_breadth_first_search(spark):
     chance = random.Random(3)
-    edges = [(1, chance.randrange(25), chance.randrange(25)) for _ in range(35)]
-    edges += [(2, node, (node + 1) % 130) for node in range(130)]
-    expected = []
+    edges = [(1, chance.randrange(25), chance.randrange(-8, 25)) for _ in range(50)]
+    edges += [(2, node, (node + 1) % 20) for node in range(20)] + [(2, 7, -1), (2, 30, 0)]
+    leaves, loops = [], []
     for scope, source in {edge[:2] for edge in edges}:
         depths, queue = {}, deque([(source, 0)])
         while queue:
@@ -66,9 +77,26 @@ def test_shortest_paths_equal_a_breadth_first_search(spark):
             for target in (t for s, n, t in edges if (s, n) == (scope, node) and t not in depths):
                 depths[target] = depth + 1
                 queue.append((target, depth + 1))
-        expected += [(scope, source, target, depth) for target, depth in depths.items()]
-    frame = spark.createDataFrame(edges, "scope int, source int, target int")
-    assert tuples(graphs.shortest_paths(frame, ["scope"])) == sorted(expected)
+        leaves += [(scope, source, leaf, depth) for leaf, depth in depths.items() if leaf < 0]
+        loops += [(scope, source)] * (source in depths)
+    frame = spark.createDataFrame([(*edge, edge[2] < 0) for edge in edges], EDGES)
+    reached, circular = graphs.reachable_leaves(frame, ["scope"])
+    assert (tuples(reached), tuples(circular.distinct())) == (sorted(leaves), sorted(loops))
+
+
+def test_a_long_chain_over_one_leaf_never_forms_all_its_pairs(spark, monkeypatch):
+    written = []
+
+    def recording(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    chain = spark.createDataFrame([(1, n, n - 1, n == 0) for n in range(5_000)], EDGES)
+    reached, circular = graphs.reachable_leaves(chain, ["scope"])
+    assert tuples(reached) == [(1, n, -1, n + 1) for n in range(5_000)] and circular.isEmpty()
+    paths = [path for table in written for path in table.inputFiles()]
+    assert sum(pq.read_metadata(path).num_rows for path in paths) < 10 * 5_000
 
 
 def test_climbing_reaches_the_root_of_long_chains_and_wide_trees(spark):
