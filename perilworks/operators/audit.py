@@ -1,18 +1,27 @@
 """Audits of the working table before anything is extracted from it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilworks.functions.amounts import add_known, total
-from perilworks.functions.columns import constant, first_match, named, or_else, translate
+from perilworks.functions.columns import (
+    constant,
+    first_match,
+    named,
+    or_else,
+    or_empty,
+    record,
+    translate,
+)
 from perilworks.functions.text import fold
 from perilworks.operators.imports.programs import is_commercial_flood, is_excess_flood
 from perilworks.operators.quality import Rule
-from perilworks.operators.relational import compute_once, join_lookup, tag_rows, union_all
+from perilworks.operators.relational import join_lookup, tag_rows, union_all
 from perilworks.sources.schemas import MODELED_PERILS, VALUES
+from perilworks.sources.scratch import materialize
 
 EXPOSURE_KEY = ("date_value", "location_id")
 
@@ -37,25 +46,22 @@ def periods_of(exposures: DataFrame) -> list[str]:
 
 
 def period_changes(exposures: DataFrame) -> DataFrame:
-    """Locations that were added, dropped, repeated or changed since the period before."""
+    """Locations that were added, dropped, repeated or changed since the period before.
+
+    Rows first meet as a hash of their folded contents. Only where two hashes differ are the whole
+    rows fetched, to name the fields.
+    """
     types = dict(exposures.dtypes)
-    compared = sorted(set(types) - set(EXPOSURE_KEY))
-    finding = first_match(
-        [
-            (F.col("rows_before") == 0, "ADDED"),
-            (F.col("rows_now") == 0, "DROPPED"),
-            (F.greatest("rows_before", "rows_now") > 1, "REPEATED"),
-        ],
-        "CHANGED",
-    )
-    differs = F.array(*[_differs(name, types[name]) for name in compared])
-    names = F.zip_with(constant(compared, "array<string>"), differs, lambda n, d: F.when(d, n))
-    is_edited = (finding == "CHANGED") & (F.col("now") != F.col("before"))
-    fields = F.when(is_edited, F.array_compact(names)).otherwise(F.array())
-    return (
-        compute_once(_pair_periods(exposures, compared), finding=finding, fields=fields)
-        .where((F.col("finding") != "CHANGED") | (F.size("fields") > 0))
-        .select(*EXPOSURE_KEY, "finding", "fields", "value_change")
+    contents = {
+        name: fold(name) if types[name] == "string" else F.col(name)
+        for name in sorted(set(types) - set(EXPOSURE_KEY))
+    }
+    rows = _in_comparisons(exposures)
+    findings = materialize(_findings_by_hash(rows, list(contents.values())))
+    changed = findings.where(F.col("finding") == "CHANGED")
+    fields = _changed_fields(rows.join(changed, list(EXPOSURE_KEY), "left_semi"), contents)
+    return findings.join(fields, list(EXPOSURE_KEY), "left").select(
+        *EXPOSURE_KEY, "finding", or_empty("fields").alias("fields"), "value_change"
     )
 
 
@@ -94,36 +100,42 @@ def lookup_gaps(
     )
 
 
-def _pair_periods(exposures: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """Per period and location, its row counts and one of its rows ``now`` and ``before``.
-
-    Each row is sent to the one or two comparisons it takes part in, so all periods are compared
-    in a single shuffle, and copies of a location collapse before it.
-    """
+def _in_comparisons(exposures: DataFrame) -> DataFrame:
+    """Each row under the later period of the one or two comparisons that it takes part in."""
     periods = periods_of(exposures)
     roles: dict[str, list[dict]] = {period: [] for period in periods}
     for before, now in pairwise(periods):
         roles[before].append({"period": now, "is_now": False})
         roles[now].append({"period": now, "is_now": True})
-    rows = exposures.where(F.col("location_id").isNotNull()).select(
-        fold("location_id").alias("location_id"),
-        *named(value=add_known(*VALUES), content=F.struct(*compared)),
-        F.inline(translate("date_value", roles, "array<struct<period string, is_now boolean>>")),
-    )
-    is_now, content, value = F.col("is_now"), F.col("content"), F.col("value")
-    return rows.groupBy("location_id", F.col("period").alias("date_value")).agg(
-        *named(
-            rows_now=F.count_if(is_now),
-            rows_before=F.count_if(~is_now),
-            now=F.first(F.when(is_now, content), ignorenulls=True),
-            before=F.first(F.when(~is_now, content), ignorenulls=True),
-            value_change=total(F.when(is_now, value).otherwise(-value)),
-        )
-    )
+    role = F.inline(translate("date_value", roles, "array<struct<period string, is_now boolean>>"))
+    rows = exposures.where(F.col("location_id").isNotNull()).select("*", role)
+    return rows.withColumns({"location_id": fold("location_id"), "date_value": F.col("period")})
 
 
-def _differs(name: str, data_type: str) -> Column:
-    now, before = F.col(f"now.{name}"), F.col(f"before.{name}")
-    if data_type == "string":
-        now, before = fold(now), fold(before)
-    return ~now.eqNullSafe(before)
+def _findings_by_hash(rows: DataFrame, contents: Sequence[Column]) -> DataFrame:
+    # The hash function passes over nulls, so it is also told where they are.
+    digest = F.xxhash64(*contents, *map(F.isnull, contents))
+    is_now, value = F.col("is_now"), add_known(*VALUES)
+    rows_now, rows_before = F.count_if(is_now), F.count_if(~is_now)
+    finding = first_match(
+        [
+            (rows_before == 0, "ADDED"),
+            (rows_now == 0, "DROPPED"),
+            (F.greatest(rows_before, rows_now) > 1, "REPEATED"),
+            (F.min("digest") != F.max("digest"), "CHANGED"),
+        ]
+    )
+    signed_value = F.when(is_now, value).otherwise(-value)
+    hashed = rows.select(*EXPOSURE_KEY, "is_now", *named(digest=digest, value=signed_value))
+    judged = hashed.groupBy(*EXPOSURE_KEY).agg(*named(finding=finding, value_change=total("value")))
+    return judged.dropna(subset="finding")
+
+
+def _changed_fields(pairs: DataFrame, contents: Mapping[str, Column]) -> DataFrame:
+    """The ``fields`` in which the two rows of each key differ."""
+    both = pairs.groupBy(*EXPOSURE_KEY).agg(F.collect_list(record(**contents)).alias("rows"))
+    first, second = F.col("rows")[0], F.col("rows")[1]
+    differs = F.array(*[~first[name].eqNullSafe(second[name]) for name in contents])
+    names = constant(list(contents), "array<string>")
+    fields = F.array_compact(F.zip_with(names, differs, lambda name, holds: F.when(holds, name)))
+    return both.select(*EXPOSURE_KEY, fields.alias("fields"))

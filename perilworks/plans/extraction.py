@@ -17,6 +17,7 @@ from perilworks.functions.amounts import total
 from perilworks.functions.columns import named, or_else
 from perilworks.operators.audit import periods_of
 from perilworks.operators.imports import layouts, sites
+from perilworks.operators.imports.flood import flood_exposures, flood_exposures_and_periods
 from perilworks.operators.imports.layouts import ACCOUNT, KINDS, LOCATION
 from perilworks.operators.imports.programs import (
     PERIL_FAMILIES,
@@ -156,11 +157,11 @@ def data_extraction(
     own periods and programs. The result is a manifest of all files, empty ones included, whose
     record counts and amounts are read back from the exported text.
     """
-    exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
-    target = ImportFiles(store or Store(spark), _chosen_periods(exposures, periods), cycle_type)
+    sources = _Sources(spark, data_dir, periods, programs)
+    target = ImportFiles(store or Store(spark), sources.periods, cycle_type)
 
     def deliver(group: Sequence[Program], kind: str) -> DataFrame:
-        rows = target.write_tables(core_rows(exposures, lookups, group, kind), group, kind)
+        rows = target.write_tables(core_rows(*sources.of(group), group, kind), group, kind)
         return _amounts(target.export(rows, group, kind, rows.columns))
 
     return _deliver_all(target, programs, deliver)
@@ -185,9 +186,8 @@ def import_files_full_layout(
     The files are stored under 'platform_' plus their standard name. The tables behind them take
     the place of those of ``data_extraction``, so that reconciliation checks what was delivered.
     """
-    exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
-    periods = _chosen_periods(exposures, periods)
-    target = ImportFiles(store or Store(spark), periods, cycle_type, prefix="platform_")
+    sources = _Sources(spark, data_dir, periods, programs)
+    target = ImportFiles(store or Store(spark), sources.periods, cycle_type, prefix="platform_")
 
     def export(rows: DataFrame, alike: Sequence[Program], kind: str) -> DataFrame:
         own = rows.where(F.col("program").isin([program.name for program in alike]))
@@ -195,7 +195,7 @@ def import_files_full_layout(
         return _amounts(target.export(own, alike, kind, columns))
 
     def deliver(group: Sequence[Program], kind: str) -> DataFrame:
-        complete = complete_rows(exposures, lookups, group, kind, excluded_policies)
+        complete = complete_rows(*sources.of(group), group, kind, excluded_policies)
         rows = target.write_tables(complete, group, kind)
         layouts_used = layouts.sharing_headers(group, kind)
         exports = [partial(export, rows, alike, kind) for alike in layouts_used]
@@ -211,12 +211,34 @@ def _import_rows(spark: SparkSession, data_dir: Input, kind: str, *families: Fam
     return core_rows(exposures, lookups, programs_in(*families), kind)
 
 
-def _chosen_periods(exposures: DataFrame, periods: Sequence[str] | None) -> Sequence[str]:
-    if periods is None:
-        return periods_of(exposures)
-    if not periods:
-        raise ValueError("at least one period is needed")
-    return periods
+class _Sources:
+    """What an extraction reads, in three scans of the working table at most.
+
+    One selects the flood rows and finds the periods. The other two, for the accounts and the
+    locations of all other programs, have few columns in common.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: Input,
+        periods: Sequence[str] | None,
+        program_names: Sequence[str],
+    ):
+        if periods is not None and not periods:
+            raise ValueError("at least one period is needed")
+        self._exposures, self._lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
+        if all(program.family in PERIL_FAMILIES for program in programs_named(program_names)):
+            self._flood, self.periods = None, periods or periods_of(self._exposures)
+        elif periods:
+            chosen = self._exposures.where(F.col("date_value").isin(list(periods)))
+            self._flood, self.periods = flood_exposures(chosen), periods
+        else:
+            self._flood, self.periods = flood_exposures_and_periods(self._exposures)
+
+    def of(self, group: Sequence[Program]) -> tuple[DataFrame, DataFrame]:
+        """The exposures and the lookups from which programs that share their columns are built."""
+        return self._exposures if group[0].family in PERIL_FAMILIES else self._flood, self._lookups
 
 
 def _amounts(records: DataFrame) -> DataFrame:

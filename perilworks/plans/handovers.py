@@ -2,13 +2,20 @@
 
 from collections.abc import Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
+from perilworks.operators.imports.flood import flood_exposures
 from perilworks.operators.imports.layouts import KINDS
-from perilworks.operators.imports.programs import PROGRAM_NAMES, TOTALLED_PROGRAMS, Program
+from perilworks.operators.imports.programs import (
+    PERIL_FAMILIES,
+    PROGRAM_NAMES,
+    TOTALLED_PROGRAMS,
+    Program,
+)
 from perilworks.operators.imports.tables import core_rows, sharing_columns
 from perilworks.operators.platform import split
 from perilworks.operators.platform.databases import in_cycle
@@ -29,6 +36,15 @@ class Book:
         self.exposures = read_table(spark, data_dir, "exposures").where(in_periods)
         self.lookups = read_table(spark, data_dir, "flood_lookups")
         self.products = read_table(spark, data_dir, "product_groups")
+        self._flood: DataFrame | None = None
+        self._flood_lock = Lock()
+
+    def flood(self) -> DataFrame:
+        """The flood rows, selected once however many totals are being computed side by side."""
+        with self._flood_lock:
+            if self._flood is None:
+                self._flood = flood_exposures(self.exposures)
+            return self._flood
 
     def working_totals(self) -> DataFrame:
         """The totals of all programs. Outside flood, each location is a policy of its own."""
@@ -36,8 +52,8 @@ class Book:
         return union_all(
             [
                 perils.withColumn("policy_count", F.col("location_count")),
-                working.commercial_flood_totals(self.exposures, self.lookups),
-                working.excess_and_other_flood_totals(self.exposures),
+                working.commercial_flood_totals(self.flood(), self.lookups),
+                working.excess_and_other_flood_totals(self.flood()),
             ]
         )
 
@@ -48,14 +64,15 @@ class Book:
             tables = self.stored.read_tables
             perils = imported.peril_totals(tables, self.products)
         else:
-            tables = partial(core_rows, self.exposures, self.lookups)
+            tables = partial(core_rows, self.flood(), self.lookups)
             perils = imported.derived_peril_totals(self.exposures, self.products)
         return union_all([imported.flood_totals(tables), perils])
 
     def store_missing_tables(self) -> None:
         def build(programs: Sequence[Program], kind: str) -> None:
             if not self.stored.has_tables(programs, kind):
-                rows = core_rows(self.exposures, self.lookups, programs, kind)
+                source = self.exposures if programs[0].family in PERIL_FAMILIES else self.flood()
+                rows = core_rows(source, self.lookups, programs, kind)
                 self.stored.write_tables(rows, programs, kind, keep_stored=True)
 
         tables = [(group, kind) for group in sharing_columns(TOTALLED_PROGRAMS) for kind in KINDS]

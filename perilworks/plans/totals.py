@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perilworks.operators.imports.flood import flood_exposures
 from perilworks.operators.imports.tables import core_rows
 from perilworks.operators.platform.databases import in_cycle
 from perilworks.operators.totals import geocoding, imported, loaded, working
@@ -71,7 +72,8 @@ def import_totals_flood(spark: SparkSession, data_dir: Input) -> DataFrame:
     The inland-flood programs repeat these rows for a second model and are not counted again.
     """
     exposures, lookups = read_tables(spark, data_dir, "exposures", "flood_lookups")
-    return imported.flood_totals(partial(core_rows, exposures, lookups))
+    flood = flood_exposures(exposures, for_totals=True)
+    return imported.flood_totals(partial(core_rows, flood, lookups))
 
 
 def edm_totals_perils(

@@ -27,6 +27,9 @@ SMALL_PARTITIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition"
+)
 
 
 def sheet(name: str, *rows: dict, workbook: int = 1) -> list[dict]:
@@ -86,12 +89,26 @@ def final_plan(rows: DataFrame) -> str:
     return _plan(rows).split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the final physical plan of every action in the block, its writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = history.executionsList()
+        return [known.apply(index) for index in range(max(0, known.size() - 200), known.size())]
+
+    before, plans = max((run.executionId() for run in executions()), default=-1), []
+    yield plans
+    for run in executions():
+        if run.executionId() > before:
+            plans.append(run.physicalPlanDescription().split("\n+- == Initial Plan ==")[0])
+
+
 def assert_scalable_plan(rows: DataFrame) -> None:
     """No join compares all pairs, no row passes through Python, and no task sorts a whole table."""
-    assert not re.findall(
-        r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition",
-        _plan(rows),
-    )
+    assert not UNSCALABLE.findall(_plan(rows))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

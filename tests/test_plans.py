@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from perilworks.operators.results.losses import sum_event_losses
 from perilworks.operators.totals import loaded
-from perilworks.plans import reconciliation, totals, validation
+from perilworks.plans import audit, extraction, reconciliation, totals, validation
 from perilworks.sources.tables import read_table, read_tables
-from tests.support import SMALL_PARTITIONS, assert_same_rows, final_plan
+from tests.support import SMALL_PARTITIONS, UNSCALABLE, assert_same_rows, executed_plans, final_plan
 
 PARTITIONING = {"exposures": "date_value", "edm_accounts": "db_name", "edm_locations": "db_name"}
 
@@ -77,3 +77,32 @@ def test_an_analysis_with_very_many_losses_is_split(spark, configure):
     )
     members = spark.range(997).selectExpr("id AS analysis_id", "'all' AS group_name")
     assert "skew=true" in final_plan(sum_event_losses(members, losses, ["group_name"]))
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (extraction.data_extraction, 3),
+        (reconciliation.import_edm_reconcile, 3),
+        (totals.import_totals_flood, 1),
+    ],
+)
+def test_scans_of_the_working_table_over_all_actions(spark, data_dir, configure, job, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with executed_plans(spark) as plans:
+        job(spark, data_dir).collect()
+    assert sum(plan.count("/exposures.parquet") for plan in plans) == scans
+    assert not UNSCALABLE.findall("\n".join(plans))
+
+
+def test_periods_are_compared_by_hash_without_sorting_whole_rows(spark, data_dir):
+    with executed_plans(spark) as plans:
+        audit.exposure_period_diff(spark, data_dir).collect()
+    assert "xxhash64" in "".join(plans) and "SortAggregate" not in "".join(plans)
+
+
+def test_a_sample_is_cut_before_its_first_shuffle(spark, data_dir):
+    with executed_plans(spark) as plans:
+        validation.compare_event_losses_sampled(spark, data_dir)
+    below_limit = "".join(plans).split("500, Partial")[1].split("FileScan")[0]
+    assert "Exchange" not in below_limit
