@@ -18,6 +18,7 @@ from perilworks.operators.relational import join_lookup, number_rows, union_all
 
 PORTFOLIO_KEY = ["db_name", "portname"]
 _MEMBERSHIP_COLUMNS = [*PORTFOLIO_KEY, "accgrpid", "portinfoid", "portacctid"]
+_COUNT = "decimal(38,0)"
 
 
 def is_split(period: str, cycle_type: str) -> Column:
@@ -37,13 +38,16 @@ def assignments(accounts: DataFrame, *keep: Column) -> DataFrame:
 
 
 def after_split(accounts: DataFrame, applies: Column) -> DataFrame:
-    """The accounts with their sub-portfolios among their ``portfolios`` where ``applies`` holds."""
+    """The accounts with their sub-portfolios among their ``portfolios`` where ``applies`` holds.
+
+    A sub-portfolio that an account has already joined is not added again.
+    """
 
     def names(placement: Column) -> Column:
         return F.transform(placement["rules"], lambda r: sub_portfolio_name(placement["base"], r))
 
     stored, added = F.col("portfolios.portname"), F.flatten(F.transform(placements(), names))
-    portnames = F.when(applies, F.concat(stored, added)).otherwise(stored)
+    portnames = F.when(applies, F.concat(stored, F.array_except(added, stored))).otherwise(stored)
     memberships = F.arrays_zip(portnames.alias("portname"))
     return with_verdicts(accounts).withColumn("portfolios", memberships).select(accounts.columns)
 
@@ -132,12 +136,13 @@ def legacy_fanout(accounts: DataFrame, locations: DataFrame) -> DataFrame:
 
     Such a split inserts one row per existing membership, location and matching policy, and each
     rule sees the rows of the rules before it. So every rule multiplies the account's memberships
-    by a known factor, and the rows can be counted without being made.
+    by a known factor, and the rows can be counted without being made. The count grows as a power
+    of the account's locations; ``inserted_rows`` is null where it would exceed 38 digits.
     """
     matching_policies = F.map_from_arrays(
         F.lit(list(CLIENT_RULES)), F.array(*map(_policies_naming, CLIENT_RULES.values()))
     )
-    factors = named(memberships=F.size("portfolios").cast("bigint"), by_rule=matching_policies)
+    factors = named(memberships=F.size("portfolios").cast(_COUNT), by_rule=matching_policies)
     placed = (
         with_verdicts(accounts)
         .select(*ACCOUNT_KEY, *factors, F.inline(placements()))
@@ -150,19 +155,20 @@ def legacy_fanout(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     memberships_before = F.aggregate(
         F.slice("rules", 1, F.col("position")),
         "memberships",
-        lambda so_far, rule: so_far * (1 + rows_per_membership(rule)),
+        lambda so_far, rule: F.try_multiply(so_far, 1 + rows_per_membership(rule)),
     )
     inserts = placed.select("*", F.posexplode("rules").alias("position", "rule")).select(
         "db_name",
         sub_portfolio_name("base", "rule").alias("portname"),
-        (memberships_before * rows_per_membership(F.col("rule"))).alias("inserted"),
+        F.try_multiply(memberships_before, rows_per_membership(F.col("rule"))).alias("inserted"),
     )
+    is_too_large = F.isnull("inserted")
     return inserts.groupBy(*PORTFOLIO_KEY).agg(
         *named(
             account_count=F.count("*"),
-            inserted_rows=F.sum("inserted"),
+            inserted_rows=F.when(~F.bool_or(is_too_large), F.try_sum("inserted")),
             lost_accounts=F.count_if(F.col("inserted") == 0),
-            repeated_accounts=F.count_if(F.col("inserted") > 1),
+            repeated_accounts=F.count_if(is_too_large | (F.col("inserted") > 1)),
         )
     )
 

@@ -45,9 +45,14 @@ def portfolio_totals(
     and the other kind's rules drop out of the plan.
     """
     is_flood = named_like(["USFL"])
-    if flood is not None:
-        accounts, locations = accounts.where(is_flood == flood), locations.where(is_flood == flood)
-        is_flood = F.lit(flood)
+    if flood is None:
+        return totals_by_rules(accounts, locations, is_flood)
+    chosen = is_flood == flood
+    return totals_by_rules(accounts.where(chosen), locations.where(chosen), F.lit(flood))
+
+
+def totals_by_rules(accounts: DataFrame, locations: DataFrame, is_flood: Column) -> DataFrame:
+    """The ``portfolio_totals``, by the flood rules in the databases where ``is_flood`` holds."""
     on_policies = _policy_totals(accounts, is_flood)
     sides = union_all([on_policies, _location_totals(accounts, locations, is_flood)])
     return sides.groupBy("db_name", "portname").agg(

@@ -7,15 +7,18 @@ bases are split along those lines before they are analysed.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
-from perilworks.operators.platform import inventory, split
+from perilworks.operators.platform import inventory, split, split_check
 from perilworks.operators.platform.split import PORTFOLIO_KEY
+from perilworks.operators.workbooks.sheets import newest_workbook
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
 from perilworks.plans.inputs import read_databases
+from perilworks.sources.additions import ADDED_MEMBERSHIPS, ADDED_PORTFOLIOS
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
-from perilworks.sources.tables import Input, read_table, read_tables
+from perilworks.sources.tables import Input, WithChanges, read_table, read_tables
 
 
 def portfolio_split(
@@ -66,7 +69,8 @@ def portfolio_split_apply(
 
     Appends to the stored tables 'portfolios' and 'memberships', which start as copies of the
     platform's, and records the highest ids in 'id_seeds'. Only what is missing gets added, so a
-    rerun changes nothing. The result is the memberships of the sub-portfolios.
+    rerun changes nothing. Jobs that read the input ``WithChanges`` see the additions. The result
+    is the memberships of the sub-portfolios.
     """
     store, chosen = store or Store(spark), split.is_split(period, cycle_type)
     accounts, objects = read_tables(spark, data_dir, "edm_accounts", "platform_objects")
@@ -84,5 +88,34 @@ def portfolio_split_apply(
         targets = materialize(store.read("portfolios").join(planned, PORTFOLIO_KEY, "left_semi"))
         wanted = split.new_memberships(accounts.where(chosen), targets, memberships, seeds)
         added = store.append("memberships", wanted)
-        store.replace("id_seeds", split.highest_ids(seeds, created, added))
+        run_together(
+            spark,
+            partial(store.replace, "id_seeds", split.highest_ids(seeds, created, added)),
+            partial(store.append, ADDED_PORTFOLIOS, created),
+            partial(store.append, ADDED_MEMBERSHIPS, added),
+        )
     return store.read("memberships").join(targets, PORTFOLIO_KEY, "left_semi")
+
+
+def portfolio_split_verify(
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    store: Store | None = None,
+    period: str = PERIOD,
+    cycle_type: str = CYCLE_TYPE,
+) -> DataFrame:
+    """Apply the split, then confirm from the store that the newest workbook's portfolios exist.
+
+    Each portfolio of the cycle or the workbook EXISTED, was CREATED or is MISSING, and comes with
+    the sizes and totals that later jobs will find. Running it again gives the same rows.
+    """
+    store = store or Store(spark)
+    portfolio_split_apply(spark, data_dir, store=store, period=period, cycle_type=cycle_type)
+    names = ("sheet_rows", "platform_objects", "edm_accounts", "edm_locations")
+    rows, objects, *databases = read_tables(spark, WithChanges(data_dir, store), *names)
+    existing = inventory.portfolios(objects)
+    of_cycle = existing.where(F.col("db_name").contains(f"{period}_{cycle_type}"))
+    created = store.read(ADDED_PORTFOLIOS)
+    listed = split_check.portfolio_statuses(newest_workbook(rows), of_cycle, existing, created)
+    return split_check.with_contents(materialize(listed), objects, *databases)

@@ -1,6 +1,6 @@
 -- uses: split_rules, portfolio_split
 WITH RECURSIVE steps AS (
-    SELECT db_name, accgrpid, base, portname, len(portfolios) AS memberships,
+    SELECT db_name, accgrpid, base, portname, len(portfolios)::HUGEINT AS memberships,
            row_number() OVER (PARTITION BY db_name, accgrpid, base ORDER BY rule_order) AS step,
            coalesce(locations, 0) * if(
                rule LIKE 'Clay%',
@@ -20,7 +20,7 @@ WITH RECURSIVE steps AS (
     FROM replay r JOIN steps s USING (db_name, accgrpid, base)
     WHERE s.step = r.step + 1
 )
-SELECT db_name, portname, count(*) AS account_count, sum(inserted)::BIGINT AS inserted_rows,
+SELECT db_name, portname, count(*) AS account_count, sum(inserted)::DECIMAL(38, 0) AS inserted_rows,
        count(*) FILTER (inserted = 0) AS lost_accounts,
        count(*) FILTER (inserted > 1) AS repeated_accounts
 FROM replay

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perilworks.sources.additions import ADDITIONS
 from perilworks.sources.schemas import SCHEMAS
 from perilworks.sources.store import Store
 
@@ -13,7 +14,8 @@ class WithChanges:
     """The input as earlier jobs have left it: a table in the store takes the place of its input.
 
     Any job accepts this instead of a folder. A report then shows the statuses that monitoring
-    has merged, and a check no longer sees what housekeeping has deleted.
+    has merged, totals include the sub-portfolios that the split has added, and a check no longer
+    sees what housekeeping has deleted.
     """
 
     data_dir: "Input"
@@ -25,10 +27,16 @@ Input = str | WithChanges
 
 def read_table(spark: SparkSession, data_dir: Input, name: str) -> DataFrame:
     """Read a table with its declared schema; a folder may be partitioned by any of its columns."""
-    if isinstance(data_dir, WithChanges):
-        stored = stored_table(data_dir, name)
-        return read_table(spark, data_dir.data_dir, name) if stored is None else stored
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows, folder = stored_table(data_dir, name), data_dir
+    while isinstance(folder, WithChanges):
+        folder = folder.data_dir
+    if rows is None:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if name in ADDITIONS:
+        stored_as, merge = ADDITIONS[name]
+        added = stored_table(data_dir, stored_as)
+        return rows if added is None else merge(rows, added)
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: Input, *names: str) -> list[DataFrame]:

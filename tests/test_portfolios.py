@@ -1,7 +1,9 @@
+import json
 from datetime import date
 
-from perilworks.plans import portfolios
-from tests.support import assert_same_rows, final_plan, tuples
+from perilworks.plans import housekeeping, portfolios, readiness, reconciliation, totals
+from perilworks.sources.tables import WithChanges
+from tests.support import assert_same_rows, final_plan, sheet, tuples
 
 DATABASE = "RM_EDM_202509_Quarterly_USFF"
 
@@ -57,3 +59,58 @@ def test_ids_continue_and_a_rerun_adds_only_what_is_new(spark, make_tables, stor
     third = portfolios.portfolio_split_apply(spark, tables, store=store)
     assert tuples(third.exceptAll(first), "portacctid", "portinfoid") == [(103, 5)]
     assert tuples(store.read("id_seeds")) == [(DATABASE, 10, 103)]
+
+
+def test_later_jobs_see_the_split_and_count_it_once(spark, make_tables, store):
+    planned = [{"Database": DATABASE, "Portfolio": name} for name in ("USEQ_Condo", "USEQ_Boats")]
+    tables = make_tables(
+        edm_accounts=[account(1, "USEQ", [{"blanpreamt": 5}], usertxt1="Condo")],
+        edm_locations=[{"db_name": DATABASE, "accgrpid": 1, "coverages": [{"valueamt": 70}]}] * 2,
+        platform_objects=[portfolio(3, "USEQ"), {"kind": "edm", "name": DATABASE}],
+        sheet_rows=sheet("Portfolios", *planned) + sheet("Databases", {"Database": DATABASE}),
+        cycle_steps=[{"batch_id": 1, "batch_type": "Analysis"}],
+        jobs=[{"batch_id": 1, "config_data": json.dumps(planned[0])}],
+    )
+    current = WithChanges(tables, store)
+    assert tuples(readiness.batch_precheck(spark, current), "code") == [("ENT-PORT-002",)]
+    for source in (tables, current):
+        verified = portfolios.portfolio_split_verify(spark, source, store=store).drop("db_name")
+        assert tuples(verified)[:3] + tuples(verified.where("portname = 'USEQ_Condo'")) == [
+            ("USEQ", False, "EXISTED", 1, 2, 1, 5, 140, 0),
+            ("USEQ_Boats", True, "MISSING", 0, 0, 0, 0, 0, 0),
+            ("USEQ_CHFS", False, "CREATED", 0, 0, 0, 0, 0, 0),
+            ("USEQ_Condo", True, "CREATED", 1, 2, 1, 5, 140, 0),
+        ]
+    assert readiness.batch_precheck(spark, current).isEmpty()
+    reconciliation.import_edm_reconcile(spark, current, store=store)
+    for found in (totals.edm_totals_perils(spark, current), store.read("edm_totals")):
+        assert tuples(found, "portname", "policy_premium") == [("USEQ", 5), ("USEQ_Condo", 5)]
+    housekeeping.bulk_delete_databases(spark, tables, store=store)
+    assert readiness.portfolio_readiness(spark, current).isEmpty()
+
+
+def test_the_summary_lists_empty_and_skipped_portfolios(spark, make_tables):
+    accounts = [account(1, "USEQ", usertxt1="Mobile condo"), account(2, "USEQ"), account(3, "CBEQ")]
+    objects = [portfolio(1, "USEQ"), portfolio(2, "USEQ"), portfolio(3, "CBEQ")]
+    tables = make_tables(edm_accounts=accounts, platform_objects=objects)
+    summary = tuples(portfolios.portfolio_split_summary(spark, tables).drop("db_name", "base"))
+    assert summary[:2] == [("CBEQ", "SKIPPED", 0, 1, 1), ("USEQ_CHFS", "CREATED", 0, 2, 1)]
+    assert [name for name, _, size, *_ in summary if size] == ["USEQ_Condo", "USEQ_Manufactured"]
+    assert len(summary) == 8
+
+
+def test_a_fanout_beyond_38_digits_voids_only_its_own_cell(spark, make_tables):
+    texts = {"usertxt1": "lender mobile renter condo choice other", "usertxt2": "LEND"}
+    policies = [{"inceptdate": date(2023, 1, 1)}, {"inceptdate": date(2025, 1, 1)}]
+    tables = make_tables(
+        edm_accounts=[
+            account(1, "USFF", policies, userid1="HIP 2.0", **texts),
+            account(2, "USFF", usertxt1="lender"),
+        ],
+        edm_locations=[{"db_name": DATABASE, "accgrpid": 1}] * 60_000,
+    )
+    rules = "Lender_P HIP2_50 HIP2_75 Manufactured Renters Condo CHFS".split()
+    expected = {f"USFF_{rule}": (1, 60_000 * 60_001**n, 0, 1) for n, rule in enumerate(rules)}
+    expected |= {"USFF_Lender_P": (2, 60_000, 1, 1), "USFF_Other": (1, None, 0, 1)}
+    found = portfolios.portfolio_split_fanout(spark, tables).collect()
+    assert {row.portname: row[2:] for row in found} == expected
