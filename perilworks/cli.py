@@ -63,6 +63,7 @@ _READERS: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     Sequence[str]: {"nargs": "*"},
+    Sequence[int]: {"nargs": "*", "type": int},
     Sequence[Rule]: {"type": lambda text: [Rule(**r) for r in json.loads(text)], "metavar": "JSON"},
     Tolerance: {"type": lambda text: Tolerance(**json.loads(text)), "metavar": "JSON"},
     Mapping: {"type": json.loads, "metavar": "JSON"},

@@ -52,19 +52,24 @@ def is_identified() -> Column:
     return F.col("name").isNotNull() & has_database
 
 
-def count_matches(wanted: DataFrame, platform_objects: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Add ``matches``: how often each identified ``ENTITY_KEY`` of ``wanted`` exists.
+def result_entities(analyses: DataFrame) -> DataFrame:
+    """Each ``analysis_id`` under every ``ENTITY_KEY`` by which it can be found.
 
     Groups share their names with analyses, so any result of that name matches a group.
     """
-    database = F.when(F.col("kind").isin(*KINDS_IN_DATABASE), F.col("db_name"))
-    objects = platform_objects.select("kind", database.alias("db_name"), "name")
     roles = F.array(
         entity("analysis", "analysis_name", "edm_name"),
         entity("group", "analysis_name"),
         entity("rdm", "rdm_name"),
     )
-    existing = objects.unionByName(analyses.select(F.inline(roles))).where(is_identified())
+    return analyses.select("analysis_id", F.inline(roles)).where(is_identified())
+
+
+def count_matches(wanted: DataFrame, platform_objects: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Add ``matches``: how often each identified ``ENTITY_KEY`` of ``wanted`` exists."""
+    database = F.when(F.col("kind").isin(*KINDS_IN_DATABASE), F.col("db_name"))
+    objects = platform_objects.select("kind", database.alias("db_name"), "name")
+    existing = union_all([objects.where(is_identified()), result_entities(analyses)])
     counts = existing.groupBy(*ENTITY_KEY).agg(F.count("*").alias("matches"))
     return join_lookup(wanted, counts, ENTITY_KEY).fillna({"matches": 0})
 

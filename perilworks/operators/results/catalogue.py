@@ -55,21 +55,38 @@ def export_verdicts(verified: DataFrame) -> DataFrame:
     )
 
 
-def select_for_deletion(analyses: DataFrame, workbook: DataFrame, pattern: str) -> DataFrame:
-    """The workbook's analyses and groups, and groups named like ``pattern``, with the reason."""
-    if not pattern:
-        raise ValueError("an empty pattern would select every group")
-    runs = read_sheet(workbook, schema.ANALYSES, analysis_name="Analysis Name", edm_name="Database")
-    groups = read_sheet(workbook, schema.GROUPINGS, analysis_name="Group_Name")
-    marked = mark_found(analyses, runs, ["analysis_name", "edm_name"], "is_planned_run")
-    marked = mark_found(marked, groups, ["analysis_name"], "is_planned_group")
-    is_group = F.col("is_group")
-    reason = first_match(
-        [
-            (F.col("is_planned_run"), "WORKBOOK_ANALYSIS"),
-            (is_group & F.col("is_planned_group"), "WORKBOOK_GROUP"),
-            (is_group & F.col("analysis_name").contains(pattern), "NAME_PATTERN"),
-        ]
-    )
-    judged = marked.select("analysis_id", "analysis_name", reason.alias("reason"))
-    return judged.dropna(subset="reason")
+def select_for_deletion(
+    analyses: DataFrame,
+    workbook: DataFrame | None = None,
+    pattern: str | None = None,
+    job_results: DataFrame | None = None,
+) -> DataFrame:
+    """The results that any of the given selections names, each with the first ``reason``.
+
+    Those are a workbook's analyses and groups, the groups whose name contains ``pattern``, and
+    the ``analysis_id``s of ``job_results``.
+    """
+    marked, reasons, is_group = analyses, [], F.col("is_group")
+    if workbook is not None:
+        headers = {"analysis_name": "Analysis Name", "edm_name": "Database"}
+        runs = read_sheet(workbook, schema.ANALYSES, **headers)
+        groups = read_sheet(workbook, schema.GROUPINGS, analysis_name="Group_Name")
+        marked = mark_found(marked, runs, list(headers), "is_planned_run")
+        marked = mark_found(marked, groups, ["analysis_name"], "is_planned_group")
+        reasons.append((F.col("is_planned_run"), "WORKBOOK_ANALYSIS"))
+        reasons.append((is_group & F.col("is_planned_group"), "WORKBOOK_GROUP"))
+    if pattern is not None:
+        if not pattern:
+            raise ValueError("an empty pattern would select every group")
+        reasons.append((is_group & F.col("analysis_name").contains(pattern), "NAME_PATTERN"))
+    if job_results is not None:
+        marked = mark_found(marked, job_results, ["analysis_id"], "is_job_result")
+        reasons.append((F.col("is_job_result"), "JOB_RESULT"))
+    reason = first_match(reasons).cast("string").alias("reason")
+    return marked.select("analysis_id", "analysis_name", reason).dropna(subset="reason")
+
+
+def with_loss_rows(rows: DataFrame, losses: DataFrame) -> DataFrame:
+    """Add ``loss_rows``, the number of loss records of each row's ``analysis_id``."""
+    counts = losses.groupBy("analysis_id").agg(F.count("*").alias("loss_rows"))
+    return join_lookup(rows, counts.dropna(), ["analysis_id"]).fillna({"loss_rows": 0})

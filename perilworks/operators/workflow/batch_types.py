@@ -27,3 +27,12 @@ IN_ORDER = (
     ROLLUP,
     EXPORT,
 )
+
+# The stages of a cycle by number, each with its name and the batches that its steps send.
+STAGES = {
+    2: ("Extract", (EXTRACTION,)),
+    3: ("Load", IN_ORDER[1:8]),
+    4: ("Model", (ANALYSIS,)),
+    5: ("Combine", (GROUPING, ROLLUP)),
+    6: ("Deliver", (EXPORT,)),
+}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.amounts import percent
 from perilworks.functions.columns import first_match, is_true, named, or_else, or_empty, translate
 from perilworks.functions.times import HOUR, elapsed
-from perilworks.operators.relational import join_lookup, last_per, only_with
+from perilworks.operators.relational import join_lookup, last_per, mark_found, only_with, update
 from perilworks.operators.workflow import statuses
 from perilworks.operators.workflow.jobs import report_configurations, report_status
 from perilworks.operators.workflow.statuses import has_status, is_live
@@ -52,12 +52,26 @@ def jobs_of(jobs: DataFrame, batches: DataFrame, *batch_types: str) -> DataFrame
     return only_with(jobs, chosen, "batch_id")
 
 
-def with_batch_type(jobs: DataFrame, batches: DataFrame) -> DataFrame:
-    """The jobs of the given batches with their ``batch_type``, once even if steps share a batch."""
-    types = last_per(batches, ["batch_id"], ["step_id"], ["batch_type"])
+def with_batch_type(jobs: DataFrame, batches: DataFrame, *more: str) -> DataFrame:
+    """The jobs of the given batches with their ``batch_type`` and ``more`` of the batch's columns.
+
+    A job appears once even if several steps name its batch.
+    """
+    types = last_per(batches, ["batch_id"], ["step_id"], ["batch_type", *more])
     return join_lookup(jobs, types, ["batch_id"], "inner")
 
 
+def reactivate(batches: DataFrame, resubmitted: DataFrame, as_of: datetime) -> DataFrame:
+    """The batch table with the batches of ``resubmitted`` ACTIVE, so that monitoring sees them."""
+    changes = {
+        "batch_status": F.lit("ACTIVE"),
+        "batch_submitted_ts": or_else("batch_submitted_ts", as_of),
+        "batch_completed_ts": F.lit(None),
+    }
+    marked = mark_found(batches, resubmitted, ["batch_id"], "is_resubmitted")
+    return update(marked, F.col("is_resubmitted"), **changes).select(batches.columns)
+
+
 def watched_jobs(jobs: DataFrame, batches: DataFrame) -> DataFrame:
     """The live jobs of active batches in active cycles whose status may still change."""
     is_active = (F.col("batch_status") == "ACTIVE") & (F.col("cycle_status") == "ACTIVE")

@@ -1,4 +1,4 @@
-"""Resubmitting jobs on request, with or without a corrected configuration.
+"""Skipping jobs on request, or resubmitting them with or without a corrected configuration.
 
 A configuration is never edited. An override adds a new one and links the two both ways, so that
 it stays known what each attempt was run with.
@@ -9,38 +9,50 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import first_match, named, or_else
-from perilworks.operators.relational import join_lookup, number_rows
+from perilworks.functions.columns import first_match, is_true, named, or_else
+from perilworks.functions.text import fold, strip_space
+from perilworks.operators.relational import join_lookup, mark_found, number_rows, update
 from perilworks.operators.workflow.statuses import is_live
 from perilworks.operators.workflow.submissions import highest, with_successors
 
-REQUEST_SCHEMA = "job_id bigint, config_data string, reason string"
+RESUBMIT = "RESUBMIT"
+SKIP = "SKIP"
 
 OVERRIDDEN = "OVERRIDDEN"
 RESUBMITTED = "RESUBMITTED"
+SKIPPED = "SKIPPED"
 
 
 def decide(requests: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per requested job its ``outcome``, with the ids of its new job and new configuration."""
-    per_job = (
-        requests.distinct()
-        .groupBy("job_id")
-        .agg(*named(ways=F.count("*"), config_data=F.max("config_data"), reason=F.max("reason")))
+    """Per requested job the ``outcome`` of its latest request, with any new ids.
+
+    Requests that differ and whose ``request_id`` does not say which is later are all refused.
+    """
+    asked = F.struct(fold("action").alias("action"), "config_data", "reason").alias("asked")
+    request_id = or_else("request_id", 0)
+    per_job = requests.groupBy("job_id").agg(
+        F.max("request_id").alias("request_id"),
+        F.max(F.struct(request_id, asked))["asked"].alias("asked"),
+        F.min(F.struct(-request_id, asked))["asked"].alias("also_asked"),
     )
+    action, config_data = F.col("asked.action"), F.col("asked.config_data")
+    has_reason = strip_space(or_else("asked.reason", "")) != ""
     outcome = first_match(
         [
             (F.col("batch_id").isNull(), "UNKNOWN_JOB"),
             (~is_live(), "ALREADY_SKIPPED"),
-            (F.col("ways") > 1, "CONFLICTING_REQUESTS"),
-            (F.col("config_data").isNull(), RESUBMITTED),
-            (F.json_object_keys("config_data").isNull(), "NO_JSON_OBJECT"),
-            (F.trim(or_else("reason", "")) == "", "NO_REASON"),
+            (F.col("asked") != F.col("also_asked"), "CONFLICTING_REQUESTS"),
+            (~is_true(action.isin(RESUBMIT, SKIP)), "UNKNOWN_ACTION"),
+            (action == SKIP, F.when(has_reason, SKIPPED).otherwise("NO_REASON")),
+            (config_data.isNull(), RESUBMITTED),
+            (F.json_object_keys(config_data).isNull(), "NO_JSON_OBJECT"),
+            (~has_reason, "NO_REASON"),
         ],
         OVERRIDDEN,
     )
     job = ["job_id", "batch_id", "job_configuration_id"]
     judged = per_job.join(jobs.select(*job, "skipped"), "job_id", "left").select(
-        *job, outcome.alias("outcome"), "reason", "config_data"
+        *job, "request_id", outcome.alias("outcome"), "asked.reason", "asked.config_data"
     )
     # Overrides are numbered first, so that one numbering leaves no gap in either kind of id.
     is_override = F.col("outcome") == OVERRIDDEN
@@ -64,11 +76,11 @@ def new_configurations(decisions: DataFrame) -> DataFrame:
 
 
 def with_overrides(jobs: DataFrame, decisions: DataFrame, as_of: datetime) -> DataFrame:
-    """The job table with the accepted jobs replaced, and overridden configurations retired."""
+    """The job table with accepted jobs replaced or skipped, and their configurations retired."""
     corrections = _overrides(decisions).select(
         *named(job_id="new_job_id", own_id="new_configuration_id", own_data="config_data")
     )
-    corrected = _update(
+    corrected = update(
         with_successors(jobs, decisions, as_of).join(corrections, "job_id", "left"),
         where=F.col("own_id").isNotNull(),
         job_configuration_id=F.col("own_id"),
@@ -79,19 +91,24 @@ def with_overrides(jobs: DataFrame, decisions: DataFrame, as_of: datetime) -> Da
     )
     replaced_by = F.max("new_configuration_id").alias("replaced_by")
     replacements = _overrides(decisions).groupBy("job_configuration_id").agg(replaced_by)
-    retired = _update(
+    retired = update(
         join_lookup(corrected, replacements, ["job_configuration_id"]),
         where=F.col("replaced_by").isNotNull(),
         override_configuration_id=F.col("replaced_by"),
         config_skipped=F.lit(True),
     )
-    return retired.select(jobs.columns)
+    return _with_skips(retired, decisions).select(jobs.columns)
 
 
 def _overrides(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("outcome") == OVERRIDDEN)
 
 
-def _update(rows: DataFrame, where: Column, **values: Column) -> DataFrame:
-    changes = {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
-    return rows.withColumns(changes)
+def _with_skips(jobs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A configuration whose last live job is skipped is skipped too, so that its batch can end."""
+    key, given_up = ["job_configuration_id"], decisions.where(F.col("outcome") == SKIPPED)
+    marked = mark_found(jobs, given_up, ["job_id"], "is_given_up")
+    skipped = update(marked, F.col("is_given_up"), skipped=F.lit(True))
+    abandoned = given_up.join(skipped.where(is_live()).select(key).distinct(), key, "left_anti")
+    marked = mark_found(skipped, abandoned, key, "is_abandoned")
+    return update(marked, F.col("is_abandoned"), config_skipped=F.lit(True))

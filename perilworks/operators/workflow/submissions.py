@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import first_match, named, or_else
+from perilworks.functions.columns import first_match, named, or_else, record, translate
 from perilworks.functions.json_values import json_map
 from perilworks.operators.platform.inventory import count_matches, entity, is_identified
 from perilworks.operators.relational import number_rows, union_all
@@ -49,14 +49,33 @@ def number_batches(numbered_jobs: DataFrame, workbooks: DataFrame, batches: Data
     return numbered.select(WORKBOOK, "batch_type", batch_id, *extent)
 
 
-def new_batches(plan: DataFrame, cycle_steps: DataFrame, as_of: datetime) -> DataFrame:
-    """Batch rows for a plan, each in the newest cycle that uses its workbook."""
-    cycles = cycle_steps.groupBy(WORKBOOK).agg(
-        F.max(F.struct("cycle_id", "cycle_status")).alias("cycle")
+def new_steps(plan: DataFrame, cycle_steps: DataFrame, as_of: datetime) -> DataFrame:
+    """A step for each batch of a plan, after the last step of its stage.
+
+    The steps join the newest cycle that uses their workbook, or else open a cycle of their own.
+    """
+    places = {
+        kind: {"stage_num": stage, "stage_name": name, "position": position}
+        for stage, (name, kinds) in batch_types.STAGES.items()
+        for position, kind in enumerate(kinds, 1)
+    }
+    place = translate("batch_type", places, "struct<stage_num int,stage_name string,position int>")
+    number = F.col("batch_id") - plan.select(F.min("batch_id")).scalar() + 1
+    numbered = plan.select("*", F.inline(F.array(place))).withColumn("number", number)
+    stages = cycle_steps.groupBy("cycle_id", "stage_num").agg(
+        *named(last_step=F.max("step_num"), given_name=F.max("stage_name"))
     )
-    state = named(batch_status=F.lit("INITIATED"), batch_created_ts=F.lit(as_of))
-    return plan.join(cycles, WORKBOOK, "left").select(
-        "cycle.*", WORKBOOK, "batch_id", "batch_type", *state
+    placed = _in_cycles(numbered, cycle_steps, as_of)
+    return placed.join(stages, ["cycle_id", "stage_num"], "left").withColumns(
+        {
+            "step_id": highest(cycle_steps, "step_id") + F.col("number"),
+            "stage_name": F.coalesce("given_name", "stage_name"),
+            "step_num": or_else("last_step", 0) + F.col("position"),
+            "step_name": F.col("batch_type"),
+            "runs": F.array(),
+            "batch_status": F.lit("INITIATED"),
+            "batch_created_ts": F.lit(as_of),
+        }
     )
 
 
@@ -85,13 +104,8 @@ def restart_actions(
         ]
     )
     job = ["job_id", "batch_id", "batch_type"]
-    products = (
-        live.where(is_over)
-        .withColumn("request", json_map("config_data"))
-        .select(*job, F.inline(F.array(_product(F.col("request")))))
-        .where(is_identified())
-    )
-    lost = count_matches(products, platform_objects, analyses).where(F.col("matches") == 0)
+    made = products(live.where(is_over)).where(is_identified())
+    lost = count_matches(made, platform_objects, analyses).where(F.col("matches") == 0)
     actions = union_all(
         [
             live.select(*job, by_status.alias("action")).dropna(subset="action"),
@@ -123,6 +137,30 @@ def with_successors(jobs: DataFrame, actions: DataFrame, as_of: datetime) -> Dat
     return union_all([retired, successors]).select(jobs.columns)
 
 
+def products(batch_jobs: DataFrame) -> DataFrame:
+    """Add the ``ENTITY_KEY`` of what each job leaves on the platform, by its ``batch_type``."""
+    requests = batch_jobs.withColumn("request", json_map("config_data"))
+    return requests.select(*batch_jobs.columns, F.inline(F.array(_product(F.col("request")))))
+
+
+def _in_cycles(numbered_plan: DataFrame, cycle_steps: DataFrame, as_of: datetime) -> DataFrame:
+    # A workbook has one row per batch type here.
+    first_number = F.min("number").over(Window.partitionBy(WORKBOOK))
+    opened = {
+        "cycle_id": highest(cycle_steps, "cycle_id") + F.col("first_number"),
+        "cycle_name": F.format_string("Workbook %d", WORKBOOK),
+        "cycle_status": F.lit("ACTIVE"),
+        "cycle_created_ts": F.lit(as_of),
+    }
+    newest = cycle_steps.groupBy(WORKBOOK).agg(F.max(F.struct(*opened)).alias("cycle"))
+    return (
+        numbered_plan.withColumn("first_number", first_number)
+        .join(newest, WORKBOOK, "left")
+        .withColumn("cycle", F.coalesce("cycle", record(**opened)))
+        .select(*numbered_plan.columns, "cycle.*")
+    )
+
+
 def _batch_order() -> Column:
     return F.array_position(F.lit(list(batch_types.IN_ORDER)), F.col("batch_type"))
 

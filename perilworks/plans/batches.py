@@ -17,9 +17,16 @@ from perilworks.operators.relational import shaped_like
 from perilworks.operators.workbooks import checks, documents, work_lists
 from perilworks.operators.workbooks.sheets import WORKBOOK
 from perilworks.operators.workflow import overrides, submissions
-from perilworks.operators.workflow.batches import decide, watched_jobs, with_decisions
+from perilworks.operators.workflow.batches import (
+    batches_of,
+    decide,
+    reactivate,
+    watched_jobs,
+    with_decisions,
+)
 from perilworks.operators.workflow.jobs import polled_changes, with_changes
 from perilworks.plans.inputs import read_batches
+from perilworks.sources.schemas import SCHEMAS
 from perilworks.sources.scratch import materialize
 from perilworks.sources.store import Store
 from perilworks.sources.tables import Input, WithChanges, read_table, read_tables
@@ -37,9 +44,9 @@ def batch_plan_create(
     """Turn each valid workbook into batches and jobs, appended with the next consecutive ids.
 
     A workbook gets one batch per kind of work and one job per database, portfolio, treaty,
-    analysis, group or export. Batches, jobs and 'job_configurations' are committed together. A
-    workbook that this store has planned before is not planned again. The result is the whole
-    stored 'batch_plan'.
+    analysis, group or export. Each batch gets a step in the workbook's cycle. Steps, batches,
+    jobs and 'job_configurations' are committed together. A workbook that this store has planned
+    before is not planned again. The result is the whole stored 'batch_plan'.
     """
     store, as_of = store or Store(spark), as_of or datetime.now(UTC)
     current = WithChanges(data_dir, store)
@@ -54,20 +61,22 @@ def batch_plan_create(
         return materialize(valid)
 
     with store.commit():
-        workbooks, wanted, batches, jobs = run_together(
+        workbooks, wanted, batches, jobs, steps = run_together(
             spark,
             unplanned_workbooks,
             lambda: materialize(work_lists.planned_jobs(rows)),
             partial(store.start_from, "batches", read_batches(spark, current)),
             partial(store.start_from, "jobs", initial_jobs),
+            partial(store.start_from, "cycle_steps", steps),
         )
         planned = submissions.number_jobs(wanted.join(workbooks, WORKBOOK, "left_semi"), jobs)
         plan = store.append("batch_plan", submissions.number_batches(planned, workbooks, batches))
-        new_batches = submissions.new_batches(plan, steps, as_of)
+        new_steps = shaped_like(submissions.new_steps(plan, steps, as_of), steps)
+        new_batches = batches_of(store.append("cycle_steps", new_steps))
         new_jobs = submissions.new_jobs(planned, plan, as_of)
         run_together(
             spark,
-            partial(store.append, "batches", shaped_like(new_batches, batches)),
+            partial(store.append, "batches", new_batches),
             partial(store.append, "jobs", shaped_like(new_jobs, jobs)),
             partial(store.append, "job_configurations", new_jobs.select(_CONFIGURATION_COLUMNS)),
         )
@@ -141,13 +150,20 @@ def batch_resubmit(
 
     A job that never reached the platform is to SUBMIT. A failed job (RESUBMIT), an extraction
     (RERUN) and a job whose product has vanished (ENTITY_MISSING) get a successor. Successors are
-    added and their parents marked as skipped in a single change of the job table.
+    added, their parents marked as skipped and their batches made ACTIVE in a single commit.
     """
     store, as_of = store or Store(spark), as_of or datetime.now(UTC)
     current = WithChanges(data_dir, store)
     jobs, objects, analyses = read_tables(spark, current, "jobs", "platform_objects", "analyses")
-    actions = submissions.restart_actions(read_batches(spark, current), jobs, objects, analyses)
-    store.replace("jobs", submissions.with_successors(jobs, actions, as_of))
+    batches = read_batches(spark, current)
+    actions = submissions.restart_actions(batches, jobs, objects, analyses)
+    replaced = actions.dropna(subset="new_job_id")
+    with store.commit():
+        run_together(
+            spark,
+            partial(store.replace, "jobs", submissions.with_successors(jobs, replaced, as_of)),
+            partial(store.replace, "batches", reactivate(batches, replaced, as_of)),
+        )
     return actions
 
 
@@ -155,25 +171,33 @@ def job_override(
     spark: SparkSession,
     data_dir: Input,
     *,
-    request_file: str,
+    request_file: str | None = None,
     store: Store | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Resubmit chosen jobs, as they are or with a corrected configuration.
+    """Skip or resubmit the jobs that operators ask for, as they are or with a corrected request.
 
-    ``request_file`` has one JSON object per line with a ``job_id`` and, to correct the job, its
-    new ``config_data`` and a ``reason``. The result, which is added to 'job_overrides', gives
-    each request's outcome and new ids. A refused request does not stop the others, and a job
-    that has been replaced is refused, so the same file can be run again.
+    The requests are the table 'override_requests', or the lines of a ``request_file``: JSON objects
+    with the same keys, whose ``action`` is RESUBMIT unless given. A SKIP and a new ``config_data``
+    need a ``reason``. The result, which is added to 'job_overrides', gives each job's outcome and
+    new ids, and a batch that gets a new job becomes ACTIVE. A refused request does not stop the
+    others, and a job that is already skipped is refused, so the same requests can be run again.
     """
     store, as_of = store or Store(spark), as_of or datetime.now(UTC)
-    jobs = read_table(spark, WithChanges(data_dir, store), "jobs")
-    requests = spark.read.json(request_file, overrides.REQUEST_SCHEMA, mode="FAILFAST")
+    current = WithChanges(data_dir, store)
+    jobs, batches = read_table(spark, current, "jobs"), read_batches(spark, current)
+    if request_file:
+        requests = spark.read.json(request_file, SCHEMAS["override_requests"], mode="FAILFAST")
+        requests = requests.fillna({"action": overrides.RESUBMIT})
+    else:
+        requests = read_table(spark, current, "override_requests")
     with store.commit():
         decisions = store.append("job_overrides", overrides.decide(requests, jobs))
+        replaced = decisions.dropna(subset="new_job_id")
         run_together(
             spark,
             partial(store.replace, "jobs", overrides.with_overrides(jobs, decisions, as_of)),
+            partial(store.replace, "batches", reactivate(batches, replaced, as_of)),
             partial(store.append, "job_configurations", overrides.new_configurations(decisions)),
         )
     return decisions

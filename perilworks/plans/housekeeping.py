@@ -3,7 +3,8 @@
 The input tables are never touched: a table that the store lacks starts as a copy of its input.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 
 from perilworks.concurrency import run_together
 from perilworks.functions.columns import named
-from perilworks.operators.relational import literal_rows, union_all, without
-from perilworks.operators.results.catalogue import select_for_deletion
+from perilworks.operators.relational import literal_rows, mark_found, union_all, without
+from perilworks.operators.results.catalogue import select_for_deletion, with_loss_rows
 from perilworks.operators.workbooks.schema import DATABASES
 from perilworks.operators.workbooks.sheets import WORKBOOK, newest_workbook, read_sheet
+from perilworks.operators.workflow import reruns
+from perilworks.operators.workflow.batches import reactivate
 from perilworks.operators.workflow.cycles import without_cycles
+from perilworks.operators.workflow.submissions import with_successors
 from perilworks.plans.inputs import read_batches
+from perilworks.sources.additions import ADDED_MEMBERSHIPS, ADDED_PORTFOLIOS
 from perilworks.sources.store import Store
-from perilworks.sources.tables import Input, WithChanges, read_table
+from perilworks.sources.tables import Input, WithChanges, read_table, read_tables
 
 # The tables of a cycle, each with the column that ties it to its owner.
 _OWNER_COLUMNS = {
@@ -42,6 +47,9 @@ _DATABASE_TABLES = {
     "edm_accounts": "accounts",
     "edm_locations": "locations",
 }
+# Tables that the split may have added to the store.
+_SPLIT_TABLES = ("portfolios", "memberships", "id_seeds", ADDED_PORTFOLIOS, ADDED_MEMBERSHIPS)
+_RESULT_TABLES = ("analyses", "losses")
 
 
 def cycle_purge(
@@ -81,30 +89,77 @@ def bulk_delete_results(
     data_dir: Input,
     *,
     store: Store | None = None,
+    by: Sequence[str] | None = None,
     configuration_id: int | None = None,
     pattern: str = "Draft",
+    job_ids: Sequence[int] | None = None,
     dry_run: bool = False,
 ) -> DataFrame:
     """Delete a workbook's results, and the groups named like ``pattern``, with their losses.
 
     A result cannot be made while one of its name exists, so this clears the way for a rerun. The
-    newest workbook is used unless one is named. The list of what goes is stored as
-    'deleted_results' before anything is deleted; a ``dry_run`` ends there.
+    newest workbook is used unless one is named. With ``job_ids``, only those jobs' own results go
+    instead. ``by`` makes any other choice among 'workbook', 'pattern' and 'jobs'. The list of what
+    goes is stored as 'deleted_results' before anything is deleted; a ``dry_run`` ends there.
     """
+    if by is None:
+        by = ["workbook", "pattern"] if job_ids is None else ["jobs"]
+    if unknown := set(by) - {"workbook", "pattern", "jobs"}:
+        raise ValueError(f"results cannot be chosen by {sorted(unknown)}")
     store = store or Store(spark)
     current = WithChanges(data_dir, store)
-    tables = {name: read_table(spark, current, name) for name in ("analyses", "losses")}
-    workbook = _workbook(spark, current, configuration_id)
-    loss_rows = tables["losses"].groupBy("analysis_id").agg(F.count("*").alias("loss_rows"))
-    selected = select_for_deletion(tables["analyses"], workbook, pattern)
-    counted = selected.join(loss_rows, "analysis_id", "left").fillna({"loss_rows": 0})
-    chosen = store.replace("deleted_results", counted)
+    analyses, losses = read_tables(spark, current, *_RESULT_TABLES)
+    choice = {"pattern": pattern} if "pattern" in by else {}
+    if "workbook" in by:
+        choice["workbook"] = _workbook(spark, current, configuration_id)
+    if "jobs" in by:
+        batches, jobs = read_batches(spark, current), read_table(spark, current, "jobs")
+        choice["job_results"] = reruns.own_results(batches, jobs, analyses, job_ids or [])
+    selected = select_for_deletion(analyses, **choice)
+    chosen = store.replace("deleted_results", with_loss_rows(selected, losses))
     if not (dry_run or chosen.isEmpty()):
-        remaining = {name: without(rows, chosen, "analysis_id") for name, rows in tables.items()}
-        _replace_together(store, remaining)
+        _delete_results(current, chosen)
     return chosen
 
 
+def analysis_rerun(
+    spark: SparkSession,
+    data_dir: Input,
+    *,
+    store: Store | None = None,
+    job_ids: Sequence[int] | None = None,
+    as_of: datetime | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Rerun analysis and grouping jobs: delete their own results, then create their successors.
+
+    Without ``job_ids``, all such live jobs of active cycles are rerun. A job in progress is left
+    to WAIT. The plan is stored as 'rerun_plan' before anything changes; a ``dry_run`` ends there.
+    Deletions, successors and reactivated batches are then committed together.
+    """
+    store, as_of = store or Store(spark), as_of or datetime.now(UTC)
+    current = WithChanges(data_dir, store)
+    jobs, analyses, losses = read_tables(spark, current, "jobs", *_RESULT_TABLES)
+    batches = read_batches(spark, current)
+    chosen = reruns.with_new_job_ids(reruns.own_results(batches, jobs, analyses, job_ids), jobs)
+    restarted = chosen.where(F.col("action") != reruns.WAIT)
+    batch_status = F.when(F.col("is_restarted"), "ACTIVE").otherwise(F.col("batch_status"))
+    plan = mark_found(with_loss_rows(chosen, losses), restarted, ["batch_id"], "is_restarted")
+    outcome = named(deleted_analysis_id="analysis_id", loss_rows="loss_rows")
+    outcome += named(new_job_id="new_job_id", batch_status=batch_status)
+    job = ["job_id", "batch_id", "matches", "action"]
+    plan = store.replace("rerun_plan", plan.select(*job, *outcome))
+    if not dry_run:
+        with store.commit():
+            _delete_results(current, restarted)
+            changed = {
+                "jobs": with_successors(jobs, plan, as_of),
+                "batches": reactivate(batches, restarted, as_of),
+            }
+            _replace_together(store, changed)
+    return plan
+
+
 def bulk_delete_databases(
     spark: SparkSession,
     data_dir: Input,
@@ -120,10 +175,9 @@ def bulk_delete_databases(
     """
     store = store or Store(spark)
     current = WithChanges(data_dir, store)
-    tables = {
-        name: read_table(spark, current, name).withColumn("database", _database_of(name))
-        for name in _DATABASE_TABLES
-    }
+    found = {name: read_table(spark, current, name) for name in _DATABASE_TABLES}
+    found |= {name: store.read(name) for name in _SPLIT_TABLES if name in store}
+    tables = {name: rows.withColumn("database", _database_of(name)) for name, rows in found.items()}
     listed = read_sheet(_workbook(spark, current, configuration_id), DATABASES, database="Database")
     counted = union_all(
         tables[name].select("database", F.lit(1).alias(label))
@@ -156,6 +210,12 @@ def _database_of(table: str) -> Column:
     return F.col("db_name")
 
 
+def _delete_results(current: WithChanges, chosen: DataFrame) -> None:
+    tables = {name: read_table(current.store.spark, current, name) for name in _RESULT_TABLES}
+    remaining = {name: without(rows, chosen, "analysis_id") for name, rows in tables.items()}
+    _replace_together(current.store, remaining)
+
+
 def _replace_together(store: Store, tables: Mapping[str, DataFrame]) -> None:
     with store.commit():
         run_together(store.spark, *[partial(store.replace, *table) for table in tables.items()])

@@ -164,4 +164,10 @@ SCHEMAS = {
         "tracking_id bigint, job_id bigint, tracked_ts timestamp",
         _typed("string", "workflow_id job_status tracking_data"),
     ),
+    "override_requests": _fields(
+        "request_id bigint, job_id bigint", _typed("string", "action config_data reason")
+    ),
+    "platform_references": _fields(
+        "reference_id bigint", _typed("string", "kind name peril_code model_region_code")
+    ),
 }

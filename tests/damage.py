@@ -21,6 +21,8 @@ SPARED = {
     "cycle_steps": {"step_id", "cycle_id", "cycle_name", "stage_num", "step_num", "run_num"},
     "jobs": {"job_id", "batch_id", "job_configuration_id"},
     "job_tracking": {"tracking_id", "job_id", "job_status", "workflow_id"},
+    "override_requests": {"request_id"},
+    "platform_references": {"reference_id", "kind", "name"},
 }
 NEVER_NULL = {"portfolios", "portname", "policies", "coverages", "runs", "cells", "config_data"}
 JSON_COLUMNS = {"cells", "config_data", "tracking_data", "details", "additional_properties"}

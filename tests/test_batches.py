@@ -57,7 +57,7 @@ def test_a_failure_is_noticed_reconciled_and_retried(spark, make_tables, store):
     assert tuples(run(batches.batch_reconcile), "result") == [("FAILED",)]
     assert tuples(run(batches.batch_resubmit), "action", "new_job_id") == [("RESUBMIT", 2)]
     assert tuples(run(batches.batch_resubmit), "job_id", "action") == [(2, "SUBMIT")]
-    assert tuples(run(batches.batch_reconcile), "old_status", "result") == [("FAILED", "ACTIVE")]
+    assert tuples(run(batches.batch_reconcile), "old_status", "result") == [("ACTIVE", "ACTIVE")]
     stored = Store(spark, store.root)
     assert stored.read("job_status_changes").count() == 1
     assert tuples(stored.read("jobs"), "job_id", "status", "skipped", "parent_job_id") == [
@@ -138,6 +138,68 @@ def test_an_override_links_both_configurations_and_is_applied_once(
     ]
 
 
+def test_a_skip_needs_a_reason_and_retires_a_configuration_without_other_jobs(
+    spark, make_tables, store
+):
+    jobs = [job(n, n, "FAILED") for n in range(1, 6)] + [job(6, 2, None, job_configuration_id=2)]
+    asked = [
+        (1, "RESUBMIT", None),
+        (1, "skip ", "not needed"),
+        (2, "SKIP", "a twin runs"),
+        (3, "SKIP", "\t\n"),
+        (4, "CANCEL", "typo"),
+        (5, "RESUBMIT", None),
+    ]
+    fields = ("job_id", "action", "reason")
+    tables = make_tables(
+        cycle_steps=[step(number, batch_status="FAILED") for number in range(1, 6)],
+        jobs=jobs,
+        override_requests=[dict(zip(fields, row), request_id=n) for n, row in enumerate(asked)],
+    )
+    outcomes = tuples(batches.job_override(spark, tables, store=store), "job_id", "outcome")
+    expected = ["SKIPPED", "SKIPPED", "NO_REASON", "UNKNOWN_ACTION", "RESUBMITTED"]
+    assert outcomes == list(enumerate(expected, 1))
+    skipped = store.read("jobs").where("skipped")
+    assert tuples(skipped, "job_id", "config_skipped") == [(1, True), (2, None), (5, None)]
+    assert tuples(store.read("batches").where("batch_status = 'ACTIVE'"), "batch_id") == [(5,)]
+
+
+def test_a_rerun_deletes_only_a_jobs_own_oldest_result(spark, make_tables, store):
+    def run(number: int, status: str | None, name: str) -> dict:
+        request = json.dumps({"Analysis Name": name, "Database": "DB"})
+        return job(number, 1, status, config_data=request)
+
+    results = [("A", "OLD"), ("A", "DB"), ("A", "DB"), ("B", "DB"), ("G", None)]
+    tables = make_tables(
+        cycle_steps=[
+            step(1, batch_type="Analysis", batch_status="COMPLETED"),
+            step(2, batch_type="Grouping", batch_status="FAILED"),
+        ],
+        jobs=[
+            *[run(1, "FINISHED", "A"), run(2, "RUNNING", "B"), run(3, "INITIATED", "C")],
+            *[run(4, None, "A"), job(5, 2, "QUEUED", config_data='{"Group_Name": "G"}')],
+        ],
+        analyses=[
+            {"analysis_id": n, "analysis_name": name, "edm_name": database}
+            for n, (name, database) in enumerate(results)
+        ],
+        losses=[{"row_id": n, "analysis_id": owner} for n, owner in enumerate([0, 1, 1, 3])],
+    )
+    only_jobs = housekeeping.bulk_delete_results(spark, tables, job_ids=[1, 2], dry_run=True)
+    assert tuples(only_jobs) == [(1, "A", "JOB_RESULT", 2)]
+    assert tuples(housekeeping.analysis_rerun(spark, tables, store=store)) == [
+        (1, 1, 2, "REPLACE", 1, 2, 6, "ACTIVE"),
+        (2, 1, 1, "WAIT", None, 0, None, "ACTIVE"),
+        (3, 1, 0, "CREATE", None, 0, None, "ACTIVE"),
+        (4, 1, 2, "REPLACE", 1, 2, 7, "ACTIVE"),
+        (5, 2, 1, "WAIT", None, 0, None, "FAILED"),
+    ]
+    assert tuples(store.read("losses"), "analysis_id") == [(0,), (3,)]
+    assert tuples(store.read("jobs").where("skipped"), "job_id") == [(1,), (4,)]
+    assert tuples(store.read("jobs").where("job_id > 5"), "parent_job_id") == [(1,), (4,)]
+    assert tuples(store.read("batches"), "batch_status") == [("ACTIVE",), ("FAILED",)]
+
+
 def test_one_cycle_can_be_purged_and_a_shared_workbook_stays(spark, make_tables, store):
     tables = make_tables(
         cycle_steps=[step(1, configuration_id=1), step(2, configuration_id=1, cycle_id=2)],
@@ -165,6 +227,16 @@ def test_planning_appends_whole_batches_once_and_a_purge_leaves_no_orphans(spark
     treaty = added.join(plan.where("batch_type LIKE '%Treaties'"), "batch_id").first()
     assert {"Database", "Treaty Name", "Occurrence Limit"} <= set(json.loads(treaty.config_data))
 
+    current = WithChanges(tables, store)
+    all_batches = read_table(spark, tables, "cycle_steps").dropna(subset="batch_id").count()
+    all_batches += plan.count()
+    for report in (reports.batch_overview, reports.batch_report):
+        assert report(spark, current).select("step_id").dropna().distinct().count() == all_batches
+    dashboard = reports.cycle_dashboard(spark, current)
+    assert dashboard.agg(F.sum("batch_count")).first()[0] == all_batches
+    places = store.read("cycle_steps").select("cycle_id", "stage_num", "step_num")
+    assert places.dropna().distinct().count() == places.count()
+
     job_count = store.read("jobs").count()
     assert_same_rows(batches.batch_plan_create(spark, tables, store=store), plan)
     assert store.read("jobs").count() == job_count
@@ -196,6 +268,8 @@ def test_results_are_listed_first_and_deleted_once(spark, make_tables, store):
     expected = [(0, "planned", "WORKBOOK_ANALYSIS", 2), (1, "A Draft", "NAME_PATTERN", 0)]
     delete = housekeeping.bulk_delete_results
     assert tuples(delete(spark, tables, store=store, dry_run=True)) == expected
+    assert tuples(delete(spark, tables, by=["workbook"], dry_run=True)) == expected[:1]
+    assert tuples(delete(spark, tables, by=["pattern"], dry_run=True)) == expected[1:]
     assert "losses" not in store
     assert tuples(delete(spark, tables, store=store)) == expected
     assert tuples(store.read("losses"), "analysis_id") == [(2,)]
