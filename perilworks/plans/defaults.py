@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 PERIOD = "202509"
 CYCLE_TYPE = "Quarterly"
+SERVER = "databridge-1"
 
 # Reports take the present as a parameter, so that they can be repeated with the same result.
 AS_OF = datetime(2025, 10, 15, tzinfo=UTC)
