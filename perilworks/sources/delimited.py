@@ -6,12 +6,13 @@ and outer spaces all survive a round trip.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from perilworks.functions.columns import any_of
 from perilworks.sources import files
+from perilworks.sources.quoted_records import read_records
 
 TAB = "\t"
 COMMA = ","
@@ -80,21 +81,10 @@ def read_delivered(
     Other columns are left out. A record that does not fit the declared types keeps its raw text
     in the extra column ``malformed_record``.
     """
-    declared = T.StructType.fromDDL(schema)
-    line = _first_line(spark, path)
-    headers = _split_header(line, separator)
-    by_name = {header.lower(): header for header in headers}
-    missing = [name for name in declared.names if name.lower() not in by_name]
-    if missing:
-        raise ValueError(f"{path} lacks the headers {', '.join(missing)}")
-    types = {field.name.lower(): field.dataType for field in declared}
-    in_file = T.StructType(
-        [T.StructField(h, types.get(h.lower(), T.StringType())) for h in [*headers, MALFORMED]]
-    )
+    declared, line = T.StructType.fromDDL(schema), _first_line(spark, path)
+    in_file, wanted = _match_headers(declared, _split_header(line, separator), path)
     line_end = "\r\n" if line.endswith("\r") else "\n"
-    records = read_delimited(spark, [path], in_file, separator, line_end, line_breaks)
-    wanted = [F.col(f"`{by_name[name.lower()]}`").alias(name) for name in declared.names]
-    return records.select(*wanted, MALFORMED)
+    return read_delimited(spark, [path], in_file, separator, line_end, line_breaks).select(wanted)
 
 
 def read_sheets(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -118,10 +108,11 @@ def read_sheets(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[
 def read_database_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read comma-separated files in which an empty field or 'null' in any case means null.
 
-    ``malformed_record`` shows the records that have a value of the wrong type.
+    A database quotes every value that holds a quote, so a dump is read by many tasks even if its
+    values span lines. ``malformed_record`` shows the records that have a value of the wrong type.
     """
     declared = T.StructType.fromDDL(schema)
-    texts = read_delivered(spark, path, ", ".join(f"{n} string" for n in declared.names), COMMA)
+    texts = _read_well_quoted(spark, path, declared.names)
     known = texts.withColumns(
         {name: F.when(~F.lower(name).isin("", "null"), F.col(name)) for name in declared.names}
     )
@@ -132,6 +123,37 @@ def read_database_dump(spark: SparkSession, path: str, schema: str) -> DataFrame
     return known.withColumns({**typed, MALFORMED: raw})
 
 
+def _read_well_quoted(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The named columns as text; a file with another header than the first is an error."""
+    header = _first_line(spark, path).removesuffix("\r")
+    declared = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    in_file, wanted = _match_headers(declared, _split_header(header, COMMA), path)
+    other_header = F.raise_error(F.concat("file", F.lit(" has another header than the first file")))
+    is_data = F.when(~F.col("is_header"), F.col("record") != "").when(
+        F.lower("record") != F.lower(F.lit(header)), other_header
+    )
+    options = _DIALECT | {"header": False, "columnNameOfCorruptRecord": MALFORMED}
+    ddl = ", ".join(f"`{name}` string" for name in in_file.names)
+    parsed = F.inline(F.array(F.from_csv("record", ddl, options)))
+    return read_records(spark, path).where(is_data).select(parsed).select(wanted)
+
+
+def _match_headers(
+    declared: T.StructType, headers: Sequence[str], path: str
+) -> tuple[T.StructType, list[Column]]:
+    """The schema of a file with these headers, and the declared columns among them."""
+    by_name = {header.lower(): header for header in headers}
+    missing = [name for name in declared.names if name.lower() not in by_name]
+    if missing:
+        raise ValueError(f"{path} lacks the headers {', '.join(missing)}")
+    types = {field.name.lower(): field.dataType for field in declared}
+    in_file = T.StructType(
+        [T.StructField(h, types.get(h.lower(), T.StringType())) for h in [*headers, MALFORMED]]
+    )
+    wanted = [F.col(f"`{by_name[name.lower()]}`").alias(name) for name in declared.names]
+    return in_file, [*wanted, F.col(MALFORMED)]
+
+
 def _first_line(spark: SparkSession, path: str) -> str:
     if not files.exists(spark, path):
         raise FileNotFoundError(path)

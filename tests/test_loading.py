@@ -1,5 +1,7 @@
 """Delivered files, scripts and databases. All broken records here are made up for the tests."""
 
+import csv
+import random
 import uuid
 from datetime import date
 from decimal import Decimal
@@ -7,11 +9,13 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from perilworks.operators.platform.nesting import FLAT_TABLES
 from perilworks.plans import loading, totals
 from perilworks.sources import delimited, scripts
 from perilworks.sources.database import Database, bind
+from perilworks.sources.scratch import materialize
 from perilworks.sources.tables import WithChanges, read_table
 from tests.support import at, tuples
 
@@ -96,6 +100,34 @@ def test_job_dump_with_textual_nulls_and_an_unknown_status(spark, make_tables, s
     assert tuples(store.read("rejected_jobs"), "job_id", "fault") == [(3, "unknown status")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_dump_whose_values_span_lines_is_read_in_splits(spark, tmp_path, configure, line_end):
+    chance, pieces = random.Random(5), ["a", "é", '"', ",", "\n", "\r\n", "\\", " ", "\t", "#"]
+    texts = ["".join(chance.choices(pieces, k=chance.choice([1, 9, 900]))) for _ in range(60)]
+    with (path := tmp_path / "dump.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "text"), *enumerate(texts)])
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    assert spark.read.text(str(path)).rdd.getNumPartitions() > 20
+    rows = delimited.read_database_dump(spark, str(path), "id int, text string")
+    assert tuples(rows) == [(number, text, None) for number, text in enumerate(texts)]
+
+
+def test_every_child_table_reports_and_keeps_its_orphans(spark, store):
+    def rows_of(name: str, schema: str):
+        keys = [key for key in StructType.fromDDL(schema).names if key.endswith("id")]
+        linked = {"db_name": "DB"} | {key: 1 for key in keys if key != "cedantid"}
+        stray = linked | {"accgrpid": 9, "policyid": 2, "locid": 2, "addressid": 2}
+        strays = {"accgrp": [], "portinfo": [], "property": [stray | {"locid": 3, "addressid": 3}]}
+        rows = [linked, *strays.get(name, [stray])]
+        return spark.createDataFrame(rows, f"db_name string, {schema}").coalesce(1)
+
+    tables = {name: materialize(rows_of(name, schema)) for name, schema in FLAT_TABLES.items()}
+    counts = loading.load_exposure_databases(tables, store=store).drop("db_name")
+    expected = dict.fromkeys(FLAT_TABLES, (2, 1, 1)) | {"accgrp": (1, 1, 0), "portinfo": (1, 1, 0)}
+    assert {row[0]: row[1:] for row in counts.collect()} == expected
+    assert store.read("orphaned_rows").count() == len(FLAT_TABLES) - 2
+
+
 def test_the_field_mapping_grows_once(spark, store, tmp_path):
     mapping = spark.createDataFrame(
         [("account", 9, "Street", "STREETNAME"), ("location", 4, "NEW", "KNOWN")],
