@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilworks.functions.columns import ColumnOrName, named
 from perilworks.functions.times import HOUR, SECOND, elapsed
-from perilworks.operators.relational import last_per, sorted_slices, union_all
+from perilworks.operators.relational import join_lookup, last_per, sorted_slices, union_all
 from perilworks.operators.workflow import statuses
 from perilworks.operators.workflow.statuses import has_status
 
@@ -82,6 +82,20 @@ def status_changes(tracking: DataFrame) -> DataFrame:
     return union_all(settled).drop("run")
 
 
+def changes_since(starts: DataFrame, tracking: DataFrame, known: DataFrame) -> DataFrame:
+    """Each job's ``status_changes`` from its time ``since`` on, given the ``known`` ones before.
+
+    Every job also gets a row with only its id and that time, in case it has no such change.
+    """
+    later = join_lookup(tracking, starts, ["job_id"], "inner").where("tracked_ts >= since")
+    earlier = join_lookup(known, starts, ["job_id"], "inner").where("changed_ts < since")
+    as_polls = earlier.withColumnsRenamed({"changed_ts": "tracked_ts", "new_status": "job_status"})
+    last_change = last_per(as_polls, ["job_id"], POLL_ORDER, POLL_COLUMNS[1:])
+    changes = status_changes(union_all([later, last_change]))
+    new = join_lookup(changes, starts, ["job_id"], "inner").where("changed_ts >= since")
+    return union_all([new, starts])
+
+
 def polls_per_job_hour(distinct_polls: DataFrame) -> DataFrame:
     keys = [hour_start().alias("window_start"), "job_status", "job_id"]
     return distinct_polls.groupBy(*keys).agg(F.count("*").alias("poll_count"))

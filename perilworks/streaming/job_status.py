@@ -4,10 +4,11 @@ Each function brings its stored table up to date with the inbox and returns that
 again with the same store to resume.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perilworks.operators.relational import last_per
+from perilworks.operators.relational import join_lookup, last_per
 from perilworks.operators.workflow import polls
 from perilworks.operators.workflow.statuses import is_live
 from perilworks.sources.store import Store
@@ -31,20 +32,23 @@ def follow_latest_status(spark: SparkSession, inbox: Inbox, store: Store) -> Dat
 def follow_status_changes(spark: SparkSession, inbox: Inbox, store: Store) -> DataFrame:
     """Keep the list of status changes.
 
-    A late poll can add a change or withdraw one anywhere in a job's past. So the polls are kept
-    in a table, not in streaming state, and the changes of the polled jobs are derived afresh.
+    A late poll can add a change or withdraw one anywhere after its own time. So the polls are kept
+    in a table, not in streaming state, and a job's changes are derived afresh from its earliest
+    new poll on. The last change before that stands for all earlier polls.
     """
-    table = KeyedTable(store, "status_changes", ["job_id"], several_rows=True)
+    table = _ChangeTable(store, "status_changes", ["job_id"])
     history = History(store, "poll_history", "job_id")
     arriving = polls.timed(inbox.read(spark, TRACKING)).select(*polls.POLL_COLUMNS)
-    table.create(StructType.fromDDL(polls.CHANGE_SCHEMA))
+    table.create(StructType.fromDDL(f"{polls.CHANGE_SCHEMA}, since timestamp"))
 
     def apply_portion(portion: DataFrame, number: int) -> None:
-        (all_polls,) = history.touched_by(history.extend(portion))
-        table.upsert(polls.status_changes(all_polls), number)
+        added = history.extend(portion)
+        starts = added.groupBy("job_id").agg(F.min("tracked_ts").alias("since"))
+        known_polls, known_changes = history.touched_by(added, table.read().drop("since"))
+        table.upsert(polls.changes_since(starts, known_polls, known_changes), number)
 
     follow(arriving, inbox, store, table.name, "append", apply_portion)
-    return table.read()
+    return table.read().drop("since")
 
 
 def follow_hourly_counts(
@@ -95,3 +99,16 @@ def follow_batch_progress(
 
     follow(arriving, inbox, store, table.name, "append", apply_portion)
     return table.read()
+
+
+class _ChangeTable(KeyedTable):
+    """Status changes, of which a portion replaces those of a job from its time ``since`` on."""
+
+    def read(self) -> DataFrame:
+        versions, version = self.store.read(self.name), ["job_id", "portion"]
+        newest_first = Window.partitionBy("job_id").orderBy(F.desc("portion"))
+        until = F.min("since").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+        ends = versions.select(*version, "since").distinct().select(*version, until.alias("until"))
+        changes = join_lookup(versions.dropna(subset="tracking_id"), ends, version, "inner")
+        current = changes.where(F.isnull("until") | (F.col("changed_ts") < F.col("until")))
+        return current.drop("portion", "until")

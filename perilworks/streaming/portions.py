@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perilworks.operators.relational import join_lookup, last_per, only_with
+from perilworks.functions.columns import any_of
+from perilworks.operators.relational import last_per, only_with
 from perilworks.sources.schemas import SCHEMAS
 from perilworks.sources.store import Store
 
@@ -68,13 +69,12 @@ class KeyedTable:
     """A stored table with upserts that cost as much as the change, not as the table.
 
     An upsert appends its rows with the portion's number, and reading keeps each key's newest
-    portion. With ``several_rows`` a key has any number of rows, which are replaced together.
+    portion.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
-    several_rows: bool = False
 
     def create(self, schema: StructType) -> None:
         """Declare the columns, so that the table can be read before anything has arrived."""
@@ -91,13 +91,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         versions = self.store.read(self.name)
         columns = versions.drop("portion").columns
-        if self.several_rows:
-            newest = versions.groupBy(*self.keys).agg(F.max("portion").alias("portion"))
-            current = join_lookup(versions, newest, [*self.keys, "portion"], "left_semi")
-        else:
-            values = [name for name in columns if name not in self.keys]
-            current = last_per(versions, self.keys, ["portion"], values)
-        return current.select(columns)
+        values = [name for name in columns if name not in self.keys]
+        return last_per(versions, self.keys, ["portion"], values).select(columns)
 
 
 @dataclass(frozen=True)
@@ -127,12 +122,16 @@ class History:
     def touched_by(self, added: DataFrame, *tables: DataFrame) -> list[DataFrame]:
         """The rows of the history, and then of other ``tables``, whose key occurs in ``added``.
 
-        Ids and times grow with the log, so the range of those keys skips most files unread.
+        Ids and times grow with the log, so a few ranges of those keys skip most files unread. Keys
+        share a range only if they are about equally old, so a straggler does not widen any.
         """
-        # As a number a time loses its fraction of a second, hence the margin.
         key, key_type = F.col(self.key), added.schema[self.key].dataType
-        bounds = added.agg(F.min(key).cast("bigint") - 1, F.max(key).cast("bigint") + 1).first()
-        in_range = key.between(*[F.lit(bound).cast(key_type) for bound in bounds])
+        number = key.cast("bigint")
+        age = F.floor(F.log1p(added.select(F.max(number)).scalar() - number.cast("double")))
+        # As a number a time loses its fraction of a second, hence the margin.
+        by_age = added.withColumn("age", age).groupBy("age")
+        ranges = by_age.agg(F.min(number) - 1, F.max(number) + 1).drop("age").collect()
+        in_range = any_of(key.between(*[F.lit(end).cast(key_type) for end in r]) for r in ranges)
         keys = added.select(key).distinct()
         return [only_with(rows.where(in_range), keys, self.key) for rows in (self.read(), *tables)]
 
