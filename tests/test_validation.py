@@ -134,3 +134,40 @@ def test_drift_percentiles_are_within_one_percent_of_their_rank(spark, data_root
             low = max(1, math.floor((share - 0.01) * len(drifts)))
             high = min(len(drifts), math.ceil((share + 0.01) * len(drifts)) + 1)
             assert drifts[low - 1] <= estimate <= drifts[high - 1]
+
+
+def test_settings_and_statistics_decide_the_largest_difference_and_pass_rates(spark, make_tables):
+    def analysis(number: int, settings: dict, *stats: tuple) -> dict:
+        fields = ("perspective", "pure_premium", "cv", "premium")
+        row = {"analysis_id": number, "app_analysis_id": f"{number}0", "settings": settings}
+        return row | {"stats": [dict(zip(fields, entry)) for entry in stats]}
+
+    def settings(number: int, **more) -> dict:
+        return {"model_profile": {"id": number, "name": "same"}, "peril": "Wind"} | more
+
+    analyses = [
+        analysis(1, settings(1), ("GR", 1000.0, 0.5, 0.0), ("GU", 1000.0, 0.5, None)),
+        analysis(2, settings(2), ("GR", 1200.0, 0.6, 200.0), ("GU", 1100.004, 0.5, None)),
+        analysis(3, settings(3, peril="wind", event_rate_schemes=[]), ("GR", 1000.0, 0.5, 0.0)),
+    ]
+    pairs = pair_list(("10", "20"), ("10", "30"), ("10", "10"), ("10", "99"))
+    tables = make_tables(sheet_rows=pairs, analyses=analyses)
+    assert tuples(validation.compare_settings(spark, tables)) == [
+        (1, 3, "event_rate_schemes", None, ""),
+        (1, 3, "peril", "Wind", "wind"),
+    ]
+    assert tuples(validation.compare_statistics(spark, tables)) == [
+        (1, 2, "GR", 0, "cv", 0.5, 0.6, 1, 1),
+        (1, 2, "GR", 0, "premium", 0.0, 200.0, 1, 1),
+        (1, 2, "GR", 0, "pure_premium", 1000.0, 1200.0, 1, 1),
+        (1, 3, "GU", None, "record_count", None, None, 1, 0),
+    ]
+    assert tuples(validation.validation_largest_difference(spark, tables)) == [
+        (1, 2, "GR", "stats", "premium", 0.0, 200.0, 200.0, None)
+    ]
+    assert tuples(validation.validation_pass_rates(spark, tables)) == [
+        (1, "ALL", 4, 1, 3, 1, 25.0, False),
+        (1, "GR", 4, 1, 3, 1, 25.0, False),
+        (1, "GU", 4, 2, 2, 1, 50.0, False),
+        (1, "RL", 4, 2, 2, 1, 50.0, False),
+    ]
