@@ -31,6 +31,7 @@ STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court|Pla
 # The leading digits of the large payment card networks.
 CARD_ISSUERS = "4|5[1-5]|2[2-7]|3[47]|6011|65"
 
+_CARD_START = f"(?=.{{13}})(?:{CARD_ISSUERS})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
 
@@ -99,7 +100,7 @@ BASE_KINDS = (
         cues="ip|address|host|client|from",
     ),
     Kind(
-        "card", r"[0-9](?:[\x20-]?[0-9])++", certain=_is_card, starts=CARD_ISSUERS, cues=_CARD_CUES
+        "card", r"[0-9](?:[\x20-]?[0-9])++", certain=_is_card, starts=_CARD_START, cues=_CARD_CUES
     ),
     Kind(
         "phone",
@@ -115,7 +116,7 @@ FURTHER_KINDS = (
         "account",
         r"(?<![0-9])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{8,19})(?![0-9])",
         shape="[0-9]{4}(?:[ -]?[0-9]{4}){3}",
-        starts=f"(?=.{{15}})(?:{CARD_ISSUERS})",
+        starts=_CARD_START,
         cues=_CARD_CUES,
     ),
     Kind(

@@ -1,4 +1,4 @@
-"""The exact columns of some corpus queries as plain DuckDB SQL, which the tests compare them to."""
+"""Corpus queries restated as plain DuckDB SQL, which the tests compare them with."""
 
 from pathlib import Path
 

@@ -1,5 +1,6 @@
 """The operators and the pipeline on the test corpus."""
 
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -20,8 +21,14 @@ def test_query_matches_sql(spark, data_dir, name):
         for view in SCHEMAS:
             connection.read_parquet(str(Path(data_dir, f"{view}.parquet"))).create_view(view)
         expected = connection.sql(plain_sql()[name]).to_arrow_table()
-    result = getattr(queries, name)(spark, data_dir)
-    assert_same_rows(result.select(expected.column_names), expected)
+    assert_same_rows(getattr(queries, name)(spark, data_dir), expected)
+
+
+def test_the_shards_hold_every_text_unchanged(spark, data_dir):
+    docs = tuples(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
+    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in docs]
+    shards = queries.hilbert_shards(spark, data_dir)
+    assert tuples(shards, "doc_id", "size", "text_crc32") == expected
 
 
 def test_rules_and_neighbours_agree_with_labels_that_they_never_saw(spark, data_root):
