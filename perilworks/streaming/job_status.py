@@ -108,7 +108,8 @@ class _ChangeTable(KeyedTable):
         versions, version = self.store.read(self.name), ["job_id", "portion"]
         newest_first = Window.partitionBy("job_id").orderBy(F.desc("portion"))
         until = F.min("since").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-        ends = versions.select(*version, "since").distinct().select(*version, until.alias("until"))
+        starts = versions.groupBy(version).agg(F.min("since").alias("since"))
+        ends = starts.select(*version, until.alias("until"))
         changes = join_lookup(versions.dropna(subset="tracking_id"), ends, version, "inner")
         current = changes.where(F.isnull("until") | (F.col("changed_ts") < F.col("until")))
         return current.drop("portion", "until")
