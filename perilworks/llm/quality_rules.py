@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from perilworks.functions.columns import record
 from perilworks.llm.corpus import WORD, let, text_or_empty, whole_row
 from perilworks.llm.label_model import fit_label_model, vote
-from perilworks.sources.scratch import materialize
+from perilworks.llm.workspace import Workspace
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -115,8 +115,9 @@ def _judge(
     docs: DataFrame, carried: Column, rules: Mapping[str, Column] | None, threshold: float
 ) -> DataFrame:
     rules = rules or default_rules()
-    signals = materialize(docs.select(carried, F.inline(F.array(text_signals(text_or_empty())))))
-    voted = signals.withColumn("votes", F.array(*rules.values()))
+    signals = docs.select(carried, F.inline(F.array(text_signals(text_or_empty()))))
+    written = Workspace(docs.sparkSession).write(signals)
+    voted = written.withColumn("votes", F.array(*rules.values()))
     votes, names = F.col("votes"), F.lit(list(rules))
     quality = fit_label_model(voted, votes, list(rules)).probability(votes)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
