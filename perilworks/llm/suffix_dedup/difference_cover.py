@@ -108,7 +108,8 @@ def _merge(ranked: DataFrame, space: Workspace) -> DataFrame:
         .withColumns({f"is_{name}": holds.cast("tinyint") for name, holds in classes.items()})
     )
     weights = {name: f"is_{name}" for name in classes}
-    counted = totals_before(rows, ["side", *keys], space, keys, **weights)
+    # The two lists are counted apart, so they may interleave, and the most telling key goes first.
+    counted = totals_before(rows, ["symbol", "side", "second", "third"], space, keys, **weights)
     smaller = F.when(side == 1, F.col("rest_1") + F.coalesce("own", "sampled_1")).otherwise(
         F.coalesce(F.col("own") + F.col("rest_2"), "sampled_2")
     )

@@ -17,8 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import is_true, named, sorted_list
-from perilworks.llm.batches import Batches, Columns, map_batches, map_partitions, unpack_lists
-from perilworks.llm.suffix_dedup.phrases import Phrasing, merge_spans
+from perilworks.llm.batches import (
+    Batches,
+    Columns,
+    columns_of,
+    list_offsets,
+    map_partitions,
+    places_within,
+)
+from perilworks.llm.suffix_dedup.phrases import Phrasing
 from perilworks.llm.workspace import Workspace
 from perilworks.operators.relational import join_lookup, only_with, union_all
 
@@ -32,11 +39,12 @@ _BLOCK = 1024
 
 
 def repeated_spans(
-    segments: DataFrame, matches: DataFrame, phrasing: Phrasing, space: Workspace
+    matched: DataFrame, periodic: DataFrame, phrasing: Phrasing, space: Workspace
 ) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
-    judged = space.write(_judge(segments.join(matches, "string"), phrasing))
-    edges = judged.dropna(subset="phrase")
+    judged = space.write(_judge(matched, phrasing))
+    unsettled = [judged.where(F.isnotnull("phrase")), periodic.withColumnRenamed("offset", "start")]
+    edges = union_all(rows.select("phrase", *ROW_KEY, "start", "data") for rows in unsettled)
     counts = edges.groupBy("phrase").count()
     hot = space.write(counts.where(F.col("count") > MAX_EDGES_PER_PHRASE).select("phrase"))
     return union_all(
@@ -88,30 +96,48 @@ def _judge(segments: DataFrame, phrasing: Phrasing) -> DataFrame:
     """Spans of surely repeated windows, and with ``phrase`` and ``data`` those of edge windows."""
     tail = phrasing.window - 1
 
-    def judge(batch: pa.RecordBatch) -> Columns:
-        lists = [unpack_lists(batch[name]) for name in ("symbols", "since", "ends", "matches")]
-        heads = batch.select([*ROW_KEY, "offset", "data"]).to_pydict().values()
-        rows = []
-        for *key, offset, data, symbols, since, ends, matches in zip(*heads, *lists):
-            common, same_lead = matches.reshape(-1, 2, 2).T
-            anchor = np.arange(common.shape[1])
-            first, after = since[anchor], since[anchor + 1]
-            shares_core = np.minimum(after, since[anchor + common + 1] - phrasing.reach)
-            within_match = np.minimum(after, ends[anchor + common - 1] - tail)
-            is_equal = np.maximum(first, within_match * (same_lead * common > 0))
-            sure = is_equal.max(axis=0)
-            for start, end in merge_spans(first[sure > first], sure[sure > first] + tail):
-                rows.append((*key, offset + start, offset + end, None, None))
-            on_edge = is_equal < shares_core
-            lows = np.where(on_edge, is_equal, after).min(axis=0).tolist()
-            highs = ((on_edge * shares_core).max(axis=0) + tail).tolist()
-            for at in np.flatnonzero(on_edge.any(axis=0)).tolist():
-                start, end = lows[at], highs[at]
-                rows.append((*key, offset + start, offset + end, symbols[at], data[start:end]))
-        return _as_columns([*_SPAN_COLUMNS, "phrase", "data"], rows)
-
-    needed = segments.drop("string", "leads", "depths")
-    return map_batches(needed, judge, f"{_SPAN}, phrase bigint, data binary")
+    def judge(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            segment, phrase, (first, sure), (low, high) = _window_ranges(batch, phrasing)
+            is_sure, on_edge = first < sure, low < high
+            # Anchors whose sure windows follow on from each other make one span.
+            goes_on = (np.diff(segment) == 0) & (sure[:-1] == first[1:]) & is_sure[1:]
+            opens, closes = is_sure & np.append(True, ~goes_on), is_sure & np.append(~goes_on, True)
+            nothing = dict.fromkeys(["phrase", "data"], [None] * opens.sum())
+            yield _spans(batch, segment[opens], first[opens], sure[closes] + tail) | nothing
+
+            edges = segment[on_edge], low[on_edge], high[on_edge] + tail
+            texts = batch["data"].to_pylist()
+            data = [texts[row][start:end] for row, start, end in np.transpose(edges).tolist()]
+            yield _spans(batch, *edges) | {"phrase": phrase[on_edge], "data": data}
+
+    needed = segments.drop("string", "phrase", "leads", "depths")
+    return map_partitions(needed, judge, f"{_SPAN}, phrase bigint, data binary")
+
+
+def _window_ranges(segments: pa.RecordBatch, phrasing: Phrasing) -> tuple:
+    """Per own anchor: its segment, its phrase, and where its sure and its edge windows start."""
+    common, same_lead = segments["matches"].flatten().to_numpy().reshape(-1, 2, 2).T
+    counts = np.diff(list_offsets(segments["matches"])) // 4
+    segment, anchor = np.repeat(np.arange(len(counts)), counts), places_within(counts)
+
+    def ahead(name: str, steps: np.ndarray | int) -> np.ndarray:
+        lists = segments[name]
+        return lists.flatten().to_numpy()[list_offsets(lists)[segment] + anchor + steps]
+
+    first, after = ahead("since", 0), ahead("since", 1)
+    core_shared_until = np.minimum(after, ahead("since", common + 1) - phrasing.reach)
+    match_holds_until = np.minimum(after, ahead("ends", common - 1) - phrasing.window + 1)
+    equal_until = np.maximum(first, match_holds_until * (same_lead * common > 0))
+    on_edge = equal_until < core_shared_until
+    low = np.where(on_edge, equal_until, after).min(axis=0)
+    high = np.where(on_edge, core_shared_until, first).max(axis=0)
+    return segment, ahead("symbols", 0), (first, equal_until.max(axis=0)), (low, high)
+
+
+def _spans(batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> Columns:
+    offset, keys = batch["offset"].to_numpy()[rows], batch.select(ROW_KEY).take(rows)
+    return columns_of(keys) | {"start": offset + start, "end": offset + end}
 
 
 def _compare_by_phrase(edges: DataFrame, window: int) -> DataFrame:
@@ -119,12 +145,14 @@ def _compare_by_phrase(edges: DataFrame, window: int) -> DataFrame:
         return [data[at : at + window] for at in range(len(data) - window + 1)]
 
     def repeats(group: list[tuple]) -> Iterator[tuple]:
-        """An edge's windows all cover its anchor, so the repeated ones form a single span."""
-        cut = [windows(data) for *_, data in group]
-        counts = Counter(chain.from_iterable(cut))
-        for (_, *key, start, _), own in zip(group, cut):
-            if places := [at for at, data in enumerate(own) if counts[data] > 1]:
-                yield (*key, start + places[0], start + places[-1] + window)
+        """An edge's windows all overlap, so its first and last repeated one make its span."""
+        counts = Counter(chain.from_iterable(windows(data) for *_, data in group))
+        for _, *key, start, data in group:
+            places = range(len(data) - window + 1)
+            first = next((at for at in places if counts[data[at : at + window]] > 1), None)
+            if first is not None:
+                last = next(at for at in reversed(places) if counts[data[at : at + window]] > 1)
+                yield (*key, start + first, start + last + window)
 
     def compare(batches: Batches) -> Iterator[Columns]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
@@ -132,19 +160,20 @@ def _compare_by_phrase(edges: DataFrame, window: int) -> DataFrame:
         while found := list(islice(spans, 10_000)):
             yield _as_columns(_SPAN_COLUMNS, found)
 
-    together = edges.select("phrase", *ROW_KEY, "start", "data").repartition("phrase")
-    return map_partitions(together.sortWithinPartitions("phrase"), compare, _SPAN)
+    together = edges.repartition("phrase").sortWithinPartitions("phrase")
+    return map_partitions(together, compare, _SPAN)
 
 
 def _compare_by_window(edges: DataFrame, window: int) -> DataFrame:
     """The same answer for the edges of a hot phrase, spread by the digest of each window."""
     step = F.col("step")
     steps = F.explode(F.sequence(F.lit(0), F.octet_length("data") - window)).alias("step")
-    digest = F.unhex(F.sha1(F.substring("data", step + 1, window)))
+    content = F.substring("data", step + 1, window)
+    digest = {"digest": F.xxhash64("phrase", content), "second_digest": F.hash(content)}
     start = F.col("start") + step
-    windows = edges.select("*", steps).select(*ROW_KEY, *named(start=start, digest=digest))
-    repeated = windows.groupBy("digest").count().where(F.col("count") > 1)
-    found = only_with(windows, repeated, "digest")
+    windows = edges.select("*", steps).select(*ROW_KEY, *named(start=start, **digest))
+    repeated = windows.groupBy(*digest).count().where(F.col("count") > 1)
+    found = join_lookup(windows, repeated, list(digest), "left_semi")
     return found.select(*ROW_KEY, "start", (F.col("start") + window).alias("end"))
 
 

@@ -4,10 +4,15 @@ Among every ``choice`` consecutive grams, the one with the smallest hash is an a
 from one anchor to the end of the next one's gram. A window is long enough for two such choices, so
 it has a first and a last anchor that follow from its own bytes. The phrases between the two are its
 core. Equal windows have equal cores, so only suffixes that start at an anchor need sorting.
+
+A phrase that ends in the gram it starts with is periodic. A run of one letter or word consists of
+such phrases, as many as one per byte, so those runs are not sorted but compared as bytes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +21,7 @@ import xxhash
 from perilworks.llm.batches import mix
 
 WINDOWS_AT_ONCE = 1 << 18
-SEGMENT_ANCHORS = 112
+SEGMENT_ANCHORS = 80
 
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _FACTORS = _BYTE_HASHES[:32] | 1
@@ -35,6 +40,7 @@ class Phrases(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     symbols: np.ndarray
+    is_periodic: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -62,39 +68,57 @@ class Phrasing:
             chosen = self._choices(data)
             changes = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
             since = np.concatenate([[0], changes, [len(chosen)] * 2])
-            starts = chosen[since[:-2]].astype(np.int64)
+            grams, starts = np.divmod(chosen[since[:-2]], 1 << 32)
             ends = np.append(starts[1:] + self.gram, len(data))
-            yield Phrases(offset, data, since, starts, ends, _hash_ranges(data, starts, ends))
+            symbols, is_periodic = _hash_ranges(data, starts, ends), grams[1:] == grams[:-1]
+            yield Phrases(offset, data, since, starts, ends, symbols, np.append(is_periodic, False))
 
     def segments(self, phrases: Phrases, is_unique: np.ndarray) -> Iterator[dict[str, object]]:
-        """Runs of anchors that have a window without a unique phrase in its core.
+        """Runs of anchors that have a window with no unique or periodic phrase in its core.
 
-        A segment goes on until its last anchor is a window away. Only its own anchors have
-        ``leads``, the hashes of the bytes from ``since`` to the anchor. ``depths`` is the number
-        of phrases that reach a window's length from each anchor.
+        A segment goes on until its last anchor is a window away, or up to such a phrase. Only its
+        own anchors have ``leads``, the hashes of the bytes from ``since`` to the anchor. ``depths``
+        is the number of phrases that matter from each anchor on.
         """
-        offset, data, since, starts, ends, symbols = phrases
-        unique_before = np.concatenate([[0], np.cumsum(is_unique)])
-        firsts = since[: np.searchsorted(since, len(data) - self.window, "right")]
-        last_anchors = np.searchsorted(since, firsts + self.reach, "right") - 1
-        may_repeat = unique_before[last_anchors] == unique_before[: len(firsts)]
-        afters = np.minimum(np.searchsorted(ends, starts + self.window) + 1, len(ends))
-        for run_start, run_end in true_runs(may_repeat).tolist():
+        offset, data, since, starts, ends, symbols, is_periodic = phrases
+        numbers = np.arange(len(symbols))
+        breaks = np.where(is_unique | is_periodic, numbers, len(symbols))
+        next_break = np.minimum.accumulate(breaks[::-1])[::-1]
+        may_repeat = since[numbers] + self.reach < since[next_break + 1]
+        afters = np.minimum(np.searchsorted(ends, starts + self.window) + 1, next_break)
+        for run_start, run_end in _true_runs(may_repeat).tolist():
             for first in range(run_start, run_end, SEGMENT_ANCHORS):
                 own = slice(first, min(first + SEGMENT_ANCHORS, run_end))
                 after, origin = afters[own.stop - 1], since[first]
                 yield {
                     "offset": offset + origin,
-                    "data": data[origin : ends[after - 1]],
+                    "data": data[origin : since[own.stop] + self.window - 1],
                     "symbols": symbols[first:after],
                     "leads": _hash_ranges(data, since[own], starts[own]),
-                    "depths": afters[first:after] - np.arange(first, after),
+                    "depths": afters[first:after] - numbers[first:after],
                     "since": since[first : after + 2] - origin,
                     "ends": ends[first:after] - origin,
                 }
 
+    def periodic_parts(self, phrases: Phrases) -> Iterator[dict[str, object]]:
+        """The windows with a periodic phrase in their core, under the first such ``phrase``.
+
+        Each part holds few enough windows that all of them overlap.
+        """
+        offset, data, since, _, _, symbols, is_periodic = phrases
+        periodic = np.flatnonzero(is_periodic)
+        done, n_windows = 0, len(data) - self.window + 1
+        run_keys = zip(symbols[periodic].tolist(), (periodic - np.arange(len(periodic))).tolist())
+        for (phrase, _), run in groupby(zip(run_keys, periodic.tolist()), itemgetter(0)):
+            numbers = [number for _, number in run]
+            first = max(done, since[numbers[0] + 1] - self.reach)
+            done = min(since[numbers[-1] + 1], n_windows)
+            for start in range(first, done, self.window):
+                end = min(start + self.window, done) + self.window - 1
+                yield {"offset": offset + start, "data": data[start:end], "phrase": phrase}
+
     def _choices(self, data: bytes) -> np.ndarray:
-        """The place of the leftmost smallest hash in every ``choice`` consecutive grams."""
+        """The leftmost smallest hash of every ``choice`` grams, with its place as low bits."""
         hashes = _BYTE_HASHES.take(np.frombuffer(data, np.uint8))
         for level in range(self.gram.bit_length() - 1):
             hashes = hashes[: -(1 << level)] * _FACTORS[level] + hashes[1 << level :]
@@ -103,23 +127,15 @@ class Phrasing:
         while step := min(covered, self.choice - covered):
             keys = np.minimum(keys[:-step], keys[step:])
             covered += step
-        return keys.astype(np.int32)
+        return keys
 
 
-def true_runs(flags: np.ndarray) -> np.ndarray:
+def _true_runs(flags: np.ndarray) -> np.ndarray:
     """Start and end of each run of true values."""
     padded = np.concatenate([[False], flags, [False]])
     return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """The maximal runs that spans cover, given in the order of their starts."""
-    reach = np.maximum.accumulate(ends)
-    is_break = np.ones(len(starts) + 1, bool)
-    is_break[1:-1] = starts[1:] > reach[:-1]
-    return list(zip(starts[is_break[:-1]].tolist(), reach[is_break[1:]].tolist()))
-
-
 def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     digest = xxhash.xxh3_64_intdigest
     hashes = [digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]

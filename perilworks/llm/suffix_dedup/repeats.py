@@ -3,7 +3,8 @@
 A suffix array over single bytes would move the corpus dozens of times. So texts are first cut into
 phrases of about a fifth of a window, and phrases that occur only once are discarded, as no match
 can pass them. The suffixes of what remains are sorted by the difference-cover algorithm, and the
-common prefixes of adjacent ones give the repeats, exact to the byte.
+common prefixes of adjacent ones give the repeats. The windows at the edges of those and in
+periodic runs are compared as bytes, which makes the result exact.
 """
 
 from itertools import pairwise
@@ -19,13 +20,14 @@ from perilworks.llm.batches import Columns, columns_of, map_batches, places_with
 from perilworks.llm.corpus import text_or_empty
 from perilworks.llm.suffix_dedup.difference_cover import suffix_ranks
 from perilworks.llm.suffix_dedup.neighbours import ROW_KEY, compare_adjacent, repeated_spans
-from perilworks.llm.suffix_dedup.phrases import Phrasing, merge_spans
+from perilworks.llm.suffix_dedup.phrases import Phrasing
 from perilworks.llm.workspace import Workspace
 from perilworks.operators.relational import join_lookup
 
 _SEGMENT = (
-    "doc_id bigint, text_hash int, offset bigint, data binary, symbols array<bigint>, "
-    "leads array<bigint>, depths array<bigint>, since array<bigint>, ends array<bigint>"
+    "doc_id bigint, text_hash int, offset bigint, data binary, phrase bigint, "
+    "symbols array<bigint>, leads array<bigint>, depths array<bigint>, since array<bigint>, "
+    "ends array<bigint>"
 )
 
 
@@ -44,12 +46,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     phrasing, spark, data = Phrasing(min_bytes), docs.sparkSession, text_or_empty().cast("binary")
     texts = docs.select("doc_id", *named(text_hash=F.hash(data), data=data))
     with Workspace(spark) as space:
-        segments = space.write(_segments(texts, _unique_phrases(texts, phrasing, space), phrasing))
+        parts = space.write(_parts(texts, _unique_phrases(texts, phrasing, space), phrasing))
+        segments, periodic = parts.where(F.isnull("phrase")), parts.where(F.isnotnull("phrase"))
         longest = segments.agg(F.max(F.size("symbols"))).first()[0] or 0
         with Workspace(spark) as sort:
             ranks = suffix_ranks(segments.select("string", "symbols"), longest, sort)
             matches = space.write(compare_adjacent(segments, ranks))
-        spans = repeated_spans(segments, matches, phrasing, space)
+        spans = repeated_spans(segments.join(matches, "string"), periodic, phrasing, space)
         in_order = F.flatten(F.sort_array(F.collect_set(F.array("start", "end"))))
         by_text = Workspace(spark).write(spans.groupBy(ROW_KEY).agg(in_order.alias("spans")))
     marked = join_lookup(texts, by_text, ROW_KEY).withColumn("spans", or_empty("spans"))
@@ -83,8 +86,8 @@ def _unique_phrases(texts: DataFrame, phrasing: Phrasing, space: Workspace) -> D
     return space.write(by_text.agg(F.collect_list("number").alias("unique")))
 
 
-def _segments(texts: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The stretches of all texts that may hold a repeat, each with an id ``string``."""
+def _parts(texts: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """The segments and periodic parts of all texts, each with an id ``string``."""
     schema = StructType.fromDDL(_SEGMENT)
 
     def select(batch: pa.RecordBatch) -> Columns:
@@ -93,10 +96,11 @@ def _segments(texts: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFr
         for key, text, numbers in zip(keys, texts, unpack_lists(batch["unique"])):
             for phrases in phrasing.parse(text):
                 count = len(phrases.symbols)
-                is_unique = np.bincount(numbers[numbers < count], minlength=count)
+                is_unique = np.bincount(numbers[numbers < count], minlength=count) > 0
                 numbers = numbers[numbers >= count] - count
                 rows += [key | segment for segment in phrasing.segments(phrases, is_unique)]
-        return {name: [row[name] for row in rows] for name in schema.names}
+                rows += [key | part for part in phrasing.periodic_parts(phrases)]
+        return {name: [row.get(name) for row in rows] for name in schema.names}
 
     marked = join_lookup(texts, unique, ROW_KEY).withColumn("unique", or_empty("unique"))
     has_repeats = ~F.size("unique").eqNullSafe(F.col("n_phrases"))
@@ -107,7 +111,7 @@ def _segments(texts: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFr
 def _cut_out(batch: pa.RecordBatch) -> Columns:
     texts = batch["data"].to_pylist()
     removed = [
-        merge_spans(*spans.reshape(-1, 2).T) if len(spans) else []
+        _merge_spans(*spans.reshape(-1, 2).T) if len(spans) else []
         for spans in unpack_lists(batch["spans"])
     ]
     kept = [
@@ -116,3 +120,11 @@ def _cut_out(batch: pa.RecordBatch) -> Columns:
     ]
     sizes = [len(text) for text in texts]
     return {"doc_id": batch["doc_id"], "n_bytes": sizes, "removed": removed, "kept": kept}
+
+
+def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """The maximal runs that spans cover, given in the order of their starts."""
+    reach = np.maximum.accumulate(ends)
+    is_break = np.ones(len(starts) + 1, bool)
+    is_break[1:-1] = starts[1:] > reach[:-1]
+    return list(zip(starts[is_break[:-1]].tolist(), reach[is_break[1:]].tolist()))

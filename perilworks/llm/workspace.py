@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from perilworks.sources.scratch import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Most columns here are hashes and ranks, for which building a dictionary is wasted work.
+_QUICK_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 class Workspace:
@@ -30,9 +36,7 @@ class Workspace:
         before = settings.get(_SHUFFLE_CLEANUP)
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:
-            rows.write.option("parquet.compression.codec.zstd.level", "1").parquet(
-                folder, compression="zstd"
-            )
+            rows.write.options(**_QUICK_PARQUET).parquet(folder)
         finally:
             settings.set(_SHUFFLE_CLEANUP, before)
         table = self._spark.read.schema(rows.schema).parquet(folder)
