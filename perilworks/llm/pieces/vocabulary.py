@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 NO_PIECE = -1
 
+_NEVER = float("-inf")
 _PAIR_SLOTS = 2_097_143
 _CODE_POINT_BITS = 21
 
@@ -90,12 +91,16 @@ class Vocabulary:
         """Whether merging the characters of two pieces, best score first, gives those two."""
         previous, piece = pair // len(self.pieces) - 1, pair % len(self.pieces)
         wanted = [self.pieces[at] for at in (previous, piece) if at not in (NO_PIECE, self.unknown)]
-        parts = list("".join(wanted))
-        while scores := [self._scores.get(a + b, -np.inf) for a, b in pairwise(parts)]:
-            if max(scores) == -np.inf:
-                break
-            at = scores.index(max(scores))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, score = list("".join(wanted)), self._scores.get
+        scores = [score(left + right, _NEVER) for left, right in pairwise(parts)]
+        while (best := max(scores, default=_NEVER)) > _NEVER:
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], _NEVER)
         return parts == wanted
 
     def _build_trie(self) -> None:
