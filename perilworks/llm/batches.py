@@ -16,11 +16,18 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the session found it."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session did, and send them small batches.
+
+    Spark's default batch of 64 MB is buffered several times on its way, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
@@ -36,7 +43,7 @@ def map_partitions(
 
     No batch is empty, and none exceeds ``batch_bytes`` by more than one row.
     """
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
 
@@ -44,6 +51,7 @@ def map_partitions(
         bounded = (part for batch in batches for part in _cut(batch, batch_bytes))
         for columns in compute(bounded):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

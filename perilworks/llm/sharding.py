@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilworks.functions.columns import ColumnOrName, column, named, or_else
-from perilworks.llm.batches import share_package
+from perilworks.llm.batches import prepare_workers
 from perilworks.llm.corpus import text_or_empty, whole_row
 from perilworks.llm.ordering import totals_before
 from perilworks.llm.workspace import Workspace
@@ -65,7 +65,7 @@ def assign_shards(
         raise ValueError(f"balance must be 'rows' or 'bytes', not {balance!r}")
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("sharding needs a shard, and a curve index of 1 to 63 bits")
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     axes = {f"axis_{number}": column(value) for number, value in enumerate(dimensions)}
     tie = or_else(F.col("doc_id").cast("bigint"), np.iinfo(np.int64).min)
     rows = docs.select(whole_row(), *named(tie=tie, bytes=stored_size(), **axes))

@@ -1,6 +1,6 @@
 """Encoding each distinct word once, for tokenizers whose tokens never span two words."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
@@ -8,14 +8,14 @@ import pyarrow as pa
 
 from perilworks.llm.batches import list_offsets, offsets_of
 
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 _MAX_WORD_CHARS = 64
 
 
 class WordCache:
     """Remembers what ``encode_words`` gives: each word's ids as the bytes of 32-bit integers."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
         self._encode_words = encode_words
         self._known: dict[str, bytes] = {}
 
