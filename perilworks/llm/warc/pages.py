@@ -63,7 +63,7 @@ def restore_pages(spark: SparkSession, folder: str, **measures: Column) -> DataF
     page = named(page_id="warc_page_id", url="target_uri", record_type="record_type")
 
     def records(record_type: str, schema: str) -> DataFrame:
-        return read_warc(spark, folder, schema).where(F.col("record_type") == record_type)
+        return read_warc(spark, folder, schema, where=F.col("record_type") == record_type)
 
     stored = records("response", f"{_PAGE_HEADERS}, payload binary")
     responses = Workspace(spark).write(stored.select(*page, "record_id", *named(**measures)))

@@ -19,12 +19,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from perilworks.llm.batches import BATCH_BYTES, Batches, share_package
+from perilworks.llm.batches import BATCH_BYTES, Batches, prepare_workers
 from perilworks.llm.warc.records import (
     Record,
     format_record,
@@ -68,7 +69,12 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, *, split_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str = RECORD_SCHEMA,
+    *,
+    where: Column | str | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -76,12 +82,16 @@ def read_warc(
     task, and a large one is split if ``write_warc`` left its record offsets beside it. A missing
     header is null, an empty folder has no rows, and a damaged file fails with its name.
 
-    Spark 4.1 keeps the last pushed predicates with the loaded source, so call this once for each
-    selection instead of filtering one DataFrame in several ways.
+    Only the predicates in ``where`` reach the reader. Spark 4.1 keeps pushed predicates with the
+    loaded source, so one that was added later would also thin out other uses of the DataFrame.
     """
     _register(spark)
     split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return spark.read.format("warc").schema(schema).option("split_bytes", split_bytes).load(path)
+    options = {"split_bytes": split_bytes, "push_down": where is not None}
+    records = spark.read.format("warc").schema(schema).options(**options).load(path)
+    # This always holds, but no later filter may pass one that Spark takes to be unrepeatable.
+    barrier = F.spark_partition_id() >= 0
+    return records if where is None else records.where(where).where(barrier)
 
 
 def write_warc(
@@ -107,7 +117,8 @@ class WarcDataSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         split_bytes = int(self.options.get("split_bytes", 128 << 20))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), split_bytes)
+        push_down = self.options.get("push_down", "true").lower() == "true"
+        return WarcReader(self.options["path"], to_arrow_schema(schema), split_bytes, push_down)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -117,8 +128,9 @@ class WarcDataSource(ds.DataSource):
 
 
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, location: str, schema: pa.Schema, split_bytes: int):
+    def __init__(self, location: str, schema: pa.Schema, split_bytes: int, push_down: bool):
         self.location, self.schema, self.split_bytes = _absolute(location), schema, split_bytes
+        self.push_down = push_down
         self.header_columns = {
             field.name: (_header_name(field.name).lower(), pa.types.is_integer(field.type))
             for field in schema
@@ -129,7 +141,7 @@ class WarcReader(ds.DataSourceReader):
     def pushFilters(self, filters: list[ds.Filter]) -> Iterator[ds.Filter]:
         for condition in filters:
             attribute = getattr(getattr(condition, "child", condition), "attribute", ())
-            test = _as_test(condition)
+            test = _as_test(condition) if self.push_down else None
             if test and len(attribute) == 1 and attribute[0] in self.header_columns:
                 self.tests.append((attribute[0], test))
             else:
@@ -262,7 +274,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 def _register(spark: SparkSession) -> None:
-    share_package(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 

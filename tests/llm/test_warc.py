@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import datasource as ds
@@ -53,9 +54,9 @@ def test_large_files_are_split_and_predicates_reach_the_reader(spark, table, tmp
     rows = [(n, ["resource", "metadata"][n % 2], chance.randbytes(9_000)) for n in range(60)]
     write_warc(table(rows, schema).coalesce(1), str(tmp_path), gzip_level=0, file_bytes=400_000)
     assert len(list(tmp_path.glob("*.warc"))) == 2
-    records = read_warc(spark, str(tmp_path), schema, split_bytes=150_000)
-    chosen = records.where("record_type = 'resource' AND x_rank >= 10")
-    assert "Filter (" not in final_plan(chosen)
+    wanted = "record_type = 'resource' AND x_rank >= 10"
+    chosen = read_warc(spark, str(tmp_path), schema, where=wanted, split_bytes=150_000)
+    assert not re.search(r"Filter \(.*(record_type|x_rank)", final_plan(chosen))
     found = tuples(chosen.withColumn("task", F.spark_partition_id()))
     assert [row[:3] for row in found] == rows[10::2] and len({row[3] for row in found}) > 2
 
@@ -95,3 +96,11 @@ def test_an_unwanted_payload_is_never_inflated(tmp_path):
 def test_no_pages(spark, table, tmp_path):
     archive_pages(table([], "page_id bigint, url string, html string"), str(tmp_path / "empty"))
     assert scan(tmp_path / "empty", "record_type string") == []
+
+
+@pytest.mark.parametrize("where", [None, "content_length >= 0"])
+def test_a_later_filter_does_not_leak_into_other_uses_of_the_frame(spark, tmp_path, where):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    records = read_warc(spark, str(tmp_path), where=where)
+    assert records.union(records.where("record_type = 'response'")).count() == 3
+    assert records.count() == 2
