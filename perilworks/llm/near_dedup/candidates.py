@@ -12,6 +12,8 @@ from perilworks.operators.relational import join_lookup
 
 TILE_SIDE = 512
 
+_SIGNATURE = ("n_shingles", "sketch", "bands")
+
 
 def with_both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     """Add the nodes' ``columns`` as ``left_...`` and ``right_...``; either side may be hot."""
@@ -42,6 +44,7 @@ def bridge_candidates(
     ``has_more`` says that a node has further partners, which a later call with a larger fanout
     gives unless a link has made them needless. Members of a bucket's largest component are never
     compared with each other, so a large group of near copies costs only as much as its outsiders.
+    Two nodes that share several buckets are paired in the one with the smallest key alone.
     """
 
     def compare(batch: pa.RecordBatch) -> Columns:
@@ -51,10 +54,14 @@ def bridge_candidates(
             for name in ("node", "component", "n_shingles", "is_probe", "is_inside")
         )
         sketch, found = _bitmaps(fields.field("sketch")), []
-        for tile in np.split(np.arange(len(fields)), list_offsets(batch["members"])[1:-1]):
+        bands = fields.field("bands").flatten().to_numpy().reshape(len(fields), -1)
+        tiles = np.split(np.arange(len(fields)), list_offsets(batch["members"])[1:-1])
+        for bucket, tile in zip(batch["bucket"].to_numpy(), tiles):
             targets = tile[~is_probe[tile]]
             for probe in tile[is_probe[tile]]:
                 others = targets[is_inside[targets] | (component[targets] > component[probe])]
+                meet_earlier = (bands[others] == bands[probe]) & (bands[probe] < bucket)
+                others = others[~meet_earlier.any(axis=1)]
                 sizes, sketches = (size[probe], size[others]), (sketch[probe], sketch[others])
                 slack = similarity.slack(sizes, sketches)
                 passed = np.count_nonzero(slack >= 0)
@@ -63,8 +70,8 @@ def bridge_candidates(
         left, right, has_more = np.array(found, np.int64).reshape(-1, 3).T
         return {"left": left, "right": right, "has_more": has_more > 0}
 
-    tiles = _tiles(members, nodes.select("node", "n_shingles", "sketch"))
-    pairs = map_batches(tiles, compare, "left bigint, right bigint, has_more boolean")
+    tiled = _tiles(members, nodes.select("node", *_SIGNATURE))
+    pairs = map_batches(tiled, compare, "left bigint, right bigint, has_more boolean")
     return pairs.groupBy("left", "right").agg(F.max("has_more").alias("has_more"))
 
 
@@ -90,9 +97,9 @@ def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), across - 1)))
     )
     tile = F.expr("if(is_probe, block * columns + other, other * bigint(columns) + block)")
-    member = F.struct("node", "component", "n_shingles", "sketch", "is_probe", "is_inside")
+    member = F.struct("node", "component", *_SIGNATURE, "is_probe", "is_inside")
     tiles = copies.groupBy("bucket", tile).agg(F.collect_list(member).alias("members"))
-    return tiles.select("members")
+    return tiles.select("bucket", "members")
 
 
 def _bitmaps(sketches: pa.Array) -> np.ndarray:

@@ -126,7 +126,7 @@ def _with_texts(
 ) -> DataFrame:
     """The nodes that share a bucket, with a text each. Other texts are mostly never shuffled."""
     wanted = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    nodes = space.write(sets.drop("bands", "set_id").join(wanted, "node"))
+    nodes = space.write(sets.drop("set_id").join(wanted, "node"))
     may_be_wanted = build_filter(nodes, F.col("text_hash")).may_contain(F.col("text_hash"))
     found = texts.where(may_be_wanted).dropDuplicates(_ROW_KEY)
     in_utf8 = found.withColumn("text", F.col("text").cast("binary"))
