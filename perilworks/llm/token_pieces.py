@@ -2,7 +2,7 @@
 
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,8 @@ from perilworks.llm.batches import Columns, list_offsets, map_batches, places_wi
 from perilworks.llm.corpus import text_or_empty
 from perilworks.llm.word_cache import WordCache
 
-_WORDS_PER_CALL = 4096
+_LATIN_LETTERS = [chr(code) for code in range(0x180) if chr(code).isalpha()]
+_MARKS = '.,;:!?)"#$%&*'
 
 
 def cut_into_pieces(
@@ -58,14 +59,39 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArra
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        found = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        return [array("i", ids).tobytes() for call in calls for ids in encode(call)]
+    if not by_word:
+        return encode_texts
+    cache = WordCache(partial(map, _word_encoder(tokenizer)))
+    return lambda texts: cache.encode(split_words(texts))
 
-    if by_word:
-        cache = WordCache(encode_words)
-        return lambda texts: cache.encode(split_words(texts))
-    return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """Normalising and splitting a word costs several times as much as its merges do.
+
+    So the tokenizer is asked beforehand what it makes of each Latin letter and whether it splits
+    off each punctuation mark. A word of such letters and closing marks goes straight to its model.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    forms = {letter: "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    forms = {c: form for c, form in forms.items() if prepared(f"{c}a{c}") == [f"{form}a{form}"]}
+    marks = "".join(c for c in _MARKS if prepared(f"a{c}.{c}") == ["a", f"{c}.{c}"])
+    letters, table, merge = frozenset(forms), str.maketrans(forms), tokenizer.model.tokenize
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    is_safe = not any(letters.issuperset(token.rstrip(marks)) for token in added)
+
+    def encode(word: str) -> bytes:
+        stem = word.rstrip(marks)
+        if not (is_safe and letters.issuperset(stem)):
+            return array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        parts = filter(None, (stem.translate(table), word[len(stem) :]))
+        return array("i", [token.id for part in parts for token in merge(part)]).tobytes()
+
+    return encode

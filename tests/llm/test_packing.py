@@ -18,6 +18,8 @@ from tests.support import tuples
 def test_pieces_hold_the_ids_of_the_whole_text(documents, prose, name, by_word):
     odd = "It's ΟΔΟΣ İx é ́ a b\x1c\x85c\0 😀 a<|endoftext|>b 12345\v\f"
     texts = [None, "", " \n", odd, "a " * 63, "a " * 64, "x" * 5_000, prose(1, 20_000)]
+    latin = [*map(chr, range(0x180)), *"   aa.,!'s" * 20]
+    texts.append("".join(random.Random(1).choices(latin, k=20_000)))
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(name))), []
     rows = [*enumerate(texts), (3, odd), (None, odd)]
     for doc_id, text in rows:
