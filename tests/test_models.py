@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import statistics
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -77,6 +78,21 @@ def test_building_values_beat_the_median(spark, data_root):
     assert error <= 0.30 * log_error(scored, F.lit(median), "value_a")
 
 
+def test_building_values_stay_accurate_with_thousands_of_regions(spark, make_tables):
+    chance = random.Random(13)
+    rates, rows = [chance.lognormvariate(5, 0.5) for _ in range(3_000)], []
+    for number in range(24_000):
+        region, area = number % len(rates), chance.uniform(500, 5_000)
+        value = Decimal(int(area * rates[region] * chance.uniform(0.9, 1.1)))
+        row = {"date_value": "202506" if number < 21_000 else "202509", "state": f"R{region}"}
+        rows.append(row | {"location_id": str(number), "floor_area": area, "value_a": value})
+    median = statistics.median(row["value_a"] for row in rows[:21_000])
+    scored = replacement_value_model(spark, make_tables(exposures=rows))
+    error = log_error(scored, F.col("expected_value"), "value_a")
+    assert scored.count() == 3_000
+    assert error <= 0.15 * log_error(scored, F.lit(float(median)), "value_a")
+
+
 def test_a_hundredfold_value_is_flagged_although_training_had_some(spark, make_tables):
     def building(period: str, name: str, area: float, rate: int, state: str = "CA") -> dict:
         row = {"date_value": period, "location_id": name, "state": state, "floor_area": area}
