@@ -21,20 +21,40 @@ _OTHER_PERILS = [
     for peril in MODELED_PERILS
     for name in (*limits_of(peril), *deductibles_of(peril), f"{peril}_deductible")
 ]
-# Where a building stands and how it is built, which no control total depends on.
-_DESCRIPTIONS = """street city county county_nbr zipcode geocoding_level latitude longitude
-    floor_area year_built policy_number""".split()
-
-
-def flood_exposures(exposures: DataFrame, for_totals: bool = False) -> DataFrame:
-    """A written copy of the flood rows, with null in the columns that will not be read."""
+# What only the programs of those perils are selected or totalled by.
+_OTHER_PROGRAMS = """eq_bucket hu_bucket ff_bucket th_bucket eq_modeled hu_modeled ff_modeled
+    th_modeled eq_coverage hu_coverage flood_flag const_code_eq gross_exposed_limit limit_a limit_b
+    limit_c limit_d""".split()
+# What only the platform's complete layout shows.
+_DETAILS = """street city county county_nbr zipcode floor_area policy_number property_type
+    const_code_hu occ_type roof_age roof_covering roof_shape clad_code_eq clad_code_hu chimney
+    skylights ff_coverage cr_indicator fund_indicator grouped_lob legal_entity""".split()
+# Where a building stands and when it was built, which no control total depends on.
+_DESCRIPTIONS = "geocoding_level latitude longitude year_built".split()
+
+
+def flood_exposures(
+    exposures: DataFrame, for_totals: bool = False, core_only: bool = False
+) -> DataFrame:
+    """A written copy of the flood rows, with null in the columns that will not be read.
+
+    The copy is narrower if it is for the ``core_only`` layout, and narrower still ``for_totals``.
+    """
     flood = exposures.where(is_other_flood() | is_commercial_flood() | is_excess_flood())
-    unused = _OTHER_PERILS + _DESCRIPTIONS if for_totals else _OTHER_PERILS
-    return shaped_like(materialize(flood.drop(*unused)), exposures)
+    return shaped_like(materialize(flood.drop(*_unused_columns(for_totals, core_only))), exposures)
 
 
-def flood_exposures_and_periods(exposures: DataFrame) -> tuple[DataFrame, list[str]]:
+def flood_exposures_and_periods(
+    exposures: DataFrame, core_only: bool = False
+) -> tuple[DataFrame, list[str]]:
     """The ``flood_exposures`` and, from the same scan, the periods of all rows in order."""
     seen = Observation()
-    flood = flood_exposures(exposures.observe(seen, F.collect_set("date_value").alias("periods")))
-    return flood, sorted(seen.get.get("periods", []))
+    # Spark does not prune columns below an observation, so they are dropped before it.
+    needed = exposures.drop(*_unused_columns(False, core_only))
+    flood = flood_exposures(needed.observe(seen, F.collect_set("date_value").alias("periods")))
+    return shaped_like(flood, exposures), sorted(seen.get.get("periods", []))
+
+
+def _unused_columns(for_totals: bool, core_only: bool) -> list[str]:
+    details = _DETAILS if for_totals or core_only else []
+    return _OTHER_PERILS + _OTHER_PROGRAMS + details + (_DESCRIPTIONS if for_totals else [])

@@ -37,7 +37,8 @@ LOCATION_TERMS = {
 }
 
 _AMOUNTS = (*ACCOUNT_TERMS, *LOCATION_TERMS)
-_NUMBER = ("account_key", "date_value", "program")
+# Account numbers start alike, so a sort is much faster with their hash as its first key.
+_NUMBER = ("number_hash", "account_key", "date_value", "program")
 
 
 def attribute_amounts(rows: DataFrame, terms: Mapping[str, Sequence[str]]) -> dict[str, Column]:
@@ -51,7 +52,8 @@ def link_tables(
     accounts: DataFrame, locations: DataFrame, labels: Mapping[str, Column]
 ) -> DataFrame:
     """Link an account table to a location table; ``labels`` are computed on the accounts."""
-    number = [fold("accntnum").alias("account_key"), "date_value", "program"]
+    parts = {"account_key": fold("accntnum"), "date_value": "date_value", "program": "program"}
+    number = named(number_hash=F.xxhash64(*parts.values()), **parts)
     on_accounts = accounts.groupBy(*number, *named(**labels)).agg(
         F.count("*").alias("account_rows"), *_sums(accounts, ACCOUNT_TERMS)
     )
@@ -61,11 +63,14 @@ def link_tables(
     linked = on_accounts.join(on_locations, list(_NUMBER), "left")
     # The window sees one row per label of a number, and reuses the join's shuffle and sort.
     has_other_labels = F.count("*").over(Window.partitionBy(*_NUMBER)) > 1
+    # An attribute that the accounts have no field for is 0, and is not carried through the join.
+    absent = [n for n, fields in ACCOUNT_TERMS.items() if set(fields).isdisjoint(accounts.columns)]
+    sums = {name: zero_total() if name in absent else total(name) for name in _AMOUNTS}
     return (
         _weighted(linked, or_else("location_rows", 1), F.col("account_rows"))
         .withColumn("unit", F.when(has_other_labels, F.col("account_key")))
         .groupBy("date_value", "program", *labels, "unit")
-        .agg(*named(pairs=F.sum("pairs"), numbers=F.count("account_key")), *totals(*_AMOUNTS))
+        .agg(*named(pairs=F.sum("pairs"), numbers=F.count("account_key"), **sums))
     )
 
 

@@ -7,7 +7,15 @@ Findings share the columns ``configuration_id``, ``sheet``, ``row_num``, ``heade
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilworks.functions.columns import constant, named, names_where, or_empty, record, translate
+from perilworks.functions.columns import (
+    constant,
+    named,
+    names_where,
+    or_else,
+    or_empty,
+    record,
+    translate,
+)
 from perilworks.functions.json_values import json_kind, json_map
 from perilworks.functions.text import fits
 from perilworks.operators.relational import join_lookup, last_per, tag_rows, union_all
@@ -38,12 +46,14 @@ def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
     headers = or_empty(translate("sheet", expected, "array<string>"))
     # One bit per expected header keeps this a plain numeric aggregation.
     absent = F.aggregate(
-        F.array_except(headers, or_empty(F.json_object_keys("cells"))),
+        F.array_except(headers, "present"),
         F.lit(0).cast("bigint"),
         lambda bits, header: bits + F.pow(2, F.array_position(headers, header)).cast("bigint"),
     )
-    sheets = sheet_rows.groupBy(WORKBOOK, "sheet").agg(
-        *named(row_count=F.count("*"), always_absent=F.bit_and(absent))
+    present = or_empty(F.json_object_keys("cells")).alias("present")
+    layouts = sheet_rows.groupBy(WORKBOOK, "sheet", present).count()
+    sheets = layouts.groupBy(WORKBOOK, "sheet").agg(
+        *named(row_count=or_else(F.sum("count"), 0), always_absent=F.bit_and(absent))
     )
     missing = F.filter(headers, lambda _, index: F.getbit("always_absent", index + 1) == 1)
     return sheets.select(WORKBOOK, "sheet", "row_count", missing.alias("missing_headers"))

@@ -60,8 +60,9 @@ def _typed_cell(text: Column, declared: Column) -> Column:
     """A number where one is declared and the text spells it. Dates are text in a document."""
     exact, number = text.try_cast("decimal(38,18)"), text.try_cast("double")
     whole = exact.try_cast("bigint")
+    # A null type would not spare the casts, and each one that fails costs an exception.
     cases = [
-        ((declared == "bigint") & (whole == exact), whole.cast("variant")),
-        ((declared == "double") & fits(text, "[-+.0-9eE ]+"), number.cast("variant")),
+        (declared.eqNullSafe("bigint") & (whole == exact), whole.cast("variant")),
+        (declared.eqNullSafe("double") & fits(text, "[-+.0-9eE ]+"), number.cast("variant")),
     ]
     return first_match(cases, text.cast("variant"))

@@ -157,7 +157,7 @@ def data_extraction(
     own periods and programs. The result is a manifest of all files, empty ones included, whose
     record counts and amounts are read back from the exported text.
     """
-    sources = _Sources(spark, data_dir, periods, programs)
+    sources = _Sources(spark, data_dir, periods, programs, core_only=True)
     target = ImportFiles(store or Store(spark), sources.periods, cycle_type)
 
     def deliver(group: Sequence[Program], kind: str) -> DataFrame:
@@ -224,6 +224,7 @@ class _Sources:
         data_dir: Input,
         periods: Sequence[str] | None,
         program_names: Sequence[str],
+        core_only: bool = False,
     ):
         if periods is not None and not periods:
             raise ValueError("at least one period is needed")
@@ -232,9 +233,9 @@ class _Sources:
             self._flood, self.periods = None, periods or periods_of(self._exposures)
         elif periods:
             chosen = self._exposures.where(F.col("date_value").isin(list(periods)))
-            self._flood, self.periods = flood_exposures(chosen), periods
+            self._flood, self.periods = flood_exposures(chosen, core_only=core_only), periods
         else:
-            self._flood, self.periods = flood_exposures_and_periods(self._exposures)
+            self._flood, self.periods = flood_exposures_and_periods(self._exposures, core_only)
 
     def of(self, group: Sequence[Program]) -> tuple[DataFrame, DataFrame]:
         """The exposures and the lookups from which programs that share their columns are built."""

@@ -43,7 +43,7 @@ class Book:
         """The flood rows, selected once however many totals are being computed side by side."""
         with self._flood_lock:
             if self._flood is None:
-                self._flood = flood_exposures(self.exposures)
+                self._flood = flood_exposures(self.exposures, core_only=True)
             return self._flood
 
     def working_totals(self) -> DataFrame:

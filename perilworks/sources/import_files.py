@@ -1,12 +1,13 @@
 """Import tables and files in the store: one of each per period, cycle type, program and kind."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilworks.functions.columns import first_match
 from perilworks.functions.times import PERIOD_PATTERN
 from perilworks.operators.imports.layouts import KINDS, file_name, name_parts
 from perilworks.operators.imports.programs import Program
@@ -15,6 +16,7 @@ from perilworks.sources.delimited import read_delimited, write_delimited, write_
 from perilworks.sources.store import Store
 
 FILE = "file_name"
+_TABLE = "table_number"
 
 
 @dataclass(frozen=True)
@@ -63,18 +65,20 @@ class ImportFiles:
 
         With ``keep_stored``, only the tables that the store lacks are written.
         """
-        names = list(self.names(programs, kind).values())
+        names = dict(enumerate(self.names(programs, kind).values()))
         if keep_stored:
-            names = [name for name in names if name not in self.store]
+            names = {number: name for number, name in names.items() if name not in self.store}
         folder = self.store.new_folder(f"import_{kind.lower()}s")
         in_periods = rows.where(F.col("date_value").isin(list(self.periods)))
-        filed = in_periods.withColumn(FILE, self._name_of_row(kind)).where(F.col(FILE).isin(names))
-        filed.write.parquet(folder, partitionBy=FILE)
+        # Each task sorts its rows by table, which is far quicker by a number than by a long name.
+        numbered = in_periods.withColumn(_TABLE, self._number_of_row(programs))
+        filed = numbered.where(F.col(_TABLE).isin(list(names)))
+        filed.write.parquet(folder, partitionBy=_TABLE)
         written = files.partition_folders(self.store.spark, folder)
         with self.store.commit():
-            for name in names:
-                self.store.publish(name, written.get(name), rows.schema)
-        return self.store.spark.read.schema(filed.schema).parquet(folder).drop(FILE)
+            for number, name in names.items():
+                self.store.publish(name, written.get(str(number)), rows.schema)
+        return self.store.spark.read.schema(filed.schema).parquet(folder).drop(_TABLE)
 
     def export(
         self, rows: DataFrame, programs: Sequence[Program], kind: str, columns: Sequence[Column]
@@ -95,6 +99,15 @@ class ImportFiles:
                 self.store.publish(f"{self.prefix}{name}.tsv", written[name])
         return read_delimited(spark, [folder], records.schema)
 
+    def _number_of_row(self, programs: Sequence[Program]) -> Column:
+        """The place of a row's table among the ``names``; null if it is none of them."""
+
+        def place(name: str, values: Iterable[str]) -> Column:
+            return first_match((F.col(name) == value, n) for n, value in enumerate(values))
+
+        periods, names = dict.fromkeys(self.periods), dict.fromkeys(p.name for p in programs)
+        return (place("date_value", periods) * len(names) + place("program", names)).cast("int")
+
     def _name_of_row(self, kind: str) -> Column:
         parts = name_parts(F.col("date_value"), self.cycle_type, F.col("program"), kind)
         return F.concat_ws("_", *map(F.lit, parts))
