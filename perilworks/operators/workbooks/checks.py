@@ -31,6 +31,9 @@ from perilworks.operators.workbooks.sheets import WORKBOOK, groupings, read_shee
 
 WARNING_CODES = ("EMPTY-GROUP",)
 
+# The sheets that have checks of their own, which read no other sheet.
+CHECKED_APART = (METADATA, GROUPINGS)
+
 TREATY_TYPES = ("Working Excess", "Quota Share")
 DATABASE_NAME_PATTERN = "(RM|RMS|TEST)_EDM_[0-9]{6}_.*"
 _NUMERAL_PATTERN = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*"
@@ -75,8 +78,14 @@ def grouping_findings(sheet_rows: DataFrame) -> DataFrame:
     return union_all([_group_row_findings(sheet_rows), name_findings(sheet_rows, GROUPING_RULES)])
 
 
-def all_findings(sheet_rows: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The findings of every check. All rules on names share one pass."""
+def all_findings(
+    sheet_rows: DataFrame, outlines: DataFrame, apart: DataFrame | None = None
+) -> DataFrame:
+    """The findings of every check. All rules on names share one pass.
+
+    ``apart`` is a copy of the sheets ``CHECKED_APART``, which spares their checks a full scan.
+    """
+    apart = sheet_rows if apart is None else apart
     on_names = name_findings(sheet_rows, REPEAT_RULES + CROSS_SHEET_RULES + GROUPING_RULES)
     is_repeat = (F.col("code") == "DUPLICATE") & (F.col("sheet") != GROUPINGS)
     on_cells = union_all(
@@ -88,8 +97,8 @@ def all_findings(sheet_rows: DataFrame, outlines: DataFrame) -> DataFrame:
     return union_all(
         [
             _in_complete_sheets(on_cells, outlines, F.col("needs_headers")).drop("needs_headers"),
-            _group_row_findings(sheet_rows),
-            structure_findings(sheet_rows, outlines),
+            _group_row_findings(apart),
+            structure_findings(apart, outlines),
         ]
     )
 

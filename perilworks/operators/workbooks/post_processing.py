@@ -8,13 +8,14 @@ from perilworks.functions.times import period_end
 from perilworks.operators.platform.inventory import objects_of
 from perilworks.operators.relational import join_lookup, mark_found, union_all
 from perilworks.operators.workbooks import schema
-from perilworks.operators.workbooks.sheets import WORKBOOK, read_sheet, settings
+from perilworks.operators.workbooks.sheets import WORKBOOK, copy_sheets, read_sheet, settings
 
 DATE = "inforce_date"
 
 
 def variables(sheet_rows: DataFrame, platform_objects: DataFrame) -> DataFrame:
     """Name and value rows for every workbook that has a valid period."""
+    sheet_rows = copy_sheets(sheet_rows, schema.METADATA, schema.PRODUCTS, schema.DATABASES)
     workbooks = settings(
         sheet_rows,
         period=schema.PERIOD_SETTING,

@@ -8,7 +8,13 @@ from perilworks.functions.json_values import json_fields, json_kind, json_map
 from perilworks.functions.text import non_empty, parse_integer
 from perilworks.operators.relational import join_lookup, last_per, number_rows, union_all
 from perilworks.operators.workbooks import groups, schema
-from perilworks.operators.workbooks.sheets import WORKBOOK, from_last_row, read_sheet, settings
+from perilworks.operators.workbooks.sheets import (
+    WORKBOOK,
+    copy_sheets,
+    from_last_row,
+    read_sheet,
+    settings,
+)
 from perilworks.operators.workflow import batch_types
 
 # The batches that get one job for each database, base portfolio and analysis.
@@ -62,7 +68,8 @@ def export_entries(sheet_rows: DataFrame) -> DataFrame:
 
 def export_list(sheet_rows: DataFrame) -> DataFrame:
     """The export entries in order. The first is the seed, whose job creates the database."""
-    entries = export_entries(sheet_rows)
+    listing = copy_sheets(sheet_rows, schema.METADATA, schema.ANALYSES, schema.GROUPINGS)
+    entries = export_entries(listing)
     numbered = number_rows(entries, "position", ["section", "row_num"], within=[WORKBOOK])
     position = F.col("position").cast("int")
     is_seed = (position == 1).alias("is_seed")

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from perilworks.plans import delivery, extraction, portfolios, reconciliation, workbooks
 from perilworks.plans.defaults import CYCLE_TYPE, PERIOD
@@ -47,12 +48,14 @@ def cycle_steps(
 ) -> Steps:
     """The jobs that make up a cycle, by name and in order."""
     cycle = {"store": store, "cycle_type": cycle_type}
+    # Totals of an earlier launch are not reused, since what they add up may have changed.
+    reuse = {"reuse_totals": reconciliation.IMPORT_TOTALS not in store}
     jobs = [
         (workbooks.workbook_load, {"store": store}),
         (extraction.data_extraction, cycle | {"periods": extracted_periods}),
         (reconciliation.extraction_reconcile, cycle | {"periods": extracted_periods}),
         (portfolios.portfolio_split_apply, cycle | {"period": period}),
-        (reconciliation.import_edm_reconcile, cycle | {"period": period}),
+        (reconciliation.import_edm_reconcile, cycle | {"period": period} | reuse),
         (delivery.export_list, {}),
         (delivery.post_processing_variables, {}),
     ]
@@ -86,8 +89,10 @@ def _run_step(step: Callable[[], DataFrame], run: Run, log: Sequence[Run], store
     write_runs(store, [*log, run])
     try:
         with store.commit():
-            result = store.replace(f"step_{run.step_num}_{run.step_name}", step())
-            completed = run.completed(result.count())
+            written = Observation()
+            result = step().observe(written, F.count("*").alias("rows"))
+            store.replace(f"step_{run.step_num}_{run.step_name}", result)
+            completed = run.completed(written.get["rows"])
             write_runs(store, [*log, completed])
     except Exception as error:
         write_runs(store, [*log, run.failed(str(error))])

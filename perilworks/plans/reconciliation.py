@@ -35,6 +35,8 @@ IMPORT = "import_edm_reconcile"
 GEOCODING = "edm_geocoding_reconcile"
 THRESHOLDS = "geocode_threshold_check"
 
+IMPORT_TOTALS = "import_totals"
+
 _REPORTED_ATTRIBUTES = {
     EXTRACTION: ALL_ATTRIBUTES,
     IMPORT: ALL_ATTRIBUTES,
@@ -74,7 +76,7 @@ def extraction_reconcile(
         sides = run_together(
             spark,
             partial(publish_totals, "working_totals", book.working_totals),
-            partial(publish_totals, "import_totals", stored_import_totals),
+            partial(publish_totals, IMPORT_TOTALS, stored_import_totals),
         )
         comparison = store.replace(EXTRACTION, checks.compare_extraction(*sides))
         store.replace(f"{EXTRACTION}_verdict", reconcile.overall_verdict(comparison))
@@ -88,19 +90,31 @@ def import_edm_reconcile(
     store: Store | None = None,
     period: str = PERIOD,
     cycle_type: str = CYCLE_TYPE,
+    reuse_totals: bool = False,
 ) -> DataFrame:
     """Compare the import totals with those of the cycle's exposure databases after the split.
 
     The newest workbook says which portfolio an exposure group ends up in. The databases' totals
     are stored as 'edm_totals', and the comparison under this job's name.
+
+    With ``reuse_totals``, the import totals are those that ``extraction_reconcile`` has stored, if
+    they include the period. Import tables and product groups must not have changed since.
     """
     store = store or Store(spark)
     book = Book(spark, data_dir, ImportFiles(store, [period], cycle_type))
     platform = Platform(spark, data_dir, period, cycle_type)
+
+    def import_totals() -> DataFrame:
+        if reuse_totals and IMPORT_TOTALS in store:
+            stored = store.read(IMPORT_TOTALS).where(F.col("date_value") == period)
+            if not stored.isEmpty():
+                return stored
+        return materialize(book.import_totals())
+
     with store.commit():
         sides = run_together(
             spark,
-            lambda: materialize(book.import_totals()),
+            import_totals,
             lambda: store.replace("edm_totals", platform.split_totals()),
         )
         return store.replace(IMPORT, checks.compare_import(*sides, platform.workbook))
