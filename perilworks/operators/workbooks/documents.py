@@ -39,7 +39,9 @@ def documents(sheet_rows: DataFrame, judged: DataFrame) -> DataFrame:
     A cell takes the type that its header declares. One that does not fit it, or that stands under
     an undeclared header or on an undeclared sheet, keeps its text. Only empty cells are left out.
     """
-    rows = sheet_rows.groupBy(WORKBOOK, "sheet").agg(sorted_list("cells", "row_num").alias("rows"))
+    # A document is built in one task anyway, so one shuffle by workbook serves both groupings.
+    together = sheet_rows.repartition(WORKBOOK)
+    rows = together.groupBy(WORKBOOK, "sheet").agg(sorted_list("cells", "row_num").alias("rows"))
     by_name = F.map_from_entries(F.sort_array(F.collect_list(F.struct("sheet", "rows"))))
     sheets = rows.groupBy(WORKBOOK).agg(F.transform_values(by_name, _typed_rows).alias("sheets"))
     return judged.join(sheets, WORKBOOK)

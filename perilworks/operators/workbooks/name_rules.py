@@ -133,8 +133,11 @@ def name_findings(sheet_rows: DataFrame, rules: Sequence[Unique | Link]) -> Data
         applies = F.col("place").isin([checked[place] for place in rule.checked])
         breaches.setdefault(rule.code, []).append(applies & rule.is_broken(first_row))
     found = tag_rows(indexed, "code", {code: any_of(parts) for code, parts in breaches.items()})
-    header = _shown_header().alias("header")
-    return found.select(WORKBOOK, "sheet", "row_num", header, "code", "value")
+    sheet = translate("place", {number: sheet for (sheet, _), number in checked.items()})
+    header = translate("place", {number: header for (_, header), number in checked.items()})
+    located = found.withColumns({"sheet": sheet, "header": header})
+    shown = named(header=_shown_header(), code="code", value=F.coalesce("value", "name"))
+    return located.select(WORKBOOK, "sheet", "row_num", *shown)
 
 
 def _numbered(places: Iterable[Place]) -> dict[Place, int]:
@@ -146,7 +149,11 @@ def _shown_header() -> Column:
 
 
 def _names(sheet_rows: DataFrame, places: Mapping[Place, int]) -> DataFrame:
-    """The filled cells by ``place`` number: the ``name`` to compare and the ``value`` to show."""
+    """The filled cells by ``place`` number, each with the ``name`` to compare.
+
+    These rows get shuffled, so they hold no other text, except for the ``value`` to show for a
+    name that is not the text of one cell.
+    """
     by_sheet: dict[str, list[dict]] = {}
     for (sheet, header), number in places.items():
         by_sheet.setdefault(sheet, []).append({"header": header, "place": number})
@@ -161,6 +168,5 @@ def _names(sheet_rows: DataFrame, places: Mapping[Place, int]) -> DataFrame:
         .when(header == _PERIL_AND_PRODUCT, pair)
         .otherwise(cell[header])
     )
-    texts = named(name=name, value=cell[_shown_header()])
-    located = cells.select(WORKBOOK, "sheet", "row_num", "header", "place", *texts)
-    return located.dropna(subset="name")
+    texts = named(name=name, value=F.when(header.isin(*_SHOWN_UNDER), cell[_shown_header()]))
+    return cells.select(WORKBOOK, "row_num", "place", *texts).dropna(subset="name")
